@@ -1,0 +1,134 @@
+"""Explain and repair the records behind a failed check."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.functions.dates import digit_date
+from landfall.model.arrivals import convert, has_departed
+from landfall.model.calendar import in_calendar
+from landfall.model.demographics import CITY_FIGURES, CITY_KEY
+from landfall.model.star import Star
+from landfall.operators.groups import greatest_per_key
+from landfall.quality.keys import QualityError, check_key
+from landfall.sources.readers import read_raw
+from landfall.sources.schemas import ARRIVALS_RAW
+from landfall.storage import files
+from landfall.storage.scratch import cached, materialize, new_folder
+from landfall.storage.table import StoredTable
+
+
+def repeated_ids(arrivals: DataFrame) -> DataFrame:
+    """Each non-null ``immi_id`` with more than one arrival, and its ``n_versions``."""
+    return (
+        arrivals.dropna(subset="immi_id")
+        .groupBy("immi_id")
+        .agg(F.count("*").alias("n_versions"))
+        .where(F.col("n_versions") > 1)
+    )
+
+
+def explain_conflicts(arrivals: DataFrame) -> DataFrame:
+    """For each repeated id, the columns in which its versions disagree.
+
+    Least, greatest and count tell whether a column varies, so an id takes the same memory
+    however many versions it has.
+    """
+    columns = sorted(set(arrivals.columns) - {"immi_id"})
+    differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in columns))
+    return (
+        arrivals.join(repeated_ids(arrivals), "immi_id", "left_semi")
+        .groupBy("immi_id")
+        .agg(F.count("*").alias("n_versions"), differing.alias("differing_columns"))
+    )
+
+
+def conflicting_arrival_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record numbers that come more than once, and where their versions disagree."""
+    return explain_conflicts(Star(spark, data_dir).arrivals)
+
+
+def latest_filed(raw: DataFrame) -> DataFrame:
+    """Each id's last filed row. Ties go to the later departure, then to the greater row."""
+    records = convert(raw, digit_date("dtadfile", "yyyyMMdd").alias("filed_date"))
+    return greatest_per_key(
+        records.dropna(subset="immi_id"), "immi_id", ["filed_date", "departure_date"]
+    )
+
+
+def latest_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the most recently filed version of each arrival record."""
+    return latest_filed(read_raw(spark, data_dir, ARRIVALS_RAW))
+
+
+class Triage(NamedTuple):
+    """Two tables that together hold every arrival once."""
+
+    clean: StoredTable
+    quarantine: StoredTable
+
+
+def with_fault(arrivals: DataFrame) -> DataFrame:
+    """Add ``reason``: the first fault that an arrival has, or null if it has none."""
+    reversed_dates = has_departed() & (F.col("departure_date") < F.col("arrival_date"))
+    reason = (
+        F.when(F.isnull("immi_id"), "null_id")
+        .when(F.isnotnull("n_versions"), "repeated_id")
+        .when(F.isnull("arrival_date") | ~in_calendar("arrival_date"), "bad_arrival_date")
+        .when(reversed_dates, "departs_before_arrival")
+    )
+    judged = arrivals.join(materialize(repeated_ids(arrivals)), "immi_id", "left")
+    return judged.select(*arrivals.columns, reason.alias("reason"))
+
+
+def triage(arrivals: DataFrame, output: str) -> Triage:
+    """Write the clean table and the quarantine under ``output``, and verify the clean key."""
+
+    def store(name: str, rows: DataFrame) -> StoredTable:
+        table = StoredTable(rows.sparkSession, files.join(output, name), rows.schema)
+        table.write(rows)
+        return table
+
+    with cached(arrivals):
+        judged = with_fault(arrivals)
+        clean = store("arrivals_clean", judged.where(F.isnull("reason")).drop("reason"))
+        quarantine = store("arrivals_quarantine", judged.dropna(subset="reason"))
+    if not check_key(clean.read(), "arrivals_clean", "immi_id").key_ok:
+        raise QualityError(f"{clean.path} still has null or repeated ids")
+    return Triage(clean, quarantine)
+
+
+def quarantine_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split arrivals into a clean table and a quarantine; return the latter, with its reasons."""
+    arrivals = Star(spark, data_dir).arrivals
+    return triage(arrivals, output or new_folder(spark, "triage")).quarantine.read()
+
+
+def inconsistent_cities(demographics: DataFrame) -> DataFrame:
+    """Cities with a repeated race, figures that differ between rows, or parts that don't add up."""
+    people = F.col("total_population")
+    both_sexes = F.col("male_population").cast("bigint") + F.col("female_population")
+    return (
+        demographics.groupBy(*CITY_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("race").alias("n_races"),
+            F.greatest(*map(_varies, CITY_FIGURES)).alias("figures_differ"),
+            F.bool_or(both_sexes != people).alias("sexes_mismatch"),
+            F.bool_or(F.col("race_population") > people).alias("race_exceeds_total"),
+        )
+        .where("figures_differ OR sexes_mismatch OR race_exceeds_total OR n_rows > n_races")
+    )
+
+
+def check_city_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities whose demographic rows contradict each other."""
+    return inconsistent_cities(Star(spark, data_dir).demographics)
+
+
+def _varies(column: str) -> Column:
+    """Whether a group has more than one value in a column, null being a value."""
+    return F.expr(
+        f"NOT min(`{column}`) <=> max(`{column}`) OR count(`{column}`) NOT IN (0, count(*))"
+    )
