@@ -8,7 +8,6 @@ and noisy, a short one with a trend where they are many.
 
 import math
 from datetime import date, timedelta
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,26 +91,33 @@ def _best_smoothers(weeks: DataFrame, n_weeks_ahead: int) -> DataFrame:
     """Per port, the final ``level`` and ``slope`` of the smoother with the least past error."""
     by_week = Window.partitionBy("entry_port").orderBy("week")
 
-    def smoother(n_weeks: int, weight: float) -> Column:
+    def averages(n_weeks: int) -> Column:
         recent = F.avg("volume").over(by_week.rowsBetween(1 - n_weeks, 0))
         earlier = F.avg("volume").over(by_week.rowsBetween(1 - 2 * n_weeks, -n_weeks))
-        slope = or_zero(recent - earlier) * (weight / n_weeks)
-        return F.struct((recent + slope * ((n_weeks - 1) / 2)).alias("level"), slope.alias("slope"))
+        return F.struct(F.lit(n_weeks).alias("span"), recent.alias("recent"), earlier.alias("earlier"))
 
-    leads = range(1, n_weeks_ahead + 1)
-    candidates = F.array(*(smoother(*choice) for choice in product(WEEKS_AVERAGED, TREND_WEIGHTS)))
-    outcomes = F.array(*(F.lead("volume", lead).over(by_week) for lead in leads))
-    misses = (F.get("outcomes", lead - 1) - _volume(F.lit(lead)) for lead in leads)
+    span = F.col("span")
+    slope = or_zero(F.col("recent") - F.col("earlier")) * F.col("weight") / span
+    fit = F.struct((F.col("recent") + slope * (span - 1) / 2).alias("level"), slope.alias("slope"))
+    misses = F.transform("outcomes", lambda actual, index: F.pow(actual - _volume(index + 1), 2))
     return (
-        weeks.withColumns({"candidates": candidates, "outcomes": outcomes})
-        .select("entry_port", "week", "outcomes", F.posexplode("candidates").alias("smoother", "fit"))
-        .groupBy("entry_port", "smoother")
+        weeks.select(
+            "entry_port",
+            "week",
+            F.collect_list("volume").over(by_week.rowsBetween(1, n_weeks_ahead)).alias("outcomes"),
+            F.array(*map(averages, WEEKS_AVERAGED)).alias("averages"),
+        )
+        .select("*", F.inline("averages"))
+        .withColumn("weight", F.explode(F.lit(list(TREND_WEIGHTS))))
+        .withColumn("fit", fit)
+        .groupBy("entry_port", "span", "weight")
         .agg(
-            F.sum(sum(or_zero(miss * miss) for miss in misses)).alias("error"),
-            F.max_by("fit", "week").alias("fit"),
+            F.sum(F.aggregate(misses, F.lit(0.0), lambda a, b: a + b)).alias("error"),
+            F.max_by("fit.level", "week").alias("level"),
+            F.max_by("fit.slope", "week").alias("slope"),
         )
         .groupBy("entry_port")
-        .agg(F.min_by("fit", F.struct("error", "smoother")).alias("fit"))
+        .agg(F.min(F.struct("error", "weight", "span", "level", "slope")).alias("fit"))
     )
 
 

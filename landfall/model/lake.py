@@ -33,7 +33,8 @@ class Lake:
 
     def table(self, table: Table) -> StoredTable:
         """The storage of a table, whatever state it is in."""
-        return StoredTable(self.spark, self.path(table.name), table.schema, table.partition_by)
+        path = self.path(table.name)
+        return StoredTable(self.spark, path, table.schema, table.partition_by, table.sort_by)
 
     def complete_table(self, table: Table) -> StoredTable:
         """The storage of a table whose last load finished."""

@@ -25,6 +25,7 @@ class Table:
     build: Callable[..., DataFrame]
     source: Source | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def derive(self, spark: SparkSession, path_of: Callable[[Source], str]) -> DataFrame:
         """Compute the table's rows from its raw input, which lies at ``path_of(source)``."""
@@ -110,6 +111,7 @@ ARRIVALS = Table(
     build=arrival_rows,
     source=schemas.ARRIVALS_RAW,
     partition_by=("residency", "arrival_state"),
+    sort_by=("arrival_date",),
 )
 
 CALENDAR = Table(

@@ -1,34 +1,50 @@
 """Compare a delivery with a stored table that may be thousands of times larger.
 
-The stored side is first cut down to the delivered keys, so that the table is scanned but not
-shuffled. Pass deliveries that are cached or stored: they are read more than once, and their known
-size decides between a broadcast and a shuffle.
+The stored side is first cut down by a semi-join, so a delivery that is small enough to broadcast
+leaves the table unshuffled. Pass deliveries that are cached or stored: they are read more than
+once, and their known size decides between a broadcast and a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.dates import month_start
 from landfall.operators.joins import join_null_safe
 
+# Beyond this many months, a filter that lists them costs more to plan than it saves.
+MAX_LISTED_MONTHS = 200
+
+
+def unseen_keys(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The delivered rows, one per key, whose key no stored row has. Only keys are read."""
+    known = stored.select(key).join(delivered, key, "left_semi").distinct()
+    return delivered.join(known, key, "left_anti")
+
 
-def with_same_key(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key, null included, occurs in ``delivered``.
+def unseen_rows(delivered: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+    """The delivered rows, all distinct, that equal no stored row, nulls being equal.
 
-    The delivery's range of keys is pushed to the scan, which skips row groups outside it.
+    Equal rows have the same date in the column ``day``, so of a table sorted by it only the
+    delivery's months are read. A row hash narrows those down before rows are compared in full.
     """
-    low, high, any_null = delivered.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
-    in_range = F.col(key).between(F.lit(low), F.lit(high))
-    candidates = stored.where(in_range | F.isnull(key) if any_null else in_range)
-    return join_null_safe(candidates, delivered.select(key).distinct(), [key], "left_semi")
+    fingerprint = F.xxhash64(*delivered.columns)
+    candidates = stored.where(_in_months_of(delivered, day)).join(
+        delivered.select(fingerprint.alias("_hash")), fingerprint == F.col("_hash"), "left_semi"
+    )
+    return join_null_safe(delivered, candidates, delivered.columns, "left_anti")
 
 
-def unseen_keys(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The delivered rows whose key no stored row has."""
-    known = with_same_key(stored.select(key), delivered, key).distinct()
-    return join_null_safe(delivered, known, [key], "left_anti")
+def _in_months_of(rows: DataFrame, day: str) -> Column:
+    """Plain range tests, which Parquet can check against its page statistics."""
 
+    def test(month: date | None) -> str:
+        if month is None:
+            return f"`{day}` IS NULL"
+        return f"(`{day}` >= DATE '{month}' AND `{day}` <= last_day(DATE '{month}'))"
 
-def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The delivered rows that equal no stored row, nulls being equal."""
-    known = with_same_key(stored, delivered, key)
-    return join_null_safe(delivered, known, delivered.columns, "left_anti")
+    months = [row[0] for row in rows.select(month_start(day)).distinct().collect()]
+    if len(months) > MAX_LISTED_MONTHS:
+        return F.lit(True)
+    return F.expr(" OR ".join(map(test, months)) or "false")

@@ -56,11 +56,12 @@ class Backfill:
 
     def _load(self, extract: Extract, n_before: int) -> int:
         raw = read_source(self.spark, ARRIVALS_RAW, extract.path)
-        added = StoredTable(self.spark, self._folder(_name(extract)), ARRIVALS.schema)
+        folder = self._folder(_name(extract))
+        added = StoredTable(self.spark, folder, ARRIVALS.schema, sort_by=ARRIVALS.sort_by)
         with cached(arrival_rows(raw)) as rows:
-            added.write(unseen_rows(rows, self.arrivals(), ARRIVALS.key), "overwrite")
-        n_added = added.read().count()
-        figures = (extract.file_year, extract.file_month, raw.count(), n_added, n_before + n_added)
+            added.write(unseen_rows(rows, self.arrivals(), "arrival_date"), "overwrite")
+        n_read, n_added = raw.count(), added.read().count()
+        figures = (extract.file_year, extract.file_month, n_read, n_added, n_before + n_added)
         entry = dict(zip(LEDGER_SCHEMA.names, figures))
         files.write_record(self.spark, self._entry(_name(extract)), entry)
         return n_added

@@ -26,6 +26,7 @@ from landfall.settings import Settings
 from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_source
 from landfall.sources.schemas import LABEL_LINES
+from landfall.storage import files
 from landfall.storage.scratch import cached, new_folder
 
 Mode = Literal["create", "resume", "overwrite"]
@@ -54,7 +55,7 @@ def load_table(
     with cached(rows):
         check = check_key(rows, table.name, table.key, strict=strict)
         lake.record(table, STARTED)
-        stored.write(rows, "overwrite" if overwrite else "errorifexists")
+        stored.write(rows, "overwrite" if overwrite else "errorifexists", check.n_rows)
     lake.record(table, COMPLETE, **asdict(check))
     return check
 
@@ -146,15 +147,21 @@ def resume_build(spark: SparkSession, settings: Settings) -> DataFrame:
     )
 
 
+def light_lake(spark: SparkSession, settings: Settings) -> Lake:
+    """The folder of the light build, which keeps it from overwriting a full lake's tables."""
+    return Lake(spark, files.join(settings.output, "light"))
+
+
 def run_light_build(spark: SparkSession, settings: Settings) -> KeyCheck:
     """Overwrite the dimensions and demographics, and check the arrivals without storing them."""
-    lake = Lake(spark, settings.output)
+    lake = light_lake(spark, settings)
 
     def build(table: Table) -> KeyCheck | None:
         rows = table.derive(spark, settings.path_of)
         if table is ARRIVALS:
             return check_key(rows, table.name, table.key)
-        return lake.table(table).write(rows, "overwrite")
+        lake.table(table).write(rows, "overwrite")
+        return None
 
     return for_each(spark, build, (ARRIVALS, *LIGHT_TABLES))[0]
 
@@ -163,23 +170,23 @@ def rebuild_lake_overwrite(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run the light build over an earlier one, making that first if ``output`` has none."""
-    lake = Lake(spark, output or new_folder(spark, "lake"))
-    settings = Settings.for_raw_folder(data_dir, lake.root)
+    settings = Settings.for_raw_folder(data_dir, output or new_folder(spark, "lake"))
+    lake = light_lake(spark, settings)
     if not lake.table(CALENDAR).exists():
         run_light_build(spark, settings)
     check = run_light_build(spark, settings)
 
-    def describe(table: Table, counted: DataFrame, key_ok: bool | None) -> DataFrame:
+    def describe(table: Table, counted: DataFrame, key_ok: bool | None = None) -> DataFrame:
         return counted.select(
             F.lit(table.name).alias("table_name"),
             F.lit(table is not ARRIVALS).alias("stored"),
-            "n_rows",
+            F.col("n_rows").cast("bigint"),
             F.lit(len(table.schema)).alias("n_columns"),
             F.lit(key_ok).cast("boolean").alias("key_ok"),
         )
 
-    stored = (describe(t, count_table(t.name, lake.table(t).read()), None) for t in LIGHT_TABLES)
-    checked = spark.range(1, numPartitions=1).select(F.lit(check.n_rows).cast("bigint").alias("n_rows"))
+    stored = (describe(t, count_table(t.name, lake.table(t).read())) for t in LIGHT_TABLES)
+    checked = spark.sql("SELECT ? AS n_rows", args=[check.n_rows])
     return union_all([*stored, describe(ARRIVALS, checked, check.key_ok)])
 
 

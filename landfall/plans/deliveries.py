@@ -1,5 +1,7 @@
 """Bring the stored arrivals table up to date with the daily feed."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,15 @@ def append_arrivals(lake: Lake, feed: DataFrame) -> DataFrame:
     set_aside_unkeyed(feed, lake.root)
     delivered = materialize(newest_messages(to_messages(feed)))
     new = materialize(unseen_keys(delivered, table.read(), ARRIVALS.key))
-    table.write(new, "append")
-    from_feed = table.read().dropna(subset="feed_seq")
-    return from_feed.join(new, ARRIVALS.key, "left_semi").drop("feed_seq")
+    n_new = new.count()
+    receipt = lake.path("_appends", f"{uuid4().hex}.json")
+    files.write_record(lake.spark, receipt, {"n_rows": n_new})
+    table.write(new, "append", n_new)
+
+    # Files older than the receipt cannot hold the new rows, so they are not opened.
+    since = F.timestamp_millis(F.lit(files.modified_millis(lake.spark, receipt)))
+    recent = table.scan().where(F.col("_metadata.file_modification_time") >= since)
+    return recent.join(new, ARRIVALS.key, "left_semi").select(*ARRIVALS.schema.names)
 
 
 def merge_arrivals(lake: Lake, feed: DataFrame) -> None:

@@ -130,5 +130,5 @@ def star_join_arrivals(spark: SparkSession, data_dir: str, output: str | None =
     wide = flatten(Star(spark, data_dir))
     path = files.join(output or new_folder(spark, "lake"), "arrivals_wide")
     table = StoredTable(spark, path, wide.schema, ("arrival_year", "arrival_month"))
-    table.write(wide, regroup=False)
+    table.write_as_spread(wide)
     return table.read()

@@ -1,12 +1,12 @@
 """The code dictionary: SAS ``value`` lists turned into a lookup table.
 
-What a line means depends on whether it starts inside a comment and on which list is open. Each
-line is therefore read both ways, as starting in code and as starting in a comment, and reduced to
-its *effect*: for either start, whether it ends in a comment and which list it opens or closes.
-Effects chain, so windows combine them within blocks of lines and then across the blocks.
+The text is parsed in blocks of lines. What a block means depends on two things before it: whether
+a comment is open, and the last *mark*, which is a ``value`` line or a semicolon. So each block
+first reports how it would end from either start, those reports are chained in order, and the block
+is then parsed with its true start written in front of it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.sources.readers import read_raw
@@ -19,40 +19,47 @@ LABEL_SCHEMA = schema_of(domain="string", code="string", label="string", status=
 BLOCK_LINES = 65_536
 
 # How a label begins when its code is not in regular use.
-STATUS_PREFIXES = {
-    "invalid": ("INVALID",),
-    "collapsed": ("Collapsed",),
-    "no_code": ("No Country Code", "No PORT Code"),
+STATUS_PATTERNS = {
+    "invalid": "^INVALID",
+    "collapsed": "^Collapsed",
+    "no_code": "^No (Country|PORT) Code",
 }
 
 _BLANK = r"[ \t\r]"
-_QUOTED = r"'[^']*+(?:'|\z)"
-_LITERAL = r"'((?:[^']++|'')*+)'"
-_QUOTE_OR_COMMENT = rf"(?s)({_QUOTED})|/\*.*?(?:\*/|\z)"
-_ENDS_IN_COMMENT = rf"(?s)\A(?:{_QUOTED}|/\*.*?\*/|[^'/]++|/(?!\*))*+/\*"
-_OPENS_LIST = rf"\A{_BLANK}*value{_BLANK}+\$?([^ \t\r;'=]+){_BLANK}*\z"
-_CLOSES_LIST = rf"\A(?:{_QUOTED}|[^';]++)*+;"
-_ENTRY = rf"\A{_BLANK}*(?:([0-9]+)|{_LITERAL}){_BLANK}*={_BLANK}*{_LITERAL}{_BLANK}*(?:;|\z)"
+_QUOTED = r"'[^'\n]*+'?+"
+_LITERAL = r"'((?:[^'\n]++|'')*+)'"
+_OPENER = rf"^{_BLANK}*value{_BLANK}+\$?([^ \t\r\n;'=]+){_BLANK}*$"
 
-_NO_LIST = ""
+_QUOTE_OR_COMMENT = rf"(?s)({_QUOTED})|/\*(?:(?!\*/)[^\n])*+(\n)?.*?(?:\*/|\z)"
+_ENDS_IN_COMMENT = rf"(?s)\A(?:{_QUOTED}|/\*.*?\*/|[^'/]++|/(?!\*))*+/\*"
+_QUOTE_OR_MARK = rf"(?md){_QUOTED}|(;|{_OPENER})"
+_LIST = rf"(?md){_OPENER}(?:{_QUOTED}|[^';\n]++|\n(?!{_OPENER}))*+"
+_ENTRY = rf"(?md)^{_BLANK}*(?:([0-9]+)|{_LITERAL}){_BLANK}*={_BLANK}*{_LITERAL}{_BLANK}*$"
 
 
 def parse_labels(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per ``domain`` and ``code`` from rows of ``line_no`` and ``line_text``.
 
-    Of repeated codes the first entry wins. No task sorts more than ``block_lines`` lines at once.
+    Of repeated codes the first entry wins. No task holds more than ``block_lines`` lines at once.
     """
-    code_text = _strip_comments(_as_read_from(F.col("start.in_comment")))
+    blocks = lines.groupBy(F.expr(f"line_no div {block_lines} AS block")).agg(
+        F.array_join(F.expr("sort_array(collect_list((line_no, line_text))).line_text"), "\n").alias(
+            "text"
+        )
+    )
+    code = _strip_comments(F.concat("start", "text"))
     entries = (
-        _with_start_state(lines, block_lines)
-        .select("line_no", F.col("start.list").alias("domain"), code_text.alias("text"))
-        .where((F.col("domain") != _NO_LIST) & F.col("text").rlike(_ENTRY))
+        blocks.join(_block_starts(blocks), "block", "left")
+        .select("block", F.posexplode(_matches(code, _LIST)).alias("list_no", "list"))
+        .withColumn("domain", F.regexp_extract("list", f"(?md){_OPENER}", 1))
+        .select("*", F.posexplode(_matches("list", _ENTRY)).alias("entry_no", "entry"))
     )
-    bare_key, quoted_key, label = (F.regexp_extract("text", _ENTRY, group) for group in (1, 2, 3))
+    key, label = (_unescape(F.regexp_replace("entry", _ENTRY, part)) for part in ("$1$2", "$3"))
+    statuses = (F.when(F.col("label").rlike(p), status) for status, p in STATUS_PATTERNS.items())
     return (
-        entries.groupBy("domain", _unescape(F.concat(bare_key, quoted_key)).alias("code"))
-        .agg(F.min_by(_unescape(label), "line_no").alias("label"))
-        .withColumn("status", _status(F.col("label")))
+        entries.groupBy("domain", key.alias("code"))
+        .agg(F.min_by(label, F.struct("block", "list_no", "entry_no")).alias("label"))
+        .withColumn("status", F.coalesce(*statuses, F.lit("valid")))
     )
 
 
@@ -70,75 +77,37 @@ def parse_label_dictionary(
     return table.read()
 
 
-def _with_start_state(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Add ``start``: whether each line begins in a comment, and which list is open there."""
-    line_effect = F.array(*(_end_state(_as_read_from(F.lit(flag))) for flag in (False, True)))
-    lines = lines.withColumns({"block": F.expr(f"line_no div {block_lines}"), "effect": line_effect})
-    lines = _with_earlier_effect(lines, Window.partitionBy("block").orderBy("line_no"))
-
-    so_far = F.transform("earlier", lambda state: _advance(state, F.col("effect")))
-    blocks = lines.groupBy("block").agg(F.max_by(so_far, "line_no").alias("effect"))
-    blocks = _with_earlier_effect(blocks, Window.orderBy("block"))
-    block_starts = blocks.select("block", F.get("earlier", 0).alias("block_start"))
-    return lines.join(block_starts, "block", "left").withColumn(
-        "start", _advance(F.col("block_start"), F.col("earlier"))
-    )
-
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """Per block, a ``start`` text that stands for all before it: the last mark and an open ``/*``.
 
-def _with_earlier_effect(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``earlier``, the chained ``effect`` of all preceding steps in the window.
-
-    A step keeps the comment flag, flips it, or settles it whatever it was. So the flag before a
-    step is the last settled value, or the starting one, flipped as often as steps have since.
+    Only the blocks' short reports pass through the window, not their text.
     """
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    from_code, from_comment = (F.get("effect", start)["in_comment"] for start in (0, 1))
-    flipped = F.col("flipped")
-    settles = F.when(from_code == from_comment, from_code != flipped)
-    steps = steps.withColumn("flipped", F.count_if(from_code & ~from_comment).over(before) % 2 == 1)
-    steps = steps.withColumn("settled", F.last(settles, ignorenulls=True).over(before))
-
-    def state(starts_in_comment: bool) -> Column:
-        in_comment = F.coalesce("settled", F.lit(starts_in_comment)) != flipped
-        change = F.get("effect", in_comment.cast("int"))["list"]
-        return _state(in_comment, F.last(change, ignorenulls=True).over(before))
 
-    return steps.withColumn("earlier", F.array(state(False), state(True)))
+    def ending(comment: Column) -> Column:
+        text = F.concat(comment, "text")
+        marks = F.array_remove(_matches(_strip_comments(text), _QUOTE_OR_MARK, 1), "")
+        still_open = F.when(text.rlike(_ENDS_IN_COMMENT), "/*").otherwise("")
+        return F.array(F.try_element_at(marks, F.lit(-1)), still_open)
 
+    def advance(state: Column, endings: Column) -> Column:
+        after = F.when(state[1] == "", endings[0]).otherwise(endings[1])
+        return F.array(F.coalesce(after[0], state[0]), after[1])
 
-def _state(in_comment: Column, open_list: Column) -> Column:
-    """``open_list`` is a list's name, ``_NO_LIST`` once closed, or null while nothing changed."""
-    return F.struct(in_comment.alias("in_comment"), open_list.alias("list"))
+    reports = blocks.select("block", F.transform(F.lit(["", "/*"]), ending).alias("endings"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.lit(["", ""]).cast("array<string>")
+    state = F.aggregate(F.collect_list("endings").over(before), nothing, advance)
+    return reports.select("block", F.array_join(state, "\n").alias("start"))
 
 
-def _advance(state: Column, effect: Column) -> Column:
-    end = F.get(effect, state["in_comment"].cast("int"))
-    return _state(end["in_comment"], F.coalesce(end["list"], state["list"]))
+def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def _end_state(line: Column) -> Column:
-    text = _strip_comments(line)
-    opened = F.nullif(F.regexp_extract(text, _OPENS_LIST, 1), F.lit(""))
-    change = F.when(text.rlike(_CLOSES_LIST), _NO_LIST).otherwise(opened)
-    return _state(line.rlike(_ENDS_IN_COMMENT), change)
-
-
-def _as_read_from(in_comment: Column) -> Column:
-    return F.concat(F.when(in_comment, "/* ").otherwise(""), "line_text")
-
-
-def _strip_comments(line: Column) -> Column:
-    return F.regexp_replace(line, _QUOTE_OR_COMMENT, "$1")
+def _strip_comments(text: Column) -> Column:
+    """A comment that spans lines leaves one line break, so the lines around it stay apart."""
+    return F.regexp_replace(text, _QUOTE_OR_COMMENT, "$1$2")
 
 
 def _unescape(literal: Column) -> Column:
-    return F.trim(F.replace(literal, F.lit("''"), F.lit("'")))
-
-
-def _status(label: Column) -> Column:
-    cases = (
-        F.when(label.startswith(prefix), status)
-        for status, prefixes in STATUS_PREFIXES.items()
-        for prefix in prefixes
-    )
-    return F.coalesce(*cases, F.lit("valid"))
+    return F.trim(F.regexp_replace(literal, "''", "'"))

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was written, by the file system's own clock."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)

@@ -24,12 +24,16 @@ SMALL_WRITE_TASKS = 64
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The location, declared schema and partition columns of a table."""
+    """The location, declared schema and layout of a table.
+
+    ``sort_by`` orders the rows inside each file, which lets filters on those columns skip pages.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything, complete or not, lies at the table's path."""
@@ -66,27 +70,36 @@ class StoredTable:
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*columns).where(F.lit(False))
 
-    def write(self, rows: DataFrame, mode: str = "errorifexists", *, regroup: bool = True) -> None:
+    def write(self, rows: DataFrame, mode: str = "errorifexists", n_rows: int | None = None) -> None:
         """Write with one of Spark's save modes; ``overwrite`` replaces the whole table.
 
-        ``regroup`` shuffles the rows so that each partition gets few files. Turn it off for evenly
-        spread rows that fall into only a handful of partitions.
+        The rows of a partitioned table are regrouped so that each partition gets few files. That
+        takes their number, so they are cached and counted unless ``n_rows`` gives or bounds it.
         """
-        if not (self.partition_by and regroup):
-            self._writer(rows).mode(mode).parquet(self.path)
-            return
-        with cached(rows):
-            grouped = group_for_write(rows, self.partition_by, rows.count())
-            self._writer(grouped).mode(mode).parquet(self.path)
+        if not self.partition_by:
+            self.write_as_spread(rows, mode)
+        elif n_rows is not None:
+            self.write_as_spread(group_for_write(rows, self.partition_by, n_rows), mode)
+        else:
+            with cached(rows):
+                self.write(rows, mode, rows.count())
+
+    def write_as_spread(self, rows: DataFrame, mode: str = "errorifexists") -> None:
+        """Write without a shuffle, which suits rows that fall into a handful of partitions."""
+        self._writer(rows).mode(mode).parquet(self.path)
+
+    def partition_key(self) -> Column:
+        """A row's partition as one text, in which null is a value like any other."""
+        return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """Row counts by partition key: one entry for each folder that the rows belong in."""
         sizes = rows.groupBy(*self.partition_by).agg(F.count("*").alias("n_rows"))
-        return dict(sizes.select(self._partition_key(), "n_rows").collect())
+        return dict(sizes.select(self.partition_key(), "n_rows").collect())
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """A filter for the given partition keys, which Spark applies before it opens any file."""
-        return self._partition_key().isin(list(partitions))
+        return self.partition_key().isin(list(partitions))
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the content of their partitions and of ``partitions``; leave the rest.
@@ -161,13 +174,12 @@ class StoredTable:
         found = self.scan().where(self.in_partitions(partitions)).select(folder).distinct()
         return [unquote(row.uri) for row in found.collect()]
 
-    def _partition_key(self) -> Column:
-        return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return (
-            rows.select(*self.schema.names)
-            .write.partitionBy(*self.partition_by)
+            rows.write.partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "static")
             # Under a shared attempt number, an append would also commit a killed job's tasks.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

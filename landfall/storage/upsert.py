@@ -4,13 +4,12 @@ A change takes effect only if its version is higher than the stored one, and a n
 lowest. Delivering changes again, or out of order, therefore leads to the same table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.changes import with_same_key
 from landfall.operators.joins import join_null_safe
 from landfall.storage.scratch import materialize
 from landfall.storage.table import StoredTable
@@ -18,21 +17,21 @@ from landfall.storage.table import StoredTable
 
 @dataclass(frozen=True)
 class Upsert:
-    """The changes that take effect, and the partitions that lose or gain rows through them."""
+    """The changes that take effect, the partitions that lose rows, and what each partition gains."""
 
     table: StoredTable
     key: str
     stored: DataFrame
     winners: DataFrame
     losing: frozenset[str]
-    gaining: frozenset[str]
+    gains: Mapping[str, int]
 
     @property
     def touched(self) -> frozenset[str]:
         """All partitions whose content changes."""
-        return self.losing | self.gaining
+        return self.losing.union(self.gains)
 
-    def rows_after(self, partitions: frozenset[str]) -> DataFrame:
+    def rows_after(self, partitions: Collection[str]) -> DataFrame:
         """What the given partitions will hold. Evaluate it before :meth:`commit`."""
         chosen = self.table.in_partitions(partitions)
         kept = self.stored.where(chosen).join(self.winners.select(self.key), self.key, "left_anti")
@@ -41,8 +40,9 @@ class Upsert:
     def commit(self) -> None:
         """Rewrite the partitions that lose rows, and append to those that only gain some."""
         self.table.rewrite_partitions(self.rows_after(self.losing), self.losing)
-        if growing := self.gaining - self.losing:
-            self.table.write(self.winners.where(self.table.in_partitions(growing)), "append")
+        if growing := self.touched - self.losing:
+            added = self.winners.where(self.table.in_partitions(growing))
+            self.table.write(added, "append", n_rows=sum(self.gains[name] for name in growing))
 
 
 def prepare_upsert(table: StoredTable, changes: DataFrame, key: str, version: str) -> Upsert:
@@ -51,20 +51,29 @@ def prepare_upsert(table: StoredTable, changes: DataFrame, key: str, version: st
     Only the table's key and version columns are read for this.
     """
     table.recover()
-    stored = table.read_or_empty()
     changes = materialize(changes.select(*table.schema.names))
-    current = materialize(
-        with_same_key(stored, changes, key)
-        .groupBy(key, *table.partition_by)
-        .agg(F.max(version).alias("_stored_version"))
-        .withColumnRenamed(key, "_stored_key")
+    if not table.exists():
+        return Upsert(table, key, table.empty(), changes, frozenset(), table.partitions_of(changes))
+
+    stored = table.read()
+    current = (
+        stored.join(changes, key, "left_semi")
+        .groupBy(key)
+        .agg(F.max(version).alias("_version"), F.collect_set(table.partition_key()).alias("_leaves"))
+    )
+    is_newer = F.isnull("_version") | (F.col(version) > F.col("_version"))
+    winners = materialize(changes.join(current, key, "left").where(is_newer))
+
+    enters_then_leaves = F.array_prepend(F.coalesce("_leaves", F.array()), table.partition_key())
+    effects = (
+        winners.select(F.posexplode(enters_then_leaves).alias("index", "partition"))
+        .groupBy("partition")
+        .agg(F.expr("count_if(index = 0) AS gains"), F.expr("bool_or(index > 0) AS loses"))
+        .collect()
     )
-    same_key = F.col(key) == F.col("_stored_key")
-    is_stale = same_key & (F.col(version) <= F.col("_stored_version"))
-    winners = changes.join(current.select("_stored_key", "_stored_version"), is_stale, "left_anti")
-    replaced = current.join(winners.select(key), same_key, "left_semi")
-    losing, gaining = (frozenset(table.partitions_of(rows)) for rows in (replaced, winners))
-    return Upsert(table, key, stored, winners, losing, gaining)
+    losing = frozenset(row.partition for row in effects if row.loses)
+    gains = {row.partition: row.gains for row in effects}
+    return Upsert(table, key, stored, winners.select(*table.schema.names), losing, gains)
 
 
 def replace_groups(table: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -72,6 +81,9 @@ def replace_groups(table: StoredTable, changes: DataFrame, keys: Sequence[str])
     table.recover()
     changes = materialize(changes)
     partitions = table.partitions_of(changes)
-    stored = table.read_or_empty().where(table.in_partitions(partitions))
+    if not table.exists():
+        table.write(changes, n_rows=sum(partitions.values()))
+        return
+    stored = table.read().where(table.in_partitions(partitions))
     kept = join_null_safe(stored, changes, keys, "left_anti")
     table.rewrite_partitions(kept.unionByName(changes), partitions)

@@ -7,7 +7,7 @@ from landfall.functions.dates import week_start
 from landfall.model.arrivals import arrival_rows, convert, count_arrivals
 from landfall.model.calendar import in_calendar
 from landfall.model.codes import with_label
-from landfall.model.lake import Lake
+from landfall.model.lake import COMPLETE, Lake
 from landfall.model.tables import ARRIVALS
 from landfall.operators.changes import unseen_rows
 from landfall.sources.schemas import ARRIVALS_RAW
@@ -24,15 +24,20 @@ def load_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
     The table itself is the record of what has been seen. That spares a state store as large as
     the table, and a batch that runs again adds only what its first attempt did not.
     """
-    table = Lake(spark, output).table(ARRIVALS)
+    lake = Lake(spark, output)
+    table = lake.table(ARRIVALS)
+    if lake.status(ARRIVALS) is None:
+        table.write_as_spread(table.empty(), "ignore")
+        lake.record(ARRIVALS, COMPLETE)
 
     def append_unseen(raw: DataFrame, _batch_id: int) -> None:
         table.recover()
         with cached(arrival_rows(raw)) as rows:
-            table.write(unseen_rows(rows, table.read_or_empty(), ARRIVALS.key), "append")
+            unseen = unseen_rows(rows, lake.read(ARRIVALS), "arrival_date")
+            table.write(unseen, "append", n_rows=rows.count())
 
     catch_up(landed_files(spark, ARRIVALS_RAW, landing), append_unseen, output, "arrivals")
-    return table.read_or_empty()
+    return lake.read(ARRIVALS)
 
 
 def count_weekly_origins(
