@@ -17,6 +17,11 @@ def definition(name: str) -> str:
     return standalone(_text(name))
 
 
+def definition_names() -> set[str]:
+    """The names of all definitions."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def standalone(sql: str) -> str:
     """Put every definition that ``sql`` builds on in front of it, as common table expressions."""
     parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _dependencies(sql).items())

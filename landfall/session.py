@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins against lookups that outgrow a broadcast rely on these to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job ships classes, and a class loader per session makes every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+SQL_DEFAULTS = {
+    # Split a hot join key over tasks even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -30,5 +32,15 @@ def local_settings(cores: int) -> dict[str, str]:
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size and storage credentials come from spark-submit."""
-    conf = SparkConf().setAll({**DEFAULTS, **(settings or {})}.items())
-    return SparkSession.builder.appName("landfall").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("landfall")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_where_unset(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value of its own for, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
