@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from landfall.learning import demographics, forecast, imputation, patterns
 from landfall.plans import build, dashboard, deliveries, editions, exports, history
-from landfall.quality import keys, links, profile, repairs
+from landfall.quality import columns, keys, links, profile, repairs, rules
 from landfall.reports import (
     access,
     airports,
@@ -24,7 +24,7 @@ from landfall.sources import delimited, extracts, labels
 _MODULES = (
     *(delimited, extracts, labels),
     *(build, deliveries, history, dashboard, editions, exports),
-    *(profile, keys, links, repairs),
+    *(profile, columns, keys, links, rules, repairs),
     *(access, records, periods, origins, states, ports, airports, stays, visitors),
     *(forecast, imputation, patterns, demographics),
 )

@@ -47,7 +47,8 @@ def fit_visitor_rates(arrivals: DataFrame, demographics: DataFrame) -> DataFrame
     states = materialize(
         state_totals(demographics)
         .where((F.col("total_population") > 0) & (F.col("state_code") != FILLER))
-        .selectExpr("state_code", "total_population", "foreign_born_share AS a", "mean_city_age AS b")
+        .withColumnsRenamed({"foreign_born_share": "a", "mean_city_age": "b"})
+        .select("state_code", "total_population", "a", "b")
         .dropna()
     )
     design = states.agg(

@@ -48,7 +48,8 @@ def forecast_days(history: DataFrame, first: date, last: date, n_days: int) -> D
         .withColumn("date", F.date_add(F.lit(last), "ahead"))
     )
     own, national = (F.get(f"{name}.by_weekday", F.weekday("date")) for name in ("own", "national"))
-    share = (own + WEEKDAY_PRIOR * national / F.col("national.n")) / (F.col("own.n") + WEEKDAY_PRIOR)
+    national_share = national / F.col("national.n")
+    share = (own + WEEKDAY_PRIOR * national_share) / (F.col("own.n") + WEEKDAY_PRIOR)
     # The last week of history is centred three days before its end.
     volume = _volume((F.col("ahead") + 3) / 7)
     return days.select("entry_port", "date", (volume * share).alias("forecast"))
@@ -94,7 +95,9 @@ def _best_smoothers(weeks: DataFrame, n_weeks_ahead: int) -> DataFrame:
     def averages(n_weeks: int) -> Column:
         recent = F.avg("volume").over(by_week.rowsBetween(1 - n_weeks, 0))
         earlier = F.avg("volume").over(by_week.rowsBetween(1 - 2 * n_weeks, -n_weeks))
-        return F.struct(F.lit(n_weeks).alias("span"), recent.alias("recent"), earlier.alias("earlier"))
+        return F.struct(
+            F.lit(n_weeks).alias("span"), recent.alias("recent"), earlier.alias("earlier")
+        )
 
     span = F.col("span")
     slope = or_zero(F.col("recent") - F.col("earlier")) * F.col("weight") / span

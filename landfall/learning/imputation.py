@@ -66,7 +66,9 @@ def predict_stays(arrivals: DataFrame, model: DataFrame) -> DataFrame:
     return rows.select(*arrivals.columns, estimate.alias("predicted_days"))
 
 
-def predict_stay_length(spark: SparkSession, data_dir: str, last_training_day: int = 24) -> DataFrame:
+def predict_stay_length(
+    spark: SparkSession, data_dir: str, last_training_day: int = 24
+) -> DataFrame:
     """Estimate unknown stays, and those begun late in a month, which are held out as a test."""
     arrivals = Star(spark, data_dir).arrivals.withColumn("actual_days", known_stay())
     trains = F.isnotnull("actual_days") & (F.dayofmonth("arrival_date") <= last_training_day)
@@ -133,7 +135,8 @@ def _look_up(
     """The rows joined with the model, then what it learned overall and in each row's contexts."""
 
     def learned_in(context: tuple[str, ...]) -> DataFrame:
-        return model.where(F.col("context") == ",".join(sorted(context))).select(*context, "learned")
+        name = ",".join(sorted(context))
+        return model.where(F.col("context") == name).select(*context, "learned")
 
     names = [f"_learned_{index}" for index in range(len(contexts))]
     for name, context in zip(names, contexts):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import SAS_EPOCH, sas_date
+from landfall.functions.dates import SAS_EPOCH, digit_date, sas_date
 from landfall.functions.numbers import whole_number
 from landfall.functions.rows import is_missing
 from landfall.functions.text import empty_to_null
@@ -12,6 +12,9 @@ from landfall.sources.schemas import ARRIVALS_RAW
 # The departure date stored for a visit whose departure is not on record.
 NO_DEPARTURE = SAS_EPOCH
 
+# Greater ages are taken for errors.
+MAX_AGE = 119
+
 
 def convert(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """Give raw extract or feed rows the table's names and types, keeping repeats and ``extra``."""
@@ -44,6 +47,16 @@ def arrival_rows(raw: DataFrame) -> DataFrame:
     return convert(raw).distinct()
 
 
+def filed_date() -> Column:
+    """The day on which a raw row was filed."""
+    return digit_date("dtadfile", "yyyyMMdd").alias("filed_date")
+
+
+def admitted_until() -> Column:
+    """The last day of a raw row's allowed stay; null if the stay is open-ended."""
+    return digit_date("dtaddto", "MMddyyyy").alias("admitted_until")
+
+
 def has_departed() -> Column:
     """Whether a departure is on record; never null."""
     return F.expr(f"departure_date IS NOT NULL AND departure_date != DATE '{NO_DEPARTURE}'")

@@ -40,9 +40,11 @@ def entries(labels: DataFrame, domain: str) -> DataFrame:
     return labels.where(F.col("domain") == domain).drop("domain")
 
 
-def with_label(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
+def with_label(
+    rows: DataFrame, labels: DataFrame, column: str, name: str, domain: str | None = None
+) -> DataFrame:
     """Add the label of a coded column as ``name``; null for a null or unlisted code."""
-    lookup = entries(labels, DOMAINS[column]).select("code", "label").toDF("_code", name)
+    lookup = entries(labels, domain or DOMAINS[column]).select("code", "label").toDF("_code", name)
     return rows.join(lookup, F.col(column).cast("string") == F.col("_code"), "left").drop("_code")
 
 

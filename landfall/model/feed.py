@@ -2,17 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.model.arrivals import convert
 from landfall.model.tables import ARRIVALS
 from landfall.operators.groups import greatest_per_key
-from landfall.sources.schemas import ARRIVALS_FEED
+from landfall.storage.table import StoredTable
 
 # The arrivals table as merges see it. Files from the monthly load read as a null ``feed_seq``.
 VERSIONED_ARRIVALS = replace(
-    ARRIVALS, schema=StructType([*ARRIVALS.schema, ARRIVALS_FEED.schema["feed_seq"]])
+    ARRIVALS, columns={**ARRIVALS.columns, "feed_seq": ("bigint", "Number of the last message")}
 )
 
 
@@ -24,3 +24,11 @@ def to_messages(feed: DataFrame, *extra: Column | str) -> DataFrame:
 def newest_messages(messages: DataFrame) -> DataFrame:
     """The message with the highest number for each non-null ``immi_id``."""
     return greatest_per_key(messages.dropna(subset="immi_id"), "immi_id", ["feed_seq"])
+
+
+def monthly_table(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
+    """A table that the feed keeps current, partitioned by ``arrival_month``.
+
+    Messages mostly concern recent months, so a delivery leaves the older partitions alone.
+    """
+    return StoredTable(spark, path, schema, ("arrival_month",))

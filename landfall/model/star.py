@@ -5,12 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.model import tables
+from landfall.model.arrivals import convert
 from landfall.model.codes import with_standard_domains
 from landfall.model.lake import Lake
 from landfall.model.tables import Table
 from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_raw
-from landfall.sources.schemas import LABEL_LINES
+from landfall.sources.schemas import ARRIVALS_RAW, LABEL_LINES
 from landfall.storage.scratch import materialize
 
 
@@ -53,6 +54,13 @@ class Star:
     def arrivals(self) -> DataFrame:
         return self.rows(tables.ARRIVALS)
 
+    @cached_property
+    def arrivals_with_copies(self) -> DataFrame:
+        """The arrivals, perhaps with repeats, for jobs that discard most rows before a shuffle."""
+        if self._is_lake:
+            return self.arrivals
+        return convert(read_raw(self.spark, self.data_dir, ARRIVALS_RAW))
+
     @cached_property
     def calendar(self) -> DataFrame:
         return self.rows(tables.CALENDAR)

@@ -1,6 +1,6 @@
-"""The six tables of the lake: schema, key, layout and origin."""
+"""The six tables of the lake: columns, key, layout and origin."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +17,47 @@ from landfall.sources.schemas import Source, schema_of
 
 @dataclass(frozen=True)
 class Table:
-    """``build`` takes the rows of ``source``, or the session if the table has no source."""
+    """``columns`` maps each name to its SQL type and its meaning.
+
+    ``build`` takes the rows of ``source``, or the session if the table has no source.
+    """
 
     name: str
     key: str
-    schema: StructType
+    columns: Mapping[str, tuple[str, str]]
     build: Callable[..., DataFrame]
     source: Source | None = None
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def schema(self) -> StructType:
+        """The columns and their types, in order."""
+        return schema_of(**{name: kind for name, (kind, _meaning) in self.columns.items()})
+
+    def meaning_of(self, column: str) -> str:
+        """What a column holds, in words for analysts."""
+        _kind, meaning = self.columns[column]
+        return meaning
+
     def derive(self, spark: SparkSession, path_of: Callable[[Source], str]) -> DataFrame:
         """Compute the table's rows from its raw input, which lies at ``path_of(source)``."""
         origin = read_source(spark, self.source, path_of(self.source)) if self.source else spark
-        return self.build(origin).select(*self.schema.names)
+        return self.build(origin).select(*self.columns)
 
 
 AIRPORT = Table(
     name="airport",
     key="airport_id",
-    schema=schema_of(
-        airport_id="string",
-        airport_name="string",
-        airport_type="string",
-        region="string",
-        municipality="string",
-        coordinate_x="double",
-        coordinate_y="double",
-    ),
+    columns={
+        "airport_id": ("string", "Identifier in the airport list; not an entry port code"),
+        "airport_name": ("string", "Name as listed"),
+        "airport_type": ("string", "Kind of airport, from helipad to hub"),
+        "region": ("string", "Full code of the state; joins region.country_state"),
+        "municipality": ("string", "Town served, or NA if unknown"),
+        "coordinate_x": ("double", "Longitude in degrees"),
+        "coordinate_y": ("double", "Latitude in degrees"),
+    },
     build=airport_rows,
     source=schemas.AIRPORTS_RAW,
     partition_by=("region",),
@@ -53,7 +66,10 @@ AIRPORT = Table(
 COUNTRY = Table(
     name="country",
     key="country_name",
-    schema=schema_of(country_name="string", country_code="string"),
+    columns={
+        "country_name": ("string", "Short name in English"),
+        "country_code": ("string", "Two-letter ISO code; not a residence code"),
+    },
     build=country_rows,
     source=schemas.COUNTRIES_RAW,
 )
@@ -61,9 +77,12 @@ COUNTRY = Table(
 REGION = Table(
     name="region",
     key="country_state",
-    schema=schema_of(
-        state_name="string", state_code="string", country_code="string", country_state="string"
-    ),
+    columns={
+        "state_name": ("string", "Name of the state or territory"),
+        "state_code": ("string", "Short code, as arrivals and demographics use it"),
+        "country_code": ("string", "The host country; joins country.country_code"),
+        "country_state": ("string", "Full ISO code, made of country and state"),
+    },
     build=region_rows,
     source=schemas.REGIONS_RAW,
 )
@@ -71,19 +90,19 @@ REGION = Table(
 DEMOGRAPHICS = Table(
     name="demographics",
     key="id",
-    schema=schema_of(
-        id="bigint",
-        city_name="string",
-        state_code="string",
-        median_age="double",
-        male_population="int",
-        female_population="int",
-        total_population="int",
-        foreign_born="int",
-        avg_household_size="double",
-        race="string",
-        race_population="int",
-    ),
+    columns={
+        "id": ("bigint", "Surrogate key, the same in every build"),
+        "city_name": ("string", "The city, which has one row per race; NA if unknown"),
+        "state_code": ("string", "The city's state; joins region.state_code"),
+        "median_age": ("double", "Median age of all the city's residents; 0 if unknown"),
+        "male_population": ("int", "Men and boys in the whole city; 0 if unknown"),
+        "female_population": ("int", "Women and girls in the whole city; 0 if unknown"),
+        "total_population": ("int", "Residents of the whole city; 0 if unknown"),
+        "foreign_born": ("int", "Residents of the whole city born abroad; 0 if unknown"),
+        "avg_household_size": ("double", "People per household in the whole city; 0 if unknown"),
+        "race": ("string", "The group that this row counts; groups overlap"),
+        "race_population": ("int", "The city's residents in that group; 0 if unknown"),
+    },
     build=demographics_rows,
     source=schemas.DEMOGRAPHICS_RAW,
     partition_by=("state_code",),
@@ -92,22 +111,22 @@ DEMOGRAPHICS = Table(
 ARRIVALS = Table(
     name="arrivals",
     key="immi_id",
-    schema=schema_of(
-        immi_id="bigint",
-        residency="int",
-        entry_port="string",
-        arrival_date="date",
-        transportation="int",
-        arrival_state="string",
-        departure_date="date",
-        age="int",
-        travel_purpose="int",
-        birth_year="int",
-        gender="string",
-        airline="string",
-        flight_number="string",
-        visa_type="string",
-    ),
+    columns={
+        "immi_id": ("bigint", "Record number; sources sometimes omit or repeat it"),
+        "residency": ("int", "Country of residence, from the dictionary's country list"),
+        "entry_port": ("string", "Place of entry, from the dictionary's port list"),
+        "arrival_date": ("date", "Day of entry; joins calendar.date"),
+        "transportation": ("int", "1 air, 2 sea, 3 land, 9 not reported"),
+        "arrival_state": ("string", "State of the first address; joins region.state_code"),
+        "departure_date": ("date", "Day of exit, or 1960-01-01 if none is on record"),
+        "age": ("int", "Years of age at entry"),
+        "travel_purpose": ("int", "1 business, 2 pleasure, 3 student"),
+        "birth_year": ("int", "Year in which the traveller was born"),
+        "gender": ("string", "Mostly M or F"),
+        "airline": ("string", "Carrier code"),
+        "flight_number": ("string", "Flight as filed, with its leading zeros"),
+        "visa_type": ("string", "Class of admission"),
+    },
     build=arrival_rows,
     source=schemas.ARRIVALS_RAW,
     partition_by=("residency", "arrival_state"),
@@ -117,7 +136,14 @@ ARRIVALS = Table(
 CALENDAR = Table(
     name="calendar",
     key="date",
-    schema=schema_of(date="date", day="int", week="int", month="int", year="int", weekday="int"),
+    columns={
+        "date": ("date", "One row for every day that the lake covers"),
+        "day": ("int", "Day of the month"),
+        "week": ("int", "ISO week, which around New Year may be the neighbouring year's"),
+        "month": ("int", "1 for January to 12 for December"),
+        "year": ("int", "Calendar year"),
+        "weekday": ("int", "1 for Sunday to 7 for Saturday"),
+    },
     build=calendar_rows,
     partition_by=("month",),
 )

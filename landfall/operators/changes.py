@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
-from landfall.operators.joins import join_null_safe
+from landfall.operators.joins import join_null_safe, likely_matches
 
 # Beyond this many months, a filter that lists them costs more to plan than it saves.
 MAX_LISTED_MONTHS = 200
@@ -19,7 +19,7 @@ MAX_LISTED_MONTHS = 200
 
 def unseen_keys(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The delivered rows, one per key, whose key no stored row has. Only keys are read."""
-    known = stored.select(key).join(delivered, key, "left_semi").distinct()
+    known = likely_matches(stored.select(key), delivered, [key]).distinct()
     return delivered.join(known, key, "left_anti")
 
 
@@ -27,24 +27,22 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame, day: str) -> DataFrame:
     """The delivered rows, all distinct, that equal no stored row, nulls being equal.
 
     Equal rows have the same date in the column ``day``, so of a table sorted by it only the
-    delivery's months are read. A row hash narrows those down before rows are compared in full.
+    delivery's months are read.
     """
-    fingerprint = F.xxhash64(*delivered.columns)
-    candidates = stored.where(_in_months_of(delivered, day)).join(
-        delivered.select(fingerprint.alias("_hash")), fingerprint == F.col("_hash"), "left_semi"
-    )
+    same_months = stored.where(in_months_of(delivered, day))
+    candidates = likely_matches(same_months, delivered, delivered.columns)
     return join_null_safe(delivered, candidates, delivered.columns, "left_anti")
 
 
-def _in_months_of(rows: DataFrame, day: str) -> Column:
-    """Plain range tests, which Parquet can check against its page statistics."""
+def in_months_of(rows: DataFrame, day: str) -> Column:
+    """A filter that passes at least the months of ``rows``, in range tests that Parquet can use."""
 
     def test(month: date | None) -> str:
         if month is None:
             return f"`{day}` IS NULL"
         return f"(`{day}` >= DATE '{month}' AND `{day}` <= last_day(DATE '{month}'))"
 
-    months = [row[0] for row in rows.select(month_start(day)).distinct().collect()]
-    if len(months) > MAX_LISTED_MONTHS:
+    found = rows.select(month_start(day)).distinct().take(MAX_LISTED_MONTHS + 1)
+    if len(found) > MAX_LISTED_MONTHS:
         return F.lit(True)
-    return F.expr(" OR ".join(map(test, months)) or "false")
+    return F.expr(" OR ".join(test(month) for (month,) in found) or "false")

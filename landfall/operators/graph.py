@@ -6,7 +6,7 @@ each join is between stored tables, which Spark broadcasts or splits according t
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import union_all
@@ -69,11 +69,13 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first among itself and its neighbours; hubs reduce on the map side."""
-    ranked = (
-        F.struct((F.xxhash64(F.lit(step), end) if step else F.lit(0)).alias("rank"), end.alias("id"))
-        for end in (F.col("a"), F.col("b"))
-    )
-    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("to"))
+
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+
+    first = F.least(ranked("a"), ranked("b"))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("to"))
     return choices.groupBy("node").agg(F.min("to")["id"].alias("component"))
 
 

@@ -17,6 +17,18 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that agree with a wanted row in the ``on`` columns, and hardly any others.
+
+    This cuts a large table down before an exact comparison. Only a hash of the wanted rows is
+    joined, so many more of them fit in a broadcast. If the join has to shuffle, no later step can
+    rely on its partitioning, which leaves adaptive execution free to split a hot key.
+    """
+    fingerprint = F.xxhash64(*on)
+    hashes = wanted.select(fingerprint.alias("_wanted"))
+    return rows.join(hashes, fingerprint == F.col("_wanted"), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -8,9 +8,12 @@ aggregate over all rows that returns k rows.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+Centres = list[list[float]]
+
+# The seeds come from a grid of this many cells, reaching this many standard deviations each way.
 HISTOGRAM_CELLS = 8_000
 HISTOGRAM_SPAN = 4.0
 SEED_TRIALS = 10
@@ -38,28 +41,48 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame
     that many distinct points.
     """
     points = rows.withColumn("_point", standardize(rows, features))
-    mean = F.array(*(F.avg(F.get("_point", axis)) for axis in range(len(features)))).alias("mean")
-    centres = _seed_centres(_histogram(points, len(features), mean), k)
-    settled = None
-    for _ in range(MAX_STEPS if centres else 0):
-        cluster = _nearest(centres)["cluster"]
-        moved = cluster != _nearest(settled)["cluster"] if settled else F.lit(True)
-        farthest = F.max(F.struct(_nearest(centres)["distance"].alias("distance"), "_point"))
-        clusters = sorted(
-            points.groupBy(cluster)
-            .agg(F.count("*").alias("n"), F.count_if(moved).alias("moved"), mean, farthest.alias("far"))
-            .collect()
-        )
-        distance, outlier = max(row.far for row in clusters)
-        has_room = len(clusters) < k and distance > 0
-        if not has_room and sum(r.moved for r in clusters) <= TOLERANCE * sum(r.n for r in clusters):
+    centres = _seed_centres(_histogram(points, len(features)), k)
+    cluster = _nearest(_settle(points, centres, k))["cluster"] if centres else F.lit(0)
+    return points.withColumn("cluster", cluster).drop("_point")
+
+
+def _settle(points: DataFrame, seeds: Centres, k: int) -> Centres:
+    """Take Lloyd steps until moving the centres to their clusters' means would change little."""
+    before, centres = None, seeds
+    for _ in range(MAX_STEPS):
+        clusters = _assign(points, centres, before)
+        distance, outlier = max(row.farthest for row in clusters)
+        # A cluster that ran empty starts again from the point that fits worst.
+        restarts = [outlier] if len(clusters) < k and distance > 0 else []
+        moved = sum(row.n_moved for row in clusters) / sum(row.n for row in clusters)
+        if moved <= TOLERANCE and not restarts:
             break
-        settled, centres = centres, [row.mean for row in clusters] + [outlier] * has_room
-    assigned = _nearest(settled)["cluster"] if settled else F.lit(0)
-    return points.withColumn("cluster", assigned).drop("_point")
+        before, centres = centres, [row.mean for row in clusters] + restarts
+    return before
+
+
+def _assign(points: DataFrame, centres: Centres, before: Centres | None) -> list[Row]:
+    """Per cluster: its size, its newcomers, its mean and its farthest point."""
+    cluster = F.col("_nearest.cluster")
+    moved = cluster != _nearest(before)["cluster"] if before else F.lit(True)
+    clusters = (
+        points.withColumn("_nearest", _nearest(centres))
+        .groupBy(cluster)
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(moved).alias("n_moved"),
+            _mean(len(centres[0])),
+            F.max(F.struct("_nearest.distance", "_point")).alias("farthest"),
+        )
+    )
+    return sorted(clusters.collect())
+
+
+def _mean(n_axes: int) -> Column:
+    return F.array(*(F.avg(F.get("_point", axis)) for axis in range(n_axes))).alias("mean")
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` to the nearest centre and its number, ``cluster``."""
 
     def choice(number: int, centre: list[float]) -> str:
@@ -69,7 +92,7 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.expr(f"array_min(array({', '.join(choice(*item) for item in enumerate(centres))}))")
 
 
-def _histogram(points: DataFrame, n_axes: int, mean: Column) -> list[tuple[list[float], int]]:
+def _histogram(points: DataFrame, n_axes: int) -> list[tuple[list[float], int]]:
     """The mean and size of each occupied grid cell. Outliers fall into the cells at the rim."""
     side = max(int(HISTOGRAM_CELLS ** (1 / n_axes)), 1)
 
@@ -77,11 +100,11 @@ def _histogram(points: DataFrame, n_axes: int, mean: Column) -> list[tuple[list[
         position = F.floor((value + HISTOGRAM_SPAN) * side / (2 * HISTOGRAM_SPAN))
         return F.least(F.greatest(position, F.lit(0)), F.lit(side - 1))
 
-    cells = points.groupBy(F.transform("_point", index)).agg(mean, F.count("*").alias("n"))
+    cells = points.groupBy(F.transform("_point", index)).agg(_mean(n_axes), F.count("*").alias("n"))
     return [(row.mean, row.n) for row in sorted(cells.collect())]
 
 
-def _seed_centres(cells: list[tuple[list[float], int]], k: int) -> list[list[float]]:
+def _seed_centres(cells: list[tuple[list[float], int]], k: int) -> Centres:
     """The best of several k-means++ runs on the histogram."""
     if len(cells) <= k:
         return [mean for mean, _ in cells]

@@ -3,22 +3,29 @@
 The table has a folder per extract, holding the rows that this extract was first to bring. An
 extract counts as loaded once it is in the ledger. Until then its folder is not read and the next
 run writes it afresh, so it makes no difference where a run stops.
+
+Comparing each extract with everything loaded before it would shuffle the table once per month.
+Instead, one pass over a year of extracts works out which of them is first to bring each row.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landfall.model.arrivals import arrival_rows
+from landfall.model.arrivals import convert
 from landfall.model.tables import ARRIVALS
-from landfall.operators.changes import unseen_rows
-from landfall.sources.extracts import Extract, list_extracts
-from landfall.sources.readers import read_source
-from landfall.sources.schemas import ARRIVALS_RAW, schema_of
+from landfall.operators.changes import in_months_of
+from landfall.sources.extracts import Extract, list_extracts, read_in_order
+from landfall.sources.schemas import schema_of
 from landfall.storage import files
-from landfall.storage.scratch import cached
+from landfall.storage.scratch import materialize, temporary_steps
 from landfall.storage.table import StoredTable
 
+EXTRACTS_PER_PASS = 12
+
 LEDGER_SCHEMA = schema_of(
     file_year="int", file_month="int", n_read="bigint", n_added="bigint", n_total="bigint"
 )
@@ -38,14 +45,14 @@ class Backfill:
         """
         done = self._loaded()
         pending = [e for e in list_extracts(self.spark, landing) if _name(e) not in done]
-        n_total = sum(files.read_record(self.spark, self._entry(name))["n_added"] for name in done)
-        for extract in pending[:max_extracts]:
-            n_total += self._load(extract, n_total)
+        for extracts in batched(pending[:max_extracts], EXTRACTS_PER_PASS):
+            with temporary_steps(self.spark):
+                self._load(landing, extracts)
         return len(pending[:max_extracts])
 
     def arrivals(self) -> DataFrame:
         """The rows of all extracts in the ledger."""
-        if folders := [self._folder(name) for name in self._loaded()]:
+        if folders := [self._part(name).path for name in self._loaded()]:
             return self.spark.read.schema(ARRIVALS.schema).parquet(*folders)
         return StoredTable(self.spark, self.root, ARRIVALS.schema).empty()
 
@@ -54,17 +61,35 @@ class Backfill:
         entries = [self._entry(name) for name in self._loaded()]
         return self.spark.read.schema(LEDGER_SCHEMA).json(entries)
 
-    def _load(self, extract: Extract, n_before: int) -> int:
-        raw = read_source(self.spark, ARRIVALS_RAW, extract.path)
-        folder = self._folder(_name(extract))
-        added = StoredTable(self.spark, folder, ARRIVALS.schema, sort_by=ARRIVALS.sort_by)
-        with cached(arrival_rows(raw)) as rows:
-            added.write(unseen_rows(rows, self.arrivals(), "arrival_date"), "overwrite")
-        n_read, n_added = raw.count(), added.read().count()
-        figures = (extract.file_year, extract.file_month, n_read, n_added, n_before + n_added)
-        entry = dict(zip(LEDGER_SCHEMA.names, figures))
-        files.write_record(self.spark, self._entry(_name(extract)), entry)
-        return n_added
+    def _load(self, landing: str, extracts: Sequence[Extract]) -> None:
+        delivered = convert(read_in_order(self.spark, landing, extracts), "position")
+        new = materialize(self._first_sightings(delivered), partition_by=["position"])
+        n_read, n_added = (
+            dict(rows.groupBy("position").count().collect()) for rows in (delivered, new)
+        )
+        entries = (files.read_record(self.spark, self._entry(name)) for name in self._loaded())
+        n_total = sum(entry["n_added"] for entry in entries)
+        for position, extract in enumerate(extracts):
+            self._part(_name(extract)).write(new.where(F.col("position") == position), "overwrite")
+            n_total += n_added.get(position, 0)
+            entry = {
+                "file_year": extract.file_year,
+                "file_month": extract.file_month,
+                "n_read": n_read.get(position, 0),
+                "n_added": n_added.get(position, 0),
+                "n_total": n_total,
+            }
+            files.write_record(self.spark, self._entry(_name(extract)), entry)
+
+    def _first_sightings(self, delivered: DataFrame) -> DataFrame:
+        """Each distinct row that the table lacks, with the ``position`` of its first extract."""
+        stored = self.arrivals().where(in_months_of(delivered, "arrival_date"))
+        return (
+            delivered.unionByName(stored.withColumn("position", F.lit(-1)))
+            .groupBy(*ARRIVALS.schema.names)
+            .agg(F.min("position").alias("position"))
+            .where(F.col("position") >= 0)
+        )
 
     def _loaded(self) -> list[str]:
         names = files.child_names(self.spark, files.join(self.root, "ledger"))
@@ -73,8 +98,9 @@ class Backfill:
     def _entry(self, name: str) -> str:
         return files.join(self.root, "ledger", f"{name}.json")
 
-    def _folder(self, name: str) -> str:
-        return files.join(self.root, "arrivals", f"extract={name}")
+    def _part(self, name: str) -> StoredTable:
+        folder = files.join(self.root, "arrivals", f"extract={name}")
+        return StoredTable(self.spark, folder, ARRIVALS.schema, sort_by=ARRIVALS.sort_by)
 
 
 def _name(extract: Extract) -> str:

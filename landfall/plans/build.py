@@ -6,7 +6,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landfall.model.lake import COMPLETE, STARTED, Lake
 from landfall.model.tables import (
@@ -36,7 +35,7 @@ LIGHT_TABLES = (
     AIRPORT,
     COUNTRY,
     REGION,
-    replace(DEMOGRAPHICS, schema=StructType([f for f in DEMOGRAPHICS.schema if f.name != "id"])),
+    replace(DEMOGRAPHICS, columns={k: v for k, v in DEMOGRAPHICS.columns.items() if k != "id"}),
     replace(CALENDAR, partition_by=()),
 )
 
@@ -55,7 +54,7 @@ def load_table(
     with cached(rows):
         check = check_key(rows, table.name, table.key, strict=strict)
         lake.record(table, STARTED)
-        stored.write(rows, "overwrite" if overwrite else "errorifexists", check.n_rows)
+        stored.write(rows, "overwrite" if overwrite else "error", check.n_rows)
     lake.record(table, COMPLETE, **asdict(check))
     return check
 
@@ -102,7 +101,7 @@ def run_build(
     actions = dict(for_each(spark, build, tables))
     if settings.labels:
         labels = parse_labels(read_source(spark, LABEL_LINES, settings.labels))
-        save_mode = "errorifexists" if mode == "create" else "overwrite"
+        save_mode = "error" if mode == "create" else "overwrite"
         label_table(spark, lake.root).write(labels, save_mode)
     return actions
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.numbers import or_zero
 from landfall.model.arrivals import arrival_month, has_departed
-from landfall.model.feed import newest_messages, to_messages
+from landfall.model.feed import monthly_table, newest_messages, to_messages
 from landfall.model.star import Star
 from landfall.operators.joins import join_null_safe
 from landfall.sources.readers import read_raw
@@ -62,11 +62,11 @@ class Dashboard:
 
     @property
     def _records(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.root, "records"), _RECORDS, ("arrival_month",))
+        return monthly_table(self.spark, files.join(self.root, "records"), _RECORDS)
 
     @property
     def _counts(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.root, "counts"), _COUNTS, ("arrival_month",))
+        return monthly_table(self.spark, files.join(self.root, "counts"), _COUNTS)
 
     @property
     def _marker(self) -> str:

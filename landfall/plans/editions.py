@@ -19,7 +19,9 @@ def compare_editions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Each non-null key whose set of rows differs between two tables without repeated rows."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     change = (
-        F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
+        F.when(F.col("n_old") == 0, "added")
+        .when(F.col("n_new") == 0, "removed")
+        .otherwise("changed")
     )
     return (
         both.dropna(subset=key)

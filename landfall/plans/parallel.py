@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,5 +11,8 @@ from pyspark.sql import SparkSession
 def for_each[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """The results of ``job`` for all items. Job groups and scheduler pools carry over."""
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [run.result() for run in runs]

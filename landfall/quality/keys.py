@@ -33,7 +33,8 @@ class KeyCheck:
     @property
     def n_bad(self) -> dict[str, int]:
         """The number of faults that each check found."""
-        return {"not_null": self.n_null, "unique": self.n_repeated, "not_empty": int(not self.n_rows)}
+        is_empty = self.n_rows == 0
+        return {"not_null": self.n_null, "unique": self.n_repeated, "not_empty": int(is_empty)}
 
     @property
     def key_ok(self) -> bool:

@@ -43,9 +43,10 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def explore_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, missing values and repeated rows of the raw airport, city and arrival data."""
+    sources = (AIRPORTS_RAW, DEMOGRAPHICS_RAW, ARRIVALS_RAW)
+    profiles = {source.name: profile(read_raw(spark, data_dir, source)) for source in sources}
     return union_all(
-        profile(read_raw(spark, data_dir, source)).select(F.lit(source.name).alias("table_name"), "*")
-        for source in (AIRPORTS_RAW, DEMOGRAPHICS_RAW, ARRIVALS_RAW)
+        columns.select(F.lit(name).alias("table_name"), "*") for name, columns in profiles.items()
     )
 
 

@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import digit_date
-from landfall.model.arrivals import convert, has_departed
+from landfall.model.arrivals import convert, filed_date, has_departed
 from landfall.model.calendar import in_calendar
 from landfall.model.demographics import CITY_FIGURES, CITY_KEY
 from landfall.model.star import Star
 from landfall.operators.groups import greatest_per_key
+from landfall.operators.joins import likely_matches
 from landfall.quality.keys import QualityError, check_key
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
@@ -30,28 +30,32 @@ def repeated_ids(arrivals: DataFrame) -> DataFrame:
 
 
 def explain_conflicts(arrivals: DataFrame) -> DataFrame:
-    """For each repeated id, the columns in which its versions disagree.
+    """For each id with several distinct rows, the columns in which those versions disagree.
 
-    Least, greatest and count tell whether a column varies, so an id takes the same memory
-    however many versions it has.
+    The ids are counted first, so that only the few rows with a repeated one are compared in full.
+    Least, greatest and count tell whether a column varies, so an id takes the same memory however
+    many versions it has.
     """
     columns = sorted(set(arrivals.columns) - {"immi_id"})
     differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in columns))
     return (
-        arrivals.join(repeated_ids(arrivals), "immi_id", "left_semi")
+        likely_matches(arrivals, materialize(repeated_ids(arrivals)), ["immi_id"])
+        .dropna(subset="immi_id")
+        .distinct()
         .groupBy("immi_id")
         .agg(F.count("*").alias("n_versions"), differing.alias("differing_columns"))
+        .where(F.col("n_versions") > 1)
     )
 
 
 def conflicting_arrival_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record numbers that come more than once, and where their versions disagree."""
-    return explain_conflicts(Star(spark, data_dir).arrivals)
+    return explain_conflicts(Star(spark, data_dir).arrivals_with_copies)
 
 
 def latest_filed(raw: DataFrame) -> DataFrame:
     """Each id's last filed row. Ties go to the later departure, then to the greater row."""
-    records = convert(raw, digit_date("dtadfile", "yyyyMMdd").alias("filed_date"))
+    records = convert(raw, filed_date())
     return greatest_per_key(
         records.dropna(subset="immi_id"), "immi_id", ["filed_date", "departure_date"]
     )

@@ -1,5 +1,6 @@
 """Direct access to the lake for analysts: SQL names, and one country's share of the facts."""
 
+from contextlib import nullcontext
 from datetime import date
 from typing import Any
 
@@ -11,8 +12,9 @@ from landfall.model.calendar import REPORT_YEAR
 from landfall.model.lake import Lake
 from landfall.model.star import Star
 from landfall.model.tables import ARRIVALS, TABLES
-from landfall.plans.build import lake_with
+from landfall.plans.build import load_table
 from landfall.storage import files
+from landfall.storage.scratch import cached, new_folder
 
 ARRIVALS_BY_STATE_AND_MONTH = """
 WITH states AS (
@@ -70,7 +72,9 @@ def read_lake_partition(
 
     If ``data_dir`` is a raw folder, its arrivals are stored first.
     """
-    if residency is None:
-        residency = leading_residency(Star(spark, data_dir).arrivals)
-    lake = Lake(spark, data_dir)
-    return arrivals_from(lake if lake.exists() else lake_with(spark, data_dir, ARRIVALS), residency)
+    lake, arrivals = Lake(spark, data_dir), Star(spark, data_dir).arrivals
+    with nullcontext() if lake.exists() else cached(arrivals):
+        if not lake.exists():
+            lake = Lake(spark, new_folder(spark, "lake"))
+            load_table(lake, ARRIVALS, arrivals)
+        return arrivals_from(lake, leading_residency(arrivals) if residency is None else residency)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
-from landfall.functions.numbers import ratio
+from landfall.functions.numbers import ratio, total, whole_number
 from landfall.functions.text import name_key
-from landfall.model.arrivals import count_arrivals
+from landfall.model.arrivals import convert, count_arrivals
 from landfall.model.calendar import in_calendar
 from landfall.model.codes import entries, with_label, with_pooled_state
 from landfall.model.star import Star
 from landfall.operators.groups import share_within, top_per_group
 from landfall.operators.ordered import scan_in_blocks, sum_before
+from landfall.sources.readers import read_raw
+from landfall.sources.schemas import ARRIVALS_RAW
 
 ROUTE = ("residency", "entry_port", "arrival_state")
 HEAVY_ROUTE_SHARE = Fraction(1, 500)
@@ -102,6 +104,43 @@ def origin_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_growth(Star(spark, data_dir).arrivals)
 
 
+def foreign_residents(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per country of residence, the visitors with another citizenship and the commonest of those.
+
+    The arrivals table drops citizenship, so this reads raw rows. Those that agree in it and in all
+    the table's columns count once, and those that lack either country are left out.
+    """
+    pair = ["residency", "citizenship"]
+    visits = convert(raw, whole_number("i94cit").alias("citizenship")).dropna(subset=pair)
+    differs = F.col("citizenship") != F.col("residency")
+    most_then_least = F.when(differs, F.struct(-F.col("n_arrivals"), "citizenship"))
+    return (
+        count_arrivals(visits.distinct(), *pair)
+        .groupBy("residency")
+        .agg(
+            total("n_arrivals").alias("n_arrivals"),
+            total("n_arrivals", differs).alias("n_other_citizens"),
+            F.min_by("citizenship", most_then_least).alias("citizenship"),
+        )
+        .transform(with_label, labels, "residency", "residence_name")
+        .transform(with_label, labels, "citizenship", "top_citizenship_name", domain="country")
+        .select(
+            "residency",
+            "residence_name",
+            "n_arrivals",
+            "n_other_citizens",
+            ratio("n_other_citizens", "n_arrivals").alias("other_share"),
+            F.col("citizenship").alias("top_citizenship"),
+            "top_citizenship_name",
+        )
+    )
+
+
+def citizenship_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each country's visitors only live there, and whose citizens they mostly are."""
+    return foreign_residents(read_raw(spark, data_dir, ARRIVALS_RAW), Star(spark, data_dir).labels)
+
+
 def cross_ports_and_origins(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """Arrivals and destination states by port and origin, with all subtotals.
 

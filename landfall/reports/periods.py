@@ -10,6 +10,7 @@ from landfall.model.arrivals import count_arrivals
 from landfall.model.calendar import REPORT_YEAR, in_calendar
 from landfall.model.codes import AIR, LAND, SEA, with_label
 from landfall.model.star import Star
+from landfall.operators.groups import share_within
 from landfall.operators.ordered import fill_days
 
 
@@ -28,6 +29,28 @@ def weekly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_week(star.arrivals, star.calendar)
 
 
+def traffic_by_day(arrivals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every calendar row with its ``n_arrivals`` and recorded ``n_departures``, in one pass."""
+    crossings = arrivals.selectExpr(
+        "stack(2, arrival_date, true, departure_date, false) AS (date, inbound)"
+    )
+    days = (
+        crossings.where(in_calendar("date"))
+        .groupBy("date")
+        .agg(
+            F.count_if("inbound").alias("n_arrivals"),
+            F.count_if(~F.col("inbound")).alias("n_departures"),
+        )
+    )
+    return calendar.join(days, "date", "left").fillna(0)
+
+
+def calendar_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with the arrivals and departures of each day, quiet days included."""
+    star = Star(spark, data_dir)
+    return traffic_by_day(star.arrivals, star.calendar)
+
+
 def count_by_iso_week(arrivals: DataFrame) -> DataFrame:
     """Arrivals and distinct days per ISO week; those outside the calendar form one null row."""
     monday = F.when(in_calendar("arrival_date"), week_start("arrival_date"))
@@ -49,6 +72,30 @@ def iso_weekly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_iso_week(Star(spark, data_dir).arrivals)
 
 
+def weeks_within_months(arrivals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The weeks of each month that has arrivals, cut at the month's ends and ranked within it."""
+    month = Window.partitionBy("year", "month")
+    return (
+        traffic_by_day(arrivals, calendar)
+        .groupBy("year", "month", "week")
+        .agg(F.count("*").cast("int").alias("n_days"), F.sum("n_arrivals").alias("n_arrivals"))
+        .withColumns(
+            {
+                "arrivals_per_day": F.col("n_arrivals") / F.col("n_days"),
+                "share": share_within("n_arrivals", "year", "month"),
+                "rank": F.rank().over(month.orderBy(F.desc("n_arrivals"))),
+            }
+        )
+        .dropna(subset="share")
+    )
+
+
+def busiest_weeks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which week of each month has most visitors, with daily means to compare partial weeks."""
+    star = Star(spark, data_dir)
+    return weeks_within_months(star.arrivals, star.calendar)
+
+
 def busiest_periods(arrivals: DataFrame, *by: str) -> DataFrame:
     """Per group, the week and the month with most arrivals, the earliest on a tie."""
     periods = F.stack(

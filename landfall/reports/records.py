@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import digit_date
 from landfall.functions.rows import row_hash
 from landfall.functions.text import FILLER
-from landfall.model.arrivals import convert, has_departed
+from landfall.model.arrivals import admitted_until, convert, filed_date, has_departed
 from landfall.model.codes import OTHER_STATE, entries, purpose_name, with_label
 from landfall.model.demographics import state_totals
 from landfall.model.places import state_names
@@ -17,15 +16,25 @@ from landfall.storage import files
 from landfall.storage.scratch import materialize, new_folder
 from landfall.storage.table import StoredTable
 
+# A preview looks at this many rows for each one that it shows, before it resorts to a shuffle.
+COPIES_EXPECTED = 100
 
-def first_rows(rows: DataFrame, limit: int) -> DataFrame:
-    """The first rows by all columns, nulls last. Each task keeps only its own first few."""
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(limit)
+
+def first_distinct_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """The first distinct rows by all columns, nulls last.
+
+    Each task keeps only its own first few. Only if copies crowd the others out of those is the
+    whole table rid of its repeats.
+    """
+    order = [F.asc_nulls_last(name) for name in rows.columns]
+    head = materialize(rows.orderBy(order).limit(limit * COPIES_EXPECTED).distinct())
+    candidates = head if head.count() >= limit else rows.distinct()
+    return candidates.orderBy(order).limit(limit)
 
 
 def preview_arrivals(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """A repeatable preview of the arrivals table."""
-    return first_rows(Star(spark, data_dir).arrivals, limit)
+    return first_distinct_rows(Star(spark, data_dir).arrivals_with_copies, limit)
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -56,8 +65,8 @@ def true_dates(raw: DataFrame) -> DataFrame:
         "immi_id",
         "arrival_date",
         departure.alias("departure_date"),
-        digit_date("dtadfile", "yyyyMMdd").alias("filed_date"),
-        digit_date("dtaddto", "MMddyyyy").alias("admitted_until"),
+        filed_date(),
+        admitted_until(),
         F.datediff(departure, "arrival_date").alias("stay_days"),
     )
 
@@ -105,14 +114,14 @@ def flatten(star: Star) -> DataFrame:
         "state_code", "total_population AS state_population", "foreign_born AS state_foreign_born"
     )
     names = state_names(star.region, star.country, "state_code")
-    states = names.join(people, "state_code", "full").withColumnRenamed("state_code", "arrival_state")
+    states = materialize(names.join(people, "state_code", "full"))
     parts = ("date", "year", "month", "week", "weekday")
     arrival_day = star.calendar.selectExpr(*(f"{part} AS arrival_{part}" for part in parts))
     departure_day = star.calendar.selectExpr("date AS departure_date", "week AS departure_week")
     return (
         star.arrivals.join(F.broadcast(arrival_day), "arrival_date", "left")
         .join(F.broadcast(departure_day), "departure_date", "left")
-        .join(materialize(states), "arrival_state", "left")
+        .join(states, F.col("arrival_state") == F.col("state_code"), "left")
         .select(
             "immi_id",
             "residency",

@@ -108,10 +108,9 @@ def entry_race_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airlines_by_state(arrivals: DataFrame, demographics: DataFrame) -> DataFrame:
     """Arrivals per airline and state, as shares of both, with the state's population figures."""
-    states = state_totals(demographics).select("state_code", "total_population", "foreign_born_share")
     return (
         count_by_state(arrivals, "airline")
-        .join(states, "state_code", "left")
+        .join(state_totals(demographics), "state_code", "left")
         .select(
             "airline",
             "state_code",

@@ -6,8 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import digit_date
-from landfall.model.arrivals import convert, has_departed, known_stay
+from landfall.model.arrivals import admitted_until, convert, has_departed, known_stay
 from landfall.model.calendar import REPORT_YEAR
 from landfall.model.star import Star
 from landfall.operators.groups import summarize_histogram
@@ -54,10 +53,10 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overstays(raw: DataFrame, report_date: date) -> DataFrame:
     """Of the visits whose deadline passed before ``report_date``, those that didn't end in time."""
-    left_late = has_departed() & (F.col("departure_date") > F.col("deadline"))
+    left_late = has_departed() & (F.col("departure_date") > F.col("admitted_until"))
     return (
-        convert(raw, digit_date("dtaddto", "MMddyyyy").alias("deadline"))
-        .where(F.col("deadline") < report_date)
+        convert(raw, admitted_until())
+        .where(F.col("admitted_until") < report_date)
         .distinct()
         .groupBy("residency", "visa_type")
         .agg(

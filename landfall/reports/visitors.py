@@ -7,7 +7,7 @@ from landfall.functions.dates import month_start
 from landfall.functions.numbers import whole_number
 from landfall.functions.sketches import distinct_estimate, distinct_sketch
 from landfall.functions.text import empty_to_null
-from landfall.model.arrivals import convert
+from landfall.model.arrivals import MAX_AGE, convert
 from landfall.model.star import Star
 from landfall.operators.graph import connected_components
 from landfall.operators.groups import share_within
@@ -15,8 +15,6 @@ from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 from landfall.storage.scratch import materialize
 
-MAX_AGE = 119
-
 
 def admission_number() -> Column:
     """A raw row's admission number, which re-entries share; null where it is unknown or zero."""

@@ -19,6 +19,7 @@ from landfall.sources.readers import read_raw
 from landfall.storage.scratch import new_folder
 
 _PARSERS = {"int": parse_int, "double": parse_double}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class LineFormat:
         return self._parse(lines, self._names_the_fields(), quarantine)
 
     def read_lines(self, lines: DataFrame, quarantine: str) -> DataFrame:
-        """Parse rows of ``file_name``, ``line_no`` and ``line_text``, where line 1 is the header."""
+        """Parse rows of ``file_name``, ``line_no`` and ``line_text``; line 1 is the header."""
         return self._parse(_without_carriage_return(lines), F.col("line_no") == 1, quarantine)
 
     def _parse(self, lines: DataFrame, is_header: Column, quarantine: str) -> DataFrame:
@@ -62,7 +63,8 @@ class LineFormat:
     def _names_the_fields(self) -> Column:
         """Whether a line lists the fields, in any case and with spaces or hyphens between words."""
         names = ('"?' + name.replace("_", "[ _-]") + '"?' for name in self.schema.names)
-        return F.col("line_text").rlike(rf"(?i)\A﻿?{re.escape(self.separator).join(names)}\z")
+        header = re.escape(self.separator).join(names)
+        return F.col("line_text").rlike(rf"(?i)\A{_BYTE_ORDER_MARK}?{header}\z")
 
 
 AIRPORT_FILES = LineFormat(schemas.AIRPORT_FIELDS, schemas.AIRPORTS_RAW.separator)

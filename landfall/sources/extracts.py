@@ -1,14 +1,16 @@
 """The landing zone, where each monthly extract of arrival records has its own folder."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.functions.dates import sas_date
 from landfall.functions.numbers import whole_number
 from landfall.sources.readers import read_raw
-from landfall.sources.schemas import ARRIVALS_RAW
+from landfall.sources.schemas import ARRIVALS_RAW, schema_of
 from landfall.storage import files
 from landfall.storage.scratch import new_folder
 
@@ -33,7 +35,7 @@ def extract_key() -> dict[str, Column]:
 
 def land_extracts(raw: DataFrame, landing: str) -> None:
     """File raw rows under one folder per extract, without a shuffle."""
-    raw.withColumns(extract_key()).write.partitionBy(*EXTRACT_KEY).parquet(landing)
+    files.parquet_writer(raw.withColumns(extract_key()), EXTRACT_KEY).save(landing)
 
 
 def list_extracts(spark: SparkSession, landing: str) -> list[Extract]:
@@ -63,6 +65,19 @@ def read_extracts(spark: SparkSession, landing: str) -> DataFrame:
     return rows.withColumns({**extract_key(), "source_file": F.col("_metadata.file_path")})
 
 
+def read_in_order(spark: SparkSession, landing: str, extracts: Sequence[Extract]) -> DataFrame:
+    """The rows of some landed extracts, each with its extract's ``position`` among them."""
+    schema = StructType([*ARRIVALS_RAW.schema, *schema_of(file_year="int", file_month="int")])
+    reader = spark.read.schema(schema).option("basePath", landing)
+    year, month = map(F.col, EXTRACT_KEY)
+    positions = (
+        F.when(year.eqNullSafe(extract.file_year) & month.eqNullSafe(extract.file_month), position)
+        for position, extract in enumerate(extracts)
+    )
+    rows = reader.parquet(*(extract.path for extract in extracts))
+    return rows.withColumn("position", F.coalesce(*positions))
+
+
 def summarize_deliveries(rows: DataFrame, by: tuple[str, ...] = EXTRACT_KEY) -> DataFrame:
     """What each extract delivered. Group ``by`` ``source_file`` to trace a fault to its file."""
     day = F.col("arrival_date")

@@ -6,7 +6,7 @@ first reports how it would end from either start, those reports are chained in o
 is then parsed with its true start written in front of it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.sources.readers import read_raw
@@ -25,16 +25,19 @@ STATUS_PATTERNS = {
     "no_code": "^No (Country|PORT) Code",
 }
 
-_BLANK = r"[ \t\r]"
-_QUOTED = r"'[^'\n]*+'?+"
+# Tokens. The quantifiers are possessive, which keeps Java's matcher from recursing on long texts.
+_BLANKS = r"[ \t\r]*+"
 _LITERAL = r"'((?:[^'\n]++|'')*+)'"
-_OPENER = rf"^{_BLANK}*value{_BLANK}+\$?([^ \t\r\n;'=]+){_BLANK}*$"
+_QUOTED = r"'[^'\n]*+'?+"  # A quote that is never closed ends with its line.
+_COMMENT = r"/\*(?:(?!\*/)[^\n])*+(\n)?.*?(?:\*/|\z)"  # Captures its first line break.
+_VALUE_LINE = rf"^{_BLANKS}value[ \t\r]++\$?([^ \t\r\n;'=]+){_BLANKS}$"
 
-_QUOTE_OR_COMMENT = rf"(?s)({_QUOTED})|/\*(?:(?!\*/)[^\n])*+(\n)?.*?(?:\*/|\z)"
+# Patterns over a block. Those that look for a token take quotes first, to pass over what is inside.
+_QUOTE_OR_COMMENT = rf"(?s)({_QUOTED})|{_COMMENT}"
+_QUOTE_OR_MARK = rf"(?md){_QUOTED}|(;|{_VALUE_LINE})"
 _ENDS_IN_COMMENT = rf"(?s)\A(?:{_QUOTED}|/\*.*?\*/|[^'/]++|/(?!\*))*+/\*"
-_QUOTE_OR_MARK = rf"(?md){_QUOTED}|(;|{_OPENER})"
-_LIST = rf"(?md){_OPENER}(?:{_QUOTED}|[^';\n]++|\n(?!{_OPENER}))*+"
-_ENTRY = rf"(?md)^{_BLANK}*(?:([0-9]+)|{_LITERAL}){_BLANK}*={_BLANK}*{_LITERAL}{_BLANK}*$"
+_LIST = rf"(?md){_VALUE_LINE}(?:{_QUOTED}|[^';\n]++|\n(?!{_VALUE_LINE}))*+"
+_ENTRY = rf"(?md)^{_BLANKS}(?:([0-9]+)|{_LITERAL}){_BLANKS}={_BLANKS}{_LITERAL}{_BLANKS}$"
 
 
 def parse_labels(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -42,23 +45,21 @@ def parse_labels(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     Of repeated codes the first entry wins. No task holds more than ``block_lines`` lines at once.
     """
+    in_order = F.expr("sort_array(collect_list((line_no, line_text))).line_text")
     blocks = lines.groupBy(F.expr(f"line_no div {block_lines} AS block")).agg(
-        F.array_join(F.expr("sort_array(collect_list((line_no, line_text))).line_text"), "\n").alias(
-            "text"
-        )
+        F.array_join(in_order, "\n").alias("text")
     )
-    code = _strip_comments(F.concat("start", "text"))
+    source = _strip_comments(F.concat_ws("", _block_start(blocks), "text"))
     entries = (
-        blocks.join(_block_starts(blocks), "block", "left")
-        .select("block", F.posexplode(_matches(code, _LIST)).alias("list_no", "list"))
-        .withColumn("domain", F.regexp_extract("list", f"(?md){_OPENER}", 1))
+        blocks.select("block", F.posexplode(_matches(source, _LIST)).alias("list_no", "list"))
+        .withColumn("domain", F.regexp_extract("list", f"(?md){_VALUE_LINE}", 1))
         .select("*", F.posexplode(_matches("list", _ENTRY)).alias("entry_no", "entry"))
     )
-    key, label = (_unescape(F.regexp_replace("entry", _ENTRY, part)) for part in ("$1$2", "$3"))
+    code, label = (_unescape(F.regexp_replace("entry", _ENTRY, part)) for part in ("$1$2", "$3"))
     statuses = (F.when(F.col("label").rlike(p), status) for status, p in STATUS_PATTERNS.items())
     return (
-        entries.groupBy("domain", key.alias("code"))
-        .agg(F.min_by(label, F.struct("block", "list_no", "entry_no")).alias("label"))
+        entries.groupBy("domain", code.alias("code"))
+        .agg(F.min_by(label, F.expr("(block, list_no, entry_no)")).alias("label"))
         .withColumn("status", F.coalesce(*statuses, F.lit("valid")))
     )
 
@@ -77,27 +78,24 @@ def parse_label_dictionary(
     return table.read()
 
 
-def _block_starts(blocks: DataFrame) -> DataFrame:
-    """Per block, a ``start`` text that stands for all before it: the last mark and an open ``/*``.
+def _block_start(blocks: DataFrame) -> Column:
+    """A short text that stands for all before a block: the last mark, then ``/*`` if one is open.
 
-    Only the blocks' short reports pass through the window, not their text.
+    Only one report of a few bytes per block is collected.
     """
 
-    def ending(comment: Column) -> Column:
-        text = F.concat(comment, "text")
+    def ending(text: Column) -> Column:
         marks = F.array_remove(_matches(_strip_comments(text), _QUOTE_OR_MARK, 1), "")
-        still_open = F.when(text.rlike(_ENDS_IN_COMMENT), "/*").otherwise("")
-        return F.array(F.try_element_at(marks, F.lit(-1)), still_open)
-
-    def advance(state: Column, endings: Column) -> Column:
-        after = F.when(state[1] == "", endings[0]).otherwise(endings[1])
-        return F.array(F.coalesce(after[0], state[0]), after[1])
-
-    reports = blocks.select("block", F.transform(F.lit(["", "/*"]), ending).alias("endings"))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    nothing = F.lit(["", ""]).cast("array<string>")
-    state = F.aggregate(F.collect_list("endings").over(before), nothing, advance)
-    return reports.select("block", F.array_join(state, "\n").alias("start"))
+        return F.struct(F.try_element_at(marks, F.lit(-1)), text.rlike(_ENDS_IN_COMMENT))
+
+    reports = blocks.select("block", ending(F.col("text")), ending(F.expr("'/*' || text")))
+    starts, mark, in_comment = {}, ";", False
+    for block, from_outside, from_comment in sorted(reports.collect()):
+        starts[block] = f"{mark}\n/*" if in_comment else f"{mark}\n"
+        last_mark, in_comment = from_comment if in_comment else from_outside
+        mark = last_mark or mark
+    numbers = F.lit(list(starts)).cast("array<bigint>")
+    return F.map_from_arrays(numbers, F.lit(list(starts.values())))[F.col("block")]
 
 
 def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:

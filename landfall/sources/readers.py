@@ -44,7 +44,7 @@ def _read_sas7bdat(spark: SparkSession, source: Source, path: str) -> DataFrame:
 
 def _read_csv(spark: SparkSession, source: Source, path: str) -> DataFrame:
     """Find the declared columns by heading, so that their order and extra columns don't matter."""
-    options = {**CSV_DIALECT, "sep": source.separator, "multiLine": True}
+    options = {**CSV_DIALECT, "sep": source.separator, "multiLine": _spans_lines(spark, path)}
     headings = spark.read.options(**options).csv(path).columns
     names = [column_name(heading) for heading in headings]
     if absent := [name for name in source.schema.names if name not in names]:
@@ -54,6 +54,12 @@ def _read_csv(spark: SparkSession, source: Source, path: str) -> DataFrame:
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in source.schema))
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. If none does, Spark can split a large file over tasks."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _read_numbered_lines(spark: SparkSession, source: Source, path: str) -> DataFrame:
     """The lines of one document whose meaning depends on their order."""
     document = spark.read.text(path, wholetext=True)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from landfall.functions.numbers import or_zero, total
 from landfall.sources.readers import CSV_DIALECT
+from landfall.storage import files
 
 # Values may hold line breaks, which keeps readers from splitting a file; this bounds its size.
 ROWS_PER_TEXT_FILE = 1_000_000
@@ -36,8 +37,12 @@ def audit_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
     """
     columns = original.columns
     texts = [field.name for field in original.schema if isinstance(field.dataType, StringType)]
-    both = original.withColumn("_copied", F.lit(0)).unionByName(copy.withColumn("_copied", F.lit(1)))
-    rows = both.groupBy(*columns).agg(F.sum("_copied").alias("_copies"), F.count("*").alias("_both"))
+    rows = (
+        original.withColumn("_copied", F.lit(False))
+        .unionByName(copy.withColumn("_copied", F.lit(True)))
+        .groupBy(*columns)
+        .agg(F.count_if("_copied").alias("_copies"), F.count("*").alias("_both"))
+    )
     copies = F.col("_copies")
     nulls = sum(F.isnull(name).cast("int") for name in columns)
     characters = sum(or_zero(F.length(name)) for name in texts)
@@ -54,7 +59,8 @@ def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:
 
     The other columns break ties, which lets Spark split a very common sort value over tasks.
     """
-    rows.orderBy(*order, *(name for name in rows.columns if name not in order)).write.parquet(path)
+    others = (name for name in rows.columns if name not in order)
+    files.parquet_writer(rows.orderBy(*order, *others)).save(path)
 
 
 def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

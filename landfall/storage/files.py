@@ -1,12 +1,18 @@
-"""Folder listings and small JSON records on any Hadoop file system."""
+"""Folders, Parquet files and small JSON records on any Hadoop file system."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# On a local or mounted disk Hadoop gives every file a .crc twin. Parquet has checksums of its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def join(folder: str, *names: str) -> str:
@@ -34,6 +40,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of Parquet files, with a folder for each value of the ``partition_by`` columns."""
+    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES).partitionBy(*partition_by)
+
+
 def write_record(spark: SparkSession, path: str, record: Any) -> None:
     """Write a new JSON file that appears whole or not at all."""
     file_system, location = _resolve(spark, path)

@@ -1,14 +1,17 @@
 """Intermediate results, kept where they outlive any one executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.storage import files
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, with no separate executors."""
@@ -33,7 +36,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage and tells the planner the true size. A join with the result is a
@@ -41,11 +44,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     join is between two plain shuffles, the form in which adaptive execution splits hot keys.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    path = files.join(_step_folder.get() or shared_folder(spark), f"step-{uuid4().hex}")
+    files.parquet_writer(rows, partition_by).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes in a folder of its own, which goes when the block succeeds.
+
+    Results that were computed from those steps must be stored or used up inside the block.
+    """
+    with files.working_folder(spark, shared_folder(spark)) as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one block. Lost blocks are recomputed."""

@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 from landfall.storage import files
 from landfall.storage.scratch import cached
 
-MAX_ROWS_PER_TASK = 5_000_000
+# A write uses all cores, as long as each task gets a number of rows between these two.
 MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 5_000_000
+# Up to this size, opening files costs more than filling them, so tasks share out the partitions.
 SMALL_WRITE_ROWS = 400_000
 SMALL_WRITE_TASKS = 64
 
@@ -70,27 +72,27 @@ class StoredTable:
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*columns).where(F.lit(False))
 
-    def write(self, rows: DataFrame, mode: str = "errorifexists", n_rows: int | None = None) -> None:
+    def write(self, rows: DataFrame, mode: str = "error", n_rows: int | None = None) -> None:
         """Write with one of Spark's save modes; ``overwrite`` replaces the whole table.
 
         The rows of a partitioned table are regrouped so that each partition gets few files. That
         takes their number, so they are cached and counted unless ``n_rows`` gives or bounds it.
         """
-        if not self.partition_by:
-            self.write_as_spread(rows, mode)
-        elif n_rows is not None:
+        if n_rows is not None:
             self.write_as_spread(group_for_write(rows, self.partition_by, n_rows), mode)
-        else:
+        elif self.partition_by:
             with cached(rows):
                 self.write(rows, mode, rows.count())
+        else:
+            self.write_as_spread(rows, mode)
 
-    def write_as_spread(self, rows: DataFrame, mode: str = "errorifexists") -> None:
+    def write_as_spread(self, rows: DataFrame, mode: str = "error") -> None:
         """Write without a shuffle, which suits rows that fall into a handful of partitions."""
-        self._writer(rows).mode(mode).parquet(self.path)
+        self._writer(rows).mode(mode).save(self.path)
 
     def partition_key(self) -> Column:
-        """A row's partition as one text, in which null is a value like any other."""
-        return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
+        """A row's partition as one hexadecimal text, in which null is a value like any other."""
+        return F.expr(self._partition_key_sql)
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """Row counts by partition key: one entry for each folder that the rows belong in."""
@@ -99,7 +101,8 @@ class StoredTable:
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """A filter for the given partition keys, which Spark applies before it opens any file."""
-        return self.partition_key().isin(list(partitions))
+        keys = ", ".join(f"'{key}'" for key in partitions)
+        return F.expr(f"{self._partition_key_sql} IN ({keys})" if keys else "false")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the content of their partitions and of ``partitions``; leave the rest.
@@ -136,6 +139,11 @@ class StoredTable:
             self._overwrite(*self._open_stage(stage))
             files.write_record(self.spark, f"{stage}.done", {})
 
+    @property
+    def _partition_key_sql(self) -> str:
+        values = ", ".join(f"string(`{name}`)" for name in self.partition_by)
+        return f"hex(to_json(array({values})))"
+
     @property
     def _stages(self) -> str:
         return files.join(self.path, "_staged")
@@ -162,14 +170,14 @@ class StoredTable:
         else:
             grouped = group_for_write(rows, self.partition_by, sum(sizes.values()))
         writer = self._writer(grouped).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        writer.mode("overwrite").save(self.path)
         # A dynamic overwrite passes over partitions whose new content has no rows.
-        for folder in self._folders_of(set(partitions) - set(sizes)):
-            self.empty().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        if emptied := set(partitions) - set(sizes):
+            no_rows = files.parquet_writer(self.empty().drop(*self.partition_by)).mode("overwrite")
+            for folder in self._folders_of(emptied):
+                no_rows.save(folder)
 
     def _folders_of(self, partitions: Collection[str]) -> list[str]:
-        if not partitions:
-            return []
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("uri")
         found = self.scan().where(self.in_partitions(partitions)).select(folder).distinct()
         return [unquote(row.uri) for row in found.collect()]
@@ -179,7 +187,7 @@ class StoredTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return (
-            rows.write.partitionBy(*self.partition_by)
+            files.parquet_writer(rows, self.partition_by)
             .option("partitionOverwriteMode", "static")
             # Under a shared attempt number, an append would also commit a killed job's tasks.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
@@ -193,7 +201,9 @@ def group_for_write(rows: DataFrame, partition_by: Sequence[str], n_rows: int) -
     the rows spans a third of the tasks, and there are at most partitions + tasks files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK), 1)
+    if not partition_by:
+        return rows.coalesce(tasks)
     if n_rows <= SMALL_WRITE_ROWS:
         return rows.repartition(min(cores, SMALL_WRITE_TASKS), *partition_by)
-    tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK))
     return rows.repartitionByRange(tasks, F.xxhash64(*partition_by), F.xxhash64(*rows.columns))

@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_null_safe
+from landfall.operators.joins import join_null_safe, likely_matches
 from landfall.storage.scratch import materialize
 from landfall.storage.table import StoredTable
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """The changes that take effect, the partitions that lose rows, and what each partition gains."""
+    """The changes that take effect, the partitions that lose rows, and what each one gains."""
 
     table: StoredTable
     key: str
@@ -57,9 +57,12 @@ def prepare_upsert(table: StoredTable, changes: DataFrame, key: str, version: st
 
     stored = table.read()
     current = (
-        stored.join(changes, key, "left_semi")
+        likely_matches(stored, changes, [key])
         .groupBy(key)
-        .agg(F.max(version).alias("_version"), F.collect_set(table.partition_key()).alias("_leaves"))
+        .agg(
+            F.max(version).alias("_version"),
+            F.collect_set(table.partition_key()).alias("_leaves"),
+        )
     )
     is_newer = F.isnull("_version") | (F.col(version) > F.col("_version"))
     winners = materialize(changes.join(current, key, "left").where(is_newer))

@@ -30,7 +30,7 @@ def load_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
         table.write_as_spread(table.empty(), "ignore")
         lake.record(ARRIVALS, COMPLETE)
 
-    def append_unseen(raw: DataFrame, _batch_id: int) -> None:
+    def append_unseen(raw: DataFrame) -> None:
         table.recover()
         with cached(arrival_rows(raw)) as rows:
             unseen = unseen_rows(rows, lake.read(ARRIVALS), "arrival_date")
@@ -50,7 +50,7 @@ def count_weekly_origins(
     counts = counts.withColumn("year", F.year("week_start"))
     table = StoredTable(spark, files.join(output, "weekly_origins"), counts.schema, ("year",))
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(changed: DataFrame) -> None:
         replace_groups(table, changed, ["week_start", "residency"])
 
     catch_up(counts, store, output, "weekly_origins")

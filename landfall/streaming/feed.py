@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import digit_date
-from landfall.model.arrivals import arrival_month, has_departed
+from landfall.model.arrivals import arrival_month, filed_date, has_departed
 from landfall.model.codes import with_label
-from landfall.model.feed import newest_messages, to_messages
+from landfall.model.feed import monthly_table, newest_messages, to_messages
 from landfall.plans.dashboard import Dashboard
 from landfall.plans.deliveries import set_aside_unkeyed
 from landfall.sources.schemas import ARRIVALS_FEED
@@ -20,15 +19,12 @@ DELAY_DAYS = 2
 
 
 def upsert_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Keep a table of each delivered record's newest version, and return it.
-
-    The table is partitioned by month of arrival, because messages mostly concern recent months
-    and the older ones are then left alone.
-    """
+    """Keep a table of each delivered record's newest version, and return it."""
     feed = landed_files(spark, ARRIVALS_FEED, landing)
-    table = _monthly_table(output, "delivered_arrivals", _with_month(to_messages(feed)))
+    schema = _with_month(to_messages(feed)).schema
+    table = monthly_table(spark, files.join(output, "delivered_arrivals"), schema)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame) -> None:
         set_aside_unkeyed(batch, output)
         changes = _with_month(newest_messages(to_messages(batch)))
         prepare_upsert(table, changes, "immi_id", "feed_seq").commit()
@@ -41,7 +37,7 @@ def count_daily_ports(spark: SparkSession, landing: str, output: str) -> DataFra
     """Feed the dashboard at ``output`` from the stream, and return its counts per day and port."""
     dashboard = Dashboard(spark, output)
     feed = landed_files(spark, ARRIVALS_FEED, landing)
-    catch_up(feed, lambda batch, _batch_id: dashboard.apply(batch), output, "dashboard")
+    catch_up(feed, dashboard.apply, output, "dashboard")
     return dashboard.counts()
 
 
@@ -52,7 +48,7 @@ def monitor_feed(spark: SparkSession, landing: str, output: str, labels: DataFra
     and so keeps nothing but message numbers in its state.
     """
     received = F.col("received_at").cast("date")
-    delay = F.datediff(received, digit_date("dtadfile", "yyyyMMdd"))
+    delay = F.datediff(received, filed_date())
     feed = landed_files(spark, ARRIVALS_FEED, landing)
     rows = to_messages(feed, received.alias("received_date"), delay.alias("delay"))
     faults = {
@@ -80,7 +76,7 @@ def monitor_feed(spark: SparkSession, landing: str, output: str, labels: DataFra
     )
     table = StoredTable(spark, files.join(output, "feed_quality"), report.schema, ("year",))
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(changed: DataFrame) -> None:
         replace_groups(table, changed, ["received_date"])
 
     catch_up(report, store, output, "feed_quality")
@@ -120,9 +116,9 @@ def match_departures(spark: SparkSession, landing: str, output: str) -> DataFram
             "n_received",
         )
     )
-    table = _monthly_table(output, "visits", visits)
+    table = monthly_table(spark, files.join(output, "visits"), visits.schema)
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(changed: DataFrame) -> None:
         prepare_upsert(table, changed, "immi_id", "n_received").commit()
 
     catch_up(visits, store, output, "visits")
@@ -131,7 +127,3 @@ def match_departures(spark: SparkSession, landing: str, output: str) -> DataFram
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival_month", arrival_month())
-
-
-def _monthly_table(output: str, name: str, rows: DataFrame) -> StoredTable:
-    return StoredTable(rows.sparkSession, files.join(output, name), rows.schema, ("arrival_month",))

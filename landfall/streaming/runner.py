@@ -1,12 +1,13 @@
 """Read a landing folder as a stream, and run the stream until it has caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.session import set_where_unset
 from landfall.sources.schemas import Source
 from landfall.storage import files
+from landfall.storage.scratch import temporary_steps
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
@@ -26,36 +27,32 @@ def landed_files(spark: SparkSession, source: Source, landing: str) -> DataFrame
     return reader.options(**options).parquet(landing)
 
 
-def catch_up(
-    stream: DataFrame, sink: Callable[[DataFrame, int], None], output: str, job: str
-) -> None:
+def catch_up(stream: DataFrame, sink: Callable[[DataFrame], None], output: str, job: str) -> None:
     """Pass every new batch, or an aggregate's changed rows, to ``sink``; then stop.
 
     Progress and state are kept under ``output``. A batch that was cut short is delivered again on
     the next run, so ``sink`` must be idempotent.
     """
+    spark = stream.sparkSession
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_steps(spark):
+            sink(batch)
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", files.join(output, "checkpoints", job))
         .trigger(availableNow=True)
-        .foreachBatch(sink)
+        .foreachBatch(process)
     )
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    # A stream copies the session's settings as it starts, so they need not outlast the start.
+    borrowed = set_where_unset(spark, STATE_DEFAULTS)
+    try:
         query = writer.start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset. A stream copies the session's settings as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

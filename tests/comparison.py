@@ -21,7 +21,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each Parquet table of a raw folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(path.stem)
+        pattern = f"{path}/*.parquet" if path.is_dir() else str(path)
+        connection.read_parquet(pattern).to_view(path.stem)
     return connection
 
 
@@ -44,7 +45,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that the SQL gives over a raw folder."""
     with database(data_dir) as connection:
         result = connection.sql(sql)
-        columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
+        columns = list(zip(result.columns, (SPARK_TYPES[str(kind)] for kind in result.types)))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_rows(frame, result.fetchall())
 

@@ -133,7 +133,8 @@ def awkward_rows(seed: int = 0) -> dict[str, list]:
     draw = random.Random(seed)
     extracts = [_awkward_arrival(draw) for _ in range(400)]
     reworded = [row | {"matflag": "X", "i94mon": 12} for row in extracts[:20]]
-    feed = [_awkward_arrival(draw) | {"cicid": draw.choice([None, *range(130, 190)])} for _ in range(150)]
+    feed_ids = [None, 1, *range(130, 190)]
+    feed = [_awkward_arrival(draw) | {"cicid": draw.choice(feed_ids)} for _ in range(150)]
     feed += [row | {"matflag": "X"} for row in feed[-40:]]
     received = (datetime(2016, 12, 29) + timedelta(hours=draw.randrange(120)) for _ in feed)
     feed = [
@@ -197,7 +198,7 @@ def _awkward_arrival(draw: random.Random) -> dict:
         "depdate": usual + extreme,
         "i94bir": [-1, 0, 9.5, 35, 119, 120, None, NAN],
         "i94visa": [1, 2, 3, 4, None],
-        "dtadfile": ["20161227", "20161230", "20160230", "2016-1-1", "00000101", "20161230\n", None],
+        "dtadfile": ["20161227", "20161230", "20160230", "2016-1", "00000101", "20161230\n", None],
         "dtaddto": ["03012016", "12302016", "12312016", "10101582", "02302016", " 3012016", "OPEN"],
         "gender": ["M", "F", "m", "X", "", None],
         "insnum": [None] * 90 + ["", "", "7", "07", " 7", "12"],
@@ -233,7 +234,8 @@ def _awkward_airport(draw: random.Random) -> tuple:
 def _awkward_city(draw: random.Random) -> tuple:
     people = [str(draw.randrange(1, 9000)) for _ in range(12)]
     people += [" +12 ", "12,400", "n/a", "-5", "1.0", "2147483647", "2147483648", "", None]
-    decimals = [f"{draw.uniform(1, 60):.1f}" for _ in range(8)] + [" 3e1 ", "2,61", "NaN", "-0", None]
+    decimals = [f"{draw.uniform(1, 60):.1f}" for _ in range(8)]
+    decimals += [" 3e1 ", "2,61", "NaN", "-0", None]
     choices = (
         ["Bravo", " bravo ", "Alpha, Old Quay", 'Semi;"colon"', "Delta", "Echo", "", None],
         ["State"],
