@@ -124,8 +124,12 @@ def _count_in_contexts(rows: DataFrame, contexts: Contexts, target: str) -> Data
     fields = _fields(contexts)
     name = F.concat_ws(",", *(F.when(F.grouping(field) == 0, field) for field in sorted(fields)))
     sets = [[*context, target] for context in ((), *contexts)]
-    return rows.groupingSets(sets, *fields, target).agg(
-        name.alias("context"), F.count("*").alias("n_rows")
+    # Grouping sets copy their input once per set, so they are given counts rather than rows.
+    return (
+        rows.groupBy(*fields, target)
+        .agg(F.count("*").alias("n_rows"))
+        .groupingSets(sets, *fields, target)
+        .agg(name.alias("context"), F.sum("n_rows").alias("n_rows"))
     )
 
 

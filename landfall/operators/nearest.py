@@ -17,6 +17,9 @@ from landfall.storage.scratch import materialize
 BITS_PER_LEVEL = 2
 LEVELS = 15
 LEAF_SITES = 32
+# Down to this level the grid has at most 65,536 cells. They are broadcast, since most points share
+# a few of them and a shuffle by cell would be lopsided.
+BROADCAST_LEVELS = 4
 
 _AXES = ("x", "y", "z")
 # Covers floating-point error in the bounds, so that no tied site is pruned.
@@ -39,7 +42,8 @@ def nearest_other(points: DataFrame, sites: DataFrame, leaf_sites: int = LEAF_SI
 
     search = _with_vector(points.distinct()).withColumn("parent", F.lit(0).cast("bigint"))
     for level in range(1, depth + 1):
-        search = _descend(search, cells.where(F.col("level") == level))
+        grid = cells.where(F.col("level") == level)
+        search = _descend(search, F.broadcast(grid) if level <= BROADCAST_LEVELS else grid)
 
     leaves = sites.select(
         _cell(F.lit(depth)).alias("parent"), F.struct("id", "lon", "lat").alias("site")

@@ -44,6 +44,14 @@ def following(value: Column) -> Scan:
     return Scan(value, lambda term, window: F.lead(term).over(window), F.coalesce, F.min_by)
 
 
+def scan_whole(
+    rows: DataFrame, group: Sequence[str], order: str, scans: Mapping[str, Scan]
+) -> DataFrame:
+    """Add a column per scan with a plain window, for groups that are known to fit in a task."""
+    window = Window.partitionBy(*group).orderBy(order)
+    return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
+
+
 def scan_in_blocks(
     rows: DataFrame,
     group: Sequence[str],
@@ -58,11 +66,8 @@ def scan_in_blocks(
     neither it nor ``group`` or ``block`` may be null.
     """
     keys = [*group, "_block"]
-    inside = Window.partitionBy(*keys).orderBy(order)
     across = Window.partitionBy(*group).orderBy("_block")
-    rows = rows.withColumn("_block", block).withColumns(
-        {name: scan.over(scan.value, inside) for name, scan in scans.items()}
-    )
+    rows = scan_whole(rows.withColumn("_block", block), keys, order, scans)
 
     def summary(name: str, scan: Scan) -> Column:
         return scan.at_edge(scan.merge(scan.value, F.col(name)), order).alias(f"_far_{name}")

@@ -1,102 +1,156 @@
-"""The morning dashboard: stored counts of arrivals and departures per day and port."""
+"""The morning dashboard: stored counts of arrivals and departures per day and port.
+
+Behind the counts lies a ledger of what each record adds to them. A delivery posts its records, and
+reverses the entries of the versions that they replace. So a refresh writes in proportion to the
+delivery, however large the history and however old the days that it corrects.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import or_zero
-from landfall.model.arrivals import arrival_month, has_departed
-from landfall.model.feed import monthly_table, newest_messages, to_messages
+from landfall.model.arrivals import has_departed
+from landfall.model.feed import newest_messages, to_messages
 from landfall.model.star import Star
-from landfall.operators.joins import join_null_safe
+from landfall.operators.joins import join_null_safe, likely_matches
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_FEED, schema_of
 from landfall.storage import files
-from landfall.storage.scratch import materialize, new_folder
+from landfall.storage.scratch import materialize, new_folder, temporary_steps
 from landfall.storage.table import StoredTable
-from landfall.storage.upsert import prepare_upsert
 
-GROUP = ("arrival_date", "entry_port")
+GROUP = {"arrival_date": "date", "entry_port": "string"}
+FIGURES = {"n_arrivals": "bigint", "n_departed": "bigint"}
 
-_GROUP_COLUMNS = {"arrival_date": "date", "entry_port": "string", "arrival_month": "int"}
-_RECORDS = schema_of(immi_id="bigint", feed_seq="bigint", departed="boolean", **_GROUP_COLUMNS)
-_COUNTS = schema_of(**_GROUP_COLUMNS, n_arrivals="bigint", n_departed="bigint")
+_LEDGER = schema_of(immi_id="bigint", feed_seq="bigint", **GROUP, **FIGURES, delivery="int")
+_COUNTS = schema_of(**GROUP, **FIGURES, delivery="int", year="int")
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The counts under ``root``, beside a narrow table of where each record is counted.
+    """The counts and their ledger, both under ``root``.
 
-    Both are partitioned by month of arrival. A delivery recounts the months that it touches, so
-    no delivery can be added twice and older months stay as they are.
+    Deliveries are numbered, and each count bears the number of the last one that changed it. A
+    delivery has happened once the counts show its number. Until then its ledger folder is ignored
+    and the next run writes it afresh, so nothing is counted twice wherever a run stops.
     """
 
     spark: SparkSession
     root: str
 
-    def is_loaded(self) -> bool:
-        """Whether an initial load has finished."""
-        return files.exists(self.spark, self._marker)
+    def n_deliveries(self) -> int:
+        """How many loads and deliveries have changed the counts."""
+        if not self._counts.exists():
+            return 0
+        return self._counts.read().agg(or_zero(F.max("delivery") + 1)).first()[0]
 
     def load(self, arrivals: DataFrame) -> None:
         """Count the monthly load. Any later message on a record replaces what is counted here."""
-        if self.is_loaded():
-            raise FileExistsError(f"{self.root} has had its initial load")
-        unversioned = arrivals.withColumn("feed_seq", F.lit(None).cast("bigint"))
-        self._records.write(_to_records(unversioned), "overwrite")
-        self._counts.write(_count(self._records.read()), "overwrite")
-        files.write_record(self.spark, self._marker, {})
+        if self.n_deliveries():
+            raise FileExistsError(f"{self.root} holds counts already")
+        self._post(_entries(arrivals.withColumn("feed_seq", F.lit(None).cast("bigint"))), 0)
 
     def apply(self, feed: DataFrame) -> None:
         """Count new records, and move corrected ones out of their old day and port."""
-        changes = newest_messages(_to_records(to_messages(feed)))
-        upsert = prepare_upsert(self._records, changes, "immi_id", "feed_seq")
-        # The counts go first: once the records are in, a rerun would find nothing left to recount.
-        self._counts.overwrite_partitions(_count(upsert.rows_after(upsert.touched)), upsert.touched)
-        upsert.commit()
+        number = self.n_deliveries()
+        entries = newest_messages(_entries(to_messages(feed)))
+        with temporary_steps(self.spark):
+            if number:
+                posted = self._ledger.read().where(F.col("delivery") < number)
+                entries = _with_reversals(materialize(entries), posted)
+            self._post(entries, number)
 
     def counts(self) -> DataFrame:
         """``n_arrivals`` and ``n_departed`` per day and port."""
-        return self._counts.read_or_empty().drop("arrival_month")
+        return self._counts.read_or_empty().select(*GROUP, *FIGURES)
+
+    def _post(self, entries: DataFrame, number: int) -> None:
+        """Write a delivery's entries to the ledger, then add them to the counts of their years."""
+        folder = f"delivery={number}"
+        files.parquet_writer(entries).mode("overwrite").save(files.join(self._ledger.path, folder))
+        changes = self._ledger.read(folder).withColumn("year", F.year("arrival_date"))
+
+        counts = self._counts
+        counts.recover()
+        years = counts.partitions_of(changes)
+        updated = (
+            counts.read_or_empty()
+            .where(counts.in_partitions(years))
+            .unionByName(changes.select(*_COUNTS.names))
+            .groupBy(*GROUP, "year")
+            .agg(*(F.sum(name).alias(name) for name in FIGURES), F.max("delivery").alias("delivery"))
+        )
+        counts.rewrite_partitions(updated.where(F.col("n_arrivals") > 0), years)
 
     @property
-    def _records(self) -> StoredTable:
-        return monthly_table(self.spark, files.join(self.root, "records"), _RECORDS)
+    def _ledger(self) -> StoredTable:
+        return StoredTable(self.spark, files.join(self.root, "ledger"), _LEDGER, ("delivery",))
 
     @property
     def _counts(self) -> StoredTable:
-        return monthly_table(self.spark, files.join(self.root, "counts"), _COUNTS)
+        return StoredTable(self.spark, files.join(self.root, "counts"), _COUNTS, ("year",))
 
-    @property
-    def _marker(self) -> str:
-        return files.join(self.root, "loaded.json")
+
+def lake_dashboard(spark: SparkSession, lake_root: str) -> Dashboard:
+    """Where a lake keeps its dashboard. Batch refreshes and the stream may take turns on it."""
+    return Dashboard(spark, files.join(lake_root, "dashboard"))
 
 
-def refresh(dashboard: Dashboard, feed: DataFrame) -> DataFrame:
-    """Apply deliveries, and return the counts with each group's earlier count as ``n_before``."""
+def refresh(dashboard: Dashboard, arrivals: DataFrame, feed: DataFrame) -> DataFrame:
+    """Apply deliveries, and return the counts with each group's earlier count as ``n_before``.
+
+    ``arrivals`` is read only if the dashboard still needs its initial load.
+    """
+    if not dashboard.n_deliveries():
+        dashboard.load(arrivals)
     before = materialize(dashboard.counts().select(*GROUP, F.col("n_arrivals").alias("n_before")))
     dashboard.apply(feed)
-    after = join_null_safe(dashboard.counts(), before, GROUP, "left")
+    after = join_null_safe(dashboard.counts(), before, list(GROUP), "left")
     return after.withColumn("n_before", or_zero("n_before"))
 
 
 def refresh_daily_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Update the dashboard at ``output`` from the feed, after an initial load if it needs one."""
-    dashboard = Dashboard(spark, output or new_folder(spark, "dashboard"))
-    if not dashboard.is_loaded():
-        dashboard.load(Star(spark, data_dir).arrivals)
-    return refresh(dashboard, read_raw(spark, data_dir, ARRIVALS_FEED))
-
+    """Update the dashboard of the lake at ``output`` from the feed, past days included."""
+    dashboard = lake_dashboard(spark, output or new_folder(spark, "lake"))
+    feed = read_raw(spark, data_dir, ARRIVALS_FEED)
+    return refresh(dashboard, Star(spark, data_dir).arrivals, feed)
+
+
+def _entries(records: DataFrame) -> DataFrame:
+    """What each record adds to the counts of its day and port."""
+    return records.select(
+        "immi_id",
+        "feed_seq",
+        *GROUP,
+        F.lit(1).cast("bigint").alias("n_arrivals"),
+        has_departed().cast("bigint").alias("n_departed"),
+    )
 
-def _to_records(arrivals: DataFrame) -> DataFrame:
-    derived = {"departed": has_departed(), "arrival_month": arrival_month()}
-    return arrivals.withColumns(derived).select(*_RECORDS.names)
 
+def _with_reversals(delivered: DataFrame, posted: DataFrame) -> DataFrame:
+    """The delivered entries that are newer than their id's standing ones, and those reversed.
 
-def _count(records: DataFrame) -> DataFrame:
-    return records.groupBy(*_GROUP_COLUMNS).agg(
-        F.count("*").alias("n_arrivals"), F.count_if("departed").alias("n_departed")
+    Posted entries are netted first, so the window sees at most a row per day and port for an id.
+    """
+    standing = (
+        likely_matches(posted, delivered, ["immi_id"])
+        .groupBy("immi_id", "feed_seq", *GROUP)
+        .agg(*(F.sum(name).alias(name) for name in FIGURES))
+        .where(F.col("n_arrivals") > 0)
+    )
+    reversals = standing.withColumns({name: -F.col(name) for name in FIGURES})
+    is_reversal, record = F.col("n_arrivals") < 0, Window.partitionBy("immi_id")
+    versions = {
+        "old_seq": F.max(F.when(is_reversal, F.col("feed_seq"))).over(record),
+        "new_seq": F.max(F.when(~is_reversal, F.col("feed_seq"))).over(record),
+    }
+    return (
+        delivered.unionByName(reversals)
+        .withColumns(versions)
+        .where("new_seq > old_seq OR (new_seq IS NOT NULL AND old_seq IS NULL)")
+        .drop(*versions)
     )

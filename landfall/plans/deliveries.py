@@ -16,7 +16,7 @@ from landfall.sources.schemas import ARRIVALS_FEED
 from landfall.storage import files
 from landfall.storage.scratch import materialize
 from landfall.storage.table import StoredTable
-from landfall.storage.upsert import prepare_upsert
+from landfall.storage.upsert import upsert
 
 
 def unkeyed_messages(spark: SparkSession, root: str) -> StoredTable:
@@ -55,7 +55,7 @@ def merge_arrivals(lake: Lake, feed: DataFrame) -> None:
     """Let each id's newest message replace its stored rows, or be added if it has none."""
     table = lake.complete_table(VERSIONED_ARRIVALS)
     set_aside_unkeyed(feed, lake.root)
-    prepare_upsert(table, newest_messages(to_messages(feed)), ARRIVALS.key, "feed_seq").commit()
+    upsert(table, newest_messages(to_messages(feed)), ARRIVALS.key, "feed_seq")
 
 
 def append_new_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,37 +1,77 @@
 """An audit trail of how delivered records changed."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.feed import to_messages
 from landfall.model.tables import ARRIVALS
-from landfall.operators.ordered import following, previous, scan_in_blocks, sum_before
+from landfall.operators.ordered import (
+    Scan,
+    following,
+    previous,
+    scan_in_blocks,
+    scan_whole,
+    sum_before,
+)
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_FEED
 from landfall.storage import files
-from landfall.storage.scratch import materialize, new_folder
+from landfall.storage.scratch import materialize, new_folder, temporary_steps
 from landfall.storage.table import StoredTable
 
 TRACKED = ("residency", "entry_port", "arrival_date", "arrival_state", "departure_date")
-BLOCK_MESSAGES = 65_536
+BLOCK_MESSAGES = 16_384
 
 
 def record_versions(feed: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
     """One row per id and version, where each message that changes a value opens a version.
 
-    A record's messages are ordered in blocks of ``block_messages`` message numbers, so even a
-    record that is sent over and over never fills a task.
+    Ordinary records take a single shuffle. A record with more than ``block_messages`` rows is
+    ordered in blocks of that many message numbers, so it never fills a task.
     """
-    block = F.expr(f"feed_seq div {block_messages}")
+
+    def whole(rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        return scan_whole(rows, ["immi_id"], "feed_seq", scans)
+
+    def in_blocks(rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        block = F.expr(f"feed_seq div {block_messages}")
+        return scan_in_blocks(materialize(rows), ["immi_id"], block, "feed_seq", scans)
+
+    messages = to_messages(feed, "received_at").dropna(subset="immi_id")
+    busy = materialize(messages.groupBy("immi_id").count().where(F.col("count") > block_messages))
+    if busy.isEmpty():
+        return _versions(messages, whole)
+    ordinary = messages.join(busy, "immi_id", "left_anti")
+    crowded = messages.join(busy, "immi_id", "left_semi").distinct()
+    return _versions(ordinary, whole).unionByName(_versions(crowded, in_blocks))
+
+
+def arrival_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store, in the lake at ``output``, every version that each delivered record went through."""
+    path = files.join(output or new_folder(spark, "lake"), "arrival_versions")
+    with temporary_steps(spark):
+        versions = record_versions(read_raw(spark, data_dir, ARRIVALS_FEED))
+        table = StoredTable(spark, path, versions.schema)
+        table.write(versions)
+    return table.read()
+
+
+def _versions(
+    messages: DataFrame, scan: Callable[[DataFrame, Mapping[str, Scan]], DataFrame]
+) -> DataFrame:
+    """A replay equals the row before it, so it opens no version."""
     values = F.struct(*ARRIVALS.schema.names)
-    messages = to_messages(feed, "received_at").dropna(subset="immi_id").distinct()
-    openings = materialize(
-        scan_in_blocks(messages, ["immi_id"], block, "feed_seq", {"before": previous(values)})
+    openings = (
+        scan(messages, {"before": previous(values)})
         .where(~values.eqNullSafe(F.col("before")))
         .select("immi_id", "feed_seq", "received_at", *TRACKED)
     )
-    scans = {"n_before": sum_before(F.lit(1)), "to_seq": following(F.col("feed_seq"))}
-    return scan_in_blocks(openings, ["immi_id"], block, "feed_seq", scans).select(
+    numbering = {"n_before": sum_before(F.lit(1)), "to_seq": following(F.col("feed_seq"))}
+    return scan(openings, numbering).select(
         "immi_id",
         (F.col("n_before") + 1).cast("int").alias("version"),
         F.col("feed_seq").alias("from_seq"),
@@ -39,14 +79,3 @@ def record_versions(feed: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Da
         "received_at",
         *TRACKED,
     )
-
-
-def arrival_version_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Store, in the lake at ``output``, every version that each delivered record went through."""
-    versions = record_versions(read_raw(spark, data_dir, ARRIVALS_FEED))
-    path = files.join(output or new_folder(spark, "lake"), "arrival_versions")
-    table = StoredTable(spark, path, versions.schema)
-    table.write(versions)
-    return table.read()

@@ -69,8 +69,8 @@ def latest_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 class Triage(NamedTuple):
     """Two tables that together hold every arrival once."""
 
-    clean: StoredTable
-    quarantine: StoredTable
+    clean: DataFrame
+    quarantine: DataFrame
 
 
 def with_fault(arrivals: DataFrame) -> DataFrame:
@@ -87,26 +87,30 @@ def with_fault(arrivals: DataFrame) -> DataFrame:
 
 
 def triage(arrivals: DataFrame, output: str) -> Triage:
-    """Write the clean table and the quarantine under ``output``, and verify the clean key."""
-
-    def store(name: str, rows: DataFrame) -> StoredTable:
-        table = StoredTable(rows.sparkSession, files.join(output, name), rows.schema)
-        table.write(rows)
-        return table
+    """Write the clean table and the quarantine under ``output``, and verify the clean key.
 
+    One write fills both folders, so the arrivals are joined only once and both tables are
+    committed together.
+    """
+    destination = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
     with cached(arrivals):
         judged = with_fault(arrivals)
-        clean = store("arrivals_clean", judged.where(F.isnull("reason")).drop("reason"))
-        quarantine = store("arrivals_quarantine", judged.dropna(subset="reason"))
-    if not check_key(clean.read(), "arrivals_clean", "immi_id").key_ok:
-        raise QualityError(f"{clean.path} still has null or repeated ids")
-    return Triage(clean, quarantine)
+        files.parquet_writer(judged.withColumn("table", destination), ["table"]).save(output)
+
+    def stored(name: str, like: DataFrame) -> DataFrame:
+        folder = files.join(output, f"table={name}")
+        return StoredTable(like.sparkSession, folder, like.schema).read_or_empty()
+
+    tables = Triage(stored("clean", arrivals), stored("quarantine", judged))
+    if not check_key(tables.clean, "arrivals_clean", "immi_id").key_ok:
+        raise QualityError(f"The clean table under {output} still has null or repeated ids")
+    return tables
 
 
 def quarantine_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split arrivals into a clean table and a quarantine; return the latter, with its reasons."""
     arrivals = Star(spark, data_dir).arrivals
-    return triage(arrivals, output or new_folder(spark, "triage")).quarantine.read()
+    return triage(arrivals, output or new_folder(spark, "triage")).quarantine
 
 
 def inconsistent_cities(demographics: DataFrame) -> DataFrame:

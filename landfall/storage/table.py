@@ -79,7 +79,7 @@ class StoredTable:
         takes their number, so they are cached and counted unless ``n_rows`` gives or bounds it.
         """
         if n_rows is not None:
-            self.write_as_spread(group_for_write(rows, self.partition_by, n_rows), mode)
+            self.write_as_spread(self._regroup(rows, n_rows), mode)
         elif self.partition_by:
             with cached(rows):
                 self.write(rows, mode, rows.count())
@@ -104,15 +104,6 @@ class StoredTable:
         keys = ", ".join(f"'{key}'" for key in partitions)
         return F.expr(f"{self._partition_key_sql} IN ({keys})" if keys else "false")
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Make ``rows`` the content of their partitions and of ``partitions``; leave the rest.
-
-        This suits rows that a rerun can compute again from elsewhere. For rows that come from
-        this table, use :meth:`rewrite_partitions`.
-        """
-        with cached(rows):
-            self._overwrite(rows, partitions)
-
     def rewrite_partitions(
         self,
         rows: DataFrame,
@@ -165,10 +156,7 @@ class StoredTable:
         arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         sizes = self.partitions_of(rows)
-        if arrange:
-            grouped = arrange(rows)
-        else:
-            grouped = group_for_write(rows, self.partition_by, sum(sizes.values()))
+        grouped = arrange(rows) if arrange else self._regroup(rows, sum(sizes.values()))
         writer = self._writer(grouped).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         # A dynamic overwrite passes over partitions whose new content has no rows.
@@ -182,6 +170,22 @@ class StoredTable:
         found = self.scan().where(self.in_partitions(partitions)).select(folder).distinct()
         return [unquote(row.uri) for row in found.collect()]
 
+    def _regroup(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Bring each partition's rows together, and split any partition too large for one task.
+
+        Large inputs are cut into equal ranges of (partition, ``sort_by``, row hash). A partition
+        with a third of the rows spans a third of the tasks, each of its files covers its own span
+        of ``sort_by``, and there are at most partitions + tasks files.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK))
+        if not self.partition_by:
+            return rows
+        if n_rows <= SMALL_WRITE_ROWS:
+            return rows.repartition(min(cores, SMALL_WRITE_TASKS), *self.partition_by)
+        partition, row = F.xxhash64(*self.partition_by), F.xxhash64(*self.schema.names)
+        return rows.repartitionByRange(tasks, partition, *self.sort_by, row)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.sort_by:
@@ -192,18 +196,3 @@ class StoredTable:
             # Under a shared attempt number, an append would also commit a killed job's tasks.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         )
-
-
-def group_for_write(rows: DataFrame, partition_by: Sequence[str], n_rows: int) -> DataFrame:
-    """Bring each partition's rows together, and split any partition too large for one task.
-
-    Large inputs are cut into equal ranges of (partition, row hash). A partition with a third of
-    the rows spans a third of the tasks, and there are at most partitions + tasks files.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK), 1)
-    if not partition_by:
-        return rows.coalesce(tasks)
-    if n_rows <= SMALL_WRITE_ROWS:
-        return rows.repartition(min(cores, SMALL_WRITE_TASKS), *partition_by)
-    return rows.repartitionByRange(tasks, F.xxhash64(*partition_by), F.xxhash64(*rows.columns))

@@ -4,58 +4,58 @@ A change takes effect only if its version is higher than the stored one, and a n
 lowest. Delivering changes again, or out of order, therefore leads to the same table.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_null_safe, likely_matches
-from landfall.storage.scratch import materialize
+from landfall.storage.scratch import materialize, temporary_steps
 from landfall.storage.table import StoredTable
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """The changes that take effect, the partitions that lose rows, and what each one gains."""
+def upsert(table: StoredTable, changes: DataFrame, key: str, version: str) -> None:
+    """Let ``changes``, one row per non-null key, replace all older stored rows of their keys.
 
-    table: StoredTable
-    key: str
-    stored: DataFrame
-    winners: DataFrame
-    losing: frozenset[str]
-    gains: Mapping[str, int]
-
-    @property
-    def touched(self) -> frozenset[str]:
-        """All partitions whose content changes."""
-        return self.losing.union(self.gains)
+    Partitions that lose rows are rewritten, those that only gain some are appended to, and the
+    others are left as they are.
+    """
+    if not table.exists():
+        table.write(changes)
+        return
+    table.recover()
+    stored = table.read()
+    with temporary_steps(table.spark):
+        winners = materialize(_newer(materialize(changes), stored, table, key, version))
+        losing, gains = _effects(winners, table)
+        rewritten = table.in_partitions(losing)
+        kept = stored.where(rewritten).join(winners.select(key), key, "left_anti")
+        added = winners.select(*table.schema.names)
+        table.rewrite_partitions(kept.unionByName(added.where(rewritten)), losing)
+        if n_appended := sum(n_rows for name, n_rows in gains.items() if name not in losing):
+            table.write(added.where(~rewritten), "append", n_appended)
 
-    def rows_after(self, partitions: Collection[str]) -> DataFrame:
-        """What the given partitions will hold. Evaluate it before :meth:`commit`."""
-        chosen = self.table.in_partitions(partitions)
-        kept = self.stored.where(chosen).join(self.winners.select(self.key), self.key, "left_anti")
-        return kept.unionByName(self.winners.where(chosen))
 
-    def commit(self) -> None:
-        """Rewrite the partitions that lose rows, and append to those that only gain some."""
-        self.table.rewrite_partitions(self.rows_after(self.losing), self.losing)
-        if growing := self.touched - self.losing:
-            added = self.winners.where(self.table.in_partitions(growing))
-            self.table.write(added, "append", n_rows=sum(self.gains[name] for name in growing))
+def replace_groups(table: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Store an aggregate's latest rows over its earlier ones. ``keys`` must fix the partition."""
+    table.recover()
+    changes = materialize(changes)
+    partitions = table.partitions_of(changes)
+    if not table.exists():
+        table.write(changes, n_rows=sum(partitions.values()))
+        return
+    stored = table.read().where(table.in_partitions(partitions))
+    kept = join_null_safe(stored, changes, keys, "left_anti")
+    table.rewrite_partitions(kept.unionByName(changes), partitions)
 
 
-def prepare_upsert(table: StoredTable, changes: DataFrame, key: str, version: str) -> Upsert:
-    """Work out what ``changes``, one row per non-null key, do to the table.
+def _newer(
+    changes: DataFrame, stored: DataFrame, table: StoredTable, key: str, version: str
+) -> DataFrame:
+    """The changes that take effect, each with the partitions that its key ``_leaves``.
 
     Only the table's key and version columns are read for this.
     """
-    table.recover()
-    changes = materialize(changes.select(*table.schema.names))
-    if not table.exists():
-        return Upsert(table, key, table.empty(), changes, frozenset(), table.partitions_of(changes))
-
-    stored = table.read()
     current = (
         likely_matches(stored, changes, [key])
         .groupBy(key)
@@ -65,28 +65,16 @@ def prepare_upsert(table: StoredTable, changes: DataFrame, key: str, version: st
         )
     )
     is_newer = F.isnull("_version") | (F.col(version) > F.col("_version"))
-    winners = materialize(changes.join(current, key, "left").where(is_newer))
+    return changes.join(current, key, "left").where(is_newer)
 
+
+def _effects(winners: DataFrame, table: StoredTable) -> tuple[set[str], dict[str, int]]:
+    """The partitions that lose rows, and the number of rows that each partition gains."""
     enters_then_leaves = F.array_prepend(F.coalesce("_leaves", F.array()), table.partition_key())
-    effects = (
-        winners.select(F.posexplode(enters_then_leaves).alias("index", "partition"))
-        .groupBy("partition")
+    partitions = (
+        winners.select(F.posexplode(enters_then_leaves).alias("index", "name"))
+        .groupBy("name")
         .agg(F.expr("count_if(index = 0) AS gains"), F.expr("bool_or(index > 0) AS loses"))
         .collect()
     )
-    losing = frozenset(row.partition for row in effects if row.loses)
-    gains = {row.partition: row.gains for row in effects}
-    return Upsert(table, key, stored, winners.select(*table.schema.names), losing, gains)
-
-
-def replace_groups(table: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Store an aggregate's latest rows over its earlier ones. ``keys`` must fix the partition."""
-    table.recover()
-    changes = materialize(changes)
-    partitions = table.partitions_of(changes)
-    if not table.exists():
-        table.write(changes, n_rows=sum(partitions.values()))
-        return
-    stored = table.read().where(table.in_partitions(partitions))
-    kept = join_null_safe(stored, changes, keys, "left_anti")
-    table.rewrite_partitions(kept.unionByName(changes), partitions)
+    return {p.name for p in partitions if p.loses}, {p.name: p.gains for p in partitions}

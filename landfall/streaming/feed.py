@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from landfall.model.arrivals import arrival_month, filed_date, has_departed
 from landfall.model.codes import with_label
-from landfall.model.feed import monthly_table, newest_messages, to_messages
-from landfall.plans.dashboard import Dashboard
+from landfall.model.feed import newest_messages, to_messages
+from landfall.plans.dashboard import lake_dashboard
 from landfall.plans.deliveries import set_aside_unkeyed
 from landfall.sources.schemas import ARRIVALS_FEED
 from landfall.storage import files
 from landfall.storage.table import StoredTable
-from landfall.storage.upsert import prepare_upsert, replace_groups
+from landfall.storage.upsert import replace_groups, upsert
 from landfall.streaming.runner import catch_up, landed_files
 
 # A message counts as delayed if it is received this many days or more after it was filed.
@@ -21,21 +21,19 @@ DELAY_DAYS = 2
 def upsert_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Keep a table of each delivered record's newest version, and return it."""
     feed = landed_files(spark, ARRIVALS_FEED, landing)
-    schema = _with_month(to_messages(feed)).schema
-    table = monthly_table(spark, files.join(output, "delivered_arrivals"), schema)
+    table = _monthly_table(_with_month(to_messages(feed)), files.join(output, "delivered_arrivals"))
 
-    def upsert(batch: DataFrame) -> None:
+    def store(batch: DataFrame) -> None:
         set_aside_unkeyed(batch, output)
-        changes = _with_month(newest_messages(to_messages(batch)))
-        prepare_upsert(table, changes, "immi_id", "feed_seq").commit()
+        upsert(table, _with_month(newest_messages(to_messages(batch))), "immi_id", "feed_seq")
 
-    catch_up(feed, upsert, output, "delivered_arrivals")
+    catch_up(feed, store, output, "delivered_arrivals")
     return table.read_or_empty().drop("arrival_month")
 
 
 def count_daily_ports(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Feed the dashboard at ``output`` from the stream, and return its counts per day and port."""
-    dashboard = Dashboard(spark, output)
+    """Feed the dashboard under ``output`` from the stream; return its counts per day and port."""
+    dashboard = lake_dashboard(spark, output)
     feed = landed_files(spark, ARRIVALS_FEED, landing)
     catch_up(feed, dashboard.apply, output, "dashboard")
     return dashboard.counts()
@@ -116,10 +114,10 @@ def match_departures(spark: SparkSession, landing: str, output: str) -> DataFram
             "n_received",
         )
     )
-    table = monthly_table(spark, files.join(output, "visits"), visits.schema)
+    table = _monthly_table(visits, files.join(output, "visits"))
 
     def store(changed: DataFrame) -> None:
-        prepare_upsert(table, changed, "immi_id", "n_received").commit()
+        upsert(table, changed, "immi_id", "n_received")
 
     catch_up(visits, store, output, "visits")
     return table.read_or_empty().drop("n_received", "arrival_month")
@@ -127,3 +125,8 @@ def match_departures(spark: SparkSession, landing: str, output: str) -> DataFram
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival_month", arrival_month())
+
+
+def _monthly_table(like: DataFrame, path: str) -> StoredTable:
+    """Messages mostly concern recent months, so with this layout a batch leaves the rest alone."""
+    return StoredTable(like.sparkSession, path, like.schema, ("arrival_month",))
