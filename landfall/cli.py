@@ -13,15 +13,17 @@ from landfall.catalog import JOBS
 from landfall.model.feed import VERSIONED_ARRIVALS
 from landfall.model.lake import Lake
 from landfall.model.star import Star
-from landfall.model.tables import AIRPORT, DEMOGRAPHICS
-from landfall.plans import build, compaction, deliveries, editions
+from landfall.model.tables import AIRPORT, DEMOGRAPHICS, TABLES
+from landfall.plans import build, compaction, dashboard, deliveries, editions
 from landfall.plans.backfill import Backfill
 from landfall.reports.access import ask
 from landfall.session import create_session, local_settings
 from landfall.settings import Settings
 from landfall.sources.delimited import AIRPORT_FILES, CITY_FILES
+from landfall.sources.extracts import land_extracts
 from landfall.sources.readers import read_source
-from landfall.sources.schemas import ARRIVALS_FEED
+from landfall.sources.schemas import ARRIVALS_FEED, ARRIVALS_RAW
+from landfall.storage.scratch import temporary_steps
 from landfall.streaming import extracts, feed
 
 Arguments = argparse.Namespace
@@ -49,11 +51,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     spark = create_session(local_settings(args.local) if args.local else None)
-    result = args.command(spark, args)
-    if result is not None and args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(args.rows, truncate=False)
+    with temporary_steps(spark):
+        result = args.command(spark, args)
+        if result is not None and args.save:
+            result.write.parquet(args.save)
+        elif result is not None:
+            result.show(args.rows, truncate=False)
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -62,7 +65,8 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     if args.mode == "light":
         build.run_light_build(spark, settings)
     else:
-        build.run_build(spark, settings, mode=args.mode, strict=args.strict)
+        tables = [table for table in TABLES if not args.table or table.name in args.table]
+        build.run_build(spark, settings, mode=args.mode, strict=args.strict, tables=tables)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -76,10 +80,17 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return ask(Star(spark, args.data), args.question, **dict(args.set))
 
 
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """File extract rows of any supported format under one Parquet folder per month."""
+    land_extracts(read_source(spark, ARRIVALS_RAW, args.files), args.landing)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load landed monthly extracts in order, resuming after the last one in the ledger."""
-    backfill = Backfill(spark, args.output)
+    backfill = Backfill(Lake(spark, args.lake))
     backfill.run(args.landing, args.max_extracts)
+    if args.publish:
+        backfill.publish()
     return backfill.ledger()
 
 
@@ -94,6 +105,13 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     deliveries.merge_arrivals(Lake(spark, args.lake), read_source(spark, ARRIVALS_FEED, args.feed))
 
 
+def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the counts per day and port up to date with a delivery."""
+    counts = dashboard.lake_dashboard(spark, args.lake)
+    delivery = read_source(spark, ARRIVALS_FEED, args.feed)
+    return dashboard.refresh(counts, Lake(spark, args.lake).read(VERSIONED_ARRIVALS), delivery)
+
+
 def _refresh_airports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the airport table with a new edition of its files."""
     lake = Lake(spark, args.lake)
@@ -142,18 +160,25 @@ def _parser() -> argparse.ArgumentParser:
     options = add(_build, "settings")
     options.add_argument("--mode", choices=[*get_args(build.Mode), "light"], default="create")
     options.add_argument("--strict", action="store_true", help="stop on a failed check")
+    names = [table.name for table in TABLES]
+    options.add_argument("--table", action="append", choices=names, help="build only this table")
     options = add(_run, "data")
     options.add_argument("job", choices=JOBS, metavar="JOB")
     options.add_argument("--set", help="a parameter of the job", **setting)
     options = add(_sql, "data")
     options.add_argument("question")
     options.add_argument("--set", help="the value of a :name marker", **setting)
-    add(_backfill, "landing", "output").add_argument("--max-extracts", type=int)
+    add(_land, "files", "landing")
+    options = add(_backfill, "landing", "lake")
+    options.add_argument("--max-extracts", type=int, help="stop after this many")
+    options.add_argument("--publish", action="store_true", help="then build the arrivals table")
     add(_append, "lake", "feed")
     add(_merge, "lake", "feed")
+    add(_dashboard, "lake", "feed")
     add(_refresh_airports, "lake", "files")
     add(_refresh_cities, "lake", "files")
-    add(_compact, "lake").add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+    options = add(_compact, "lake")
+    options.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     add(_stream, "landing", "lake").add_argument("job", choices=STREAMS)
     return parser
 

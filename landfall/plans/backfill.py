@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.arrivals import convert
+from landfall.model.lake import STARTED, Lake
 from landfall.model.tables import ARRIVALS
 from landfall.operators.changes import in_months_of
+from landfall.plans.build import load_table
 from landfall.sources.extracts import Extract, list_extracts, read_in_order
 from landfall.sources.schemas import schema_of
 from landfall.storage import files
@@ -33,10 +35,17 @@ LEDGER_SCHEMA = schema_of(
 
 @dataclass(frozen=True)
 class Backfill:
-    """An arrivals table and its ledger, both under ``root``."""
+    """An arrivals table in the making and its ledger, both in the ``backfill`` folder of a lake."""
 
-    spark: SparkSession
-    root: str
+    lake: Lake
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.lake.spark
+
+    @property
+    def root(self) -> str:
+        return self.lake.path("backfill")
 
     def run(self, landing: str, max_extracts: int | None = None) -> int:
         """Load the extracts that the ledger lacks, in month order, and return their number.
@@ -61,6 +70,11 @@ class Backfill:
         entries = [self._entry(name) for name in self._loaded()]
         return self.spark.read.schema(LEDGER_SCHEMA).json(entries)
 
+    def publish(self) -> None:
+        """Store what has been loaded as the lake's arrivals table, by residence and state."""
+        was_stopped = self.lake.status(ARRIVALS) == STARTED
+        load_table(self.lake, ARRIVALS, self.arrivals(), overwrite=was_stopped)
+
     def _load(self, landing: str, extracts: Sequence[Extract]) -> None:
         delivered = convert(read_in_order(self.spark, landing, extracts), "position")
         new = materialize(self._first_sightings(delivered), partition_by=["position"])

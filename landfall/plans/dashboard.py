@@ -7,12 +7,12 @@ delivery, however large the history and however old the days that it corrects.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import or_zero
 from landfall.model.arrivals import has_departed
-from landfall.model.feed import newest_messages, to_messages
+from landfall.model.feed import VERSIONED_ARRIVALS, newest_messages, to_messages
 from landfall.model.star import Star
 from landfall.operators.joins import join_null_safe, likely_matches
 from landfall.sources.readers import read_raw
@@ -47,10 +47,10 @@ class Dashboard:
         return self._counts.read().agg(or_zero(F.max("delivery") + 1)).first()[0]
 
     def load(self, arrivals: DataFrame) -> None:
-        """Count the monthly load. Any later message on a record replaces what is counted here."""
+        """Count the arrivals table. Any message replaces a row that has no ``feed_seq``."""
         if self.n_deliveries():
             raise FileExistsError(f"{self.root} holds counts already")
-        self._post(_entries(arrivals.withColumn("feed_seq", F.lit(None).cast("bigint"))), 0)
+        self._post(_entries(arrivals.to(VERSIONED_ARRIVALS.schema)), 0)
 
     def apply(self, feed: DataFrame) -> None:
         """Count new records, and move corrected ones out of their old day and port."""
@@ -80,7 +80,7 @@ class Dashboard:
             .where(counts.in_partitions(years))
             .unionByName(changes.select(*_COUNTS.names))
             .groupBy(*GROUP, "year")
-            .agg(*(F.sum(name).alias(name) for name in FIGURES), F.max("delivery").alias("delivery"))
+            .agg(*_sums(), F.max("delivery").alias("delivery"))
         )
         counts.rewrite_partitions(updated.where(F.col("n_arrivals") > 0), years)
 
@@ -131,6 +131,10 @@ def _entries(records: DataFrame) -> DataFrame:
     )
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in FIGURES]
+
+
 def _with_reversals(delivered: DataFrame, posted: DataFrame) -> DataFrame:
     """The delivered entries that are newer than their id's standing ones, and those reversed.
 
@@ -139,7 +143,7 @@ def _with_reversals(delivered: DataFrame, posted: DataFrame) -> DataFrame:
     standing = (
         likely_matches(posted, delivered, ["immi_id"])
         .groupBy("immi_id", "feed_seq", *GROUP)
-        .agg(*(F.sum(name).alias(name) for name in FIGURES))
+        .agg(*_sums())
         .where(F.col("n_arrivals") > 0)
     )
     reversals = standing.withColumns({name: -F.col(name) for name in FIGURES})
