@@ -15,6 +15,8 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # When Spark's parser skips an unused quoted field, it can lose its place among doubled quotes.
+    "columnPruning": False,
 }
 
 

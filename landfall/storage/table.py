@@ -119,7 +119,7 @@ class StoredTable:
         if not partitions:
             return
         with files.working_folder(self.spark, self._stages) as stage:
-            rows.select(*self.schema.names).write.parquet(files.join(stage, "rows"))
+            files.parquet_writer(rows.select(*self.schema.names)).save(files.join(stage, "rows"))
             files.write_record(self.spark, files.join(stage, "partitions.json"), sorted(partitions))
             self._overwrite(*self._open_stage(stage), arrange)
             files.write_record(self.spark, f"{stage}.done", {})

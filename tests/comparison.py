@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's."""
+"""Look at Spark results and their plans, and compare them with DuckDB's."""
 
 import math
 from pathlib import Path
@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from landfall.definitions import standalone
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -26,12 +28,24 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that SQL gives over a raw folder. It may build on the library's definitions."""
+    with database(data_dir) as connection:
+        return connection.sql(standalone(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as plain tuples, sorted with nulls first."""
     columns = (column.to_pylist() for column in frame.toArrow().columns)
     return sorted(zip(*columns), key=_order)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
     """The frame has exactly these rows, in any order, with doubles equal to nine digits."""
     actual, expected = rows_of(frame), sorted(expected, key=_order)

@@ -206,6 +206,8 @@ def _awkward_arrival(draw: random.Random) -> dict:
         "admnum": [None, NAN, 0, 0.5, -3, 1e19] * 40 + [*range(1, 90), 7.5],
         "fltno": ["00123", "123", ' "1,2"\\ ', "a\nb", "\U0001f6eb", "￮", "", None],
         "visatype": ["B2", "B2", "b2", "NaN", "", None],
+        "i94cit": [101, 101, 102, 103.5, None, NAN],
+        "biryear": [1980, 1981, 2016, -(2.0**31), None],
     }
     return {name: draw.choice(values) for name, values in choices.items()}
 
