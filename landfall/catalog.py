@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from landfall.learning import demographics, forecast, imputation, patterns
 from landfall.plans import build, dashboard, deliveries, editions, exports, history
-from landfall.quality import columns, keys, links, profile, repairs, rules
+from landfall.quality import columns, keys, links, positions, profile, repairs, rules
 from landfall.reports import (
     access,
     airports,
+    cities,
     origins,
     periods,
     ports,
@@ -24,8 +25,8 @@ from landfall.sources import delimited, extracts, labels
 _MODULES = (
     *(delimited, extracts, labels),
     *(build, deliveries, history, dashboard, editions, exports),
-    *(profile, columns, keys, links, rules, repairs),
-    *(access, records, periods, origins, states, ports, airports, stays, visitors),
+    *(profile, columns, keys, links, rules, positions, repairs),
+    *(access, records, periods, origins, states, ports, airports, cities, stays, visitors),
     *(forecast, imputation, patterns, demographics),
 )
 

@@ -6,12 +6,26 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def on_globe(longitude: Column, latitude: Column) -> Column:
+    """Whether both coordinates lie in their ranges."""
+    return longitude.between(-180, 180) & latitude.between(-90, 90)
+
+
 def unit_vector(longitude: Column | str, latitude: Column | str) -> tuple[Column, Column, Column]:
     """The position on the unit sphere, where neither poles nor the date line are special."""
     lon, lat = F.radians(longitude), F.radians(latitude)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
+def mean_position(longitude: Column, latitude: Column) -> Column:
+    """The ``longitude`` and ``latitude`` of a group's centre, also across the date line."""
+    x, y, z = map(F.sum, unit_vector(longitude, latitude))
+    return F.struct(
+        F.degrees(F.atan2(y, x)).alias("longitude"),
+        F.degrees(F.atan2(z, F.hypot(x, y))).alias("latitude"),
+    )
+
+
 def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
     """The haversine distance between two positions."""
     across = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)

@@ -15,7 +15,7 @@ DOMAINS = {
     "arrival_state": "state",
 }
 
-# The names that these lists have in the dictionary published with the I-94 extracts.
+# The names that these lists have in the dictionary published with the monthly extracts.
 PUBLISHED_LISTS = {
     "i94cntyl": "country",
     "i94prtl": "port",

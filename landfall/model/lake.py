@@ -1,12 +1,13 @@
 """A lake: one folder per table, and a journal that says which of them are complete."""
 
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.model.tables import Table
 from landfall.storage import files
+from landfall.storage.scratch import new_folder
 from landfall.storage.table import StoredTable
 
 STARTED, COMPLETE = "started", "complete"
@@ -23,6 +24,11 @@ class Lake:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Self:
+        """The lake at ``root``, or else a new one in the shared folder."""
+        return cls(spark, root or new_folder(spark, "lake"))
+
     def exists(self) -> bool:
         """Whether any load has ever begun here."""
         return files.exists(self.spark, self.path("_journal"))
@@ -46,6 +52,12 @@ class Lake:
         """The rows of a complete table."""
         return self.complete_table(table).read()
 
+    def store(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write a job's result beside the tables, without a shuffle, and return it as read back."""
+        table = StoredTable(self.spark, self.path(name), rows.schema, partition_by)
+        table.write_as_spread(rows)
+        return table.read()
+
     def status(self, table: Table) -> str | None:
         """The table's last journal entry, ``started`` or ``complete``, if it has one."""
         entries = self._entries(table)

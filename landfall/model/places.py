@@ -41,6 +41,11 @@ def region_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def region_of(state_code: str) -> Column:
+    """The full code of a state of the host country."""
+    return F.concat(F.lit(f"{HOST_COUNTRY}-"), state_code)
+
+
 def state_names(region: DataFrame, country: DataFrame, key: str) -> DataFrame:
     """``state_name`` and ``country_name`` for each value of the region column ``key``.
 

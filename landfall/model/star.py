@@ -1,5 +1,6 @@
 """One way for reports and checks to reach the tables, whether or not a lake has been built."""
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from landfall.model.tables import Table
 from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW, LABEL_LINES
-from landfall.storage.scratch import materialize
+from landfall.storage.scratch import cached, materialize
 
 
 class Star:
@@ -34,6 +35,11 @@ class Star:
             return self._lake.read(table)
         return table.derive(self.spark, lambda source: source.path_in(self.data_dir))
 
+    def reused(self, table: Table) -> AbstractContextManager[DataFrame]:
+        """A table's rows for a block with several actions. Only derived rows are worth caching."""
+        rows = self.rows(table)
+        return nullcontext(rows) if self._is_lake else cached(rows)
+
     @cached_property
     def airport(self) -> DataFrame:
         return self.rows(tables.AIRPORT)

@@ -1,9 +1,9 @@
 """An exact nearest-neighbour join on the sphere, with no limit on distance.
 
 The sites are summarised in nested grid cells, each with the box around its sites. Every point
-starts at the whole globe and steps down one level per equi-join. At each level it keeps only the
-cells whose box is no farther than a site that it already knows of. A point therefore meets a few
-cells per level, whether the sites around it are dense or an ocean away.
+starts in all top cells and steps down one level per equi-join. At each level it keeps only the
+cells whose box is within its *reach*, the distance to the best site that it already knows of. A
+point therefore meets a few cells per level, whether the sites around it are dense or an ocean away.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,7 @@ LEAF_SITES = 32
 BROADCAST_LEVELS = 4
 
 _AXES = ("x", "y", "z")
+_DIAMETER = 2.0
 # Covers floating-point error in the bounds, so that no tied site is pruned.
 _SLACK = 1e-12
 
@@ -40,19 +41,21 @@ def nearest_other(points: DataFrame, sites: DataFrame, leaf_sites: int = LEAF_SI
     crowded = cells.where(F.col("n_sites") > leaf_sites).agg(F.max("level")).first()[0]
     depth = min((crowded or 0) + 1, LEVELS)
 
-    search = _with_vector(points.distinct()).withColumn("parent", F.lit(0).cast("bigint"))
+    top_cells = F.sequence(F.lit(0), F.lit(4**BITS_PER_LEVEL - 1))
+    start = {"parent": F.explode(top_cells), "reach": F.lit(_DIAMETER + _SLACK)}
+    search = _with_vector(points.distinct()).withColumns(start)
     for level in range(1, depth + 1):
         grid = cells.where(F.col("level") == level)
         search = _descend(search, F.broadcast(grid) if level <= BROADCAST_LEVELS else grid)
 
     leaves = sites.select(
-        _cell(F.lit(depth)).alias("parent"), F.struct("id", "lon", "lat").alias("site")
+        _cell(F.lit(depth)).alias("parent"), F.struct(*sites.columns).alias("site")
     )
     distance = great_circle_km(*map(F.col, ("lon", "lat", "site.lon", "site.lat")))
     choice = F.struct(distance.alias("distance_km"), F.col("site.id").alias("site_id"))
     return (
         search.join(leaves, "parent")
-        .where(F.col("id") != F.col("site.id"))
+        .where(_chord_to("site") <= F.col("reach"))
         .groupBy("id")
         .agg(F.min(choice).alias("nearest"))
         .select("id", "nearest.site_id", "nearest.distance_km")
@@ -64,7 +67,7 @@ def _with_vector(positions: DataFrame) -> DataFrame:
 
 
 def _cell(level: Column) -> Column:
-    """The number of the cell that holds a position at a level; level 0 is the whole globe."""
+    """The number of the cell that holds a position at a level."""
     side = F.pow(F.lit(2**BITS_PER_LEVEL), level).cast("bigint")
     column = F.least(F.floor((F.col("lon") + 180) / 360 * side), side - 1)
     row = F.least(F.floor((F.col("lat") + 90) / 180 * side), side - 1)
@@ -72,11 +75,15 @@ def _cell(level: Column) -> Column:
 
 
 def _summarize_cells(sites: DataFrame) -> DataFrame:
-    """Every occupied cell with its box, and its sites of least and greatest id as witnesses."""
+    """Every occupied cell with its box, and its sites of least and greatest id as witnesses.
+
+    A cell of the top level is its own parent.
+    """
     level, site = F.col("level"), F.struct("id", *_AXES)
+    parent = _cell(F.greatest(level - 1, F.lit(1)))
     return (
         sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
-        .groupBy(level, _cell(level - 1).alias("parent"), _cell(level).alias("cell"))
+        .groupBy(level, parent.alias("parent"), _cell(level).alias("cell"))
         .agg(
             F.count("*").alias("n_sites"),
             F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
@@ -89,26 +96,26 @@ def _summarize_cells(sites: DataFrame) -> DataFrame:
 
 def _descend(search: DataFrame, cells: DataFrame) -> DataFrame:
     """Replace each point's cells with those of their children that may hold its nearest site."""
-
-    def length(gap: str) -> str:
-        return "sqrt(" + " + ".join(f"pow({gap.format(axis)}, 2)" for axis in _AXES) + ")"
-
-    def to_witness(site: str) -> Column:
-        return F.expr(f"CASE WHEN {site}.id != id THEN {length(site + '.{0} - {0}')} END")
-
-    at_least = F.expr(length("greatest(low.{0} - {0}, {0} - high.{0}, 0D)"))
-    at_most = F.least(to_witness("first_site"), to_witness("last_site"))
-    point = ("id", "lon", "lat")
-    children = search.join(cells, "parent").select(
-        *point,
-        *_AXES,
-        F.col("cell").alias("parent"),
-        at_least.alias("at_least"),
-        at_most.alias("at_most"),
-    )
+    to_box = _length("greatest(low.{axis} - {axis}, {axis} - high.{axis}, 0D)")
+    to_witness = F.least(_chord_to("first_site"), _chord_to("last_site"))
+    point = Window.partitionBy("id", "lon", "lat")
     return (
-        children.dropna(subset="at_most")
-        .withColumn("best", F.min("at_most").over(Window.partitionBy(*point)))
-        .where(F.col("at_least") <= F.col("best") + _SLACK)
+        search.join(cells, "parent")
+        .withColumn("parent", F.col("cell"))
+        .select(*search.columns, to_box.alias("to_box"), to_witness.alias("to_witness"))
+        .where("to_box <= reach AND to_witness IS NOT NULL")
+        .withColumn("reach", F.least("reach", F.min("to_witness").over(point) + _SLACK))
+        .where("to_box <= reach")
         .select(*search.columns)
     )
+
+
+def _chord_to(site: str) -> Column:
+    """The straight line from a point to a site; null if the site is the point's own."""
+    return F.when(F.col(f"{site}.id") != F.col("id"), _length(site + ".{axis} - {axis}"))
+
+
+def _length(gap: str) -> Column:
+    """The length of the vector whose components are ``gap`` with each ``{axis}`` filled in."""
+    squares = (f"pow({gap.format(axis=axis)}, 2)" for axis in _AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")

@@ -67,7 +67,7 @@ def load_from(lake: Lake, table: Table, path: str, *, strict: bool = False) -> D
 
 def load_arrivals_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the arrivals fact table from a raw folder's extracts, in the lake at ``output``."""
-    lake = Lake(spark, output or new_folder(spark, "lake"))
+    lake = Lake.at(spark, output)
     return load_from(lake, ARRIVALS, ARRIVALS.source.path_in(data_dir))
 
 
@@ -129,7 +129,7 @@ def count_table(name: str, rows: DataFrame) -> DataFrame:
 
 def build_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn a raw folder into the six checked tables under ``output``, and describe them."""
-    lake = Lake(spark, output or new_folder(spark, "lake"))
+    lake = Lake.at(spark, output)
     run_build(spark, Settings.for_raw_folder(data_dir, lake.root))
     return union_all(for_each(spark, lambda table: describe_table(lake, table), TABLES))
 
@@ -191,6 +191,6 @@ def rebuild_lake_overwrite(
 
 def lake_with(spark: SparkSession, data_dir: str, table: Table, output: str | None = None) -> Lake:
     """The lake at ``output``, or a new one, with ``table`` loaded from the raw folder if absent."""
-    lake = Lake(spark, output or new_folder(spark, "lake"))
+    lake = Lake.at(spark, output)
     run_build(spark, Settings.for_raw_folder(data_dir, lake.root), mode="resume", tables=[table])
     return lake

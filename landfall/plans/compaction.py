@@ -22,16 +22,17 @@ def file_counts(table: StoredTable) -> DataFrame:
 
 
 def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite each partition that would need fewer files of about ``rows_per_file`` rows.
+    """Rewrite fragmented partitions into files of about ``rows_per_file`` rows.
 
-    Returns every partition with its rows and its files before and after. A large partition is
-    salted into one slice per new file, so it is written by many tasks.
+    A partition is rewritten only if that at least halves its files, so a few small ones never cost
+    a copy of a large partition. A large one is salted into one slice per new file, and so written
+    by many tasks. Returns every partition with its rows and its files before and after.
     """
     table.recover()
     keys = table.partition_by
     needed = F.ceil(F.col("n_rows") / rows_per_file)
     before = materialize(file_counts(table).withColumn("n_needed", needed))
-    fragmented = before.where(F.col("n_needed") < F.col("n_files"))
+    fragmented = before.where(2 * F.col("n_needed") <= F.col("n_files"))
 
     def one_slice_per_file(rows: DataFrame) -> DataFrame:
         n_rows = fragmented.agg(total("n_rows")).first()[0]

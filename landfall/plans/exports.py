@@ -9,7 +9,7 @@ from landfall.operators.joins import union_all
 from landfall.plans.parallel import for_each
 from landfall.quality.keys import QualityError
 from landfall.storage import export, files
-from landfall.storage.scratch import cached, materialize, new_folder, runs_in_one_process
+from landfall.storage.scratch import new_folder, runs_in_one_process
 from landfall.storage.warehouse import Warehouse
 
 # Each listing's sort column, and the key that breaks its ties.
@@ -42,27 +42,26 @@ def export_sorted_dimensions(
     return union_all(for_each(spark, write, LISTINGS))
 
 
-def stage_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
-    """Export a table as delimited files, read them back, and return one row that measures them.
+def stage_table(name: str, rows: DataFrame, folder: str) -> str:
+    """Export a table as delimited files, read them back, and return the path of their manifest.
 
-    The manifest, which a warehouse loader waits for, is written only if the files equal the table.
+    The manifest, which a warehouse loader waits for, is written only if the files match the table.
     """
     spark, path = rows.sparkSession, files.join(folder, name)
-    with cached(rows):
-        export.write_delimited(rows, path)
-        copy = export.read_delimited(spark, path, rows.schema)
-        audit = materialize(export.audit_copy(rows, copy))
-    found = audit.first()
-    if found.n_unmatched:
-        raise QualityError(f"{found.n_unmatched} rows differ between {name} and its export")
+    export.write_delimited(rows, path)
+    copy = export.read_delimited(spark, path, rows.schema)
+    expected, found = for_each(spark, export.measure, (rows, copy))
+    if found != expected:
+        raise QualityError(f"The export of {name} differs from the table: {found}, not {expected}")
     manifest = {
-        "table": name,
-        "n_rows": found.n_rows,
+        "table_name": name,
+        **found._asdict(),
         "columns": [{"name": column, "type": kind} for column, kind in rows.dtypes],
         "files": sorted(copy.inputFiles()),
     }
-    files.write_record(spark, f"{path}.manifest.json", manifest)
-    return audit.select(F.lit(name).alias("table_name"), "n_rows", "n_null_cells", "n_text_chars")
+    manifest_path = f"{path}.manifest.json"
+    files.write_record(spark, manifest_path, manifest)
+    return manifest_path
 
 
 def stage_warehouse_files(
@@ -70,7 +69,13 @@ def stage_warehouse_files(
 ) -> DataFrame:
     """Export the six tables as verified delimited files with manifests, under ``output``."""
     star, folder = Star(spark, data_dir), output or new_folder(spark, "staging")
-    return union_all(for_each(spark, lambda t: stage_table(t.name, star.rows(t), folder), TABLES))
+
+    def stage(table: Table) -> str:
+        with star.reused(table) as rows:
+            return stage_table(table.name, rows, folder)
+
+    figures = "table_name string, n_rows bigint, n_null_cells bigint, n_text_chars bigint"
+    return spark.read.schema(figures).json(for_each(spark, stage, TABLES))
 
 
 def configured_warehouse(spark: SparkSession) -> Warehouse:
@@ -79,8 +84,9 @@ def configured_warehouse(spark: SparkSession) -> Warehouse:
     In local mode the URL may be left out, and an embedded Derby database stands in. Only its own
     process can see such a database, so it is of no use on a cluster.
     """
-    given = {key: spark.conf.get(f"{WAREHOUSE_SETTING}.{key}", None) for key in ("user", "password")}
-    if url := spark.conf.get(f"{WAREHOUSE_SETTING}.url", None):
+    keys = ("url", "user", "password")
+    given = {key: spark.conf.get(f"{WAREHOUSE_SETTING}.{key}", None) for key in keys}
+    if url := given.pop("url"):
         return Warehouse(spark, url, {key: value for key, value in given.items() if value})
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {WAREHOUSE_SETTING}.url to a database that executors can reach")
@@ -93,10 +99,10 @@ def publish_to_warehouse(
 ) -> DataFrame:
     """Load the six tables into a SQL warehouse; return the rows that it counts in each."""
     star, target = Star(spark, data_dir), warehouse or configured_warehouse(spark)
-    return union_all(
-        spark.sql(
-            "SELECT :name AS table_name, CAST(:n_rows AS bigint) AS n_rows",
-            args={"name": table.name, "n_rows": target.publish(table.name, star.rows(table))},
-        )
-        for table in TABLES
-    )
+
+    def publish(table: Table) -> DataFrame:
+        with star.reused(table) as rows:
+            n_rows = target.publish(table.name, rows)
+        return spark.sql("SELECT ? AS table_name, bigint(?) AS n_rows", args=[table.name, n_rows])
+
+    return union_all(map(publish, TABLES))

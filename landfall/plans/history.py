@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.feed import to_messages
+from landfall.model.lake import Lake
 from landfall.model.tables import ARRIVALS
 from landfall.operators.ordered import (
     Scan,
@@ -17,9 +18,7 @@ from landfall.operators.ordered import (
 )
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_FEED
-from landfall.storage import files
-from landfall.storage.scratch import materialize, new_folder, temporary_steps
-from landfall.storage.table import StoredTable
+from landfall.storage.scratch import materialize, temporary_steps
 
 TRACKED = ("residency", "entry_port", "arrival_date", "arrival_state", "departure_date")
 BLOCK_MESSAGES = 16_384
@@ -52,12 +51,9 @@ def arrival_version_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store, in the lake at ``output``, every version that each delivered record went through."""
-    path = files.join(output or new_folder(spark, "lake"), "arrival_versions")
     with temporary_steps(spark):
         versions = record_versions(read_raw(spark, data_dir, ARRIVALS_FEED))
-        table = StoredTable(spark, path, versions.schema)
-        table.write(versions)
-    return table.read()
+        return Lake.at(spark, output).store("arrival_versions", versions)
 
 
 def _versions(

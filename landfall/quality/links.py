@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
 from landfall.functions.numbers import total
+from landfall.functions.text import name_key
 from landfall.model.arrivals import count_arrivals, has_departed
 from landfall.model.codes import DOMAINS, stack_codes
 from landfall.model.star import Star
@@ -75,14 +76,33 @@ def unknown_codes(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
             F.max("arrival_date").alias("last_seen"),
         )
     )
-    unknown = usage.join(labels, ["domain", "code"], "left_anti")
-    return unknown.select("column_name", "code", "n_arrivals", "first_seen", "last_seen")
+    return usage.join(labels, ["domain", "code"], "left_anti").select(*usage.columns)
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in use that the dictionary doesn't know, with how often and when they occur."""
     star = Star(spark, data_dir)
-    return unknown_codes(star.arrivals, star.labels)
+    return unknown_codes(star.arrivals, star.labels).drop("domain")
+
+
+def likely_codes(unknown: DataFrame, labels: DataFrame) -> DataFrame:
+    """The unknown codes that equal exactly one entry but for case, padding and leading zeros."""
+    spelling = F.ltrim(name_key("code"), F.lit("0")).alias("spelling")
+    unambiguous = (
+        labels.groupBy("domain", spelling)
+        .agg(F.min(F.struct("code", "label")).alias("entry"), F.count("*").alias("n_entries"))
+        .where(F.col("n_entries") == 1)
+    )
+    matched = unknown.select("*", spelling).join(unambiguous, ["domain", "spelling"])
+    return matched.selectExpr(
+        "column_name", "code", "entry.code AS suggested_code", "entry.label", "n_arrivals"
+    )
+
+
+def suggest_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miswritten codes, the dictionary entries that they stand for, and the arrivals at stake."""
+    star = Star(spark, data_dir)
+    return likely_codes(unknown_codes(star.arrivals, star.labels), star.labels)
 
 
 def monthly_code_status(

@@ -9,13 +9,14 @@ from landfall.model.arrivals import convert, filed_date, has_departed
 from landfall.model.calendar import in_calendar
 from landfall.model.demographics import CITY_FIGURES, CITY_KEY
 from landfall.model.star import Star
+from landfall.model.tables import ARRIVALS
 from landfall.operators.groups import greatest_per_key
 from landfall.operators.joins import likely_matches
 from landfall.quality.keys import QualityError, check_key
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 from landfall.storage import files
-from landfall.storage.scratch import cached, materialize, new_folder
+from landfall.storage.scratch import materialize, new_folder
 from landfall.storage.table import StoredTable
 
 
@@ -93,9 +94,8 @@ def triage(arrivals: DataFrame, output: str) -> Triage:
     committed together.
     """
     destination = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
-    with cached(arrivals):
-        judged = with_fault(arrivals)
-        files.parquet_writer(judged.withColumn("table", destination), ["table"]).save(output)
+    judged = with_fault(arrivals)
+    files.parquet_writer(judged.withColumn("table", destination), ["table"]).save(output)
 
     def stored(name: str, like: DataFrame) -> DataFrame:
         folder = files.join(output, f"table={name}")
@@ -109,8 +109,8 @@ def triage(arrivals: DataFrame, output: str) -> Triage:
 
 def quarantine_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split arrivals into a clean table and a quarantine; return the latter, with its reasons."""
-    arrivals = Star(spark, data_dir).arrivals
-    return triage(arrivals, output or new_folder(spark, "triage")).quarantine
+    with Star(spark, data_dir).reused(ARRIVALS) as arrivals:
+        return triage(arrivals, output or new_folder(spark, "triage")).quarantine
 
 
 def inconsistent_cities(demographics: DataFrame) -> DataFrame:

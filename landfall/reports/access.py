@@ -1,6 +1,5 @@
 """Direct access to the lake for analysts: SQL names, and one country's share of the facts."""
 
-from contextlib import nullcontext
 from datetime import date
 from typing import Any
 
@@ -14,7 +13,7 @@ from landfall.model.star import Star
 from landfall.model.tables import ARRIVALS, TABLES
 from landfall.plans.build import load_table
 from landfall.storage import files
-from landfall.storage.scratch import cached, new_folder
+from landfall.storage.scratch import new_folder
 
 ARRIVALS_BY_STATE_AND_MONTH = """
 WITH states AS (
@@ -72,8 +71,8 @@ def read_lake_partition(
 
     If ``data_dir`` is a raw folder, its arrivals are stored first.
     """
-    lake, arrivals = Lake(spark, data_dir), Star(spark, data_dir).arrivals
-    with nullcontext() if lake.exists() else cached(arrivals):
+    lake = Lake(spark, data_dir)
+    with Star(spark, data_dir).reused(ARRIVALS) as arrivals:
         if not lake.exists():
             lake = Lake(spark, new_folder(spark, "lake"))
             load_table(lake, ARRIVALS, arrivals)

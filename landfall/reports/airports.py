@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.geo import on_globe
 from landfall.functions.text import FILLER
 from landfall.model.places import HUB_TYPE, state_names
 from landfall.model.star import Star
@@ -30,12 +31,12 @@ def snowflake_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_hubs(airport: DataFrame, hub_type: str) -> DataFrame:
     """Each located airport's nearest hub other than itself; null if there is none."""
-    on_globe = F.col("coordinate_x").between(-180, 180) & F.col("coordinate_y").between(-90, 90)
+    lon, lat = F.col("coordinate_x"), F.col("coordinate_y")
     located = materialize(
-        airport.where(F.isnotnull("airport_id") & on_globe).select(
+        airport.where(F.isnotnull("airport_id") & on_globe(lon, lat)).select(
             F.col("airport_id").alias("id"),
-            F.col("coordinate_x").alias("lon"),
-            F.col("coordinate_y").alias("lat"),
+            lon.alias("lon"),
+            lat.alias("lat"),
             (F.col("airport_type") == hub_type).alias("is_hub"),
         )
     )

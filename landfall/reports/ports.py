@@ -8,12 +8,17 @@ from landfall.functions.text import FILLER, name_key
 from landfall.model.arrivals import count_arrivals
 from landfall.model.codes import AIR, entries, port_rows, with_pooled_state
 from landfall.model.demographics import arrivals_per_1000
-from landfall.model.places import HOST_COUNTRY, HUB_TYPE
+from landfall.model.places import HUB_TYPE, region_of
 from landfall.model.star import Star
 from landfall.operators.graph import follow_pointers
 from landfall.operators.groups import share_within, top_per_group
 
 
+def count_by_port(arrivals: DataFrame, *by: str) -> DataFrame:
+    """Arrivals per ``port_code`` and ``by``."""
+    return count_arrivals(arrivals, F.col("entry_port").alias("port_code"), *by)
+
+
 def split_port_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The port dimension, with each label split into city and state."""
     return port_rows(Star(spark, data_dir).labels)
@@ -33,7 +38,7 @@ def origins_by_port_city(
         F.max("foreign_born").alias("foreign_born"),
     )
     return (
-        _count_by_port(arrivals, "residency")
+        count_by_port(arrivals, "residency")
         .join(domestic_ports(labels), "port_code")
         .groupBy(name_key("city").alias("city"), "state_code", "residency")
         .agg(F.sum("n_arrivals").alias("n_arrivals"), F.count("*").cast("int").alias("n_ports"))
@@ -48,14 +53,10 @@ def port_city_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins_by_port_city(star.arrivals, star.labels, star.demographics)
 
 
-def airports_by_port(arrivals: DataFrame, labels: DataFrame, airport: DataFrame) -> DataFrame:
-    """Each domestic port with its air arrivals, its city's airports and the likeliest of them.
-
-    Ports and airports share no code, so they meet by state and city name. Airports are reduced to
-    one row per city beforehand.
-    """
+def airports_by_town(airport: DataFrame) -> DataFrame:
+    """Per region and ``town``, the number of airports and the likeliest: a hub, if there is one."""
     hub = F.when(F.col("airport_type") == HUB_TYPE, F.col("airport_id"))
-    towns = (
+    return (
         airport.where(F.isnotnull("airport_id") & (F.col("municipality") != FILLER))
         .groupBy("region", name_key("municipality").alias("town"))
         .agg(
@@ -63,12 +64,18 @@ def airports_by_port(arrivals: DataFrame, labels: DataFrame, airport: DataFrame)
             F.coalesce(F.min(hub), F.min("airport_id")).alias("airport_id"),
         )
     )
-    region = F.concat(F.lit(f"{HOST_COUNTRY}-"), "state_code")
+
+
+def airports_by_port(arrivals: DataFrame, labels: DataFrame, airport: DataFrame) -> DataFrame:
+    """Each domestic port with its air arrivals, its city's airports and the likeliest of them.
+
+    Ports and airports share no code, so they meet by state and city name.
+    """
     return (
         domestic_ports(labels)
-        .withColumns({"region": region, "town": name_key("city")})
-        .join(towns, ["region", "town"], "left")
-        .join(_count_by_port(arrivals.where(F.col("transportation") == AIR)), "port_code", "left")
+        .withColumns({"region": region_of("state_code"), "town": name_key("city")})
+        .join(airports_by_town(airport), ["region", "town"], "left")
+        .join(count_by_port(arrivals.where(F.col("transportation") == AIR)), "port_code", "left")
         .select(
             "port_code",
             "city",
@@ -91,7 +98,7 @@ def flows_between_states(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     ports = port_rows(labels).select("port_code", F.col("state_code").alias("port_state")).dropna()
     ends = ("port_state", "destination_state")
     flows = (
-        _count_by_port(arrivals, "arrival_state")
+        count_by_port(arrivals, "arrival_state")
         .join(ports, "port_code")
         .transform(with_pooled_state, labels, "destination_state")
         .groupBy(*ends)
@@ -156,7 +163,7 @@ def credit_successors(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     credited = F.sum("n_arrivals").over(Window.partitionBy("final_code"))
     return (
         port_successors(labels)
-        .join(_count_by_port(arrivals), "port_code", "left")
+        .join(count_by_port(arrivals), "port_code", "left")
         .withColumn("n_arrivals", or_zero("n_arrivals"))
         .withColumn("n_final_arrivals", F.when(F.isnotnull("final_code"), credited))
     )
@@ -166,7 +173,3 @@ def resolve_collapsed_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retired port codes followed to the ports that replaced them, with their arrivals."""
     star = Star(spark, data_dir)
     return credit_successors(star.arrivals, star.labels)
-
-
-def _count_by_port(arrivals: DataFrame, *by: str) -> DataFrame:
-    return count_arrivals(arrivals, F.col("entry_port").alias("port_code"), *by)

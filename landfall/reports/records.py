@@ -8,13 +8,12 @@ from landfall.functions.text import FILLER
 from landfall.model.arrivals import admitted_until, convert, filed_date, has_departed
 from landfall.model.codes import OTHER_STATE, entries, purpose_name, with_label
 from landfall.model.demographics import state_totals
+from landfall.model.lake import Lake
 from landfall.model.places import state_names
 from landfall.model.star import Star
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
-from landfall.storage import files
-from landfall.storage.scratch import materialize, new_folder
-from landfall.storage.table import StoredTable
+from landfall.storage.scratch import materialize
 
 # A preview looks at this many rows for each one that it shows, before it resorts to a shuffle.
 COPIES_EXPECTED = 100
@@ -137,7 +136,4 @@ def flatten(star: Star) -> DataFrame:
 def star_join_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the star schema as one wide table for BI, by month, in the lake at ``output``."""
     wide = flatten(Star(spark, data_dir))
-    path = files.join(output or new_folder(spark, "lake"), "arrivals_wide")
-    table = StoredTable(spark, path, wide.schema, ("arrival_year", "arrival_month"))
-    table.write_as_spread(wide)
-    return table.read()
+    return Lake.at(spark, output).store("arrivals_wide", wide, "arrival_year", "arrival_month")

@@ -101,4 +101,6 @@ def _unquote(field: Column) -> Column:
 
 
 def _without_carriage_return(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    text = F.col("line_text")
+    shortened = F.left(text, F.length(text) - 1)
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), shortened).otherwise(text))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,35 +58,30 @@ def list_extracts(spark: SparkSession, landing: str) -> list[Extract]:
 
 
 def read_extracts(spark: SparkSession, landing: str) -> DataFrame:
-    """All landed extracts as one input, with each row's extract and ``source_file``."""
+    """All landed extracts as one input, with each row's ``source_file`` and that file's extract."""
     pattern = files.join(landing, *(f"{column}=*" for column in EXTRACT_KEY))
-    path = pattern if list_extracts(spark, landing) else landing
-    rows = spark.read.schema(ARRIVALS_RAW.schema).parquet(path)
-    return rows.withColumns({**extract_key(), "source_file": F.col("_metadata.file_path")})
+    rows = _reader(spark, landing).parquet(pattern if list_extracts(spark, landing) else landing)
+    return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_in_order(spark: SparkSession, landing: str, extracts: Sequence[Extract]) -> DataFrame:
     """The rows of some landed extracts, each with its extract's ``position`` among them."""
-    schema = StructType([*ARRIVALS_RAW.schema, *schema_of(file_year="int", file_month="int")])
-    reader = spark.read.schema(schema).option("basePath", landing)
     year, month = map(F.col, EXTRACT_KEY)
     positions = (
         F.when(year.eqNullSafe(extract.file_year) & month.eqNullSafe(extract.file_month), position)
         for position, extract in enumerate(extracts)
     )
-    rows = reader.parquet(*(extract.path for extract in extracts))
+    rows = _reader(spark, landing).parquet(*(extract.path for extract in extracts))
     return rows.withColumn("position", F.coalesce(*positions))
 
 
-def summarize_deliveries(rows: DataFrame, by: tuple[str, ...] = EXTRACT_KEY) -> DataFrame:
-    """What each extract delivered. Group ``by`` ``source_file`` to trace a fault to its file."""
-    day = F.col("arrival_date")
-    in_month = F.year(day).eqNullSafe(F.col("file_year")) & F.month(day).eqNullSafe(
-        F.col("file_month")
-    )
+def summarize_files(rows: DataFrame) -> DataFrame:
+    """What each landed file delivered, to trace a fault to its source."""
+    day, (year, month) = F.col("arrival_date"), map(F.col, EXTRACT_KEY)
+    in_month = F.year(day).eqNullSafe(year) & F.month(day).eqNullSafe(month)
     return (
         rows.withColumn("arrival_date", sas_date("arrdate"))
-        .groupBy(*by)
+        .groupBy(*EXTRACT_KEY, "source_file")
         .agg(
             F.count("*").alias("n_rows"),
             F.min(day).alias("first_arrival"),
@@ -97,10 +92,28 @@ def summarize_deliveries(rows: DataFrame, by: tuple[str, ...] = EXTRACT_KEY) ->
     )
 
 
+def summarize_extracts(rows: DataFrame) -> DataFrame:
+    """What the files of each extract delivered together."""
+    combine = {
+        "n_rows": F.sum,
+        "first_arrival": F.min,
+        "last_arrival": F.max,
+        "n_undated": F.sum,
+        "n_other_month": F.sum,
+    }
+    extracts = summarize_files(rows).groupBy(*EXTRACT_KEY)
+    return extracts.agg(*(function(name).alias(name) for name, function in combine.items()))
+
+
 def read_monthly_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Land the extracts, read them as one input and report rows, dates and strays of each."""
     landing = output or new_folder(spark, "landing")
     land_extracts(read_raw(spark, data_dir, ARRIVALS_RAW), landing)
-    return summarize_deliveries(read_extracts(spark, landing))
+    return summarize_extracts(read_extracts(spark, landing))
+
+
+def _reader(spark: SparkSession, landing: str) -> DataFrameReader:
+    schema = StructType([*ARRIVALS_RAW.schema, *schema_of(file_year="int", file_month="int")])
+    return spark.read.schema(schema).option("basePath", landing)

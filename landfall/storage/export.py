@@ -1,12 +1,14 @@
 """Exports for other systems: delimited files with a manifest, and sorted listings."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from landfall.functions.numbers import or_zero, total
+from landfall.functions.rows import row_hash
 from landfall.sources.readers import CSV_DIALECT
 from landfall.storage import files
 
@@ -16,6 +18,15 @@ ROWS_PER_TEXT_FILE = 1_000_000
 _DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
 
 
+class Measures(NamedTuple):
+    """What a table holds. ``checksum`` adds up a 64-bit hash of every whole row, in any order."""
+
+    n_rows: int
+    n_null_cells: int
+    n_text_chars: int
+    checksum: int
+
+
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write files with a header, in which an empty field means null."""
     writer = rows.write.options(**_DIALECT, sep=separator, maxRecordsPerFile=ROWS_PER_TEXT_FILE)
@@ -30,28 +41,14 @@ def read_delimited(
     return reader.schema(schema).csv(path)
 
 
-def audit_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row that measures ``copy`` and counts in ``n_unmatched`` the rows that either lacks.
-
-    A single aggregate over both sides compares them value for value, repeats included.
-    """
-    columns = original.columns
-    texts = [field.name for field in original.schema if isinstance(field.dataType, StringType)]
-    rows = (
-        original.withColumn("_copied", F.lit(False))
-        .unionByName(copy.withColumn("_copied", F.lit(True)))
-        .groupBy(*columns)
-        .agg(F.count_if("_copied").alias("_copies"), F.count("*").alias("_both"))
-    )
-    copies = F.col("_copies")
-    nulls = sum(F.isnull(name).cast("int") for name in columns)
-    characters = sum(or_zero(F.length(name)) for name in texts)
-    return rows.agg(
-        total(copies).alias("n_rows"),
-        total(copies * nulls).alias("n_null_cells"),
-        total(copies * characters).alias("n_text_chars"),
-        total(F.abs(F.col("_both") - 2 * copies)).alias("n_unmatched"),
-    )
+def measure(rows: DataFrame) -> Measures:
+    """Count and checksum a table in one scan, so that two copies are compared without a shuffle."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    nulls = " + ".join(f"int(`{name}` IS NULL)" for name in rows.columns)
+    characters = " + ".join(["0L", *(f"coalesce(length(`{name}`), 0)" for name in texts)])
+    hashes = row_hash(rows.columns).cast("decimal(38)")
+    totals = rows.agg(F.count("*"), total(F.expr(nulls)), total(F.expr(characters)), total(hashes))
+    return Measures(*map(int, totals.first()))
 
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:

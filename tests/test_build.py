@@ -86,7 +86,8 @@ def test_an_existing_table_is_not_overwritten(spark, settings, lake):
 
 
 def test_a_failed_check_is_logged_and_stops_only_a_strict_build(spark, settings, tmp_path, caplog):
-    settings, lake = replace(settings, output=str(tmp_path), labels=None), Lake(spark, str(tmp_path))
+    lake = Lake(spark, str(tmp_path))
+    settings = replace(settings, output=lake.root, labels=None)
     with pytest.raises(QualityError, match="not_null failed.*unique failed"):
         run_build(spark, settings, strict=True, tables=[AIRPORT])
     assert not lake.table(AIRPORT).exists()

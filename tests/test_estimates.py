@@ -55,7 +55,8 @@ def test_distinct_admissions_at_every_level(spark, data_dir):
         WHERE admission_no > 0 AND entry_port IS NOT NULL AND arrival_date IS NOT NULL
         GROUP BY CUBE (entry_port, month_start)"""
     groups = {(port, month): counts for port, month, *counts in sql_rows(exact, data_dir)}
-    for level, port, month, n_rows, estimate in rows_of(approx_distinct_admissions(spark, data_dir)):
+    found = rows_of(approx_distinct_admissions(spark, data_dir))
+    for level, port, month, n_rows, estimate in found:
         true_rows, n_distinct = groups.pop((port, month))
         assert level == ("_".join(["port"] * bool(port) + ["month"] * bool(month)) or "all")
         assert (n_rows, estimate) == (true_rows, pytest.approx(n_distinct, rel=0.05, abs=3))
@@ -70,7 +71,8 @@ def test_stay_quantiles(spark, data_dir):
         stays = ports.pop(port)
         assert n == len(stays) and estimates == sorted(estimates)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in {s for at, s in enumerate(stays, 1) if abs(at - q * n) <= n / 200 + 1}
+            near = {stay for at, stay in enumerate(stays, 1) if abs(at - q * n) <= n / 200 + 1}
+            assert estimate in near
     assert not ports
 
 
@@ -128,7 +130,8 @@ class TestImputation:
         found = [row[3:] for row in rows_of(predict_stay_length(spark, medium_dir))]
         assert len(found) == n_others and all(0 <= guess < math.inf for _, guess in found)
         known = [(actual, guess) for actual, guess in found if actual is not None]
-        assert sum(abs(a - guess) for a, guess in known) < 0.95 * sum(abs(a - median) for a, _ in known)
+        error = sum(abs(actual - guess) for actual, guess in known)
+        assert error < 0.95 * sum(abs(actual - median) for actual, _ in known)
 
     def test_states_beat_the_commonest_one(self, spark, medium_dir):
         training = """-- uses: arrivals, state_labels

@@ -92,7 +92,8 @@ def test_row_hash_tells_which_column_is_null(spark):
 
 
 @pytest.mark.parametrize(
-    ("positions", "degrees"), [((179.5, 0, -179.5, 0), 1), ((0, 0, 180, 0), 180), ((5, 90, 7, 0), 90)]
+    ("positions", "degrees"),
+    [((179.5, 0, -179.5, 0), 1), ((0, 0, 180, 0), 180), ((5, 90, 7, 0), 90)],
 )
 def test_great_circle_distance(spark, positions, degrees):
     distance = spark.range(1).select(great_circle_km(*map(F.lit, positions))).first()[0]

@@ -55,7 +55,8 @@ class TestNearest:
     def distance(a: tuple, b: tuple) -> float:
         lon_a, lat_a, lon_b, lat_b = map(math.radians, (*a[1:], *b[1:]))
         along = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
-        return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + along))
+        across = math.sin((lat_b - lat_a) / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(across + along))
 
     def test_equals_comparing_all_pairs(self, spark):
         draw = random.Random(2)
@@ -113,7 +114,7 @@ def test_leaders_of_groups(spark):
 def test_quantiles_from_a_histogram_equal_those_of_the_sorted_values(spark):
     draw = random.Random(4)
     samples = {size: sorted(draw.choices(range(12), k=size)) for size in (1, 2, 10, 11, 70)}
-    cells = [(n, *cell) for n, values in samples.items() for cell in Counter([*values, None]).items()]
+    cells = [(n, *cell) for n, v in samples.items() for cell in Counter([*v, None]).items()]
     histogram = frame(spark, "key int, value int, n_rows bigint", [*cells, (0, None, 3)])
     quantiles = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
     expected = [
@@ -128,7 +129,7 @@ def test_rules_equal_those_from_counting_every_subset(spark):
     draw = random.Random(5)
     rows = [tuple(draw.choices([1, 1, 1, 2, 3, None], k=3)) for _ in range(200)]
     baskets = [[f"{c}={v}" for c, v in zip("abc", row) if v is not None] for row in rows]
-    counts = Counter(items for b in baskets for size in (1, 2, 3) for items in combinations(b, size))
+    counts = Counter(items for b in baskets for k in (1, 2, 3) for items in combinations(b, k))
     expected = [
         (list(given), item, n, n / counts[given], n / counts[given] / (counts[item,] / len(rows)))
         for items, n in counts.items()
@@ -170,5 +171,5 @@ def test_unseen_rows_take_nulls_as_equal(spark, monkeypatch, max_listed_months):
     schema = "day date, a int, b int"
     known = [(None, None, 1), (date(2016, 2, 29), 1, 1), (date.max, 1, 1), (date.min, None, None)]
     new = [(None, 1, None), (date(2016, 2, 28), 1, 1)]
-    unseen = changes.unseen_rows(frame(spark, schema, known + new), frame(spark, schema, known), "day")
-    assert_rows(unseen, new)
+    delivered, stored = frame(spark, schema, known + new), frame(spark, schema, known)
+    assert_rows(changes.unseen_rows(delivered, stored, "day"), new)

@@ -90,6 +90,6 @@ def test_only_a_faithful_export_gets_a_manifest(spark, tmp_path, monkeypatch):
 
     write = export.write_delimited
     monkeypatch.setattr(export, "write_delimited", lambda r, *a, **k: write(r.limit(1), *a, **k))
-    with pytest.raises(QualityError, match="1 rows differ"):
+    with pytest.raises(QualityError, match="n_rows=1.*n_rows=2"):
         stage_table("short", rows, str(tmp_path))
     assert not (tmp_path / "short.manifest.json").exists()

@@ -43,7 +43,8 @@ def test_loads_push_their_filter_and_their_columns_into_the_scan(spark, awkward_
 
 
 def test_date_ranges_reach_the_stored_files(spark, lake):
-    assert "GreaterThanOrEqual(arrival_date,2016-01-01)" in plan_of(JOBS["sql_over_lake"](spark, lake))
+    plan = plan_of(JOBS["sql_over_lake"](spark, lake))
+    assert "GreaterThanOrEqual(arrival_date,2016-01-01)" in plan
 
 
 def test_the_dictionary_is_broadcast_only_while_its_size_allows(spark, lake):

@@ -68,7 +68,12 @@ class TestDeliveries:
         merged = lake.read(VERSIONED_ARRIVALS)
         assert_rows(
             merged.select("immi_id", "arrival_state", "visa_type", "feed_seq"),
-            [(1, "CC", None, 12), (2, "AA", "B2", None), (3, "AA", "B2", 13), (None, "AA", "B2", None)],
+            [
+                (1, "CC", None, 12),
+                (2, "AA", "B2", None),
+                (3, "AA", "B2", 13),
+                (None, "AA", "B2", None),
+            ],
         )
         assert_rows(unkeyed_messages(spark, lake.root).read().select("feed_seq"), [(14,)])
 
@@ -154,7 +159,8 @@ class TestCompaction:
         small, large, single = rows_of(compact(table, rows_per_file=100))
         assert (small, single) == ((None, 19, 5, 1), ("single", 1, 1, 1))
         assert large[:3] == ("large", 180, 5) and large[3] <= 2
-        assert [Path(path).parent.name for path in before & data_files(table.path)] == ["part=single"]
+        kept = before & data_files(table.path)
+        assert [Path(path).parent.name for path in kept] == ["part=single"]
         assert_rows(table.read(), rows)
 
     @pytest.mark.parametrize("write", [2, 3])

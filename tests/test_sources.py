@@ -66,7 +66,7 @@ class TestStrictLines:
         path = write(tmp_path / "long.csv", text)
         assert AIRPORT_FILES.read_files(spark, path, str(tmp_path / "held")).first().name == name
 
-    def test_files_give_the_same_records_as_their_numbered_lines(self, spark, awkward_dir, tmp_path):
+    def test_files_give_the_same_records_as_their_lines(self, spark, awkward_dir, tmp_path):
         lines = read_raw(spark, awkward_dir, schemas.DEMOGRAPHICS_LINES)
         lines = lines.replace("unix.csv", "a b+c.csv", subset="file_name")
         texts = {}
@@ -139,7 +139,8 @@ class TestSasFiles:
 
 
 def test_landed_extracts_are_listed_in_order_and_keep_their_file(spark, tmp_path):
-    rows = [arrival(1, i94mon=10), arrival(2, i94mon=NAN), arrival(3, i94mon=2), arrival(4, i94yr=None)]
+    rows = [arrival(1, i94mon=10), arrival(2, i94mon=NAN), arrival(3, i94mon=2)]
+    rows.append(arrival(4, i94yr=None))
     landing = str(tmp_path / "landing")
     land_extracts(frame(spark, schemas.ARRIVALS_RAW.schema, rows), landing)
 

@@ -134,16 +134,23 @@ class TestSharedFolder:
 
 class TestExports:
     def test_delimited_round_trip(self, spark, tmp_path):
-        texts = [None, "NA", "007", "  x ", '"', 'a,"b"\\', "a\nb", "a\r\nb\r", "#x", "\U0001f6eb", " "]
+        texts = [None, "NA", "007", "  x ", '"', 'a,"b"\\', "#x", "\U0001f6eb", " "]
+        texts += ["a\nb", "a\r\nb\r"]
         values = [(text, date(1, 1, 1), -1e-300) for text in texts] + [(None, None, None)] * 2
         original = frame(spark, "text string, day date, number double", values)
         export.write_delimited(original, str(tmp_path / "out"))
         assert_rows(export.read_delimited(spark, str(tmp_path / "out"), original.schema), values)
 
-    def test_an_audit_finds_lost_and_doubled_rows(self, rows):
-        original = rows((1, "é", None), (2, "b", 1), (3, None, None))
-        copy = rows((1, "é", None), (1, "é", None), (3, None, None))
-        assert_rows(export.audit_copy(original, copy), [(3, 4, 2, 2)])
+    def test_the_checksum_ignores_order_and_nothing_else(self, rows):
+        first, second, third = (1, "é", None), (2, "b", 1), (3, None, None)
+        original = export.measure(rows(first, second, third))
+        assert original[:3] == (3, 3, 2)
+        assert export.measure(rows(third, first, second).repartition(2)) == original
+        lost_and_doubled = rows(first, first, third)
+        swapped_texts = rows((1, "b", None), (2, "é", 1), third)
+        moved_null = rows(first, second, (None, None, 3))
+        for copy in (lost_and_doubled, swapped_texts, moved_null):
+            assert export.measure(copy).checksum != original.checksum
 
     def test_positions_run_on_from_file_to_file(self, spark, tmp_path):
         session = spark.newSession()

@@ -61,10 +61,10 @@ def test_weekly_counts_take_in_late_rows_but_no_repeats(deliver, labels):
     first = [arrival(1), arrival(2, i94res=None), arrival(3, arrdate=day_number("2022-01-01"))]
     second = [arrival(1), arrival(4, i94res=NAN), arrival(5, arrdate=0), arrival(6, arrdate=None)]
     job = partial(extracts.count_weekly_origins, labels=labels)
-    monday = date(2016, 4, 11)
+    monday, last_monday = date(2016, 4, 11), date(2021, 12, 27)
     assert_rows(
         deliver(job, ARRIVALS_RAW, first, second),
-        [(monday, 101, "ÅSLAND", 1), (monday, None, None, 2), (date(2021, 12, 27), 101, "ÅSLAND", 1)],
+        [(monday, 101, "ÅSLAND", 1), (monday, None, None, 2), (last_monday, 101, "ÅSLAND", 1)],
     )
 
 
