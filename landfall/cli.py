@@ -107,9 +107,8 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the counts per day and port up to date with a delivery."""
-    counts = dashboard.lake_dashboard(spark, args.lake)
-    delivery = read_source(spark, ARRIVALS_FEED, args.feed)
-    return dashboard.refresh(counts, Lake(spark, args.lake).read(VERSIONED_ARRIVALS), delivery)
+    lake, delivery = Lake(spark, args.lake), read_source(spark, ARRIVALS_FEED, args.feed)
+    return dashboard.refresh(dashboard.Dashboard(lake), lake.read(VERSIONED_ARRIVALS), delivery)
 
 
 def _refresh_airports(spark: SparkSession, args: Arguments) -> DataFrame:

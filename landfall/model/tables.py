@@ -30,10 +30,15 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The columns and their SQL types, in order."""
+        return {name: kind for name, (kind, _meaning) in self.columns.items()}
+
     @property
     def schema(self) -> StructType:
-        """The columns and their types, in order."""
-        return schema_of(**{name: kind for name, (kind, _meaning) in self.columns.items()})
+        """The same as a Spark schema."""
+        return schema_of(**self.types)
 
     def meaning_of(self, column: str) -> str:
         """What a column holds, in words for analysts."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
 from landfall.operators.joins import join_null_safe, likely_matches
+from landfall.storage.scratch import materialize
 
 # Beyond this many months, a filter that lists them costs more to plan than it saves.
 MAX_LISTED_MONTHS = 200
@@ -23,15 +24,20 @@ def unseen_keys(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return delivered.join(known, key, "left_anti")
 
 
-def unseen_rows(delivered: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
     """The delivered rows, all distinct, that equal no stored row, nulls being equal.
 
-    Equal rows have the same date in the column ``day``, so of a table sorted by it only the
-    delivery's months are read.
+    Equal rows agree in ``key`` and in the date ``day``, so at first only these two columns are
+    compared, over the delivery's months. Whole rows are read just for the months with a match.
     """
-    same_months = stored.where(in_months_of(delivered, day))
-    candidates = likely_matches(same_months, delivered, delivered.columns)
-    return join_null_safe(delivered, candidates, delivered.columns, "left_anti")
+    if stored.isEmpty():
+        return delivered
+    probe = [key, day]
+    same_months = stored.where(in_months_of(delivered, day)).select(*probe)
+    suspects = materialize(likely_matches(same_months, delivered, probe).distinct())
+    candidates = likely_matches(stored.where(in_months_of(suspects, day)), suspects, probe)
+    repeats = materialize(likely_matches(candidates, delivered, delivered.columns))
+    return join_null_safe(delivered, repeats, delivered.columns, "left_anti")
 
 
 def in_months_of(rows: DataFrame, day: str) -> Column:

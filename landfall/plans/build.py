@@ -101,7 +101,7 @@ def run_build(
     actions = dict(for_each(spark, build, tables))
     if settings.labels:
         labels = parse_labels(read_source(spark, LABEL_LINES, settings.labels))
-        save_mode = "error" if mode == "create" else "overwrite"
+        save_mode = "ignore" if mode == "create" else "overwrite"
         label_table(spark, lake.root).write(labels, save_mode)
     return actions
 

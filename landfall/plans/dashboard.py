@@ -1,101 +1,52 @@
 """The morning dashboard: stored counts of arrivals and departures per day and port.
 
-Behind the counts lies a ledger of what each record adds to them. A delivery posts its records, and
-reverses the entries of the versions that they replace. So a refresh writes in proportion to the
-delivery, however large the history and however old the days that it corrects.
+A delivery posts an entry for each of its records, and reverses the entries of the versions that
+they replace. So a correction reaches a day long past without any day being counted again.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import or_zero
 from landfall.model.arrivals import has_departed
 from landfall.model.feed import VERSIONED_ARRIVALS, newest_messages, to_messages
+from landfall.model.lake import Lake
 from landfall.model.star import Star
 from landfall.operators.joins import join_null_safe, likely_matches
 from landfall.sources.readers import read_raw
-from landfall.sources.schemas import ARRIVALS_FEED, schema_of
-from landfall.storage import files
-from landfall.storage.scratch import materialize, new_folder, temporary_steps
-from landfall.storage.table import StoredTable
+from landfall.sources.schemas import ARRIVALS_FEED
+from landfall.storage.scratch import materialize
+from landfall.storage.tally import Tally
 
 GROUP = {"arrival_date": "date", "entry_port": "string"}
-FIGURES = {"n_arrivals": "bigint", "n_departed": "bigint"}
-
-_LEDGER = schema_of(immi_id="bigint", feed_seq="bigint", **GROUP, **FIGURES, delivery="int")
-_COUNTS = schema_of(**GROUP, **FIGURES, delivery="int", year="int")
+FIGURES = ("n_arrivals", "n_departed")
+VERSION = {"immi_id": "bigint", "feed_seq": "bigint"}
 
 
-@dataclass(frozen=True)
 class Dashboard:
-    """The counts and their ledger, both under ``root``.
-
-    Deliveries are numbered, and each count bears the number of the last one that changed it. A
-    delivery has happened once the counts show its number. Until then its ledger folder is ignored
-    and the next run writes it afresh, so nothing is counted twice wherever a run stops.
-    """
+    """A lake's dashboard. Batch refreshes and the stream may take turns on it."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, lake: Lake) -> None:
+        self.root = lake.path("dashboard")
+        self._tally = Tally(lake.spark, self.root, GROUP, FIGURES, VERSION)
 
-    def n_deliveries(self) -> int:
-        """How many loads and deliveries have changed the counts."""
-        if not self._counts.exists():
-            return 0
-        return self._counts.read().agg(or_zero(F.max("delivery") + 1)).first()[0]
+    def is_started(self) -> bool:
+        """Whether anything has been counted."""
+        return self._tally.next_number() > 0
 
     def load(self, arrivals: DataFrame) -> None:
         """Count the arrivals table. Any message replaces a row that has no ``feed_seq``."""
-        if self.n_deliveries():
+        if self.is_started():
             raise FileExistsError(f"{self.root} holds counts already")
-        self._post(_entries(arrivals.to(VERSIONED_ARRIVALS.schema)), 0)
+        self._tally.post(_entries(arrivals.to(VERSIONED_ARRIVALS.schema)), _with_reversals)
 
     def apply(self, feed: DataFrame) -> None:
         """Count new records, and move corrected ones out of their old day and port."""
-        number = self.n_deliveries()
-        entries = newest_messages(_entries(to_messages(feed)))
-        with temporary_steps(self.spark):
-            if number:
-                posted = self._ledger.read().where(F.col("delivery") < number)
-                entries = _with_reversals(materialize(entries), posted)
-            self._post(entries, number)
+        self._tally.post(newest_messages(_entries(to_messages(feed))), _with_reversals)
 
     def counts(self) -> DataFrame:
         """``n_arrivals`` and ``n_departed`` per day and port."""
-        return self._counts.read_or_empty().select(*GROUP, *FIGURES)
-
-    def _post(self, entries: DataFrame, number: int) -> None:
-        """Write a delivery's entries to the ledger, then add them to the counts of their years."""
-        folder = f"delivery={number}"
-        files.parquet_writer(entries).mode("overwrite").save(files.join(self._ledger.path, folder))
-        changes = self._ledger.read(folder).withColumn("year", F.year("arrival_date"))
-
-        counts = self._counts
-        counts.recover()
-        years = counts.partitions_of(changes)
-        updated = (
-            counts.read_or_empty()
-            .where(counts.in_partitions(years))
-            .unionByName(changes.select(*_COUNTS.names))
-            .groupBy(*GROUP, "year")
-            .agg(*_sums(), F.max("delivery").alias("delivery"))
-        )
-        counts.rewrite_partitions(updated.where(F.col("n_arrivals") > 0), years)
-
-    @property
-    def _ledger(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.root, "ledger"), _LEDGER, ("delivery",))
-
-    @property
-    def _counts(self) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.root, "counts"), _COUNTS, ("year",))
-
-
-def lake_dashboard(spark: SparkSession, lake_root: str) -> Dashboard:
-    """Where a lake keeps its dashboard. Batch refreshes and the stream may take turns on it."""
-    return Dashboard(spark, files.join(lake_root, "dashboard"))
+        return self._tally.counts()
 
 
 def refresh(dashboard: Dashboard, arrivals: DataFrame, feed: DataFrame) -> DataFrame:
@@ -103,7 +54,7 @@ def refresh(dashboard: Dashboard, arrivals: DataFrame, feed: DataFrame) -> DataF
 
     ``arrivals`` is read only if the dashboard still needs its initial load.
     """
-    if not dashboard.n_deliveries():
+    if not dashboard.is_started():
         dashboard.load(arrivals)
     before = materialize(dashboard.counts().select(*GROUP, F.col("n_arrivals").alias("n_before")))
     dashboard.apply(feed)
@@ -115,7 +66,7 @@ def refresh_daily_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Update the dashboard of the lake at ``output`` from the feed, past days included."""
-    dashboard = lake_dashboard(spark, output or new_folder(spark, "lake"))
+    dashboard = Dashboard(Lake.at(spark, output))
     feed = read_raw(spark, data_dir, ARRIVALS_FEED)
     return refresh(dashboard, Star(spark, data_dir).arrivals, feed)
 
@@ -123,18 +74,13 @@ def refresh_daily_dashboard(
 def _entries(records: DataFrame) -> DataFrame:
     """What each record adds to the counts of its day and port."""
     return records.select(
-        "immi_id",
-        "feed_seq",
+        *VERSION,
         *GROUP,
         F.lit(1).cast("bigint").alias("n_arrivals"),
         has_departed().cast("bigint").alias("n_departed"),
     )
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in FIGURES]
-
-
 def _with_reversals(delivered: DataFrame, posted: DataFrame) -> DataFrame:
     """The delivered entries that are newer than their id's standing ones, and those reversed.
 
@@ -142,8 +88,8 @@ def _with_reversals(delivered: DataFrame, posted: DataFrame) -> DataFrame:
     """
     standing = (
         likely_matches(posted, delivered, ["immi_id"])
-        .groupBy("immi_id", "feed_seq", *GROUP)
-        .agg(*_sums())
+        .groupBy(*VERSION, *GROUP)
+        .agg(*(F.sum(name).alias(name) for name in FIGURES))
         .where(F.col("n_arrivals") > 0)
     )
     reversals = standing.withColumns({name: -F.col(name) for name in FIGURES})

@@ -106,20 +106,17 @@ def group_travellers(raw: DataFrame) -> DataFrame:
     """
     personal = F.concat(F.lit("1:"), empty_to_null("insnum")).alias("personal")
     admission = F.concat(F.lit("2:"), admission_number().cast("string")).alias("admission")
-    numbers = (
-        convert(raw, personal, admission)
-        .dropna(subset="immi_id")
-        .select("immi_id", F.explode(F.array("personal", "admission")).alias("number"))
-    )
+    rows = convert(raw, personal, admission).dropna(subset="immi_id")
+    both = ("personal", "admission")
+    least, greatest = F.min(F.least(*both)), F.max(F.greatest(*both))
     records = materialize(
-        numbers.groupBy("immi_id").agg(
-            F.min("number").alias("node"), (F.min("number") < F.max("number")).alias("ties_several")
-        )
+        rows.groupBy("immi_id").agg(least.alias("node"), (least < greatest).alias("ties_several"))
     )
     edges = (
-        numbers.join(records.where("ties_several"), "immi_id")
-        .where(F.col("number") != F.col("node"))
-        .selectExpr("node AS a", "number AS b")
+        rows.select("immi_id", *both)
+        .join(records.where("ties_several"), "immi_id")
+        .select(F.col("node").alias("a"), F.explode(F.array(*both)).alias("b"))
+        .where(F.col("a") != F.col("b"))
     )
     members = records.join(connected_components(edges.distinct()), "node", "left").select(
         "immi_id", F.coalesce("component", "node").alias("component")

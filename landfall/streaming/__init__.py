@@ -1,4 +1,7 @@
 """Structured Streaming jobs that take in whatever files have landed and then stop.
 
-None has a watermark: a repeat or a correction may come any time later and must still count.
+None has a watermark: a repeat or a correction may come any time later and must still count. Nor
+does any use the streaming ``dropDuplicates``, which would keep every row in a state store and send
+all copies of a row to one task. Each batch is reduced on the map side and then compared with what
+is stored.
 """

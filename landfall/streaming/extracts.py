@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import week_start
-from landfall.model.arrivals import arrival_rows, convert, count_arrivals
+from landfall.model.arrivals import arrival_rows
 from landfall.model.calendar import in_calendar
 from landfall.model.codes import with_label
 from landfall.model.lake import COMPLETE, Lake
@@ -13,16 +13,15 @@ from landfall.operators.changes import unseen_rows
 from landfall.sources.schemas import ARRIVALS_RAW
 from landfall.storage import files
 from landfall.storage.scratch import cached
-from landfall.storage.table import StoredTable
-from landfall.storage.upsert import replace_groups
+from landfall.storage.tally import Tally
 from landfall.streaming.runner import catch_up, landed_files
 
 
 def load_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Add newly landed extract rows to the arrivals table under ``output``, each row once.
 
-    The table itself is the record of what has been seen. That spares a state store as large as
-    the table, and a batch that runs again adds only what its first attempt did not.
+    The table itself is the record of what has been seen, so a batch that runs again adds only
+    what its first attempt did not.
     """
     lake = Lake(spark, output)
     table = lake.table(ARRIVALS)
@@ -30,11 +29,11 @@ def load_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
         table.write_as_spread(table.empty(), "ignore")
         lake.record(ARRIVALS, COMPLETE)
 
-    def append_unseen(raw: DataFrame) -> None:
+    def append_unseen(raw: DataFrame, _number: int) -> None:
         table.recover()
         with cached(arrival_rows(raw)) as rows:
-            unseen = unseen_rows(rows, lake.read(ARRIVALS), "arrival_date")
-            table.write(unseen, "append", n_rows=rows.count())
+            n_rows = rows.count()
+            table.write(_unseen(rows, lake.read(ARRIVALS)), "append", n_rows)
 
     catch_up(landed_files(spark, ARRIVALS_RAW, landing), append_unseen, output, "arrivals")
     return lake.read(ARRIVALS)
@@ -44,15 +43,24 @@ def count_weekly_origins(
     spark: SparkSession, landing: str, output: str, labels: DataFrame
 ) -> DataFrame:
     """Keep stored counts per week and country of residence; return them with country names."""
-    arrivals = convert(landed_files(spark, ARRIVALS_RAW, landing))
-    distinct = arrivals.where(in_calendar("arrival_date")).dropDuplicates()
-    counts = count_arrivals(distinct, week_start("arrival_date").alias("week_start"), "residency")
-    counts = counts.withColumn("year", F.year("week_start"))
-    table = StoredTable(spark, files.join(output, "weekly_origins"), counts.schema, ("year",))
+    tally = Tally(
+        spark,
+        files.join(output, "weekly_origins"),
+        group={"week_start": "date", "residency": "int"},
+        figures=["n_arrivals"],
+        details=ARRIVALS.types,
+        sort_by=ARRIVALS.sort_by,
+    )
 
-    def store(changed: DataFrame) -> None:
-        replace_groups(table, changed, ["week_start", "residency"])
+    def count_unseen(raw: DataFrame, _number: int) -> None:
+        rows = arrival_rows(raw).where(in_calendar("arrival_date"))
+        entry = {"week_start": week_start("arrival_date"), "n_arrivals": F.lit(1).cast("bigint")}
+        tally.post(rows.withColumns(entry), _unseen)
 
-    catch_up(counts, store, output, "weekly_origins")
-    named = with_label(table.read_or_empty(), labels, "residency", "residence_name")
+    catch_up(landed_files(spark, ARRIVALS_RAW, landing), count_unseen, output, "weekly_origins")
+    named = with_label(tally.counts(), labels, "residency", "residence_name")
     return named.select("week_start", "residency", "residence_name", "n_arrivals")
+
+
+def _unseen(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    return unseen_rows(delivered, stored, ARRIVALS.key, "arrival_date")

@@ -6,24 +6,35 @@ from pyspark.sql import functions as F
 from landfall.model.arrivals import arrival_month, filed_date, has_departed
 from landfall.model.codes import with_label
 from landfall.model.feed import newest_messages, to_messages
-from landfall.plans.dashboard import lake_dashboard
+from landfall.model.lake import Lake
+from landfall.operators.changes import in_months_of
+from landfall.plans.dashboard import Dashboard
 from landfall.plans.deliveries import set_aside_unkeyed
 from landfall.sources.schemas import ARRIVALS_FEED
 from landfall.storage import files
 from landfall.storage.table import StoredTable
-from landfall.storage.upsert import replace_groups, upsert
+from landfall.storage.tally import Tally
+from landfall.storage.upsert import upsert
 from landfall.streaming.runner import catch_up, landed_files
 
 # A message counts as delayed if it is received this many days or more after it was filed.
 DELAY_DAYS = 2
 
+# What the feed monitor counts, once for each message.
+FAULTS = {
+    "n_null_id": "immi_id IS NULL",
+    "n_undated": "arrival_date IS NULL",
+    "n_unlisted_state": "arrival_state IS NOT NULL AND state_name IS NULL",
+    "n_delayed": f"delay >= {DELAY_DAYS}",
+}
+
 
 def upsert_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Keep a table of each delivered record's newest version, and return it."""
     feed = landed_files(spark, ARRIVALS_FEED, landing)
     table = _monthly_table(_with_month(to_messages(feed)), files.join(output, "delivered_arrivals"))
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _number: int) -> None:
         set_aside_unkeyed(batch, output)
         upsert(table, _with_month(newest_messages(to_messages(batch))), "immi_id", "feed_seq")
 
@@ -33,52 +44,38 @@ def upsert_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame
 
 def count_daily_ports(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Feed the dashboard under ``output`` from the stream; return its counts per day and port."""
-    dashboard = lake_dashboard(spark, output)
+    dashboard = Dashboard(Lake(spark, output))
     feed = landed_files(spark, ARRIVALS_FEED, landing)
-    catch_up(feed, dashboard.apply, output, "dashboard")
+    catch_up(feed, lambda batch, _number: dashboard.apply(batch), output, "dashboard")
     return dashboard.counts()
 
 
 def monitor_feed(spark: SparkSession, landing: str, output: str, labels: DataFrame) -> DataFrame:
-    """Keep a report of replays and faulty messages per day of receipt, and return it.
-
-    Every row counts as received. The faults are counted on a second branch, which drops replays
-    and so keeps nothing but message numbers in its state.
-    """
+    """Keep a report of replays and faulty messages per day of receipt, and return it."""
     received = F.col("received_at").cast("date")
     delay = F.datediff(received, filed_date())
     feed = landed_files(spark, ARRIVALS_FEED, landing)
     rows = to_messages(feed, received.alias("received_date"), delay.alias("delay"))
-    faults = {
-        "n_null_id": F.isnull("immi_id"),
-        "n_undated": F.isnull("arrival_date"),
-        "n_unlisted_state": F.isnotnull("arrival_state") & F.isnull("state_name"),
-        "n_delayed": F.col("delay") >= DELAY_DAYS,
-    }
-    messages = (
-        with_label(rows, labels, "arrival_state", "state_name")
-        .withColumns(faults)
-        .select("received_date", "feed_seq", *faults)
-        .dropDuplicates(["feed_seq"])
+    judged = with_label(rows, labels, "arrival_state", "state_name").selectExpr(
+        "received_date", "feed_seq", *(f"if({test}, 1L, 0L) AS {n}" for n, test in FAULTS.items())
     )
-    n_messages = F.count("feed_seq")
-    report = (
-        messages.unionByName(rows.select("received_date"), allowMissingColumns=True)
-        .groupBy("received_date")
-        .agg(
-            n_messages.alias("n_messages"),
-            (F.count_if(F.isnull("feed_seq")) - n_messages).alias("n_replays"),
-            *(F.count_if(name).alias(name) for name in faults),
-        )
-        .withColumn("year", F.year("received_date"))
+    tally = Tally(
+        spark,
+        files.join(output, "feed_quality"),
+        group={"received_date": "date"},
+        figures=["n_messages", "n_replays", *FAULTS],
+        details={"feed_seq": "bigint"},
     )
-    table = StoredTable(spark, files.join(output, "feed_quality"), report.schema, ("year",))
 
-    def store(changed: DataFrame) -> None:
-        replace_groups(table, changed, ["received_date"])
+    def count(batch: DataFrame, number: int) -> None:
+        messages = batch.groupBy(*batch.columns).agg(
+            F.expr("1L AS n_messages"), F.expr("count(*) - 1 AS n_replays")
+        )
+        # Only its number tells a batch that runs again from a batch of replays.
+        tally.post(messages, _known_as_replays, number)
 
-    catch_up(report, store, output, "feed_quality")
-    return table.read_or_empty().drop("year")
+    catch_up(judged, count, output, "feed_quality")
+    return tally.counts()
 
 
 def match_departures(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -116,13 +113,25 @@ def match_departures(spark: SparkSession, landing: str, output: str) -> DataFram
     )
     table = _monthly_table(visits, files.join(output, "visits"))
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _number: int) -> None:
         upsert(table, changed, "immi_id", "n_received")
 
     catch_up(visits, store, output, "visits")
     return table.read_or_empty().drop("n_received", "arrival_month")
 
 
+def _known_as_replays(messages: DataFrame, posted: DataFrame) -> DataFrame:
+    """Turn the messages that an earlier batch has counted into mere replays."""
+    counted = posted.where(in_months_of(messages, "received_date") & (F.col("n_messages") == 1))
+    known = counted.selectExpr("feed_seq", "1L AS known")
+    once = {name: F.col(name) * (1 - F.col("known")) for name in ("n_messages", *FAULTS)}
+    return (
+        messages.join(known, "feed_seq", "left")
+        .fillna(0, "known")
+        .withColumns({**once, "n_replays": F.col("n_replays") + F.col("known")})
+    )
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival_month", arrival_month())
 

@@ -9,6 +9,8 @@ from landfall.sources.schemas import Source
 from landfall.storage import files
 from landfall.storage.scratch import temporary_steps
 
+Sink = Callable[[DataFrame, int], None]
+
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
 # State that never expires belongs on the executors' disks, not on their heaps.
@@ -27,17 +29,17 @@ def landed_files(spark: SparkSession, source: Source, landing: str) -> DataFrame
     return reader.options(**options).parquet(landing)
 
 
-def catch_up(stream: DataFrame, sink: Callable[[DataFrame], None], output: str, job: str) -> None:
+def catch_up(stream: DataFrame, sink: Sink, output: str, job: str) -> None:
     """Pass every new batch, or an aggregate's changed rows, to ``sink``; then stop.
 
     Progress and state are kept under ``output``. A batch that was cut short is delivered again on
-    the next run, so ``sink`` must be idempotent.
+    the next run under the same number, so ``sink`` must be idempotent.
     """
     spark = stream.sparkSession
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, number: int) -> None:
         with temporary_steps(spark):
-            sink(batch)
+            sink(batch, number)
 
     writer = (
         stream.writeStream.outputMode("update")

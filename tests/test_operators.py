@@ -170,6 +170,6 @@ def test_unseen_rows_take_nulls_as_equal(spark, monkeypatch, max_listed_months):
     monkeypatch.setattr(changes, "MAX_LISTED_MONTHS", max_listed_months)
     schema = "day date, a int, b int"
     known = [(None, None, 1), (date(2016, 2, 29), 1, 1), (date.max, 1, 1), (date.min, None, None)]
-    new = [(None, 1, None), (date(2016, 2, 28), 1, 1)]
+    new = [(None, 1, None), (None, None, 2), (date(2016, 2, 28), 1, 1), (date(2016, 2, 29), 1, 2)]
     delivered, stored = frame(spark, schema, known + new), frame(spark, schema, known)
-    assert_rows(changes.unseen_rows(delivered, stored, "day"), new)
+    assert_rows(changes.unseen_rows(delivered, stored, "a", "day"), new)

@@ -83,7 +83,7 @@ class TestDashboard:
     def dashboard(self, spark, tmp_path, raw) -> Dashboard:
         old_day = day_number("2015-12-30")
         stored = raw(arrival(1, arrdate=old_day), arrival(1), arrival(2), arrival(None))
-        dashboard = Dashboard(spark, str(tmp_path))
+        dashboard = Dashboard(Lake(spark, str(tmp_path)))
         dashboard.load(arrival_rows(stored))
         return dashboard
 

@@ -14,7 +14,8 @@ from landfall.plans.exports import configured_warehouse
 from landfall.sources.schemas import schema_of
 from landfall.storage import export, files, scratch
 from landfall.storage.table import StoredTable
-from landfall.storage.upsert import replace_groups, upsert
+from landfall.storage.tally import Tally
+from landfall.storage.upsert import upsert
 from landfall.storage.warehouse import Warehouse, WarehouseError
 from tests.comparison import assert_rows, rows_of
 from tests.faults import data_files, stopped_at_write
@@ -101,10 +102,28 @@ class TestUpsert:
         upsert(table, rows(*self.CHANGES), "id", "version")
         assert_rows(table.scan().select(*SCHEMA.names), self.MERGED)
 
-    def test_groups_are_replaced_with_null_as_a_key(self, table, rows):
-        replace_groups(table, rows((None, "a", 1), (1, "a", 1), (2, "b", 1)), ["id", "part"])
-        replace_groups(table, rows((None, "a", 2), (3, "c", 2)), ["id", "part"])
-        assert_rows(table.read(), [(None, "a", 2), (1, "a", 1), (2, "b", 1), (3, "c", 2)])
+
+def test_a_tally_adds_each_delivery_once_and_leaves_other_years_alone(spark, tmp_path):
+    tally = Tally(spark, str(tmp_path), {"day": "date"}, ["n"], {"note": "string"})
+    old, gone, seen = date(2015, 1, 1), date(2016, 1, 1), []
+
+    def post(number: int | None, *entries: tuple) -> None:
+        def reconcile(delivered, posted):
+            seen.append({row.note for row in posted.collect()})
+            return delivered
+
+        delivery = frame(spark, "day date, n bigint, note string", list(entries))
+        tally.post(delivery, reconcile, number)
+
+    post(None, (old, 1, "a"), (gone, 2, "a"), (None, 3, "a"))
+    before = data_files(tmp_path / "counts")
+    post(5, (gone, -2, "b"), (None, 4, "b"))
+    post(5, (gone, -2, "b"), (None, 4, "b"))
+    post(None)
+    assert_rows(tally.counts(), [(old, 1), (None, 7)])
+    assert (seen, tally.next_number()) == ([{"a"}, {"a", "b"}], 6)
+    kept = before & data_files(tmp_path / "counts")
+    assert [Path(path).parent.name for path in kept] == ["year=2015"]
 
 
 class TestSharedFolder:

@@ -31,8 +31,8 @@ def deliver(spark, tmp_path):
     landing.mkdir()
 
     def die_after_storing(stream, sink, *where) -> None:
-        def dying_sink(batch) -> None:
-            sink(batch)
+        def dying_sink(batch, number) -> None:
+            sink(batch, number)
             raise Stopped("stopped by the test")
 
         runner.catch_up(stream, dying_sink, *where)
