@@ -7,7 +7,8 @@ WITH baskets AS (
     FROM arrivals
     GROUP BY ALL
 ), itemsets AS (
-    SELECT [basket[i + 1] FOR i IN range(5) IF (mask >> i) & 1 = 1] AS items, sum(n)::BIGINT AS support
+    SELECT
+        [basket[i + 1] FOR i IN range(5) IF (mask >> i) & 1 = 1] AS items, sum(n)::BIGINT AS support
     FROM (SELECT *, unnest(range(1, 32)) AS mask FROM baskets)
     GROUP BY 1
     HAVING 500 * sum(n) >= (SELECT count(*) FROM arrivals)

@@ -10,7 +10,8 @@ FROM (
         list(details ORDER BY details) FILTER (edition = 'old') AS old,
         list(details ORDER BY details) FILTER (edition = 'new') AS new
     FROM (
-        SELECT *, (airport_name, airport_type, region, municipality, coordinate_x, coordinate_y) AS details
+        SELECT *,
+            (airport_name, airport_type, region, municipality, coordinate_x, coordinate_y) AS details
         FROM airport_editions
     )
     GROUP BY airport_id

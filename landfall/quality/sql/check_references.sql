@@ -2,7 +2,8 @@
 WITH children AS (
     SELECT 'arrivals.arrival_date' AS name, arrival_date::VARCHAR AS value FROM arrivals
     UNION ALL
-    SELECT 'arrivals.departure_date', nullif(departure_date, DATE '1960-01-01')::VARCHAR FROM arrivals
+    SELECT 'arrivals.departure_date', nullif(departure_date, DATE '1960-01-01')::VARCHAR
+    FROM arrivals
     UNION ALL SELECT 'arrivals.arrival_state', arrival_state FROM arrivals
     UNION ALL SELECT 'demographics.state_code', state_code FROM demographics
     UNION ALL SELECT 'airport.region', region FROM airport

@@ -7,7 +7,8 @@ WITH missing AS (
     UNION ALL SELECT 'arrivals_raw', *
     FROM (
         UNPIVOT (
-            SELECT count(nullif(COLUMNS(* EXCLUDE (file_year, file_month)), false)) FROM missing_flags
+            SELECT count(nullif(COLUMNS(* EXCLUDE (file_year, file_month)), false))
+            FROM missing_flags
         ) ON COLUMNS(*)
     )
 ), sizes AS (

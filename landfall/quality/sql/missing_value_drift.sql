@@ -1,6 +1,7 @@
 -- uses: missing_flags
 WITH counts AS (
-    SELECT file_year, file_month, name AS column_name, count(*) AS n, count(*) FILTER (value) AS n_missing
+    SELECT file_year, file_month, name AS column_name, count(*) AS n,
+        count(*) FILTER (value) AS n_missing
     FROM (UNPIVOT missing_flags ON COLUMNS(* EXCLUDE (file_year, file_month)))
     GROUP BY ALL
 ), beside AS (

@@ -6,7 +6,8 @@ SELECT
     entry_port,
     (SELECT label FROM port_labels WHERE code = entry_port) AS port_name,
     (
-        SELECT label FROM parse_label_dictionary WHERE domain = 'mode' AND code = transportation::VARCHAR
+        SELECT label
+        FROM parse_label_dictionary WHERE domain = 'mode' AND code = transportation::VARCHAR
     ) AS mode_name,
     arrival_state,
     coalesce(

@@ -8,7 +8,9 @@ WITH mix AS (
     FROM (SELECT DISTINCT entry_port FROM mix)
     CROSS JOIN (SELECT DISTINCT race FROM mix)
     CROSS JOIN (SELECT DISTINCT state_code FROM mix)
-    LEFT JOIN (SELECT DISTINCT entry_port, state_code, port_share FROM mix) USING (entry_port, state_code)
+    LEFT JOIN (
+        SELECT DISTINCT entry_port, state_code, port_share FROM mix
+    ) USING (entry_port, state_code)
     LEFT JOIN (SELECT DISTINCT race, state_code, race_share FROM mix) USING (race, state_code)
 )
 SELECT

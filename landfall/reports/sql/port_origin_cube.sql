@@ -1,6 +1,7 @@
 -- uses: arrivals, country_labels, port_labels
 SELECT
-    level, entry_port, residency, p.label AS port_name, c.label AS residence_name, n_arrivals, n_states
+    level, entry_port, residency, p.label AS port_name, c.label AS residence_name, n_arrivals,
+    n_states
 FROM (
     SELECT
         ['port_origin', 'port', 'origin', 'all'][grouping(entry_port, residency) + 1] AS level,

@@ -16,5 +16,6 @@ WITH RECURSIVE walk AS (
 )
 SELECT
     *,
-    (SELECT sum(n_arrivals)::BIGINT FROM resolved WHERE final_code = r.final_code) AS n_final_arrivals
+    (SELECT sum(n_arrivals)::BIGINT FROM resolved WHERE final_code = r.final_code)
+        AS n_final_arrivals
 FROM resolved r

@@ -10,6 +10,7 @@ FROM (
     SELECT
         *,
         CASE WHEN status = 'valid'
-            THEN string_split(regexp_replace(label, '\(.*?\)|#[A-Za-z]*', '', 'g'), ',') END AS parts
+            THEN string_split(regexp_replace(label, '\(.*?\)|#[A-Za-z]*', '', 'g'), ',') END
+                AS parts
     FROM port_labels
 )

@@ -1,7 +1,8 @@
 -- uses: arrivals, country_labels, state_labels
 SELECT
     state_code,
-    (row_number() OVER (PARTITION BY state_code ORDER BY n_arrivals DESC, residency))::INTEGER AS rank,
+    (row_number() OVER (PARTITION BY state_code ORDER BY n_arrivals DESC, residency))::INTEGER
+        AS rank,
     residency,
     label AS residence_name,
     n_arrivals,

@@ -1,6 +1,7 @@
 -- uses: arrivals, calendar
 WITH visits AS (
-    SELECT arrival_state, arrival_date, nullif(departure_date, '1960-01-01') AS left_on, count(*) AS n
+    SELECT
+        arrival_state, arrival_date, nullif(departure_date, '1960-01-01') AS left_on, count(*) AS n
     FROM arrivals
     WHERE arrival_state IS NOT NULL AND arrival_date IS NOT NULL
     GROUP BY ALL

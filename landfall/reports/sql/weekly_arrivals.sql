@@ -1,2 +1,3 @@
 -- uses: arrivals, calendar
-SELECT week, count(*) AS "count" FROM arrivals LEFT JOIN calendar ON arrival_date = date GROUP BY week
+SELECT week, count(*) AS "count"
+FROM arrivals LEFT JOIN calendar ON arrival_date = date GROUP BY week

@@ -29,7 +29,8 @@ WITH document AS (
         n,
         lag(change IGNORE NULLS) OVER (ORDER BY n) AS domain,
         entry.key <> '' AS is_entry,
-        trim(if(entry.key LIKE '''%', replace(entry.key[2:-2], '''''', ''''), entry.key), ' ') AS code,
+        trim(if(entry.key LIKE '''%', replace(entry.key[2:-2], '''''', ''''), entry.key), ' ')
+            AS code,
         trim(replace(entry.label[2:-2], '''''', ''''), ' ') AS label
     FROM lines
 )

@@ -74,6 +74,7 @@ def test_the_life_of_a_lake(run, extract, tmp_path):
     run("refresh-cities", "--lake", lake, "--files", tmp_path / "cities.csv")
     question = "SELECT total_population FROM demographics WHERE city_name = :city"
     assert_rows(run("sql", question, "--data", lake, "--set", "city", "Alpha"), [(50,)])
+    # A made-up injection attempt, which must be taken for a city name.
     assert_rows(run("sql", question, "--data", lake, "--set", "city", "' OR '' = '"), [])
 
 
