@@ -59,14 +59,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(args.rows, truncate=False)
 
 
-def _build(spark: SparkSession, args: Arguments) -> None:
+def _build(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Build the six checked tables from the inputs named in a settings file."""
     settings = Settings.from_file(args.settings)
     if args.mode == "light":
-        build.run_light_build(spark, settings)
-    else:
-        tables = [table for table in TABLES if not args.table or table.name in args.table]
-        build.run_build(spark, settings, mode=args.mode, strict=args.strict, tables=tables)
+        check = build.run_light_build(spark, settings)
+        return build.describe_light_build(build.light_lake(spark, settings), check)
+    tables = [table for table in TABLES if not args.table or table.name in args.table]
+    build.run_build(spark, settings, mode=args.mode, strict=args.strict, tables=tables)
+    return None
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:

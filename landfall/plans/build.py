@@ -26,7 +26,7 @@ from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_source
 from landfall.sources.schemas import LABEL_LINES
 from landfall.storage import files
-from landfall.storage.scratch import cached, new_folder
+from landfall.storage.scratch import cached
 
 Mode = Literal["create", "resume", "overwrite"]
 
@@ -165,15 +165,8 @@ def run_light_build(spark: SparkSession, settings: Settings) -> KeyCheck:
     return for_each(spark, build, (ARRIVALS, *LIGHT_TABLES))[0]
 
 
-def rebuild_lake_overwrite(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Run the light build over an earlier one, making that first if ``output`` has none."""
-    settings = Settings.for_raw_folder(data_dir, output or new_folder(spark, "lake"))
-    lake = light_lake(spark, settings)
-    if not lake.table(CALENDAR).exists():
-        run_light_build(spark, settings)
-    check = run_light_build(spark, settings)
+def describe_light_build(lake: Lake, check: KeyCheck) -> DataFrame:
+    """Per table, its size as read back; for the arrivals, what their ``check`` found."""
 
     def describe(table: Table, counted: DataFrame, key_ok: bool | None = None) -> DataFrame:
         return counted.select(
@@ -185,7 +178,7 @@ def rebuild_lake_overwrite(
         )
 
     stored = (describe(t, count_table(t.name, lake.table(t).read())) for t in LIGHT_TABLES)
-    checked = spark.sql("SELECT ? AS n_rows", args=[check.n_rows])
+    checked = lake.spark.sql("SELECT ? AS n_rows", args=[check.n_rows])
     return union_all([*stored, describe(ARRIVALS, checked, check.key_ok)])
 
 

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_CHANGING_SETTINGS = Lock()
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings that size a session for one machine and inputs of a few gigabytes."""
@@ -34,11 +38,23 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size and storage credentials come from spark-submit."""
     builder = SparkSession.builder.appName("landfall")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_where_unset(spark, SQL_DEFAULTS)
+    _set_where_unset(spark, SQL_DEFAULTS)
     return spark
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for one short step that takes a copy of them, such as a cache call."""
+    with _CHANGING_SETTINGS:
+        keys = _set_where_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for key in keys:
+                spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session has no value of its own for, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

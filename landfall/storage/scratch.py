@@ -8,8 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.session import temporary_defaults
 from landfall.storage import files
 
+# Without this, a cached table keeps every shuffle partition, however few rows it has.
+CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -69,7 +73,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with temporary_defaults(rows.sparkSession, CACHE_DEFAULTS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

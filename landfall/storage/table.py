@@ -180,7 +180,7 @@ class StoredTable:
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK))
         if not self.partition_by:
-            return rows
+            return rows.coalesce(max(tasks, 1))
         if n_rows <= SMALL_WRITE_ROWS:
             return rows.repartition(min(cores, SMALL_WRITE_TASKS), *self.partition_by)
         partition, row = F.xxhash64(*self.partition_by), F.xxhash64(*self.schema.names)

@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.session import set_where_unset
+from landfall.session import temporary_defaults
 from landfall.sources.schemas import Source
 from landfall.storage import files
-from landfall.storage.scratch import temporary_steps
+from landfall.storage.scratch import runs_in_one_process, temporary_steps
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -25,7 +25,12 @@ STATE_DEFAULTS = {
 def landed_files(spark: SparkSession, source: Source, landing: str) -> DataFrame:
     """The Parquet files that appear anywhere under ``landing``, under the declared schema."""
     reader = spark.readStream.schema(source.schema)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    options = {
+        "recursiveFileLookup": True,
+        "maxBytesPerTrigger": MAX_BYTES_PER_BATCH,
+        # By default Spark silently skips a file dated a week before the newest that it has seen.
+        "maxFileAge": "36500d",
+    }
     return reader.options(**options).parquet(landing)
 
 
@@ -47,14 +52,17 @@ def catch_up(stream: DataFrame, sink: Sink, output: str, job: str) -> None:
         .trigger(availableNow=True)
         .foreachBatch(process)
     )
-    # A stream copies the session's settings as it starts, so they need not outlast the start.
-    borrowed = set_where_unset(spark, STATE_DEFAULTS)
-    try:
+    with temporary_defaults(spark, _state_defaults(spark)):
         query = writer.start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State has a store per shuffle partition, and Spark's usual 200 swamp a single machine."""
+    if not runs_in_one_process(spark):
+        return STATE_DEFAULTS
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}

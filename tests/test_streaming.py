@@ -1,5 +1,6 @@
 """Each stream gets two deliveries and is stopped in the middle of the second."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 
@@ -41,6 +42,8 @@ def deliver(spark, tmp_path):
         pq.write_table(arrow_table(source.schema, first), landing / "first.parquet")
         job(spark, str(landing), output)
         pq.write_table(arrow_table(source.schema, second), landing / "second.parquet")
+        # A file that is copied in may keep a time stamp far older than those seen before it.
+        os.utime(landing / "second.parquet", (1e9, 1e9))
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
             for module in (extracts, feed):
                 patch.setattr(module, "catch_up", die_after_storing)
