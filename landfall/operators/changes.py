@@ -34,7 +34,8 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str, day: str) ->
         return delivered
     probe = [key, day]
     same_months = stored.where(in_months_of(delivered, day)).select(*probe)
-    suspects = materialize(likely_matches(same_months, delivered, probe).distinct())
+    wanted = delivered.select(*probe).distinct()
+    suspects = materialize(likely_matches(same_months, wanted, probe).distinct())
     candidates = likely_matches(stored.where(in_months_of(suspects, day)), suspects, probe)
     repeats = materialize(likely_matches(candidates, delivered, delivered.columns))
     return join_null_safe(delivered, repeats, delivered.columns, "left_anti")

@@ -29,8 +29,9 @@ class Tally:
     column is a date, and its year partitions the counts. ``sort_by`` orders the ledger's files.
 
     Deliveries are numbered, and each count bears the number of the last one that changed it. A
-    delivery has happened once the counts show its number. Until then its ledger folder is ignored
-    and the next run writes it afresh, so nothing is counted twice wherever a run stops.
+    delivery has happened once the counts show its number, so it must leave one of its groups
+    standing. Until then its ledger folder is ignored and the next run writes it afresh. Nothing is
+    therefore counted twice, wherever a run stops.
     """
 
     spark: SparkSession

@@ -8,6 +8,7 @@ from landfall.model.codes import with_label
 from landfall.model.feed import newest_messages, to_messages
 from landfall.model.lake import Lake
 from landfall.operators.changes import in_months_of
+from landfall.operators.joins import likely_matches
 from landfall.plans.dashboard import Dashboard
 from landfall.plans.deliveries import set_aside_unkeyed
 from landfall.sources.schemas import ARRIVALS_FEED
@@ -123,7 +124,7 @@ def match_departures(spark: SparkSession, landing: str, output: str) -> DataFram
 def _known_as_replays(messages: DataFrame, posted: DataFrame) -> DataFrame:
     """Turn the messages that an earlier batch has counted into mere replays."""
     counted = posted.where(in_months_of(messages, "received_date") & (F.col("n_messages") == 1))
-    known = counted.selectExpr("feed_seq", "1L AS known")
+    known = likely_matches(counted, messages, ["feed_seq"]).selectExpr("feed_seq", "1L AS known")
     once = {name: F.col(name) * (1 - F.col("known")) for name in ("n_messages", *FAULTS)}
     return (
         messages.join(known, "feed_seq", "left")

@@ -6,7 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Stopped(Exception):
@@ -33,6 +33,14 @@ def stopped_at_write(number: int):
     return stopped_at(DataFrameWriter, "save", number)
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Discard every shuffle output and cached block, as the loss of the only executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files that Spark would read under a folder, relative to it."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
