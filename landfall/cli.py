@@ -82,8 +82,8 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
-    """File extract rows of any supported format under one Parquet folder per month."""
-    land_extracts(read_source(spark, ARRIVALS_RAW, args.files), args.landing)
+    """Add extract files of any supported format to the landing zone, as Parquet by month."""
+    land_extracts(read_source(spark, ARRIVALS_RAW, args.files), args.landing, "append")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:

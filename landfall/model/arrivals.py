@@ -7,6 +7,7 @@ from landfall.functions.dates import SAS_EPOCH, digit_date, sas_date
 from landfall.functions.numbers import whole_number
 from landfall.functions.rows import is_missing
 from landfall.functions.text import empty_to_null
+from landfall.model.calendar import in_calendar
 from landfall.sources.schemas import ARRIVALS_RAW
 
 # The departure date stored for a visit whose departure is not on record.
@@ -63,8 +64,12 @@ def has_departed() -> Column:
 
 
 def arrival_month() -> Column:
-    """The month of arrival as a number like 201604, for tables that are updated by period."""
-    return F.year("arrival_date") * 100 + F.month("arrival_date")
+    """The month of arrival as a number like 201604, for tables that are updated by period.
+
+    It is null outside the calendar, so that mistyped dates don't each open a partition.
+    """
+    month = F.year("arrival_date") * 100 + F.month("arrival_date")
+    return F.when(in_calendar("arrival_date"), month)
 
 
 def known_stay() -> Column:

@@ -13,9 +13,12 @@ from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW, schema_of
 from landfall.storage import files
 from landfall.storage.scratch import new_folder
+from landfall.storage.table import StoredTable
 
 EXTRACT_KEY = ("file_year", "file_month")
 
+_LANDED = StructType([*ARRIVALS_RAW.schema, *schema_of(file_year="int", file_month="int")])
+
 # Spark's folder name for a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,9 +36,10 @@ def extract_key() -> dict[str, Column]:
     return dict(zip(EXTRACT_KEY, (whole_number("i94yr"), whole_number("i94mon"))))
 
 
-def land_extracts(raw: DataFrame, landing: str) -> None:
-    """File raw rows under one folder per extract, without a shuffle."""
-    files.parquet_writer(raw.withColumns(extract_key()), EXTRACT_KEY).save(landing)
+def land_extracts(raw: DataFrame, landing: str, mode: str = "error") -> None:
+    """File raw rows under one folder per extract, without a shuffle, in one of Spark's modes."""
+    zone = StoredTable(raw.sparkSession, landing, _LANDED, EXTRACT_KEY)
+    zone.write_as_spread(raw.withColumns(extract_key()), mode)
 
 
 def list_extracts(spark: SparkSession, landing: str) -> list[Extract]:
@@ -115,5 +119,4 @@ def read_monthly_extracts(
 
 
 def _reader(spark: SparkSession, landing: str) -> DataFrameReader:
-    schema = StructType([*ARRIVALS_RAW.schema, *schema_of(file_year="int", file_month="int")])
-    return spark.read.schema(schema).option("basePath", landing)
+    return spark.read.schema(_LANDED).option("basePath", landing)

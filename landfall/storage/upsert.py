@@ -27,7 +27,8 @@ def upsert(table: StoredTable, changes: DataFrame, key: str, version: str) -> No
         winners = materialize(_newer(materialize(changes), stored, table, key, version))
         losing, gains = _effects(winners, table)
         rewritten = table.in_partitions(losing)
-        kept = stored.where(rewritten).join(winners.select(key), key, "left_anti")
+        replaced = winners.dropna(subset="_leaves").select(key)
+        kept = stored.where(rewritten).join(replaced, key, "left_anti")
         added = winners.select(*table.schema.names)
         table.rewrite_partitions(kept.unionByName(added.where(rewritten)), losing)
         if n_appended := sum(n_rows for name, n_rows in gains.items() if name not in losing):

@@ -86,6 +86,11 @@ def test_landed_extracts_are_backfilled_or_streamed(run, extract, tmp_path):
     streamed = run("stream", "load_arrivals", *landing, "--lake", tmp_path / "streamed")
     assert_rows(streamed.select("immi_id"), [(1,), (2,)])
 
+    july = write_raw_folder(tmp_path / "july", arrivals_raw=[arrival(n, i94mon=7) for n in (1, 3)])
+    run("land", "--files", ARRIVALS_RAW.path_in(july), *landing)
+    streamed = run("stream", "load_arrivals", *landing, "--lake", tmp_path / "filled")
+    assert_rows(streamed.select("immi_id"), [(1,), (2,), (3,)])
+
 
 def test_an_unknown_parameter_is_explained(run, empty_dir):
     with pytest.raises(SystemExit, match="takes.*limit"):
