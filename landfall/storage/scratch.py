@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.session import temporary_defaults
 from landfall.storage import files
 
-# Without this, a cached table keeps every shuffle partition, however few rows it has.
-CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+CACHE_DEFAULTS = {
+    # Without this, a cached table keeps every shuffle partition, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cache is read only a few times, which does not repay the time that compressing it takes.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 

@@ -19,6 +19,7 @@ from landfall.operators.itemsets import association_rules
 from landfall.operators.kmeans import with_clusters
 from landfall.operators.nearest import nearest_other
 from landfall.operators.ordered import fill_days, following, previous, scan_in_blocks, sum_before
+from landfall.storage.scratch import materialize
 from tests.comparison import assert_rows, rows_of
 from tests.raw_data import frame
 
@@ -173,3 +174,10 @@ def test_unseen_rows_take_nulls_as_equal(spark, monkeypatch, max_listed_months):
     new = [(None, 1, None), (None, None, 2), (date(2016, 2, 28), 1, 1), (date(2016, 2, 29), 1, 2)]
     delivered, stored = frame(spark, schema, known + new), frame(spark, schema, known)
     assert_rows(changes.unseen_rows(delivered, stored, "a", "day"), new)
+
+
+def test_the_longest_list_of_months_filters_stored_files(spark):
+    months = spark.range(2 * changes.MAX_LISTED_MONTHS)
+    stored = materialize(months.selectExpr("id", "add_months(DATE '1570-01-31', int(id)) AS day"))
+    every_other = stored.where("id % 2 = 1")
+    assert_rows(stored.where(changes.in_months_of(every_other, "day")), rows_of(every_other))
