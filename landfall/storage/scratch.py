@@ -44,15 +44,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def new_step(spark: SparkSession) -> str:
+    """An unused path for an intermediate result, inside any open block of temporary steps."""
+    return files.join(_step_folder.get() or shared_folder(spark), f"step-{uuid4().hex}")
+
+
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), path: str | None = None
+) -> DataFrame:
+    """Write rows to the shared folder, or to a new ``path``, and read them back.
 
     This cuts the lineage and tells the planner the true size. A join with the result is a
     broadcast only if that size is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond it, the
     join is between two plain shuffles, the form in which adaptive execution splits hot keys.
     """
     spark = rows.sparkSession
-    path = files.join(_step_folder.get() or shared_folder(spark), f"step-{uuid4().hex}")
+    path = path or new_step(spark)
     files.parquet_writer(rows, partition_by).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
