@@ -1,6 +1,7 @@
 """The tables of a corpus folder, and what operators need to work on them in several steps."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the columns of ``results``, which has at most one row for each ``doc_id``."""
+    added = [name for name in results.columns if name != "doc_id"]
+    return docs.drop(*added).join(results, "doc_id", "left")
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a step to the shared folder, free its shuffle files and read it back."""
     with temporary_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
@@ -46,6 +53,11 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return store(build(), path)
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that depends only on the keys, so that a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
@@ -57,13 +69,3 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     # Thinning first keeps the sort small however many partitions there are.
     thinned = rows.where(draw < 2 * max_rows / max(rows.count(), 1))
     return thinned.orderBy(draw, *keys).limit(max_rows)
-
-
-def span_list(spans: Column) -> Column:
-    """An array of spans as text: ``kind:start:end`` for each, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-
-
-def count_kind(spans: Column, kind: str) -> Column:
-    """How many of the spans are of one kind, as the column ``n_<kind>``."""
-    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

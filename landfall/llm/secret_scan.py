@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from landfall.llm.automata import Automaton, infer_automaton
 from landfall.llm.batches import Columns, text_record
-from landfall.llm.corpus import bounded_sample, count_kind, read_table, span_list, with_fields
+from landfall.llm.corpus import bounded_sample, read_table, with_fields
 from landfall.llm.examples.credentials import labelled_tokens
+from landfall.llm.spans import count_kind, span_list
 
 # Kind, pattern, and the fewest characters that the pattern's last group, the secret, must have.
 PATTERNS = (
