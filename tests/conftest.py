@@ -35,16 +35,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def given_folder(name: str) -> str:
+    """One of the folders of tables under ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A raw folder with some 3,000 realistic arrivals."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A raw folder with some 30,000 realistic arrivals, enough to judge estimates on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(medium_dir: str) -> str:
+    """The medium folder with nulls, repeated rows and repeated keys, where that copy is given."""
+    folder = given_folder("odd")
+    return folder if Path(folder).is_dir() else medium_dir
 
 
 @pytest.fixture(scope="session")
