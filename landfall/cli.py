@@ -115,14 +115,14 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 def _refresh_airports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the airport table with a new edition of its files."""
     lake = Lake(spark, args.lake)
-    quarantine = editions.rejected_lines_folder(lake, AIRPORT)
+    quarantine = lake.rejected_lines_folder(AIRPORT)
     return editions.refresh_airports(lake, AIRPORT_FILES.read_files(spark, args.files, quarantine))
 
 
 def _refresh_cities(spark: SparkSession, args: Arguments) -> None:
     """Replace the demographics of the states that a new edition of the city files covers."""
     lake = Lake(spark, args.lake)
-    quarantine = editions.rejected_lines_folder(lake, DEMOGRAPHICS)
+    quarantine = lake.rejected_lines_folder(DEMOGRAPHICS)
     editions.refresh_states(lake, CITY_FILES.read_files(spark, args.files, quarantine))
 
 
@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     setting = {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "VALUE")}
     options = add(_build, "settings")
     options.add_argument("--mode", choices=[*get_args(build.Mode), "light"], default="create")
-    options.add_argument("--strict", action="store_true", help="stop on a failed check")
+    options.add_argument("--strict", action="store_true", help="stop on a failed check or a broken line")
     names = [table.name for table in TABLES]
     options.add_argument("--table", action="append", choices=names, help="build only this table")
     options = add(_run, "data")

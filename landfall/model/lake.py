@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from typing import Any, Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,10 @@ class Lake:
         """A path inside the lake."""
         return files.join(self.root, *names)
 
+    def rejected_lines_folder(self, table: Table) -> str:
+        """A new folder in the quarantine, for the broken lines that one load of a table meets."""
+        return self.path("quarantine", f"{table.name}_lines", uuid4().hex)
+
     def table(self, table: Table) -> StoredTable:
         """The storage of a table, whatever state it is in."""
         path = self.path(table.name)

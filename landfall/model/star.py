@@ -1,7 +1,7 @@
 """One way for reports and checks to reach the tables, whether or not a lake has been built."""
 
 from contextlib import AbstractContextManager, nullcontext
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +33,7 @@ class Star:
         """The rows of one of the six tables."""
         if self._is_lake:
             return self._lake.read(table)
-        return table.derive(self.spark, lambda source: source.path_in(self.data_dir))
+        return table.derive(self.spark, partial(read_raw, self.spark, self.data_dir))
 
     def reused(self, table: Table) -> AbstractContextManager[DataFrame]:
         """A table's rows for a block with several actions. Only derived rows are worth caching."""

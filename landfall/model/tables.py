@@ -11,7 +11,6 @@ from landfall.model.calendar import calendar_rows
 from landfall.model.demographics import demographics_rows
 from landfall.model.places import airport_rows, country_rows, region_rows
 from landfall.sources import schemas
-from landfall.sources.readers import read_source
 from landfall.sources.schemas import Source, schema_of
 
 
@@ -45,9 +44,9 @@ class Table:
         _kind, meaning = self.columns[column]
         return meaning
 
-    def derive(self, spark: SparkSession, path_of: Callable[[Source], str]) -> DataFrame:
-        """Compute the table's rows from its raw input, which lies at ``path_of(source)``."""
-        origin = read_source(spark, self.source, path_of(self.source)) if self.source else spark
+    def derive(self, spark: SparkSession, read: Callable[[Source], DataFrame]) -> DataFrame:
+        """Compute the table's rows from its raw input, which ``read`` supplies."""
+        origin = read(self.source) if self.source else spark
         return self.build(origin).select(*self.columns)
 
 

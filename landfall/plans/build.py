@@ -59,16 +59,22 @@ def load_table(
     return check
 
 
-def load_from(lake: Lake, table: Table, path: str, *, strict: bool = False) -> DataFrame:
-    """Load one new table from the input files at ``path``, and return it as read back."""
-    load_table(lake, table, table.derive(lake.spark, lambda _source: path), strict=strict)
+def derive(lake: Lake, table: Table, settings: Settings, *, strict: bool = False) -> DataFrame:
+    """A table's rows from its input. Broken lines go to the lake's quarantine unless ``strict``."""
+    quarantine = None if strict else lake.rejected_lines_folder(table)
+    return table.derive(lake.spark, lambda source: settings.read(lake.spark, source, quarantine))
+
+
+def load_from(lake: Lake, table: Table, settings: Settings, *, strict: bool = False) -> DataFrame:
+    """Load one new table from its configured input, and return it as read back."""
+    load_table(lake, table, derive(lake, table, settings, strict=strict), strict=strict)
     return lake.read(table)
 
 
 def load_arrivals_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the arrivals fact table from a raw folder's extracts, in the lake at ``output``."""
     lake = Lake.at(spark, output)
-    return load_from(lake, ARRIVALS, ARRIVALS.source.path_in(data_dir))
+    return load_from(lake, ARRIVALS, Settings.for_raw_folder(data_dir, lake.root))
 
 
 def run_build(
@@ -94,7 +100,7 @@ def run_build(
     def build(table: Table) -> tuple[str, str]:
         if status[table.name] == COMPLETE and lake.table(table).exists():
             return table.name, "kept"
-        rows = table.derive(spark, settings.path_of)
+        rows = derive(lake, table, settings, strict=strict)
         load_table(lake, table, rows, overwrite=mode != "create", strict=strict)
         return table.name, "built"
 
@@ -156,7 +162,7 @@ def run_light_build(spark: SparkSession, settings: Settings) -> KeyCheck:
     lake = light_lake(spark, settings)
 
     def build(table: Table) -> KeyCheck | None:
-        rows = table.derive(spark, settings.path_of)
+        rows = derive(lake, table, settings)
         if table is ARRIVALS:
             return check_key(rows, table.name, table.key)
         lake.table(table).write(rows, "overwrite")

@@ -1,14 +1,12 @@
 """Yearly refreshes of the airport and demographics tables from new editions of their files."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.demographics import from_city_records
 from landfall.model.lake import Lake
 from landfall.model.places import airport_rows
-from landfall.model.tables import AIRPORT, DEMOGRAPHICS, Table
+from landfall.model.tables import AIRPORT, DEMOGRAPHICS
 from landfall.plans.build import lake_with
 from landfall.quality.keys import check_key
 from landfall.sources.delimited import read_airport_csv, read_demographics_csv
@@ -60,17 +58,12 @@ def refresh_states(lake: Lake, records: DataFrame, *, strict: bool = False) -> N
     table.rewrite_partitions(new, states)
 
 
-def rejected_lines_folder(lake: Lake, table: Table) -> str:
-    """A new folder in the lake's quarantine for the broken lines of one edition."""
-    return lake.path("quarantine", f"{table.name}_lines", uuid4().hex)
-
-
 def refresh_airport_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Refresh the airports of the lake at ``output``; list those added, removed or changed."""
     lake = lake_with(spark, data_dir, AIRPORT, output)
-    records = read_airport_csv(spark, data_dir, rejected_lines_folder(lake, AIRPORT))
+    records = read_airport_csv(spark, data_dir, lake.rejected_lines_folder(AIRPORT))
     return refresh_airports(lake, records)
 
 
@@ -79,6 +72,6 @@ def refresh_demographics_states(
 ) -> DataFrame:
     """Refresh the states that the new city files cover; return the whole demographics table."""
     lake = lake_with(spark, data_dir, DEMOGRAPHICS, output)
-    records = read_demographics_csv(spark, data_dir, rejected_lines_folder(lake, DEMOGRAPHICS))
+    records = read_demographics_csv(spark, data_dir, lake.rejected_lines_folder(DEMOGRAPHICS))
     refresh_states(lake, records)
     return lake.read(DEMOGRAPHICS)

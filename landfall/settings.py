@@ -1,10 +1,13 @@
 """Where a lake build finds its inputs and puts its tables."""
 
 from configparser import ConfigParser
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.sql import DataFrame, SparkSession
+
 from landfall.sources import schemas
+from landfall.sources.readers import read_source
 from landfall.sources.schemas import Source
 
 
@@ -13,6 +16,7 @@ class Settings:
     """Paths of one lake. Each may be local or name any Hadoop file system, such as ``s3a://``.
 
     An input is a file, a folder or a glob. ``labels``, the code dictionary, is optional.
+    ``multi_line`` says that quoted values in the CSV inputs may hold line breaks.
     """
 
     airports: str
@@ -22,6 +26,7 @@ class Settings:
     arrivals: str
     output: str
     labels: str | None = None
+    multi_line: bool = False
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -29,7 +34,8 @@ class Settings:
         parser = ConfigParser(interpolation=None)
         with open(path, encoding="utf-8") as file:
             parser.read_file(file)
-        return cls(**parser["lake"])
+        section = parser["lake"]
+        return cls(**{**section, "multi_line": section.getboolean("multi_line", False)})
 
     @classmethod
     def for_raw_folder(cls, data_dir: str, output: str) -> Self:
@@ -43,6 +49,7 @@ class Settings:
             output=output,
         )
 
-    def path_of(self, source: Source) -> str:
-        """The configured path of one of the five inputs."""
-        return getattr(self, source.name.removesuffix("_raw"))
+    def read(self, spark: SparkSession, source: Source, quarantine: str | None = None) -> DataFrame:
+        """The rows of one of the five inputs, with any broken lines set aside in ``quarantine``."""
+        path = getattr(self, source.name.removesuffix("_raw"))
+        return read_source(spark, replace(source, multi_line=self.multi_line), path, quarantine)

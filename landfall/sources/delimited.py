@@ -1,9 +1,4 @@
-"""Strict reading of the yearly airport and city files, whose lines may be broken.
-
-Spark's CSV reader repairs stray quotes silently, so a damaged line can pass for a good one. Here
-a line is a record only if it has exactly the declared number of well-quoted fields. No record
-spans lines, so files split freely and nothing is shuffled.
-"""
+"""Strict reading of the yearly airport and city files, whose broken lines are set aside."""
 
 import re
 from dataclasses import dataclass
@@ -13,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.numbers import parse_double, parse_int
-from landfall.functions.text import empty_to_null
 from landfall.sources import schemas
+from landfall.sources.lines import is_record, split_fields, unquote
 from landfall.sources.readers import read_raw
 from landfall.storage.scratch import new_folder
 
@@ -44,20 +39,16 @@ class LineFormat:
 
     def _parse(self, lines: DataFrame, is_header: Column, quarantine: str) -> DataFrame:
         """Write broken lines and unexpected headers to ``quarantine``; return the records."""
-        text, separator = F.col("line_text"), re.escape(self.separator)
-        field = f'("(?:[^"]++|"")*+"|[^{separator}"]*+)'
-        is_record = text.rlike(rf"\A{field}(?:{separator}{field}){{{len(self.schema) - 1}}}\z")
-
+        text = F.col("line_text")
+        is_sound = is_record(text, self.separator, len(self.schema))
         reason = F.when(is_header, F.when(~self._names_the_fields(), "unexpected_header")).when(
-            (text != "") & ~is_record, "broken_line"
+            (text != "") & ~is_sound, "broken_line"
         )
         lines.withColumn("reason", reason).dropna(subset="reason").write.parquet(quarantine)
 
-        closed = F.concat(text, F.lit(self.separator))
-        records = lines.where(~is_header & is_record).select(
-            "file_name", F.regexp_extract_all(closed, F.lit(field + separator)).alias("fields")
-        )
-        texts = (_unquote(F.get("fields", i)).alias(n) for i, n in enumerate(self.schema.names))
+        fields = split_fields(text, self.separator).alias("fields")
+        records = lines.where(~is_header & is_sound).select("file_name", fields)
+        texts = (unquote(F.get("fields", i)).alias(n) for i, n in enumerate(self.schema.names))
         return records.select("file_name", *texts).select("file_name", *typed(self.schema))
 
     def _names_the_fields(self) -> Column:
@@ -95,11 +86,6 @@ def _typed(field: StructField) -> Column:
     return parse(F.col(field.name)) if parse else F.col(field.name)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
-
-
 def _without_carriage_return(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     shortened = F.left(text, F.length(text) - 1)

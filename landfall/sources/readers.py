@@ -1,13 +1,17 @@
 """Read a raw input under its declared schema, whichever format it was delivered in."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.sources.lines import is_record, split_fields, unquote
 from landfall.sources.sas7bdat import read_sas7bdat
 from landfall.sources.schemas import Source, schema_of
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: quotes inside quoted fields are doubled, and backslashes and spaces are ordinary.
 CSV_DIALECT = {
     "header": True,
@@ -20,15 +24,33 @@ CSV_DIALECT = {
 }
 
 
+class BrokenLinesError(ValueError):
+    """A text file has lines that are no records, and there is nowhere to set them aside."""
+
+
 def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """Read an input from a raw folder, which holds each as ``<source>.parquet``."""
     return read_source(spark, source, source.path_in(data_dir))
 
 
-def read_source(spark: SparkSession, source: Source, path: str) -> DataFrame:
-    """Read a file, folder or glob, in the format of its extension or else the source's usual."""
+def read_source(
+    spark: SparkSession, source: Source, path: str, quarantine: str | None = None
+) -> DataFrame:
+    """Read a file, folder or glob, in the format of its extension or else the source's usual.
+
+    Broken CSV lines are logged and written to the new folder ``quarantine``. Without one they are
+    an error, so no line is ever lost unnoticed.
+    """
     extension = path.rstrip("/").rpartition(".")[2].lower()
-    return _READERS.get(extension, _READERS[source.file_format])(spark, source, path)
+    match extension if extension in ("parquet", "csv", "sas7bdat") else source.file_format:
+        case "parquet":
+            return spark.read.schema(source.schema).parquet(path)
+        case "sas7bdat":
+            return read_sas7bdat(spark, path, source.schema)
+        case "csv":
+            return _read_csv(spark, source, path, quarantine)
+        case _:
+            return _read_numbered_lines(spark, source, path)
 
 
 def column_name(heading: str) -> str:
@@ -36,30 +58,51 @@ def column_name(heading: str) -> str:
     return re.sub(r"[ -]+", "_", heading.strip()).lower()
 
 
-def _read_parquet(spark: SparkSession, source: Source, path: str) -> DataFrame:
-    return spark.read.schema(source.schema).parquet(path)
-
-
-def _read_sas7bdat(spark: SparkSession, source: Source, path: str) -> DataFrame:
-    return read_sas7bdat(spark, path, source.schema)
-
-
-def _read_csv(spark: SparkSession, source: Source, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, source: Source, path: str, quarantine: str | None) -> DataFrame:
     """Find the declared columns by heading, so that their order and extra columns don't matter."""
-    options = {**CSV_DIALECT, "sep": source.separator, "multiLine": _spans_lines(spark, path)}
+    options = {**CSV_DIALECT, "sep": source.separator, "multiLine": source.multi_line}
     headings = spark.read.options(**options).csv(path).columns
     names = [column_name(heading) for heading in headings]
     if absent := [name for name in source.schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent} of {source.name}")
-    as_text = schema_of(**dict.fromkeys(headings, "string"))
-    rows = spark.read.options(**options, enforceSchema=False).schema(as_text).csv(path).toDF(*names)
+    if source.multi_line:
+        reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
+        rows = reader.schema(schema_of(**dict.fromkeys(headings, "string"))).csv(path).toDF(*names)
+    else:
+        rows = _read_line_by_line(spark, source, path, names, quarantine)
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in source.schema))
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes. If none does, Spark can split a large file over tasks."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _read_line_by_line(
+    spark: SparkSession, source: Source, path: str, names: list[str], quarantine: str | None
+) -> DataFrame:
+    """The declared columns as text, after a pass that checks each file's header and lines."""
+    places = {name: names.index(name) for name in source.schema.names}
+    line, separator = F.col("line_text"), source.separator
+    fields = F.when(is_record(line, separator, len(names)), split_fields(line, separator))
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS line_text")
+    lines = lines.where(F.trim(line) != "").withColumn("fields", fields)
+    is_sound = is_header = F.col("fields").isNotNull()
+    for name, place in places.items():
+        heading = name.replace("_", "[ _-]+")
+        is_header &= F.get("fields", place).rlike(rf'(?i)^[\s"]*{heading}[\s"]*$')
+
+    strange, n_broken = (
+        lines.groupBy("file")
+        .agg(F.bool_or(is_header).alias("has_header"), F.count_if(~is_sound).alias("n_broken"))
+        .selectExpr("min(if(has_header, null, file))", "sum(n_broken)")
+        .first()
+    )
+    if strange:
+        raise ValueError(f"{strange} does not have the header of the other {source.name} files")
+    if n_broken:
+        broken = lines.where(~is_sound).drop("fields")
+        if quarantine is None:
+            raise BrokenLinesError(f"{path} has {n_broken} broken lines, such as {broken.first()}")
+        broken.write.parquet(quarantine)
+        log.warning("%s has %d broken lines, which are set aside in %s", path, n_broken, quarantine)
+    values = (unquote(F.get("fields", place)).alias(name) for name, place in places.items())
+    return lines.where(is_sound & ~is_header).select(*values)
 
 
 def _read_numbered_lines(spark: SparkSession, source: Source, path: str) -> DataFrame:
@@ -67,11 +110,3 @@ def _read_numbered_lines(spark: SparkSession, source: Source, path: str) -> Data
     document = spark.read.text(path, wholetext=True)
     lines = document.select(F.posexplode(F.split("value", "\n")).alias("index", "text"))
     return lines.select((F.col("index") + 1).cast("bigint"), "text").toDF(*source.schema.names)
-
-
-_READERS = {
-    "parquet": _read_parquet,
-    "csv": _read_csv,
-    "sas7bdat": _read_sas7bdat,
-    "text": _read_numbered_lines,
-}

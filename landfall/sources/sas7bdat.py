@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 SPLIT_BYTES = 64 * 1024 * 1024
 BATCH_ROWS = 20_000
 
+_IN_ANY_CASE = "*.[sS][aA][sS]7[bB][dD][aA][tT]"
+
 # Header offsets: the flag for four bytes of padding, and the page count that the padding shifts.
 _PADDING_FLAG, _PAGE_COUNT = 35, 204
 
@@ -31,12 +33,12 @@ _PADDING_FLAG, _PAGE_COUNT = 35, 204
 def read_sas7bdat(
     spark: SparkSession, path: str, schema: StructType, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """The rows of all ``.sas7bdat`` files at a path or glob.
+    """The rows of all ``.sas7bdat`` files at a path or glob, of which there must be some.
 
     ``schema`` names the double and string columns to read, in any case. SAS's missing numbers and
     blank texts become null, and texts lose the trailing spaces that SAS pads them with.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.sas7bdat").load(path)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", _IN_ANY_CASE).load(path)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     splits = listing.select("path", F.explode(starts).alias("start"))
     columns = to_arrow_schema(schema)
@@ -46,7 +48,9 @@ def read_sas7bdat(
             for split in batch.to_pylist():
                 yield from _read_split(split["path"], split["start"], split_bytes, columns)
 
-    return splits.repartition(max(splits.count(), 1)).mapInArrow(decode, schema)
+    if not (n_splits := splits.count()):
+        raise FileNotFoundError(f"There is no SAS7BDAT file at {path}")
+    return splits.repartition(n_splits).mapInArrow(decode, schema)
 
 
 class _PageDecoder(SAS7BDATReader):

@@ -27,12 +27,17 @@ def schema_of(**columns: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class Source:
-    """A raw input: its columns, its usual file format and, for text, its separator."""
+    """A raw input: its columns, its usual file format and, for text, its separator.
+
+    ``multi_line`` allows line breaks inside quoted values. Such a file is read by a single task,
+    and a stray quote in it cannot be told from a long value, so use it only for trusted exports.
+    """
 
     name: str
     schema: T.StructType
     file_format: str = "parquet"
     separator: str = ","
+    multi_line: bool = False
 
     def path_in(self, data_dir: str) -> str:
         """Where a raw folder keeps its Parquet copy of this input."""

@@ -17,7 +17,7 @@ from landfall.plans.build import light_lake, resume_build, run_build, run_light_
 from landfall.quality.keys import QualityError
 from landfall.reports.access import arrivals_from
 from landfall.settings import Settings
-from landfall.sources.readers import read_raw
+from landfall.sources.readers import BrokenLinesError, read_raw
 from landfall.storage.export import write_delimited
 from landfall.storage.table import StoredTable
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -35,7 +35,7 @@ def settings(spark, awkward_dir, tmp_path_factory) -> Settings:
         write_delimited(read_raw(spark, awkward_dir, source), path, source.separator)
     (folder / "codes.sas").write_bytes(DICTIONARY.encode())
     raw = Settings.for_raw_folder(awkward_dir, (folder / "lake").as_uri())
-    return replace(raw, **paths, labels=str(folder / "codes.sas"))
+    return replace(raw, **paths, labels=str(folder / "codes.sas"), multi_line=True)
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +100,18 @@ def test_a_failed_check_is_logged_and_stops_only_a_strict_build(spark, settings,
     assert all(f"airport.airport_id {outcome}" in caplog.text for outcome in outcomes)
 
 
+def test_a_broken_line_is_set_aside_and_stops_only_a_strict_build(spark, empty_dir, tmp_path):
+    lake, path = Lake(spark, str(tmp_path / "lake")), tmp_path / "countries.csv"
+    # The unclosed quote is made up for the test.
+    path.write_text('name,code\nAlpha,AA\n"Broken,BB\nCharlie,CC\n')
+    settings = replace(Settings.for_raw_folder(empty_dir, lake.root), countries=str(path))
+    with pytest.raises(BrokenLinesError, match="Broken,BB"):
+        run_build(spark, settings, strict=True, tables=[COUNTRY])
+    run_build(spark, settings, tables=[COUNTRY])
+    assert_rows(lake.read(COUNTRY), [("Alpha", "AA"), ("Charlie", "CC")])
+    assert data_files(lake.path("quarantine", "country_lines"))
+
+
 def test_a_build_that_died_in_a_write_is_resumed(spark, awkward_dir, tmp_path):
     settings, lake = Settings.for_raw_folder(awkward_dir, str(tmp_path)), Lake(spark, str(tmp_path))
     run_build(spark, settings, tables=TABLES[:4])

@@ -10,14 +10,12 @@ from landfall.catalog import JOBS
 from landfall.cli import STREAMS, main
 from landfall.settings import Settings
 from landfall.sources.schemas import ARRIVALS_RAW
-from tests import sas_files
 from tests.comparison import assert_rows
 from tests.raw_data import (
     AIRPORT_HEADER,
     CITY_HEADER,
     DICTIONARY,
     arrival,
-    arrow_table,
     day_number,
     message,
     write_raw_folder,
@@ -37,11 +35,9 @@ def run(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def extract(tmp_path) -> Path:
+def extract(tmp_path) -> str:
     rows = [arrival(1), arrival(1), arrival(2, i94mon=6, arrdate=day_number("2016-06-23"))]
-    path = tmp_path / "extract.sas7bdat"
-    path.write_bytes(sas_files.encode(arrow_table(ARRIVALS_RAW.schema, rows)))
-    return path
+    return ARRIVALS_RAW.path_in(write_raw_folder(tmp_path / "extract", arrivals_raw=rows))
 
 
 def test_the_life_of_a_lake(run, extract, tmp_path):

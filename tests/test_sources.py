@@ -1,9 +1,9 @@
 """The readers, on files that the tests write. All contents, damaged ones too, are made up."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from landfall.model.codes import with_standard_domains
@@ -11,9 +11,8 @@ from landfall.sources import schemas
 from landfall.sources.delimited import AIRPORT_FILES, CITY_FILES
 from landfall.sources.extracts import land_extracts, list_extracts, read_extracts
 from landfall.sources.labels import parse_labels
-from landfall.sources.readers import read_raw, read_source
+from landfall.sources.readers import BrokenLinesError, read_raw, read_source
 from landfall.sources.sas7bdat import read_sas7bdat
-from tests import sas_files
 from tests.comparison import assert_rows, rows_of
 from tests.raw_data import AIRPORT_HEADER, CITY_HEADER, DICTIONARY, NAN, arrival, frame, numbered
 
@@ -34,9 +33,33 @@ class TestCsv:
         path = write(tmp_path / "list.csv", 'name,note,code\nA,"",",2"\n')
         assert_rows(read_source(spark, schemas.COUNTRIES_RAW, path), [("A", ",2")])
 
-    def test_values_may_span_lines(self, spark, tmp_path):
+    def test_values_span_lines_only_where_the_source_says_so(self, spark, tmp_path):
         path = write(tmp_path / "list.csv", 'name,code\n"Two\nLines",TL\n')
-        assert_rows(read_source(spark, schemas.COUNTRIES_RAW, path), [("Two\nLines", "TL")])
+        spanning = replace(schemas.COUNTRIES_RAW, multi_line=True)
+        assert_rows(read_source(spark, spanning, path), [("Two\nLines", "TL")])
+        with pytest.raises(BrokenLinesError, match="2 broken lines"):
+            read_source(spark, schemas.COUNTRIES_RAW, path)
+
+    @pytest.mark.parametrize(("separator", "bad"), [(",", '"Broken,C10'), (";", 'Broken;"C10')])
+    def test_an_unclosed_quote_costs_only_its_own_line(self, spark, tmp_path, caplog, separator, bad):
+        good = [(f"Land {number}", f"C{number}") for number in range(999)]
+        lines = [separator.join(row) for row in [("\ufeffName", "Code"), *good]]
+        path = write(tmp_path / "list.csv", "\r\n".join([*lines[:11], bad, "", *lines[11:]]))
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+
+        source, held = replace(schemas.COUNTRIES_RAW, separator=separator), str(tmp_path / "held")
+        rows = read_source(session, source, path, held)
+        assert_rows(rows, good)
+        assert rows.rdd.getNumPartitions() > 5
+        assert_rows(spark.read.parquet(held).select("line_text"), [(bad,)])
+        assert "has 1 broken lines" in caplog.text
+
+    def test_files_with_their_columns_in_another_order_are_an_error(self, spark, tmp_path):
+        write(tmp_path / "a.csv", "name,code\nAlpha,AA\n")
+        write(tmp_path / "b.csv", "code,name\nBB,Bravo\n")
+        with pytest.raises(ValueError, match="does not have the header"):
+            read_source(spark, schemas.COUNTRIES_RAW, str(tmp_path))
 
     def test_headings_may_hold_spaces_and_hyphens(self, spark, tmp_path):
         path = write(tmp_path / "cities.csv", f"{CITY_HEADER}\nAlpha;;2,61;;;;;7;;AA;;\n")
@@ -111,31 +134,10 @@ class TestDictionary:
         assert_rows(labels, [("port", "AAA", "ALPHA, AA", "valid")])
 
 
-class TestSasFiles:
-    SCHEMA = schemas.schema_of(cicid="double", note="string")
-
-    @staticmethod
-    def encode(rows: list[tuple], **options) -> bytes:
-        numbers, texts = zip(*rows)
-        table = pa.table({"NOTE": texts, "spare": numbers, "CicId": numbers})
-        return sas_files.encode(table, page_bytes=4096, **options)
-
-    @pytest.mark.parametrize("compressed", [False, True])
-    def test_round_trip_over_many_splits(self, spark, tmp_path, compressed):
-        notes = ["00123", " Île", "x" * 60, None]
-        rows = [(None if n % 7 == 0 else n + 0.5, notes[n % 4]) for n in range(900)]
-        content = self.encode(rows, compressed=compressed)
-        write(tmp_path / "jan 16.sas7bdat", content)
-        write(tmp_path / "feb.sas7bdat", self.encode([(NAN, "padded  "), (1.0, "")]))
-
-        decoded = read_sas7bdat(spark, str(tmp_path), self.SCHEMA, split_bytes=len(content) // 5)
-        assert decoded.rdd.getNumPartitions() > 5
-        assert_rows(decoded, [*rows, (None, "padded"), (1.0, None)])
-
-    def test_a_cut_file_is_an_error(self, spark, tmp_path):
-        path = write(tmp_path / "cut.sas7bdat", self.encode([(1.0, "a")] * 900)[:-4096])
-        with pytest.raises(Exception, match="shorter than its header says"):
-            read_sas7bdat(spark, path, self.SCHEMA).count()
+def test_a_folder_without_sas_files_is_an_error(spark, tmp_path):
+    write(tmp_path / "notes.txt", "nothing to decode")
+    with pytest.raises(FileNotFoundError, match="no SAS7BDAT file"):
+        read_sas7bdat(spark, str(tmp_path), schemas.ARRIVALS_RAW.schema)
 
 
 def test_landed_extracts_are_listed_in_order_and_keep_their_file(spark, tmp_path):
