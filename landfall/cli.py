@@ -10,7 +10,7 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.catalog import JOBS
-from landfall.model.feed import VERSIONED_ARRIVALS
+from landfall.model.feed import VERSIONED_ARRIVALS, WHOLE_ARRIVALS
 from landfall.model.lake import Lake
 from landfall.model.star import Star
 from landfall.model.tables import AIRPORT, DEMOGRAPHICS, TABLES
@@ -87,7 +87,7 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load landed monthly extracts in order, resuming after the last one in the ledger."""
+    """Load the landed extract files that the ledger lacks, in month order."""
     backfill = Backfill(Lake(spark, args.lake))
     backfill.run(args.landing, args.max_extracts)
     if args.publish:
@@ -128,7 +128,7 @@ def _refresh_cities(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files of the arrivals table."""
-    table = Lake(spark, args.lake).complete_table(VERSIONED_ARRIVALS)
+    table = Lake(spark, args.lake).complete_table(WHOLE_ARRIVALS)
     return compaction.compact(table, args.rows_per_file)
 
 
@@ -171,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_land, "files", "landing")
     options = add(_backfill, "landing", "lake")
     options.add_argument("--max-extracts", type=int, help="stop after this many")
-    options.add_argument("--publish", action="store_true", help="then build the arrivals table")
+    options.add_argument("--publish", action="store_true", help="then update the arrivals table")
     add(_append, "lake", "feed")
     add(_merge, "lake", "feed")
     add(_dashboard, "lake", "feed")

@@ -1,17 +1,15 @@
 """The daily feed: each message is a whole arrival record, and the higher number is the newer."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 
 from landfall.model.arrivals import convert
-from landfall.model.tables import ARRIVALS
+from landfall.model.tables import ARRIVALS, PUBLISHED_ARRIVALS
 from landfall.operators.groups import greatest_per_key
 
 # The arrivals table as merges see it. Files from the monthly load read as a null ``feed_seq``.
-VERSIONED_ARRIVALS = replace(
-    ARRIVALS, columns={**ARRIVALS.columns, "feed_seq": ("bigint", "Number of the last message")}
-)
+VERSIONED_ARRIVALS = ARRIVALS.plus(feed_seq=("bigint", "Number of the last message"))
+# Every column that a file of the table may have. Whatever rewrites files must carry them all.
+WHOLE_ARRIVALS = PUBLISHED_ARRIVALS.plus(**VERSIONED_ARRIVALS.columns)
 
 
 def to_messages(feed: DataFrame, *extra: Column | str) -> DataFrame:

@@ -58,9 +58,9 @@ class Lake:
         return self.complete_table(table).read()
 
     def store(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write a job's result beside the tables, without a shuffle, and return it as read back."""
+        """Write a job's result beside the tables, and return it as read back."""
         table = StoredTable(self.spark, self.path(name), rows.schema, partition_by)
-        table.write_as_spread(rows)
+        table.write(rows)
         return table.read()
 
     def status(self, table: Table) -> str | None:

@@ -13,7 +13,7 @@ from landfall.model.tables import Table
 from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW, LABEL_LINES
-from landfall.storage.scratch import cached, materialize
+from landfall.storage.scratch import held, materialize
 
 
 class Star:
@@ -36,9 +36,9 @@ class Star:
         return table.derive(self.spark, partial(read_raw, self.spark, self.data_dir))
 
     def reused(self, table: Table) -> AbstractContextManager[DataFrame]:
-        """A table's rows for a block with several actions. Only derived rows are worth caching."""
+        """A table's rows for a block with several actions. Derived rows are stored meanwhile."""
         rows = self.rows(table)
-        return nullcontext(rows) if self._is_lake else cached(rows)
+        return nullcontext(rows) if self._is_lake else held(rows)
 
     @cached_property
     def airport(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """The six tables of the lake: columns, key, layout and origin."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,6 +45,10 @@ class Table:
         _kind, meaning = self.columns[column]
         return meaning
 
+    def plus(self, **columns: tuple[str, str]) -> Self:
+        """The same table seen with further columns, which read as null in files that lack them."""
+        return replace(self, columns={**self.columns, **columns})
+
     def derive(self, spark: SparkSession, read: Callable[[Source], DataFrame]) -> DataFrame:
         """Compute the table's rows from its raw input, which ``read`` supplies."""
         origin = read(self.source) if self.source else spark
@@ -137,6 +142,9 @@ ARRIVALS = Table(
     sort_by=("arrival_date",),
 )
 
+# The arrivals table as monthly updates see it.
+PUBLISHED_ARRIVALS = ARRIVALS.plus(first_delivery=("int", "The update that first brought the row"))
+
 CALENDAR = Table(
     name="calendar",
     key="date",

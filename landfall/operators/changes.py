@@ -1,26 +1,34 @@
 """Compare a delivery with a stored table that may be thousands of times larger.
 
 The stored side is first cut down by a semi-join, so a delivery that is small enough to broadcast
-leaves the table unshuffled. Pass deliveries that are cached or stored: they are read more than
-once, and their known size decides between a broadcast and a shuffle.
+leaves the table unshuffled. Pass deliveries that are stored: they are read more than once, and
+their known size decides between a broadcast and a shuffle.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
+from landfall.model.calendar import FIRST_DAY, in_calendar
 from landfall.operators.joins import join_null_safe, likely_matches
 from landfall.storage.scratch import materialize
 
-# Beyond this many months, a filter that lists them costs more to plan than it saves.
-MAX_LISTED_MONTHS = 200
+# Keys are gathered by this many leading bits, and the widest gaps part them into so many ranges.
+_LEADING_BITS = 10
+_KEY_RANGES = 32
+
+
+def same_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer key is delivered, and hardly any others. Null is no key."""
+    return likely_matches(stored.where(in_key_ranges_of(delivered, key)), delivered, [key])
 
 
 def unseen_keys(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The delivered rows, one per key, whose key no stored row has. Only keys are read."""
-    known = likely_matches(stored.select(key), delivered, [key]).distinct()
+    known = same_keys(stored.select(key), delivered, key).distinct()
     return delivered.join(known, key, "left_anti")
 
 
@@ -42,14 +50,35 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str, day: str) ->
 
 
 def in_months_of(rows: DataFrame, day: str) -> Column:
-    """A filter that passes at least the months of ``rows``, in range tests that Parquet can use."""
+    """A filter that passes at least the dates of ``rows``, in range tests that Parquet can use.
+
+    There is a range for each of the calendar's months, and one on each side for stray dates.
+    """
+    month = F.when(in_calendar(day), month_start(day))
+    return _in_ranges(day, _extremes(rows, day, month, F.col(day) < FIRST_DAY))
+
+
+def in_key_ranges_of(rows: DataFrame, key: str) -> Column:
+    """The same for the non-null values of an integer key. Files sorted by it skip the gaps."""
+    dropped_bits = f"greatest(int(log2(abs(double(`{key}`)) + 1)) + 1 - {_LEADING_BITS}, 0)"
+    cell = F.expr(f"shiftleft(shiftright(`{key}`, {dropped_bits}), {dropped_bits})")
+    cells = sorted(_extremes(rows.dropna(subset=key), key, cell))
+    by_gap = sorted(range(1, len(cells)), key=lambda i: cells[i - 1][1] - cells[i][0])
+    cuts = sorted({0, *by_gap[: _KEY_RANGES - 1], len(cells)})
+    return _in_ranges(key, ((cells[a][0], cells[b - 1][1]) for a, b in zip(cuts, cuts[1:])))
+
+
+def _extremes(rows: DataFrame, column: str, *by: Column) -> list[tuple]:
+    return [row[-2:] for row in rows.groupBy(*by).agg(F.min(column), F.max(column)).collect()]
+
+
+def _in_ranges(column: str, ranges: Iterable[tuple]) -> Column:
+    def literal(value: date | int) -> str:
+        return f"DATE '{value}'" if isinstance(value, date) else f"{value}L"
 
-    def test(month: date | None) -> str:
-        if month is None:
-            return f"`{day}` IS NULL"
-        return f"(`{day}` >= DATE '{month}' AND `{day}` <= last_day(DATE '{month}'))"
+    def test(low: date | int | None, high: date | int | None) -> str:
+        if low is None:
+            return f"`{column}` IS NULL"
+        return f"(`{column}` >= {literal(low)} AND `{column}` <= {literal(high)})"
 
-    found = rows.select(month_start(day)).distinct().take(MAX_LISTED_MONTHS + 1)
-    if len(found) > MAX_LISTED_MONTHS:
-        return F.lit(True)
-    return F.expr(" OR ".join(test(month) for (month,) in found) or "false")
+    return F.expr(" OR ".join(test(*bounds) for bounds in ranges) or "false")

@@ -38,7 +38,7 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame
     """Add ``cluster``, from 0 to k - 1, by distance over the standardised, non-null features.
 
     ``rows`` is scanned once per step, so it should be stored. All k clusters are used if there are
-    that many distinct points.
+    that many distinct points. Clusters that do not settle are an error.
     """
     points = rows.withColumn("_point", standardize(rows, features))
     centres = _seed_centres(_histogram(points, len(features)), k)
@@ -56,9 +56,9 @@ def _settle(points: DataFrame, seeds: Centres, k: int) -> Centres:
         restarts = [outlier] if len(clusters) < k and distance > 0 else []
         moved = sum(row.n_moved for row in clusters) / sum(row.n for row in clusters)
         if moved <= TOLERANCE and not restarts:
-            break
+            return before
         before, centres = centres, [row.mean for row in clusters] + restarts
-    return before
+    raise RuntimeError(f"The clusters have not settled after {MAX_STEPS} steps")
 
 
 def _assign(points: DataFrame, centres: Centres, before: Centres | None) -> list[Row]:

@@ -7,10 +7,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS_AT_ONCE = 16
+
 
 def for_each[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """The results of ``job`` for all items. Job groups and scheduler pools carry over."""
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_JOBS_AT_ONCE) as pool:
         runs = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items

@@ -19,14 +19,14 @@ from landfall.model.tables import (
     Table,
 )
 from landfall.operators.joins import union_all
-from landfall.plans.parallel import for_each
+from landfall.parallel import for_each
 from landfall.quality.keys import KeyCheck, check_key, key_counts
 from landfall.settings import Settings
 from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_source
 from landfall.sources.schemas import LABEL_LINES
 from landfall.storage import files
-from landfall.storage.scratch import cached
+from landfall.storage.scratch import held
 
 Mode = Literal["create", "resume", "overwrite"]
 
@@ -45,16 +45,17 @@ def load_table(
 ) -> KeyCheck:
     """Check the key of ``rows`` and store them as ``table``.
 
+    The rows are computed once, into the shared folder, and the check reads only their key column.
     A failed check is logged and kept in the journal; only ``strict`` lets it stop the write.
     Without ``overwrite``, an existing table is an error.
     """
     stored = lake.table(table)
     if not overwrite and stored.exists():
         raise FileExistsError(f"{stored.path} exists already")
-    with cached(rows):
-        check = check_key(rows, table.name, table.key, strict=strict)
+    with held(rows) as checked:
+        check = check_key(checked, table.name, table.key, strict=strict)
         lake.record(table, STARTED)
-        stored.write(rows, "overwrite" if overwrite else "error", check.n_rows)
+        stored.write(checked, "overwrite" if overwrite else "error")
     lake.record(table, COMPLETE, **asdict(check))
     return check
 
@@ -174,18 +175,20 @@ def run_light_build(spark: SparkSession, settings: Settings) -> KeyCheck:
 def describe_light_build(lake: Lake, check: KeyCheck) -> DataFrame:
     """Per table, its size as read back; for the arrivals, what their ``check`` found."""
 
-    def describe(table: Table, counted: DataFrame, key_ok: bool | None = None) -> DataFrame:
-        return counted.select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(table is not ARRIVALS).alias("stored"),
-            F.col("n_rows").cast("bigint"),
-            F.lit(len(table.schema)).alias("n_columns"),
-            F.lit(key_ok).cast("boolean").alias("key_ok"),
+    def describe(table: Table) -> DataFrame:
+        stored = lake.table(table)
+        rows = stored.read()
+        # A partitioned table without rows has no file to take its columns from.
+        columns = lake.spark.read.parquet(stored.path).columns if rows.inputFiles() else rows.columns
+        return count_table(table.name, rows).selectExpr(
+            "table_name", "true AS stored", "n_rows", f"{len(columns)} AS n_columns", "null AS key_ok"
         )
 
-    stored = (describe(t, count_table(t.name, lake.table(t).read())) for t in LIGHT_TABLES)
-    checked = lake.spark.sql("SELECT ? AS n_rows", args=[check.n_rows])
-    return union_all([*stored, describe(ARRIVALS, checked, check.key_ok)])
+    checked = lake.spark.sql(
+        "SELECT ? AS table_name, false AS stored, bigint(?) AS n_rows, ? AS n_columns, ? AS key_ok",
+        args=[ARRIVALS.name, check.n_rows, len(ARRIVALS.columns), check.key_ok],
+    )
+    return union_all([*for_each(lake.spark, describe, LIGHT_TABLES), checked])
 
 
 def lake_with(spark: SparkSession, data_dir: str, table: Table, output: str | None = None) -> Lake:

@@ -1,15 +1,13 @@
 """Bring the stored arrivals table up to date with the daily feed."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import whole_number
-from landfall.model.feed import VERSIONED_ARRIVALS, newest_messages, to_messages
+from landfall.model.feed import VERSIONED_ARRIVALS, WHOLE_ARRIVALS, newest_messages, to_messages
 from landfall.model.lake import Lake
 from landfall.model.tables import ARRIVALS
-from landfall.operators.changes import unseen_keys
+from landfall.operators.changes import in_key_ranges_of, unseen_keys
 from landfall.plans.build import lake_with
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_FEED
@@ -35,27 +33,21 @@ def set_aside_unkeyed(feed: DataFrame, root: str) -> None:
 
 def append_arrivals(lake: Lake, feed: DataFrame) -> DataFrame:
     """Append the newest message of each id that the table lacks; return the rows appended."""
-    table = lake.complete_table(VERSIONED_ARRIVALS)
+    table = lake.complete_table(WHOLE_ARRIVALS)
     table.recover()
     set_aside_unkeyed(feed, lake.root)
     delivered = materialize(newest_messages(to_messages(feed)))
     new = materialize(unseen_keys(delivered, table.read(), ARRIVALS.key))
-    n_new = new.count()
-    receipt = lake.path("_appends", f"{uuid4().hex}.json")
-    files.write_record(lake.spark, receipt, {"n_rows": n_new})
-    table.write(new, "append", n_new)
-
-    # Files older than the receipt cannot hold the new rows, so they are not opened.
-    since = F.timestamp_millis(F.lit(files.modified_millis(lake.spark, receipt)))
-    recent = table.scan().where(F.col("_metadata.file_modification_time") >= since)
-    return recent.join(new, ARRIVALS.key, "left_semi").select(*ARRIVALS.schema.names)
+    table.write(new.to(table.schema), "append")
+    stored = table.read().where(in_key_ranges_of(new, ARRIVALS.key))
+    return stored.join(new, ARRIVALS.key, "left_semi").select(*ARRIVALS.schema.names)
 
 
 def merge_arrivals(lake: Lake, feed: DataFrame) -> None:
     """Let each id's newest message replace its stored rows, or be added if it has none."""
-    table = lake.complete_table(VERSIONED_ARRIVALS)
+    table = lake.complete_table(WHOLE_ARRIVALS)
     set_aside_unkeyed(feed, lake.root)
-    upsert(table, newest_messages(to_messages(feed)), ARRIVALS.key, "feed_seq")
+    upsert(table, newest_messages(to_messages(feed)).to(table.schema), ARRIVALS.key, "feed_seq")
 
 
 def append_new_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.model.star import Star
 from landfall.model.tables import AIRPORT, COUNTRY, REGION, TABLES, Table
 from landfall.operators.joins import union_all
-from landfall.plans.parallel import for_each
+from landfall.parallel import for_each
 from landfall.quality.keys import QualityError
 from landfall.storage import export, files
 from landfall.storage.scratch import new_folder, runs_in_one_process
@@ -81,17 +81,21 @@ def stage_warehouse_files(
 def configured_warehouse(spark: SparkSession) -> Warehouse:
     """The warehouse in ``spark.landfall.warehouse.url``, with ``.user`` and ``.password`` if set.
 
+    ``.maxTextBytes`` is the width of its text columns.
+
     In local mode the URL may be left out, and an embedded Derby database stands in. Only its own
     process can see such a database, so it is of no use on a cluster.
     """
     keys = ("url", "user", "password")
     given = {key: spark.conf.get(f"{WAREHOUSE_SETTING}.{key}", None) for key in keys}
+    width = int(spark.conf.get(f"{WAREHOUSE_SETTING}.maxTextBytes", str(Warehouse.max_text_bytes)))
     if url := given.pop("url"):
-        return Warehouse(spark, url, {key: value for key, value in given.items() if value})
+        login = {key: value for key, value in given.items() if value}
+        return Warehouse(spark, url, login, max_text_bytes=width)
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {WAREHOUSE_SETTING}.url to a database that executors can reach")
     folder = new_folder(spark, "warehouse").removeprefix("file:")
-    return Warehouse(spark, f"jdbc:derby:{folder};create=true")
+    return Warehouse(spark, f"jdbc:derby:{folder};create=true", max_text_bytes=width)
 
 
 def publish_to_warehouse(

@@ -11,20 +11,19 @@ from landfall.model.calendar import REPORT_YEAR
 from landfall.model.lake import Lake
 from landfall.model.star import Star
 from landfall.model.tables import ARRIVALS, TABLES
-from landfall.plans.build import load_table
+from landfall.plans.build import lake_with
 from landfall.storage import files
-from landfall.storage.scratch import new_folder
 
 ARRIVALS_BY_STATE_AND_MONTH = """
 WITH states AS (
     SELECT state_code, min(state_name) AS state_name FROM region GROUP BY state_code
 ), months AS (
-    SELECT /*+ BROADCAST(c) */
-        a.arrival_state AS state_code, c.year, c.month,
-        count(*) AS n_arrivals, count(DISTINCT a.residency) AS n_countries
-    FROM arrivals a JOIN calendar c ON a.arrival_date = c.date
-    WHERE a.arrival_date BETWEEN :from_date AND :to_date
-    GROUP BY a.arrival_state, c.year, c.month
+    SELECT
+        arrival_state AS state_code, year(arrival_date) AS year, month(arrival_date) AS month,
+        count(*) AS n_arrivals, count(DISTINCT residency) AS n_countries
+    FROM arrivals
+    WHERE arrival_date BETWEEN :from_date AND :to_date
+    GROUP BY ALL
 )
 SELECT state_code, year, month, state_name, n_arrivals, n_countries
 FROM months JOIN states USING (state_code)
@@ -72,8 +71,8 @@ def read_lake_partition(
     If ``data_dir`` is a raw folder, its arrivals are stored first.
     """
     lake = Lake(spark, data_dir)
-    with Star(spark, data_dir).reused(ARRIVALS) as arrivals:
-        if not lake.exists():
-            lake = Lake(spark, new_folder(spark, "lake"))
-            load_table(lake, ARRIVALS, arrivals)
-        return arrivals_from(lake, leading_residency(arrivals) if residency is None else residency)
+    if not lake.exists():
+        lake = lake_with(spark, data_dir, ARRIVALS)
+    if residency is None:
+        residency = leading_residency(lake.read(ARRIVALS))
+    return arrivals_from(lake, residency)

@@ -13,7 +13,6 @@ from landfall.model.calendar import in_calendar
 from landfall.model.codes import entries, with_label, with_pooled_state
 from landfall.model.star import Star
 from landfall.operators.groups import share_within, top_per_group
-from landfall.operators.ordered import scan_in_blocks, sum_before
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 
@@ -22,18 +21,23 @@ HEAVY_ROUTE_SHARE = Fraction(1, 500)
 
 
 def rank_residences(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
-    """All countries of residence by descending arrivals, with share and cumulative share."""
+    """All countries of residence by descending arrivals, with share and cumulative share.
+
+    The window sees one count per country code, however many arrivals there are.
+    """
     counts = count_arrivals(arrivals.dropna(subset="residency"), "residency")
-    n, n_total = F.col("n_arrivals"), counts.agg(F.sum("n_arrivals")).scalar()
-    ahead = {"countries_ahead": sum_before(F.lit(1)), "arrivals_ahead": sum_before(n)}
-    ranked = scan_in_blocks(counts, [], -n, "residency", ahead)
-    return with_label(ranked, labels, "residency", "residence_name").select(
+    ranking = Window.orderBy(F.desc("n_arrivals"), "residency")
+    n_so_far, n_total = (
+        F.sum("n_arrivals").over(ranking.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    return with_label(counts, labels, "residency", "residence_name").select(
         "residency",
         "residence_name",
         "n_arrivals",
-        (n / n_total).alias("share"),
-        (F.col("countries_ahead") + 1).cast("int").alias("rank"),
-        ((F.col("arrivals_ahead") + n) / n_total).alias("cumulative_share"),
+        (F.col("n_arrivals") / n_total).alias("share"),
+        F.row_number().over(ranking).alias("rank"),
+        (n_so_far / n_total).alias("cumulative_share"),
     )
 
 

@@ -15,25 +15,11 @@ from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 from landfall.storage.scratch import materialize
 
-# A preview looks at this many rows for each one that it shows, before it resorts to a shuffle.
-COPIES_EXPECTED = 100
-
-
-def first_distinct_rows(rows: DataFrame, limit: int) -> DataFrame:
-    """The first distinct rows by all columns, nulls last.
-
-    Each task keeps only its own first few. Only if copies crowd the others out of those is the
-    whole table rid of its repeats.
-    """
-    order = [F.asc_nulls_last(name) for name in rows.columns]
-    head = materialize(rows.orderBy(order).limit(limit * COPIES_EXPECTED).distinct())
-    candidates = head if head.count() >= limit else rows.distinct()
-    return candidates.orderBy(order).limit(limit)
-
 
 def preview_arrivals(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """A repeatable preview of the arrivals table."""
-    return first_distinct_rows(Star(spark, data_dir).arrivals_with_copies, limit)
+    """A repeatable preview of the arrivals table: its first rows by all columns, nulls last."""
+    arrivals = Star(spark, data_dir).arrivals
+    return arrivals.orderBy(*map(F.asc_nulls_last, arrivals.columns)).limit(limit)
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -10,6 +10,8 @@ from landfall.model.star import Star
 from landfall.operators.groups import share_within
 from landfall.storage.scratch import materialize
 
+RACE_BLOCKS = 64
+
 
 def count_by_state(arrivals: DataFrame, *by: str) -> DataFrame:
     """Arrivals per ``by`` and ``state_code``, leaving out those with a null in any of them."""
@@ -75,12 +77,12 @@ def correlate_ports_and_races(arrivals: DataFrame, demographics: DataFrame) -> D
         .where(F.col("total_population") > 0)
         .join(ports, "state_code", "left_semi")
     )
-    all_races = listed.agg(F.collect_set("race")).scalar()
+    # Every state needs a share for every race. The races meet the states block by block.
+    states = listed.select("state_code").distinct()
+    block = F.pmod(F.hash("race"), F.lit(RACE_BLOCKS))
     races = (
-        listed.select("state_code")
-        .distinct()
-        .withColumn("race", all_races)
-        .withColumn("race", F.explode("race"))
+        states.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(RACE_BLOCKS - 1))))
+        .join(listed.select("race").distinct().withColumn("block", block), "block")
         .join(listed, ["state_code", "race"], "left")
         .select("state_code", "race", or_zero("race_share").alias("y"))
     )

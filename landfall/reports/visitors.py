@@ -118,16 +118,18 @@ def group_travellers(raw: DataFrame) -> DataFrame:
         .select(F.col("node").alias("a"), F.explode(F.array(*both)).alias("b"))
         .where(F.col("a") != F.col("b"))
     )
-    members = records.join(connected_components(edges.distinct()), "node", "left").select(
+    # Records without a number go around the joins, where they would all meet on one null key.
+    numbered, alone = records.dropna(subset="node"), records.where(F.isnull("node"))
+    members = numbered.join(connected_components(edges.distinct()), "node", "left").select(
         "immi_id", F.coalesce("component", "node").alias("component")
     )
     travellers = materialize(
-        members.dropna(subset="component")
-        .groupBy("component")
+        members.groupBy("component")
         .agg(F.min("immi_id").alias("traveller_id"), F.count("*").alias("n_records"))
         .where(F.col("n_records") > 1)
     )
-    return members.join(travellers, "component", "left").select(
+    linked = members.join(travellers, "component", "left")
+    return linked.unionByName(alone.select("immi_id"), allowMissingColumns=True).select(
         "immi_id",
         F.coalesce("traveller_id", "immi_id").alias("traveller_id"),
         F.coalesce("n_records", F.lit(1)).alias("n_records"),

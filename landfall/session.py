@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
@@ -21,6 +22,8 @@ SQL_DEFAULTS = {
 }
 
 _CHANGING_SETTINGS = Lock()
+# For each session and temporary default, the number of running blocks that rely on it.
+_blocks: Counter[tuple[int, str]] = Counter()
 
 
 def local_settings(cores: int) -> dict[str, str]:
@@ -44,14 +47,20 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for one short step that takes a copy of them, such as a cache call."""
+    """Fill in unset settings for a block. They are unset once no thread is in such a block."""
     with _CHANGING_SETTINGS:
-        keys = _set_where_unset(spark, settings)
-        try:
-            yield
-        finally:
+        filled = _set_where_unset(spark, settings)
+        keys = [key for key in settings if key in filled or _blocks[id(spark), key]]
+        _blocks.update((id(spark), key) for key in keys)
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
             for key in keys:
-                spark.conf.unset(key)
+                _blocks[id(spark), key] -= 1
+                if not _blocks[id(spark), key]:
+                    del _blocks[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

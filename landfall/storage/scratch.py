@@ -8,16 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.session import temporary_defaults
 from landfall.storage import files
 
-CACHE_DEFAULTS = {
-    # Without this, a cached table keeps every shuffle partition, however few rows it has.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A cache is read only a few times, which does not repay the time that compressing it takes.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
-
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -79,14 +71,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several actions of one block. Lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    with temporary_defaults(rows.sparkSession, CACHE_DEFAULTS):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store rows for the several actions of one block, and remove them when it succeeds."""
+    with files.working_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield materialize(rows, path=files.join(folder, "rows"))

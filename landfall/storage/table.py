@@ -3,7 +3,6 @@
 A table has one writer at a time.
 """
 
-import math
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -13,15 +12,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.parallel import for_each
+from landfall.session import temporary_defaults
 from landfall.storage import files
-from landfall.storage.scratch import cached
 
-# A write uses all cores, as long as each task gets a number of rows between these two.
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 5_000_000
-# Up to this size, opening files costs more than filling them, so tasks share out the partitions.
-SMALL_WRITE_ROWS = 400_000
-SMALL_WRITE_TASKS = 64
+# Opening a file can cost more than filling it, so even few rows are worth sharing out over cores.
+WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 @dataclass(frozen=True)
@@ -72,19 +68,14 @@ class StoredTable:
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*columns).where(F.lit(False))
 
-    def write(self, rows: DataFrame, mode: str = "error", n_rows: int | None = None) -> None:
+    def write(self, rows: DataFrame, mode: str = "error") -> None:
         """Write with one of Spark's save modes; ``overwrite`` replaces the whole table.
 
-        The rows of a partitioned table are regrouped so that each partition gets few files. That
-        takes their number, so they are cached and counted unless ``n_rows`` gives or bounds it.
+        The rows are rebalanced by partition. A small partition gets one file, and adaptive
+        execution splits a large one over as many tasks as its measured size calls for.
         """
-        if n_rows is not None:
-            self.write_as_spread(self._regroup(rows, n_rows), mode)
-        elif self.partition_by:
-            with cached(rows):
-                self.write(rows, mode, rows.count())
-        else:
-            self.write_as_spread(rows, mode)
+        with temporary_defaults(rows.sparkSession, WRITE_DEFAULTS):
+            self.write_as_spread(self._rebalance(rows), mode)
 
     def write_as_spread(self, rows: DataFrame, mode: str = "error") -> None:
         """Write without a shuffle, which suits rows that fall into a handful of partitions."""
@@ -94,10 +85,10 @@ class StoredTable:
         """A row's partition as one hexadecimal text, in which null is a value like any other."""
         return F.expr(self._partition_key_sql)
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """Row counts by partition key: one entry for each folder that the rows belong in."""
-        sizes = rows.groupBy(*self.partition_by).agg(F.count("*").alias("n_rows"))
-        return dict(sizes.select(self.partition_key(), "n_rows").collect())
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The key of each folder that the rows belong in."""
+        partitions = rows.select(*self.partition_by).distinct()
+        return {key for (key,) in partitions.select(self.partition_key()).collect()}
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """A filter for the given partition keys, which Spark applies before it opens any file."""
@@ -155,36 +146,25 @@ class StoredTable:
         partitions: Collection[str],
         arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        sizes = self.partitions_of(rows)
-        grouped = arrange(rows) if arrange else self._regroup(rows, sum(sizes.values()))
-        writer = self._writer(grouped).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        writer = self._writer((arrange or self._rebalance)(rows))
+        with temporary_defaults(self.spark, WRITE_DEFAULTS):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+
+        def write_no_rows(folder: str) -> None:
+            no_rows = self.empty().drop(*self.partition_by)
+            files.parquet_writer(no_rows).mode("overwrite").save(folder)
+
         # A dynamic overwrite passes over partitions whose new content has no rows.
-        if emptied := set(partitions) - set(sizes):
-            no_rows = files.parquet_writer(self.empty().drop(*self.partition_by)).mode("overwrite")
-            for folder in self._folders_of(emptied):
-                no_rows.save(folder)
+        if emptied := set(partitions) - self.partitions_of(rows):
+            for_each(self.spark, write_no_rows, self._folders_of(emptied))
 
     def _folders_of(self, partitions: Collection[str]) -> list[str]:
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("uri")
         found = self.scan().where(self.in_partitions(partitions)).select(folder).distinct()
         return [unquote(row.uri) for row in found.collect()]
 
-    def _regroup(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        """Bring each partition's rows together, and split any partition too large for one task.
-
-        Large inputs are cut into equal ranges of (partition, ``sort_by``, row hash). A partition
-        with a third of the rows spans a third of the tasks, each of its files covers its own span
-        of ``sort_by``, and there are at most partitions + tasks files.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, n_rows // MIN_ROWS_PER_TASK))
-        if not self.partition_by:
-            return rows.coalesce(max(tasks, 1))
-        if n_rows <= SMALL_WRITE_ROWS:
-            return rows.repartition(min(cores, SMALL_WRITE_TASKS), *self.partition_by)
-        partition, row = F.xxhash64(*self.partition_by), F.xxhash64(*self.schema.names)
-        return rows.repartitionByRange(tasks, partition, *self.sort_by, row)
+    def _rebalance(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)

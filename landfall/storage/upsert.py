@@ -7,7 +7,7 @@ lowest. Delivering changes again, or out of order, therefore leads to the same t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import likely_matches
+from landfall.operators.changes import same_keys
 from landfall.storage.scratch import materialize, temporary_steps
 from landfall.storage.table import StoredTable
 
@@ -25,14 +25,14 @@ def upsert(table: StoredTable, changes: DataFrame, key: str, version: str) -> No
     stored = table.read()
     with temporary_steps(table.spark):
         winners = materialize(_newer(materialize(changes), stored, table, key, version))
-        losing, gains = _effects(winners, table)
+        losing, gaining = _effects(winners, table)
         rewritten = table.in_partitions(losing)
         replaced = winners.dropna(subset="_leaves").select(key)
         kept = stored.where(rewritten).join(replaced, key, "left_anti")
         added = winners.select(*table.schema.names)
         table.rewrite_partitions(kept.unionByName(added.where(rewritten)), losing)
-        if n_appended := sum(n_rows for name, n_rows in gains.items() if name not in losing):
-            table.write(added.where(~rewritten), "append", n_appended)
+        if gaining - losing:
+            table.write(added.where(~rewritten), "append")
 
 
 def _newer(
@@ -40,10 +40,10 @@ def _newer(
 ) -> DataFrame:
     """The changes that take effect, each with the partitions that its key ``_leaves``.
 
-    Only the table's key and version columns are read for this.
+    Only the table's key and version columns are read for this, in the ranges of the changed keys.
     """
     current = (
-        likely_matches(stored, changes, [key])
+        same_keys(stored, changes, key)
         .groupBy(key)
         .agg(
             F.max(version).alias("_version"),
@@ -54,13 +54,13 @@ def _newer(
     return changes.join(current, key, "left").where(is_newer)
 
 
-def _effects(winners: DataFrame, table: StoredTable) -> tuple[set[str], dict[str, int]]:
-    """The partitions that lose rows, and the number of rows that each partition gains."""
+def _effects(winners: DataFrame, table: StoredTable) -> tuple[set[str], set[str]]:
+    """The partitions that lose rows, and those that gain some."""
     enters_then_leaves = F.array_prepend(F.coalesce("_leaves", F.array()), table.partition_key())
     partitions = (
         winners.select(F.posexplode(enters_then_leaves).alias("index", "name"))
         .groupBy("name")
-        .agg(F.expr("count_if(index = 0) AS gains"), F.expr("bool_or(index > 0) AS loses"))
+        .agg(F.expr("bool_or(index = 0) AS gains"), F.expr("bool_or(index > 0) AS loses"))
         .collect()
     )
-    return {p.name for p in partitions if p.loses}, {p.name: p.gains for p in partitions}
+    return {p.name for p in partitions if p.loses}, {p.name for p in partitions if p.gains}

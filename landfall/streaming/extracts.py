@@ -7,12 +7,13 @@ from landfall.functions.dates import week_start
 from landfall.model.arrivals import arrival_rows
 from landfall.model.calendar import in_calendar
 from landfall.model.codes import with_label
+from landfall.model.feed import WHOLE_ARRIVALS
 from landfall.model.lake import COMPLETE, Lake
 from landfall.model.tables import ARRIVALS
 from landfall.operators.changes import unseen_rows
 from landfall.sources.schemas import ARRIVALS_RAW
 from landfall.storage import files
-from landfall.storage.scratch import cached
+from landfall.storage.scratch import materialize
 from landfall.storage.tally import Tally
 from landfall.streaming.runner import catch_up, landed_files
 
@@ -30,10 +31,8 @@ def load_arrivals(spark: SparkSession, landing: str, output: str) -> DataFrame:
         lake.record(ARRIVALS, COMPLETE)
 
     def append_unseen(raw: DataFrame, _number: int) -> None:
-        table.recover()
-        with cached(arrival_rows(raw)) as rows:
-            n_rows = rows.count()
-            table.write(_unseen(rows, lake.read(ARRIVALS)), "append", n_rows)
+        lake.table(WHOLE_ARRIVALS).recover()
+        table.write(_unseen(materialize(arrival_rows(raw)), lake.read(ARRIVALS)), "append")
 
     catch_up(landed_files(spark, ARRIVALS_RAW, landing), append_unseen, output, "arrivals")
     return lake.read(ARRIVALS)

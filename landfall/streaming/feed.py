@@ -139,4 +139,4 @@ def _with_month(rows: DataFrame) -> DataFrame:
 
 def _monthly_table(like: DataFrame, path: str) -> StoredTable:
     """Messages mostly concern recent months, so with this layout a batch leaves the rest alone."""
-    return StoredTable(like.sparkSession, path, like.schema, ("arrival_month",))
+    return StoredTable(like.sparkSession, path, like.schema, ("arrival_month",), ("immi_id",))

@@ -1,6 +1,7 @@
 """Read a landing folder as a stream, and run the stream until it has caught up."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +44,15 @@ def catch_up(stream: DataFrame, sink: Sink, output: str, job: str) -> None:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, number: int) -> None:
-        with temporary_steps(spark):
-            sink(batch, number)
+        # A stream's own session may run without adaptive execution, which the sinks rely on to
+        # split hot keys and partitions. A view hands the batch to the caller's session.
+        view = f"batch_{uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            with temporary_steps(spark):
+                sink(spark.table(f"global_temp.{view}"), number)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -5,6 +5,7 @@ import logging
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,14 @@ from landfall.definitions import definition
 from landfall.model.lake import COMPLETE, STARTED, IncompleteTableError, Lake
 from landfall.model.star import Star
 from landfall.model.tables import AIRPORT, ARRIVALS, CALENDAR, COUNTRY, DEMOGRAPHICS, TABLES
-from landfall.plans.build import light_lake, resume_build, run_build, run_light_build
+from landfall.plans.build import (
+    describe_light_build,
+    light_lake,
+    load_table,
+    resume_build,
+    run_build,
+    run_light_build,
+)
 from landfall.quality.keys import QualityError
 from landfall.reports.access import arrivals_from
 from landfall.settings import Settings
@@ -78,6 +86,29 @@ def test_one_country_is_read_without_the_others_files(lake):
     assert arrivals_from(lake, 999).isEmpty()
 
 
+def test_a_hot_partition_is_split_into_sorted_files_without_a_cache(spark, medium_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    spread = F.expr("if(pmod(hash(immi_id), 3) = 0, 0, 1 + pmod(hash(immi_id), 20))")
+    arrivals = Star(session, medium_dir).arrivals
+    skewed = arrivals.withColumns({"residency": spread, "arrival_state": F.lit("AA")})
+    lake = Lake(session, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("cache", "persist"):
+            patch.setattr(type(skewed), method, None)
+        load_table(lake, ARRIVALS, skewed.repartition(12))
+
+    assert_rows(lake.read(ARRIVALS), rows_of(skewed))
+    hot, *others = (list(tmp_path.glob(f"arrivals/residency={n}/*/*.parquet")) for n in range(21))
+    assert len(hot) >= 3
+    assert sum(len(paths) == 1 for paths in others) >= 15
+    for path in hot:
+        days = pq.ParquetFile(path).read()["arrival_date"].drop_null().to_pylist()
+        assert days == sorted(days)
+
+
 def test_an_existing_table_is_not_overwritten(spark, settings, lake):
     before = data_files(local(lake))
     with pytest.raises(FileExistsError):
@@ -144,10 +175,14 @@ def test_the_light_build_leaves_no_rows_of_an_earlier_run(spark, awkward_dir, tm
     later = write_raw_folder(tmp_path / "raw", countries_raw=[("Newland", "NL")])
     for data_dir in (awkward_dir, later):
         settings = Settings.for_raw_folder(data_dir, str(tmp_path / "lake"))
-        run_light_build(spark, settings)
+        check = run_light_build(spark, settings)
 
     lake = light_lake(spark, settings)
     assert_rows(lake.table(COUNTRY).read(), [("Newland", "NL")])
     assert lake.table(AIRPORT).read().isEmpty()
     assert not lake.table(ARRIVALS).exists()
     assert not any("=" in path for path in data_files(lake.path(CALENDAR.name)))
+
+    lake.table(DEMOGRAPHICS).write(Star(spark, awkward_dir).demographics, "overwrite")
+    n_columns = dict(rows_of(describe_light_build(lake, check).select("table_name", "n_columns")))
+    assert (n_columns["demographics"], n_columns["calendar"], n_columns["airport"]) == (11, 6, 7)

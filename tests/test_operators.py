@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.geo import EARTH_RADIUS_KM
-from landfall.operators import changes
+from landfall.operators import changes, kmeans
 from landfall.operators.graph import connected_components, follow_pointers
 from landfall.operators.groups import greatest_per_key, summarize_histogram, top_per_group
 from landfall.operators.itemsets import association_rules
@@ -20,7 +20,7 @@ from landfall.operators.kmeans import with_clusters
 from landfall.operators.nearest import nearest_other
 from landfall.operators.ordered import fill_days, following, previous, scan_in_blocks, sum_before
 from landfall.storage.scratch import materialize
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tests.raw_data import frame
 
 
@@ -165,10 +165,13 @@ class TestClusters:
         assert self.cluster(rows, 5) == {frozenset({1, 2}), frozenset({3})}
         assert self.cluster(rows.limit(0), 5) == set()
 
+    def test_clusters_that_do_not_settle_are_an_error(self, spark, monkeypatch):
+        monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+        with pytest.raises(RuntimeError, match="not settled"):
+            self.cluster(frame(spark, self.SCHEMA, [(n, float(n), 0.0) for n in range(9)]), 2)
 
-@pytest.mark.parametrize("max_listed_months", [200, 1])
-def test_unseen_rows_take_nulls_as_equal(spark, monkeypatch, max_listed_months):
-    monkeypatch.setattr(changes, "MAX_LISTED_MONTHS", max_listed_months)
+
+def test_unseen_rows_take_nulls_as_equal(spark):
     schema = "day date, a int, b int"
     known = [(None, None, 1), (date(2016, 2, 29), 1, 1), (date.max, 1, 1), (date.min, None, None)]
     new = [(None, 1, None), (None, None, 2), (date(2016, 2, 28), 1, 1), (date(2016, 2, 29), 1, 2)]
@@ -176,8 +179,23 @@ def test_unseen_rows_take_nulls_as_equal(spark, monkeypatch, max_listed_months):
     assert_rows(changes.unseen_rows(delivered, stored, "a", "day"), new)
 
 
-def test_the_longest_list_of_months_filters_stored_files(spark):
-    months = spark.range(2 * changes.MAX_LISTED_MONTHS)
-    stored = materialize(months.selectExpr("id", "add_months(DATE '1570-01-31', int(id)) AS day"))
-    every_other = stored.where("id % 2 = 1")
-    assert_rows(stored.where(changes.in_months_of(every_other, "day")), rows_of(every_other))
+def test_any_number_of_stray_dates_leaves_the_calendars_months_filtered(spark):
+    months = spark.range(12_000).selectExpr("id", "add_months(DATE '1570-01-31', int(id)) AS day")
+    stored = materialize(months)
+    delivered = stored.where("id % 2 = 1")
+    passed = stored.where(changes.in_months_of(delivered, "day"))
+    assert set(rows_of(delivered)) <= set(rows_of(passed))
+    in_calendar = "year(day) BETWEEN 2016 AND 2021"
+    assert_rows(passed.where(in_calendar), rows_of(delivered.where(in_calendar)))
+
+
+def test_key_ranges_reach_the_files_and_leave_out_the_widest_gaps(spark):
+    extremes = [-(2**63), -1, 0, 2**63 - 1]
+    keys = [*extremes, *range(10**6, 2 * 10**6, 5_000), *range(10**10, 10**10 + 9)]
+    between = [-5_000, 500_000, 10**9, 10**12]
+    stored = materialize(frame(spark, "id bigint", [(key,) for key in [*keys, *between, None]]))
+    delivered = frame(spark, "id bigint", [(key,) for key in [*keys, None]])
+    passed = stored.where(changes.in_key_ranges_of(delivered, "id"))
+    assert_rows(passed, [(key,) for key in keys])
+    assert "PushedFilters: [Or(" in plan_of(passed)
+    assert stored.where(changes.in_key_ranges_of(delivered.limit(0), "id")).isEmpty()

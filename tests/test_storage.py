@@ -1,7 +1,6 @@
 """Stored tables, the shared folder, exports and the warehouse."""
 
 import random
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -50,19 +49,6 @@ class TestStoredTable:
         table.write(rows((4, "c", 1)), "append")
         assert_rows(table.read(), [(3, "c", 1), (4, "c", 1)])
 
-    def test_a_hot_partition_is_split_into_sorted_files_and_the_others_are_not(self, spark, table):
-        part = "if(id % 2 = 0, 'hot', string(id % 40)) AS part"
-        many = spark.range(500_000).selectExpr("id", part, "id div 5000 AS version")
-        replace(table, sort_by=("version",)).write(many)
-
-        by_file = table.scan().groupBy("part", "_metadata.file_path")
-        spans = by_file.agg(F.min("version"), F.max("version")).drop("file_path")
-        hot = [(low, high) for name, low, high in rows_of(spans) if name == "hot"]
-        tasks = min(spark.sparkContext.defaultParallelism, 10)
-        assert len(hot) >= tasks // 2
-        assert all(earlier[1] <= later[0] for earlier, later in zip(hot, hot[1:]))
-        assert len(data_files(table.path)) <= 21 + tasks
-
     def test_a_rewrite_that_lost_a_partition_is_read_whole_and_then_finished(self, table, rows):
         table.write(rows((1, "a", 1), (2, "b", 1), (3, "c", 1)))
         changed = table.read().where("part < 'c'").withColumn("version", F.lit(2).cast("bigint"))
@@ -191,6 +177,12 @@ def warehouse(spark) -> Warehouse:
 
 
 class TestWarehouse:
+    def test_the_width_of_text_columns_is_a_setting(self, spark, rows):
+        session = spark.newSession()
+        session.conf.set("spark.landfall.warehouse.maxTextBytes", 3)
+        with pytest.raises(WarehouseError, match="more than 3 bytes"):
+            configured_warehouse(session).publish("narrow", rows((1, "four", 1)))
+
     def test_a_load_replaces_the_one_before(self, spark, warehouse):
         schema = "id bigint, text string, day date, number double"
         values = [(2**40, " É'\"\n", date(2016, 4, 15), -0.5), (None, None, None, None)]
