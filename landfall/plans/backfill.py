@@ -1,26 +1,29 @@
-"""Load landed extracts one after another, with a ledger that lets a stopped backfill resume.
+"""Load landed extract files one month after another, and publish them as the arrivals table.
 
-The table has a folder per extract, holding the rows that this extract was first to bring. An
-extract counts as loaded once it is in the ledger. Until then its folder is not read and the next
-run writes it afresh, so it makes no difference where a run stops.
+A *load* takes the files of one extract that no earlier load has taken, so a late file for an old
+month is simply a further load. Each load has a folder with the rows that it was first to bring,
+and counts as done once it is in the ledger. Until then its folder is not read and the next run
+writes it afresh, so it makes no difference where a run stops.
 
 Comparing each extract with everything loaded before it would shuffle the table once per month.
 Instead, one pass over a year of extracts works out which of them is first to bring each row.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.arrivals import convert
-from landfall.model.lake import STARTED, Lake
-from landfall.model.tables import ARRIVALS
-from landfall.operators.changes import in_months_of
+from landfall.model.feed import WHOLE_ARRIVALS
+from landfall.model.lake import COMPLETE, STARTED, Lake
+from landfall.model.tables import ARRIVALS, PUBLISHED_ARRIVALS
+from landfall.operators.changes import in_months_of, unseen_rows
 from landfall.plans.build import load_table
-from landfall.sources.extracts import Extract, list_extracts, read_in_order
+from landfall.quality.keys import KeyCheck, check_key
+from landfall.sources.extracts import EXTRACT_KEY, Extract, list_extracts, read_in_order
 from landfall.sources.schemas import schema_of
 from landfall.storage import files
 from landfall.storage.scratch import materialize, temporary_steps
@@ -35,7 +38,7 @@ LEDGER_SCHEMA = schema_of(
 
 @dataclass(frozen=True)
 class Backfill:
-    """An arrivals table in the making and its ledger, both in the ``backfill`` folder of a lake."""
+    """Loaded rows, their ledger and a record of publications, in a lake's ``backfill`` folder."""
 
     lake: Lake
 
@@ -48,32 +51,72 @@ class Backfill:
         return self.lake.path("backfill")
 
     def run(self, landing: str, max_extracts: int | None = None) -> int:
-        """Load the extracts that the ledger lacks, in month order, and return their number.
+        """Load the files that the ledger lacks, in month order; return the extracts they are of.
 
         ``max_extracts`` ends the run early, to fit a long backfill into short windows.
         """
-        done = self._loaded()
-        pending = [e for e in list_extracts(self.spark, landing) if _name(e) not in done]
-        for extracts in batched(pending[:max_extracts], EXTRACTS_PER_PASS):
+        pending = self._pending(landing)[:max_extracts]
+        for extracts in batched(pending, EXTRACTS_PER_PASS):
             with temporary_steps(self.spark):
                 self._load(landing, extracts)
-        return len(pending[:max_extracts])
+        return len(pending)
 
-    def arrivals(self) -> DataFrame:
-        """The rows of all extracts in the ledger."""
-        if folders := [self._part(name).path for name in self._loaded()]:
+    def arrivals(self, first_load: int = 0) -> DataFrame:
+        """The rows of the loads in the ledger, from the given one on."""
+        loads = range(first_load, len(self._records("ledger")))
+        if folders := [self._part(load).path for load in loads]:
             return self.spark.read.schema(ARRIVALS.schema).parquet(*folders)
         return StoredTable(self.spark, self.root, ARRIVALS.schema).empty()
 
     def ledger(self) -> DataFrame:
-        """Per loaded extract, the rows read, the rows added and the table's size after it."""
-        entries = [self._entry(name) for name in self._loaded()]
-        return self.spark.read.schema(LEDGER_SCHEMA).json(entries)
+        """Per extract, the rows read, the rows added and the table's size after its last load."""
+        loads = self.spark.read.schema(LEDGER_SCHEMA).json(self._records("ledger"))
+        sums = (F.sum(name).alias(name) for name in ("n_read", "n_added"))
+        return loads.groupBy(*EXTRACT_KEY).agg(*sums, F.max("n_total").alias("n_total"))
 
-    def publish(self) -> None:
-        """Store what has been loaded as the lake's arrivals table, by residence and state."""
-        was_stopped = self.lake.status(ARRIVALS) == STARTED
-        load_table(self.lake, ARRIVALS, self.arrivals(), overwrite=was_stopped)
+    def publish(self, delivery: int | None = None, *, strict: bool = False) -> KeyCheck:
+        """Check the key, and add the unpublished loads to the lake's arrivals table.
+
+        New rows get ``delivery`` as their ``first_delivery``; by default publications count from
+        1. Rows that the table holds are not added again, so a stopped call can be repeated.
+        """
+        earlier = self._records("published")
+        last = files.read_record(self.spark, earlier[-1]) if earlier else {}
+        delivery = last.get("delivery", 0) + 1 if delivery is None else delivery
+        n_loads, status = len(self._records("ledger")), self.lake.status(ARRIVALS)
+        if status == COMPLETE:
+            check = self._append(self.arrivals(last.get("n_loads", 0)), delivery, strict)
+        else:
+            rows = self.arrivals().withColumn("first_delivery", F.lit(delivery))
+            options = {"overwrite": status == STARTED, "strict": strict}
+            check = load_table(self.lake, PUBLISHED_ARRIVALS, rows, **options)
+        if n_loads != last.get("n_loads"):
+            self._add_record("published", delivery=delivery, n_loads=n_loads, **asdict(check))
+        return check
+
+    def _append(self, rows: DataFrame, delivery: int, strict: bool) -> KeyCheck:
+        self.lake.table(WHOLE_ARRIVALS).recover()
+        stored = self.lake.read(ARRIVALS)
+        with temporary_steps(self.spark):
+            new = unseen_rows(rows, stored, ARRIVALS.key, "arrival_date")
+            check = check_key(stored.unionByName(new), ARRIVALS.name, ARRIVALS.key, strict=strict)
+            numbered = new.withColumn("first_delivery", F.lit(delivery))
+            self.lake.table(PUBLISHED_ARRIVALS).write(numbered, "append")
+        return check
+
+    def _pending(self, landing: str) -> list[Extract]:
+        """The landed extracts that have new files, each with only those."""
+        taken = {
+            (load["file_year"], load["file_month"], name)
+            for load in self._loads()
+            for name in load["file_names"]
+        }
+        pending = []
+        for extract in list_extracts(self.spark, landing):
+            month = extract.file_year, extract.file_month
+            if new := [name for name in extract.file_names if (*month, name) not in taken]:
+                pending.append(extract._replace(file_names=new))
+        return pending
 
     def _load(self, landing: str, extracts: Sequence[Extract]) -> None:
         delivered = convert(read_in_order(self.spark, landing, extracts), "position")
@@ -81,19 +124,19 @@ class Backfill:
         n_read, n_added = (
             dict(rows.groupBy("position").count().collect()) for rows in (delivered, new)
         )
-        entries = (files.read_record(self.spark, self._entry(name)) for name in self._loaded())
-        n_total = sum(entry["n_added"] for entry in entries)
+        earlier = self._loads()
+        n_total = sum(load["n_added"] for load in earlier)
         for position, extract in enumerate(extracts):
-            self._part(_name(extract)).write(new.where(F.col("position") == position), "overwrite")
+            part = self._part(len(earlier) + position)
+            part.write(new.where(F.col("position") == position), "overwrite")
             n_total += n_added.get(position, 0)
-            entry = {
-                "file_year": extract.file_year,
-                "file_month": extract.file_month,
-                "n_read": n_read.get(position, 0),
-                "n_added": n_added.get(position, 0),
-                "n_total": n_total,
-            }
-            files.write_record(self.spark, self._entry(_name(extract)), entry)
+            self._add_record(
+                "ledger",
+                **extract._asdict(),
+                n_read=n_read.get(position, 0),
+                n_added=n_added.get(position, 0),
+                n_total=n_total,
+            )
 
     def _first_sightings(self, delivered: DataFrame) -> DataFrame:
         """Each distinct row that the table lacks, with the ``position`` of its first extract."""
@@ -105,18 +148,26 @@ class Backfill:
             .where(F.col("position") >= 0)
         )
 
-    def _loaded(self) -> list[str]:
-        names = files.child_names(self.spark, files.join(self.root, "ledger"))
-        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+    def _loads(self) -> list[dict]:
+        return [files.read_record(self.spark, path) for path in self._records("ledger")]
+
+    def _records(self, kind: str) -> list[str]:
+        folder = files.join(self.root, kind)
+        names = files.child_names(self.spark, folder)
+        return [files.join(folder, name) for name in names if name.endswith(".json")]
 
-    def _entry(self, name: str) -> str:
-        return files.join(self.root, "ledger", f"{name}.json")
+    def _add_record(self, kind: str, **record: object) -> None:
+        name = f"{len(self._records(kind)):06d}.json"
+        files.write_record(self.spark, files.join(self.root, kind, name), record)
 
-    def _part(self, name: str) -> StoredTable:
-        folder = files.join(self.root, "arrivals", f"extract={name}")
+    def _part(self, load: int) -> StoredTable:
+        folder = files.join(self.root, "arrivals", f"load={load}")
         return StoredTable(self.spark, folder, ARRIVALS.schema, sort_by=ARRIVALS.sort_by)
 
 
-def _name(extract: Extract) -> str:
-    parts = (extract.file_year, extract.file_month)
-    return "_".join("unknown" if part is None else f"{part:02d}" for part in parts)
+def update_monthly(lake: Lake, landing: str, delivery: int | None = None) -> DataFrame:
+    """Load and publish whatever has landed since the last update; return the arrivals table."""
+    backfill = Backfill(lake)
+    backfill.run(landing)
+    backfill.publish(delivery)
+    return lake.read(PUBLISHED_ARRIVALS)

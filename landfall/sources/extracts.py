@@ -29,6 +29,7 @@ class Extract(NamedTuple):
     file_year: int | None
     file_month: int | None
     path: str
+    file_names: Sequence[str]
 
 
 def extract_key() -> dict[str, Column]:
@@ -54,8 +55,11 @@ def list_extracts(spark: SparkSession, landing: str) -> list[Extract]:
                 found.append((number, files.join(parent, name)))
         return sorted(found, key=lambda folder: (folder[0] is None, folder[0]))
 
+    def data_files(folder: str) -> list[str]:
+        return [name for name in files.child_names(spark, folder) if name[0] not in "._"]
+
     return [
-        Extract(year, month, path)
+        Extract(year, month, path, data_files(path))
         for year, year_path in folders(landing, "file_year")
         for month, path in folders(year_path, "file_month")
     ]
@@ -69,13 +73,14 @@ def read_extracts(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def read_in_order(spark: SparkSession, landing: str, extracts: Sequence[Extract]) -> DataFrame:
-    """The rows of some landed extracts, each with its extract's ``position`` among them."""
+    """The rows in the files of some extracts, each with its extract's ``position`` among them."""
     year, month = map(F.col, EXTRACT_KEY)
     positions = (
         F.when(year.eqNullSafe(extract.file_year) & month.eqNullSafe(extract.file_month), position)
         for position, extract in enumerate(extracts)
     )
-    rows = _reader(spark, landing).parquet(*(extract.path for extract in extracts))
+    paths = (files.join(extract.path, name) for extract in extracts for name in extract.file_names)
+    rows = _reader(spark, landing).parquet(*paths)
     return rows.withColumn("position", F.coalesce(*positions))
 
 
