@@ -2,6 +2,8 @@
 
 A delivery posts an entry for each of its records, and reverses the entries of the versions that
 they replace. So a correction reaches a day long past without any day being counted again.
+The ledger holds each accepted version once, in files sorted by id, and a delivery reads it only in
+the ranges of its own ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +14,8 @@ from landfall.model.arrivals import has_departed
 from landfall.model.feed import VERSIONED_ARRIVALS, newest_messages, to_messages
 from landfall.model.lake import Lake
 from landfall.model.star import Star
-from landfall.operators.joins import join_null_safe, likely_matches
+from landfall.operators.changes import same_keys
+from landfall.operators.joins import join_null_safe
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_FEED
 from landfall.storage.scratch import materialize
@@ -20,29 +23,35 @@ from landfall.storage.tally import Tally
 
 GROUP = {"arrival_date": "date", "entry_port": "string"}
 FIGURES = ("n_arrivals", "n_departed")
-VERSION = {"immi_id": "bigint", "feed_seq": "bigint"}
+VERSION = {"immi_id": "bigint", "feed_seq": "bigint", "is_initial": "boolean"}
 
 
 class Dashboard:
-    """A lake's dashboard. Batch refreshes and the stream may take turns on it."""
+    """A lake's dashboard. Batch refreshes and the stream may take turns on it, in any order."""
 
     def __init__(self, lake: Lake) -> None:
         self.root = lake.path("dashboard")
-        self._tally = Tally(lake.spark, self.root, GROUP, FIGURES, VERSION)
+        self._tally = Tally(lake.spark, self.root, GROUP, FIGURES, VERSION, sort_by=("immi_id",))
 
-    def is_started(self) -> bool:
-        """Whether anything has been counted."""
-        return self._tally.next_number() > 0
+    def is_loaded(self) -> bool:
+        """Whether rows of the arrivals table have been counted, and not only messages."""
+        n_deliveries = self._tally.next_number()
+        return n_deliveries > 0 and not self._tally.posted(n_deliveries).where("is_initial").isEmpty()
 
     def load(self, arrivals: DataFrame) -> None:
-        """Count the arrivals table. Any message replaces a row that has no ``feed_seq``."""
-        if self.is_started():
-            raise FileExistsError(f"{self.root} holds counts already")
-        self._tally.post(_entries(arrivals.to(VERSIONED_ARRIVALS.schema)), _with_reversals)
+        """Count the arrivals table, but for rows that a counted message has already replaced.
+
+        Any message replaces a row that has no ``feed_seq``.
+        """
+        if self.is_loaded():
+            raise FileExistsError(f"{self.root} has had its initial load already")
+        entries = _entries(arrivals.to(VERSIONED_ARRIVALS.schema), is_initial=True)
+        self._tally.post(entries, _with_reversals)
 
     def apply(self, feed: DataFrame) -> None:
         """Count new records, and move corrected ones out of their old day and port."""
-        self._tally.post(newest_messages(_entries(to_messages(feed))), _with_reversals)
+        entries = _entries(to_messages(feed), is_initial=False)
+        self._tally.post(newest_messages(entries), _with_reversals)
 
     def counts(self) -> DataFrame:
         """``n_arrivals`` and ``n_departed`` per day and port."""
@@ -54,7 +63,7 @@ def refresh(dashboard: Dashboard, arrivals: DataFrame, feed: DataFrame) -> DataF
 
     ``arrivals`` is read only if the dashboard still needs its initial load.
     """
-    if not dashboard.is_started():
+    if not dashboard.is_loaded():
         dashboard.load(arrivals)
     before = materialize(dashboard.counts().select(*GROUP, F.col("n_arrivals").alias("n_before")))
     dashboard.apply(feed)
@@ -71,9 +80,9 @@ def refresh_daily_dashboard(
     return refresh(dashboard, Star(spark, data_dir).arrivals, feed)
 
 
-def _entries(records: DataFrame) -> DataFrame:
+def _entries(records: DataFrame, *, is_initial: bool) -> DataFrame:
     """What each record adds to the counts of its day and port."""
-    return records.select(
+    return records.withColumn("is_initial", F.lit(is_initial)).select(
         *VERSION,
         *GROUP,
         F.lit(1).cast("bigint").alias("n_arrivals"),
@@ -84,23 +93,23 @@ def _entries(records: DataFrame) -> DataFrame:
 def _with_reversals(delivered: DataFrame, posted: DataFrame) -> DataFrame:
     """The delivered entries that are newer than their id's standing ones, and those reversed.
 
-    Posted entries are netted first, so the window sees at most a row per day and port for an id.
+    The standing entries of an id are those of its highest posted version. Equal entries are summed
+    first, so the window sees at most a row per version, day and port for an id.
     """
-    standing = (
-        likely_matches(posted, delivered, ["immi_id"])
-        .groupBy(*VERSION, *GROUP)
-        .agg(*(F.sum(name).alias(name) for name in FIGURES))
-        .where(F.col("n_arrivals") > 0)
-    )
-    reversals = standing.withColumns({name: -F.col(name) for name in FIGURES})
+    earlier = same_keys(posted, delivered, "immi_id")
     is_reversal, record = F.col("n_arrivals") < 0, Window.partitionBy("immi_id")
+    # In a struct, a null number is the lowest version rather than no version.
+    version = F.struct("feed_seq")
     versions = {
-        "old_seq": F.max(F.when(is_reversal, F.col("feed_seq"))).over(record),
-        "new_seq": F.max(F.when(~is_reversal, F.col("feed_seq"))).over(record),
+        "standing": F.max(F.when(is_reversal, version)).over(record),
+        "offered": F.max(F.when(~is_reversal, version)).over(record),
     }
     return (
-        delivered.unionByName(reversals)
+        delivered.unionByName(earlier.withColumns({name: -F.col(name) for name in FIGURES}))
+        .groupBy(*VERSION, *GROUP, is_reversal)
+        .agg(*(F.sum(name).alias(name) for name in FIGURES))
         .withColumns(versions)
-        .where("new_seq > old_seq OR (new_seq IS NOT NULL AND old_seq IS NULL)")
-        .drop(*versions)
+        .where("standing IS NULL OR offered > standing")
+        .where(~is_reversal | (version == F.col("standing")))
+        .select(*VERSION, *GROUP, *FIGURES)
     )

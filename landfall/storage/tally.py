@@ -1,7 +1,7 @@
 """Stored totals that deliveries add to, with a ledger of the entries behind them.
 
-The ledger only grows, so a delivery writes in proportion to its own size however long the history
-is. It also says what has been counted before, which a stream would otherwise hold in a state store.
+A delivery writes in proportion to its own size however long the history is. The ledger says what
+has been counted before, which a stream would otherwise hold in a state store.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,6 +27,7 @@ class Tally:
 
     ``group`` and ``details``, an entry's other columns, map names to SQL types. The first group
     column is a date, and its year partitions the counts. ``sort_by`` orders the ledger's files.
+    An entry whose first figure is negative is a reversal, which changes only the counts.
 
     Deliveries are numbered, and each count bears the number of the last one that changed it. A
     delivery has happened once the counts show its number, so it must leave one of its groups
@@ -51,20 +52,23 @@ class Tally:
             return 0
         return self._counts.read().agg(or_zero(F.max("delivery") + 1)).first()[0]
 
+    def posted(self, before: int) -> DataFrame:
+        """The entries of the deliveries with a lower number than ``before``."""
+        return self._ledger.read_or_empty().where(F.col("delivery") < before).drop("delivery")
+
     def post(self, entries: DataFrame, reconcile: Reconcile, number: int | None = None) -> None:
         """Add a delivery, unless it brings a ``number`` of its own that has been passed."""
         due = self.next_number()
         number = due if number is None else number
         if number < due:
             return
-        ledger, folder = self._ledger, f"delivery={number}"
+        path = files.join(self._ledger.path, f"delivery={number}")
+        part = StoredTable(self.spark, path, self._schema(**self.details), sort_by=self.sort_by)
         with temporary_steps(self.spark):
             if due:
-                posted = ledger.read().where(F.col("delivery") < due).drop("delivery")
-                entries = reconcile(materialize(entries), posted)
-            path, schema = files.join(ledger.path, folder), self._schema(**self.details)
-            StoredTable(self.spark, path, schema, sort_by=self.sort_by).write(entries, "overwrite")
-        self._add(ledger.read(folder))
+                entries = materialize(reconcile(materialize(entries), self.posted(due)))
+            part.write(entries.where(F.col(self.figures[0]) >= 0), "overwrite")
+            self._add((entries if due else part.read()).withColumn("delivery", F.lit(number)))
 
     def _add(self, entries: DataFrame) -> None:
         counts = self._counts

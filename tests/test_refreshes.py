@@ -7,13 +7,13 @@ import pytest
 
 from landfall.definitions import definition
 from landfall.model.arrivals import arrival_rows
-from landfall.model.feed import VERSIONED_ARRIVALS
+from landfall.model.feed import VERSIONED_ARRIVALS, WHOLE_ARRIVALS, to_messages
 from landfall.model.lake import Lake
 from landfall.model.tables import AIRPORT, ARRIVALS, DEMOGRAPHICS
-from landfall.plans.backfill import Backfill
+from landfall.plans.backfill import Backfill, update_monthly
 from landfall.plans.build import lake_with, load_table
 from landfall.plans.compaction import compact
-from landfall.plans.dashboard import Dashboard
+from landfall.plans.dashboard import Dashboard, refresh
 from landfall.plans.deliveries import append_arrivals, merge_arrivals, unkeyed_messages
 from landfall.plans.editions import refresh_airports, refresh_demographics_states
 from landfall.plans.history import record_versions
@@ -96,7 +96,7 @@ class TestDashboard:
         dashboard.apply(feed(message(21, 1), message(22, 3, arrdate=None)))
         assert_rows(dashboard.counts(), [(APRIL_15, "AAA", 3, 0), (None, "AAA", 1, 0)])
 
-    @pytest.mark.parametrize("write", [3, 4, 5])
+    @pytest.mark.parametrize("write", [3, 4, 5, 6])
     def test_a_stopped_refresh_counts_once(self, dashboard, feed, write):
         history = data_files(Path(dashboard.root, "ledger"))
         delivery = feed(message(20, 1, i94port="BBB"), message(21, 3))
@@ -106,6 +106,19 @@ class TestDashboard:
         assert_rows(dashboard.counts(), [(APRIL_15, "AAA", 3, 0), (APRIL_15, "BBB", 1, 0)])
         assert history < data_files(Path(dashboard.root, "ledger"))
 
+    def test_the_ledger_holds_each_version_once_and_no_reversal(self, spark, dashboard, feed):
+        for feed_seq in (20, 21, 21, 19):
+            dashboard.apply(feed(message(feed_seq, 2, i94port=f"P{feed_seq}")))
+        ledger = spark.read.parquet(f"{dashboard.root}/ledger").where("immi_id = 2")
+        assert_rows(ledger.select("feed_seq", "n_arrivals"), [(None, 1), (20, 1), (21, 1)])
+
+    def test_a_late_initial_load_takes_the_newer_of_two_versions(self, spark, tmp_path, feed):
+        dashboard = Dashboard(Lake(spark, str(tmp_path)))
+        dashboard.apply(feed(message(20, 1, i94port="OLD"), message(22, 2, i94port="NEW")))
+        merged = feed(message(21, 1, i94port="NEW"), message(19, 2, i94port="OLD"))
+        counts = refresh(dashboard, to_messages(merged), feed())
+        assert_rows(counts.select("entry_port", "n_arrivals"), [("NEW", 2)])
+
     def test_a_second_initial_load_is_refused(self, dashboard, raw):
         with pytest.raises(FileExistsError):
             dashboard.load(arrival_rows(raw(arrival(9))))
@@ -127,6 +140,31 @@ def test_a_backfill_that_stopped_before_a_ledger_entry_resumes(spark, tmp_path,
     assert_rows(backfill.lake.read(ARRIVALS).select("immi_id"), [(None,), (1,), (2,), (3,), (4,)])
 
 
+def test_monthly_updates_take_in_late_files_and_new_months(spark, tmp_path, raw, feed):
+    landing, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"))
+    first = [arrival(1), arrival(2), arrival(None)]
+    late_file_and_new_month = [arrival(2), arrival(3), arrival(None, i94mon=5), arrival(4, i94mon=5)]
+    land_extracts(raw(*first), landing)
+    update_monthly(lake, landing)
+
+    land_extracts(raw(*late_file_and_new_month), landing, "append")
+    # The third record is that of the publication, whose rows are in the table by then.
+    with stopped_at(files, "write_record", call=3):
+        update_monthly(lake, landing)
+    published = update_monthly(lake, landing).select("immi_id", "first_delivery")
+    assert_rows(published, [(None, 1), (1, 1), (2, 1), (3, 2), (4, 2)])
+    assert_rows(lake.read(ARRIVALS), rows_of(arrival_rows(raw(*first, *late_file_and_new_month))))
+    assert_rows(Backfill(lake).ledger(), [(2016, 4, 5, 4, 4), (2016, 5, 2, 1, 5)])
+
+    before = data_files(lake.root)
+    update_monthly(lake, landing)
+    assert data_files(lake.root) == before
+
+    merge_arrivals(lake, feed(message(9, 1)))
+    traced = lake.read(WHOLE_ARRIVALS).select("immi_id", "first_delivery", "feed_seq")
+    assert_rows(traced.where("immi_id < 4"), [(1, None, 9), (2, 1, None), (3, 2, None)])
+
+
 @pytest.mark.parametrize("block_messages", [1, 3])
 def test_history_is_the_same_when_busy_records_are_ordered_in_blocks(
     spark, awkward_dir, small_dir, block_messages

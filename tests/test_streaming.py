@@ -7,13 +7,14 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from landfall.plans.dashboard import refresh_daily_dashboard
 from landfall.plans.deliveries import unkeyed_messages
 from landfall.sources.labels import LABEL_SCHEMA
 from landfall.sources.schemas import ARRIVALS_FEED, ARRIVALS_RAW
 from landfall.streaming import extracts, feed, runner
 from tests.comparison import assert_rows
 from tests.faults import Stopped
-from tests.raw_data import NAN, arrival, arrow_table, day_number, frame, message
+from tests.raw_data import NAN, arrival, arrow_table, day_number, frame, message, write_raw_folder
 
 APRIL_15, APRIL_25 = date(2016, 4, 15), date(2016, 4, 25)
 DEPARTED = {"depdate": day_number("2016-04-25")}
@@ -87,6 +88,23 @@ def test_a_correction_empties_the_old_day_and_port(deliver):
     assert_rows(counts, [(APRIL_15, "AAA", 2, 1)])
 
 
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_stream_and_batch_refresh_give_the_same_counts_in_either_order(spark, tmp_path, stream_first):
+    stored = [arrival(1), arrival(1, i94port="OLD"), arrival(2), arrival(None)]
+    delivered = [message(5, 1, i94port="BBB", **DEPARTED), message(6, 3)]
+    raw = write_raw_folder(tmp_path / "raw", arrivals_raw=stored, arrivals_feed=delivered)
+    landing, lake = tmp_path / "landing", str(tmp_path / "lake")
+    landing.mkdir()
+    pq.write_table(arrow_table(ARRIVALS_FEED.schema, delivered), landing / "feed.parquet")
+
+    stream = partial(feed.count_daily_ports, spark, str(landing), lake)
+    batch = partial(refresh_daily_dashboard, spark, raw, lake)
+    first, second = (stream, batch) if stream_first else (batch, stream)
+    first()
+    for job in (second, batch):
+        assert_rows(job().drop("n_before"), [(APRIL_15, "AAA", 3, 0), (APRIL_15, "BBB", 1, 1)])
+
+
 def test_replays_are_counted_but_their_faults_are_not(deliver, labels):
     faulty = message(1, None, arrdate=NAN, i94addr="aa", dtadfile="20161230")
     late_evening = {"received_at": datetime(2016, 12, 31, 23, 59), "dtadfile": "20161230"}
