@@ -17,9 +17,8 @@ def unit_vector(longitude: Column | str, latitude: Column | str) -> tuple[Column
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
-def mean_position(longitude: Column, latitude: Column) -> Column:
-    """The ``longitude`` and ``latitude`` of a group's centre, also across the date line."""
-    x, y, z = map(F.sum, unit_vector(longitude, latitude))
+def direction_of(x: Column, y: Column, z: Column) -> Column:
+    """The ``longitude`` and ``latitude`` at which a vector of any length points."""
     return F.struct(
         F.degrees(F.atan2(y, x)).alias("longitude"),
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("latitude"),

@@ -1,47 +1,74 @@
 """Check that airports lie where their state does, before their coordinates go on a map."""
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.geo import great_circle_km, mean_position, on_globe
+from landfall.functions.geo import direction_of, great_circle_km, on_globe, unit_vector
 from landfall.model.star import Star
+from landfall.operators.groups import summarize_histogram
 from landfall.storage.scratch import materialize
 
-# Roomy enough for the largest states.
-MAX_KM_FROM_CENTRE = 2_500.0
+# An airport may be this many times as far from its region's centre as the median airport is.
+MAX_SPREADS = 5.0
+MIN_LIMIT_KM = 100.0
+# With fewer positions than this, a region cannot tell a faulty one from the others.
+MIN_POSITIONS = 3
+# Medians are taken from counts of whole kilometres, and of thousandths of the Earth's radius.
+_STEPS_PER_RADIUS = 1000
 
 
-def misplaced_airports(airport: DataFrame, max_km: float) -> DataFrame:
+def misplaced_airports(airport: DataFrame, max_spreads: float = MAX_SPREADS) -> DataFrame:
     """Each airport whose position has a ``fault``, with its distance from its region's centre.
 
     A position is ``missing``; ``swapped`` if it would be sound with its two coordinates exchanged;
-    ``off_globe``; or ``far_from_state``. The centre is the mean of the region's positions.
+    ``off_globe``; ``far_from_state``; or ``unjudged`` if its region is null or has too few
+    positions. Centre and spread are medians, so the faulty positions do not shift them.
     """
     lon, lat = F.col("coordinate_x"), F.col("coordinate_y")
-    located = airport.where(on_globe(lon, lat))
-    centres = materialize(located.groupBy("region").agg(mean_position(lon, lat).alias("centre")))
-
-    def km_from_centre(x: Column, y: Column) -> Column:
-        distance = great_circle_km(x, y, F.col("centre.longitude"), F.col("centre.latitude"))
-        return F.when(on_globe(x, y), distance)
-
+    limit = F.greatest(F.col("spread_km") * max_spreads, F.lit(MIN_LIMIT_KM))
     fault = (
         F.when(lon.isNull() | lat.isNull(), "missing")
-        .when(F.col("distance_km") <= max_km, None)
-        .when(km_from_centre(lat, lon) <= max_km, "swapped")
+        .when(F.col("distance_km") <= limit, None)
+        .when(_km_from_centre(lat, lon) <= limit, "swapped")
         .when(~on_globe(lon, lat), "off_globe")
-        .when(F.col("distance_km") > max_km, "far_from_state")
+        .when(F.isnull("centre"), "unjudged")
+        .otherwise("far_from_state")
     )
     return (
-        airport.join(centres, "region", "left")
-        .withColumn("distance_km", km_from_centre(lon, lat))
+        airport.join(_regions(airport.where(on_globe(lon, lat)), lon, lat), "region", "left")
+        .withColumn("distance_km", _km_from_centre(lon, lat))
         .select("airport_id", "region", lon, lat, "distance_km", fault.alias("fault"))
         .dropna(subset="fault")
     )
 
 
 def check_airport_positions(
-    spark: SparkSession, data_dir: str, max_km: float = MAX_KM_FROM_CENTRE
+    spark: SparkSession, data_dir: str, max_spreads: float = MAX_SPREADS
 ) -> DataFrame:
     """Airports whose coordinates are missing, swapped, off the globe or far from their state."""
-    return misplaced_airports(Star(spark, data_dir).airport, max_km)
+    return misplaced_airports(Star(spark, data_dir).airport, max_spreads)
+
+
+def _regions(located: DataFrame, lon: Column, lat: Column) -> DataFrame:
+    """Each region's ``centre`` and ``spread_km``. On the three axes, the date line is no edge."""
+    steps = F.array(*(F.round(axis * _STEPS_PER_RADIUS) for axis in unit_vector(lon, lat)))
+    by_axis = located.select("region", F.posexplode(steps).alias("axis", "value"))
+    medians = _medians(by_axis, ["region", "axis"]).where(F.col("n_rows") >= MIN_POSITIONS)
+    axes = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in range(3))
+    centres = materialize(medians.groupBy("region").agg(direction_of(*axes).alias("centre")))
+    distances = located.join(centres, "region").withColumn("value", F.round(_km_from_centre(lon, lat)))
+    spreads = _medians(distances, ["region"]).selectExpr("region", "median AS spread_km")
+    return materialize(centres.join(spreads, "region"))
+
+
+def _medians(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    histogram = rows.groupBy(*group, "value").agg(F.count("*").alias("n_rows"))
+    return summarize_histogram(histogram, group, "value", {"median": Fraction(1, 2)})
+
+
+def _km_from_centre(lon: Column, lat: Column) -> Column:
+    distance = great_circle_km(lon, lat, F.col("centre.longitude"), F.col("centre.latitude"))
+    return F.when(on_globe(lon, lat), distance)

@@ -10,6 +10,7 @@ from landfall.model.tables import TABLES
 from landfall.plans.exports import stage_table
 from landfall.quality.columns import describe_lake_columns
 from landfall.quality.keys import QualityError, check_key, check_table_keys
+from landfall.quality.positions import misplaced_airports
 from landfall.quality.profile import reject_duplicate_extracts
 from landfall.quality.repairs import triage
 from landfall.sources.extracts import read_extracts
@@ -93,3 +94,20 @@ def test_only_a_faithful_export_gets_a_manifest(spark, tmp_path, monkeypatch):
     with pytest.raises(QualityError, match="n_rows=1.*n_rows=2"):
         stage_table("short", rows, str(tmp_path))
     assert not (tmp_path / "short.manifest.json").exists()
+
+
+def test_airports_are_judged_by_their_own_regions_centre_and_spread(spark):
+    texas = [(f"TX{n}", "US-TX", -103.0 + n, 28.0 + n % 6) for n in range(9)]
+    date_line = [(f"AK{n}", "US-AK", x, 52.0) for n, x in enumerate([178.0, 179.0, -179.0, -177.0])]
+    faulty = {
+        ("in Washington", "US-TX", -120.0, 46.0): "far_from_state",
+        ("at zero", "US-TX", 0.0, 0.0): "far_from_state",
+        ("turned round", "US-TX", 31.0, -99.0): "swapped",
+        ("no latitude", "US-TX", -99.0, None): "missing",
+        ("beyond the pole", None, 40.0, -100.0): "off_globe",
+        ("alone", "US-DE", 39.0, -75.0): "unjudged",
+        ("no region", None, 39.0, -75.0): "unjudged",
+    }
+    schema = "airport_id string, region string, coordinate_x double, coordinate_y double"
+    found = misplaced_airports(frame(spark, schema, [*texas, *date_line, *faulty]))
+    assert_rows(found.select("airport_id", "fault"), [(row[0], f) for row, f in faulty.items()])
