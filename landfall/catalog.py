@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from landfall.learning import demographics, forecast, imputation, patterns
-from landfall.plans import build, dashboard, deliveries, editions, exports, history
+from landfall.plans import build, dashboard, deliveries, editions, exports, history, mart
 from landfall.quality import columns, keys, links, positions, profile, repairs, rules
 from landfall.reports import (
     access,
@@ -24,7 +24,7 @@ from landfall.sources import delimited, extracts, labels
 
 _MODULES = (
     *(delimited, extracts, labels),
-    *(build, deliveries, history, dashboard, editions, exports),
+    *(build, deliveries, history, dashboard, editions, exports, mart),
     *(profile, columns, keys, links, rules, positions, repairs),
     *(access, records, periods, origins, states, ports, airports, cities, stays, visitors),
     *(forecast, imputation, patterns, demographics),

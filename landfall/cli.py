@@ -77,7 +77,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Ask a SQL question of the six tables."""
+    """Ask a SQL question of the six tables, the labels, the ports and the cities."""
     return ask(Star(spark, args.data), args.question, **dict(args.set))
 
 

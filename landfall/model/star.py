@@ -13,6 +13,7 @@ from landfall.model.tables import Table
 from landfall.sources.labels import label_table, parse_labels
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW, LABEL_LINES
+from landfall.storage import files
 from landfall.storage.scratch import held, materialize
 
 
@@ -71,6 +72,12 @@ class Star:
     def calendar(self) -> DataFrame:
         return self.rows(tables.CALENDAR)
 
+    def has_labels(self) -> bool:
+        """Whether the code dictionary is there."""
+        if self._is_lake:
+            return label_table(self.spark, self.data_dir).exists()
+        return files.exists(self.spark, LABEL_LINES.path_in(self.data_dir))
+
     @cached_property
     def labels(self) -> DataFrame:
         """The code dictionary, always from files, so that joins know whether to broadcast it."""

@@ -1,5 +1,6 @@
 """Direct access to the lake for analysts: SQL names, and one country's share of the facts."""
 
+import re
 from datetime import date
 from typing import Any
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from landfall.model.arrivals import count_arrivals
 from landfall.model.calendar import REPORT_YEAR
+from landfall.model.codes import port_rows
 from landfall.model.lake import Lake
 from landfall.model.star import Star
 from landfall.model.tables import ARRIVALS, TABLES
 from landfall.plans.build import lake_with
+from landfall.reports.cities import city_dimension
 from landfall.storage import files
 
 ARRIVALS_BY_STATE_AND_MONTH = """
@@ -29,11 +32,47 @@ SELECT state_code, year, month, state_name, n_arrivals, n_countries
 FROM months JOIN states USING (state_code)
 """
 
+GATEWAYS_BY_COUNTRY = """
+WITH routes AS (
+    SELECT residency, entry_port, count(*) AS n_arrivals
+    FROM arrivals
+    WHERE residency IS NOT NULL AND entry_port IS NOT NULL
+    GROUP BY ALL
+), ranked AS (
+    SELECT
+        *,
+        row_number() OVER (PARTITION BY residency ORDER BY n_arrivals DESC, entry_port) AS rank,
+        n_arrivals / sum(n_arrivals) OVER (PARTITION BY residency) AS share
+    FROM routes
+)
+SELECT
+    residency, l.label AS residence_name, rank, entry_port, p.label AS port_name,
+    lower(c.city_name) AS city, c.state_code, c.total_population, r.n_arrivals, share
+FROM ranked r
+LEFT JOIN labels l ON l.domain = 'country' AND l.code = string(residency)
+LEFT JOIN port p ON p.port_code = entry_port
+LEFT JOIN city c ON lower(c.city_name) = lower(p.city) AND c.state_code = p.state_code
+WHERE rank <= :top_n
+"""
+
+# These need the code dictionary, which a lake may lack and a raw folder must parse first.
+DICTIONARY_VIEWS = {
+    "labels": lambda star: star.labels,
+    "port": lambda star: port_rows(star.labels),
+    "city": city_dimension,
+}
+
 
 def ask(star: Star, question: str, **parameters: Any) -> DataFrame:
-    """Run SQL over the six tables by name. Values are bound to ``:name`` markers, never pasted."""
+    """Run SQL over the six tables and ``labels``, ``port`` and ``city``, all by name.
+
+    Values are bound to ``:name`` markers, never pasted.
+    """
     for table in TABLES:
         star.rows(table).createOrReplaceTempView(table.name)
+    for name in DICTIONARY_VIEWS.keys() & re.findall(r"[\w:]+", question.lower()):
+        if star.has_labels():
+            DICTIONARY_VIEWS[name](star).createOrReplaceTempView(name)
     return star.spark.sql(question, args=parameters)
 
 
@@ -48,6 +87,11 @@ def sql_over_lake(
     return ask(star, ARRIVALS_BY_STATE_AND_MONTH, from_date=from_date, to_date=to_date)
 
 
+def sql_gateways_by_country(spark: SparkSession, data_dir: str, top_n: int = 3) -> DataFrame:
+    """The ports and cities through which each country's visitors mostly enter, asked in SQL."""
+    return ask(Star(spark, data_dir), GATEWAYS_BY_COUNTRY, top_n=top_n)
+
+
 def arrivals_from(lake: Lake, residency: int | None) -> DataFrame:
     """One country's stored arrivals. The other countries' folders are not even listed."""
     table, folder = lake.complete_table(ARRIVALS), f"residency={residency}"

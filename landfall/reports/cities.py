@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from landfall.functions.numbers import total
 from landfall.functions.text import FILLER, name_key
 from landfall.model.demographics import foreign_born_share
-from landfall.model.lake import Lake
+from landfall.model.lake import COMPLETE, Lake
 from landfall.model.places import region_of, state_names
 from landfall.model.star import Star
+from landfall.model.tables import Table
+from landfall.plans.build import load_table
 from landfall.reports.ports import airports_by_town, count_by_port, domestic_ports
 
 FIGURES = ("total_population", "foreign_born", "median_age")
@@ -44,6 +46,7 @@ def city_rows(star: Star) -> DataFrame:
         .withColumn("region", region_of("state_code"))
         .join(airports_by_town(star.airport), ["region", "town"], "left")
         .select(
+            F.concat_ws(", ", "town", "state_code").alias("city_key"),
             "city_name",
             "state_code",
             "state_name",
@@ -56,8 +59,38 @@ def city_rows(star: Star) -> DataFrame:
     )
 
 
+CITY = Table(
+    name="city",
+    key="city_key",
+    columns={
+        "city_key": ("string", "The name in lower case, a comma and the state's code"),
+        "city_name": ("string", "Name without padding; in lower case it joins port.city"),
+        "state_code": ("string", "The city's state; joins region.state_code"),
+        "state_name": ("string", "Name of that state, if it is listed"),
+        "total_population": ("int", "Residents; 0 if unknown"),
+        "foreign_born": ("int", "Residents born abroad; 0 if unknown"),
+        "median_age": ("double", "Median age of the residents; 0 if unknown"),
+        "foreign_born_share": ("double", "The part of the residents that was born abroad"),
+        "largest_race": ("string", "The group with most residents"),
+        "n_airports": ("bigint", "Airports that serve the city"),
+        "n_ports": ("bigint", "Entry ports in the city"),
+        "n_arrivals": ("bigint", "Arrivals through those ports, when the table was built"),
+    },
+    build=city_rows,
+)
+
+
+def city_dimension(star: Star) -> DataFrame:
+    """The city dimension as the lake has stored it, or else derived on the fly."""
+    lake = Lake(star.spark, star.data_dir)
+    return lake.read(CITY) if lake.status(CITY) == COMPLETE else city_rows(star)
+
+
 def build_city_dimension(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store one row per city, with its people, airports and ports, in the lake at ``output``."""
-    return Lake.at(spark, output).store("city", city_rows(Star(spark, data_dir)))
+    lake = Lake.at(spark, output)
+    was_built = lake.status(CITY) is not None
+    load_table(lake, CITY, CITY.build(Star(spark, data_dir)), overwrite=was_built)
+    return lake.read(CITY)

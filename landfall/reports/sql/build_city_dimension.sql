@@ -1,5 +1,6 @@
 -- uses: demographics, region, airport, arrivals, split_port_labels
 SELECT
+    town || ', ' || state_code AS city_key,
     city_name,
     state_code,
     (SELECT min(state_name) FROM region r WHERE r.state_code = c.state_code) AS state_name,
