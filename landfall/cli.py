@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     setting = {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "VALUE")}
     options = add(_build, "settings")
     options.add_argument("--mode", choices=[*get_args(build.Mode), "light"], default="create")
-    options.add_argument("--strict", action="store_true", help="stop on a failed check or a broken line")
+    options.add_argument("--strict", action="store_true", help="stop on a failed check or bad line")
     names = [table.name for table in TABLES]
     options.add_argument("--table", action="append", choices=names, help="build only this table")
     options = add(_run, "data")

@@ -179,9 +179,9 @@ def describe_light_build(lake: Lake, check: KeyCheck) -> DataFrame:
         stored = lake.table(table)
         rows = stored.read()
         # A partitioned table without rows has no file to take its columns from.
-        columns = lake.spark.read.parquet(stored.path).columns if rows.inputFiles() else rows.columns
+        width = len((lake.spark.read.parquet(stored.path) if rows.inputFiles() else rows).columns)
         return count_table(table.name, rows).selectExpr(
-            "table_name", "true AS stored", "n_rows", f"{len(columns)} AS n_columns", "null AS key_ok"
+            "table_name", "true AS stored", "n_rows", f"{width} AS n_columns", "null AS key_ok"
         )
 
     checked = lake.spark.sql(

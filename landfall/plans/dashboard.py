@@ -35,8 +35,8 @@ class Dashboard:
 
     def is_loaded(self) -> bool:
         """Whether rows of the arrivals table have been counted, and not only messages."""
-        n_deliveries = self._tally.next_number()
-        return n_deliveries > 0 and not self._tally.posted(n_deliveries).where("is_initial").isEmpty()
+        due = self._tally.next_number()
+        return due > 0 and not self._tally.posted(due).where("is_initial").isEmpty()
 
     def load(self, arrivals: DataFrame) -> None:
         """Count the arrivals table, but for rows that a counted message has already replaced.

@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.numbers import total
 from landfall.model.arrivals import count_arrivals
 from landfall.model.calendar import in_calendar
 from landfall.model.codes import OTHER_STATE, entries, with_pooled_state
@@ -65,13 +64,13 @@ def dimension_members(star: Star, counts: DataFrame) -> dict[str, DataFrame]:
 
 
 def join_members(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The facts with their members' codes. Keys must be unique; a fact without a member is an error."""
+    """The facts with the codes of their uniquely keyed members. An orphan is an error."""
     joined = facts
     for name, members in dimensions.items():
         joined = joined.join(members.select(f"{name}_key", MEMBER_CODES[name]), f"{name}_key")
-    before, after = (rows.agg(F.count("*"), total("n_arrivals")).first() for rows in (facts, joined))
+    before, after = facts.count(), joined.count()
     if before != after:
-        raise QualityError(f"{before[0]} facts give {after[0]} rows when joined to their dimensions")
+        raise QualityError(f"{before} facts give {after} rows when joined to their dimensions")
     return joined.select(*facts.columns[:-1], *MEMBER_CODES.values(), "n_arrivals")
 
 

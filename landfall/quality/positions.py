@@ -59,7 +59,8 @@ def _regions(located: DataFrame, lon: Column, lat: Column) -> DataFrame:
     medians = _medians(by_axis, ["region", "axis"]).where(F.col("n_rows") >= MIN_POSITIONS)
     axes = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in range(3))
     centres = materialize(medians.groupBy("region").agg(direction_of(*axes).alias("centre")))
-    distances = located.join(centres, "region").withColumn("value", F.round(_km_from_centre(lon, lat)))
+    whole_km = F.round(_km_from_centre(lon, lat))
+    distances = located.join(centres, "region").withColumn("value", whole_km)
     spreads = _medians(distances, ["region"]).selectExpr("region", "median AS spread_km")
     return materialize(centres.join(spreads, "region"))
 

@@ -143,17 +143,17 @@ def test_a_backfill_that_stopped_before_a_ledger_entry_resumes(spark, tmp_path,
 def test_monthly_updates_take_in_late_files_and_new_months(spark, tmp_path, raw, feed):
     landing, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"))
     first = [arrival(1), arrival(2), arrival(None)]
-    late_file_and_new_month = [arrival(2), arrival(3), arrival(None, i94mon=5), arrival(4, i94mon=5)]
+    second = [arrival(2), arrival(3), arrival(None, i94mon=5), arrival(4, i94mon=5)]
     land_extracts(raw(*first), landing)
     update_monthly(lake, landing)
 
-    land_extracts(raw(*late_file_and_new_month), landing, "append")
+    land_extracts(raw(*second), landing, "append")
     # The third record is that of the publication, whose rows are in the table by then.
     with stopped_at(files, "write_record", call=3):
         update_monthly(lake, landing)
     published = update_monthly(lake, landing).select("immi_id", "first_delivery")
     assert_rows(published, [(None, 1), (1, 1), (2, 1), (3, 2), (4, 2)])
-    assert_rows(lake.read(ARRIVALS), rows_of(arrival_rows(raw(*first, *late_file_and_new_month))))
+    assert_rows(lake.read(ARRIVALS), rows_of(arrival_rows(raw(*first, *second))))
     assert_rows(Backfill(lake).ledger(), [(2016, 4, 5, 4, 4), (2016, 5, 2, 1, 5)])
 
     before = data_files(lake.root)

@@ -41,7 +41,7 @@ class TestCsv:
             read_source(spark, schemas.COUNTRIES_RAW, path)
 
     @pytest.mark.parametrize(("separator", "bad"), [(",", '"Broken,C10'), (";", 'Broken;"C10')])
-    def test_an_unclosed_quote_costs_only_its_own_line(self, spark, tmp_path, caplog, separator, bad):
+    def test_an_unclosed_quote_costs_only_its_line(self, spark, tmp_path, caplog, separator, bad):
         good = [(f"Land {number}", f"C{number}") for number in range(999)]
         lines = [separator.join(row) for row in [("\ufeffName", "Code"), *good]]
         path = write(tmp_path / "list.csv", "\r\n".join([*lines[:11], bad, "", *lines[11:]]))

@@ -89,7 +89,7 @@ def test_a_correction_empties_the_old_day_and_port(deliver):
 
 
 @pytest.mark.parametrize("stream_first", [True, False])
-def test_stream_and_batch_refresh_give_the_same_counts_in_either_order(spark, tmp_path, stream_first):
+def test_stream_and_batch_give_the_same_counts_in_either_order(spark, tmp_path, stream_first):
     stored = [arrival(1), arrival(1, i94port="OLD"), arrival(2), arrival(None)]
     delivered = [message(5, 1, i94port="BBB", **DEPARTED), message(6, 3)]
     raw = write_raw_folder(tmp_path / "raw", arrivals_raw=stored, arrivals_feed=delivered)
