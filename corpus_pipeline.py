@@ -6,7 +6,8 @@ costs part of one stage at most. All stages but the last return the columns that
 and an empty table passes through them all.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from landfall.llm.compression_bands import judge_compression
 from landfall.llm.corpus import read_table, store, store_result
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.near_duplicates import group_near_duplicates
-from landfall.llm.packing import cut_pieces, place_pieces
+from landfall.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from landfall.llm.secret_scan import scan_secrets
+from landfall.session import create_session, local_settings
+from landfall.storage.scratch import temporary_steps
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -43,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and correct ``n_chars`` where one was. All rows stay."""
+    """Replace each secret with a placeholder and correct ``n_chars`` for it. All rows stay."""
     redacted = F.col("document").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("redacted_text").cast(docs.schema["n_chars"].dataType)
@@ -82,6 +85,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_result(spark, apply_stages)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write it as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    spark = create_session(local_settings(args.local) if args.local else None)
+    with temporary_steps(spark):
+        assemble_sequences(run(spark, args.corpus)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Keep each whole row in a struct, where no column that an operator adds can replace its own."""
+    """Keep each whole row in a struct, out of reach of the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,13 +1,14 @@
 """Operators that turn a raw text corpus into training data for a language model.
 
-Every operator takes documents with an integer ``doc_id`` and a ``text``. A null text counts as an
-empty one, a text of any length is processed whole, and an empty table gives an empty result. An
-operator returns its input rows with columns added; input columns of the same names are replaced.
+Operators take documents with an integer ``doc_id`` and a ``text``. A null text counts as an empty
+one, bytes that are not UTF-8 count as U+FFFD, a text of any length is processed whole, and an empty
+table gives an empty result. Unless an operator says otherwise, it returns its input rows with
+columns added, and input columns of the same names are replaced.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so executors need the third-party libraries but not this package.
+# Task code travels with its tasks, so executors need its libraries but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.llm.corpus import valid_text
+
 SLICE_BYTES = 1 << 20
 
 Columns = Mapping[str, Any]
 
 
-def text_record(
-    compute: Callable[[pa.Array], Columns], schema: str, text: Column | str = "text"
-) -> Column:
-    """A struct for each text, from a function that gives its fields for an array of texts."""
+def text_record(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
+    """A struct for each ``text``, from a function that gives its fields for an array of texts."""
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -31,7 +31,7 @@ def text_record(
             for part in slices(texts):
                 yield to_batch(compute(texts[part]), fields).to_struct_array()
 
-    return of_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return of_texts(valid_text())
 
 
 def map_texts(

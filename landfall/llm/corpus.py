@@ -19,11 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def valid_text() -> Column:
+    """The column ``text`` as well-formed Unicode, which crawled bytes need not be."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id, and so can be compared with others."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        F.col("doc_id").isNotNull()
-    )
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).where("doc_id IS NOT NULL")
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

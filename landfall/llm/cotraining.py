@@ -89,8 +89,8 @@ def score_quality(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learnt from the labelled ones, its text and its page."""
     docs, pages, labels = (read_table(spark, data_dir, n) for n in ("documents", "pages", "labels"))
-    metadata = with_results(docs.select("doc_id", "source", "lang", "n_chars"), page_metadata(pages))
-    scored = score_quality(docs, metadata, labels)
+    described = docs.select("doc_id", "source", "lang", "n_chars")
+    scored = score_quality(docs, with_results(described, page_metadata(pages)), labels)
     return scored.select("doc_id", "content_score", "metadata_score", "quality_score", "kept")
 
 

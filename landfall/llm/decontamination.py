@@ -16,7 +16,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import identified_texts, read_table, store, store_result, with_results
+from landfall.llm.corpus import (
+    identified_texts,
+    read_table,
+    store,
+    store_result,
+    valid_text,
+    with_results,
+)
 from landfall.operators.joins import union_all
 
 WINDOW_WORDS = 10
@@ -45,14 +52,14 @@ def find_contamination(
 
     def search() -> DataFrame:
         windows = store(_item_windows(benchmark, window_words))
-        texts = identified_texts(docs).select("doc_id", words_of("text").alias("words"))
+        texts = identified_texts(docs).select("doc_id", compared_words().alias("words"))
         hits = store(_find_windows(texts, windows, window_words, block_shingles))
         return _summarize(hits, windows)
 
     found = with_results(docs, store_result(docs.sparkSession, search))
     return found.withColumns(
         {
-            "n_words": F.size(words_of("text")).cast("long"),
+            "n_words": F.size(compared_words()).cast("long"),
             "hit_words": F.coalesce("hit_words", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
             "contaminated": F.col("hit_words").isNotNull(),
@@ -73,10 +80,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def words_of(text: str) -> Column:
-    """The words of a text column as they are compared; none for null."""
+def compared_words() -> Column:
+    """The words of ``text`` as they are compared; none for null."""
     spaced = F.translate(
-        F.coalesce(F.col(text).cast("string"), F.lit("")),
+        F.coalesce(valid_text(), F.lit("")),
         ascii_uppercase + _SEPARATORS,
         ascii_lowercase + " " * len(_SEPARATORS),
     )
@@ -85,7 +92,7 @@ def words_of(text: str) -> Column:
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Each ``item_id`` with each of its windows, a ``phrase`` of words."""
-    items = benchmark.select(F.col("item_id").cast("string"), words_of("text").alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string"), compared_words().alias("words"))
     starts = items.where(F.size("words") > 0).withColumn("start", _each_start("words", width))
     phrase = F.slice("words", F.col("start") + 1, width)
     return starts.select("item_id", phrase.alias("phrase")).distinct()
@@ -104,8 +111,13 @@ def _find_windows(texts: DataFrame, windows: DataFrame, width: int, block_size:
 
     counts = store(_occurrences(texts, shingles, sizes, block_size).groupBy("shingle").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle")
-    rarest = shingles.join(counts, "shingle", "left").groupBy("phrase").agg(F.min(rarity).alias("r"))
-    prefixes = store(rarest.select("phrase", "r.*").where("count > 0"))
+    prefixes = store(
+        shingles.join(counts, "shingle", "left")
+        .groupBy("phrase")
+        .agg(F.min(rarity).alias("rarest"))
+        .select("phrase", "rarest.*")
+        .where("count > 0")
+    )
 
     around = F.greatest(F.col("place") - (width - 1), F.lit(0))
     probes = _occurrences(texts, prefixes, sizes, block_size).select(

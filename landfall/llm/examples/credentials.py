@@ -14,6 +14,9 @@ BASE62 = ascii_letters + digits
 BASE64 = BASE62 + "+/"
 BASE64_URL = BASE62 + "-_"
 
+# A reference, a time stamp, a version and a telephone number; "#" stands for any digit.
+NUMBER_LAYOUTS = ("####-####-####-####", "####-##-##T##.##.##Z", "##.##.###-######", "+#-###-####")
+
 
 def made_up_secrets(random: Random) -> dict[str, str]:
     """One string for each format, with the prefix and lengths that its issuer documents."""
@@ -51,12 +54,12 @@ def made_up_harmless(random: Random) -> dict[str, str]:
         random.shuffle(parts)
         return [random.choice([part, part, part.title()]) for part in parts]
 
-    layouts = ["#" * random.randint(13, 24), "####-####-####-####", "####-##-##T##.##.##Z"]
+    n_digits = random.randint(13, 24)
     return {
         "compound": random.choice([str.lower, str.capitalize])("".join(words())),
         "constant": random.choice(["", "_"]).join(words()).upper(),
         "identifier": "".join(map(str.capitalize, words())) + random.choice(["", "", "2", "64"]),
-        "number": fill_digits(random, random.choice([*layouts, "##.##.###-########", "+#-###-####"])),
+        "number": fill_digits(random, random.choice([*NUMBER_LAYOUTS, "#" * n_digits])),
         "path": random.choice(["", "/", "//"]) + "/".join(words_and_number()) + ".html",
         "slug": random.choice("-_.").join(words_and_number()),
         "uuid": str(UUID(int=random.getrandbits(128), version=4)),

@@ -20,6 +20,7 @@ LURES = "free cheap best win hot instant bonus top".split()
 SUBDOMAINS = ("", "", "www.", "www.", "m.", "blog.", "shop.", "docs.")
 DOMAINS = ("example", "test", "invalid", "example.com", "example.net", "example.org")
 SECTIONS = ("", "", "/en", "/de", "/es", "/fr", "/wiki", "/posts")
+ENDINGS = ("", "/", ".html")
 
 
 def made_up_url(random: Random, unwanted: bool) -> str:
@@ -30,7 +31,7 @@ def made_up_url(random: Random, unwanted: bool) -> str:
         telling = [random.choice(words), random.choice(random.choice([words, LURES, host]))]
         random.shuffle(telling)
         host, path = (telling, path) if random.random() < 0.7 else (host, telling)
-    ending = random.choice(["", f"/{random.randrange(100_000)}"]) + random.choice(["", "/", ".html"])
+    ending = random.choice(["", f"/{random.randrange(100_000)}"]) + random.choice(ENDINGS)
     name = random.choice(["-", ""]).join(host)
     site = f"{random.choice(SUBDOMAINS)}{name}.{random.choice(DOMAINS)}"
     slug = "/" + "-".join(path) if path else ""

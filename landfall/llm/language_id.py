@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, map_texts, offsets_of, ranges, text_record
-from landfall.llm.corpus import read_table, store, with_fields
+from landfall.llm.corpus import read_table, store, valid_text, with_fields
 from landfall.llm.words import Words, combine, mix, window_hashes
 from landfall.storage.scratch import temporary_steps
 
@@ -69,7 +69,7 @@ def train_language_model(
     ``1 / min_frequency`` of each length, whatever the corpus. A model is sent to every executor,
     and one of more than ``max_entries`` is refused.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), valid_text()).dropna()
     words = map_texts(labelled, _count_words, "lang string, text string, n long", _SLICE_BYTES)
     vocabulary = words.groupBy("lang", "text").agg(F.sum("n").alias("n"))
     features = map_texts(vocabulary, _count_features, "lang string, size int, feature long, n long")

@@ -120,10 +120,11 @@ def _link_in_tiles(
             F.min("label").alias("lowest"), F.max("label").alias("highest")
         )
     )
+    pair = "block", "other"
     trips = (
         seated.join(present, "bucket")
         .where("lowest != label OR highest != label")
-        .selectExpr("doc_id", "block", "least(block, other) AS one", "greatest(block, other) AS two")
+        .select("doc_id", "block", F.least(*pair).alias("one"), F.greatest(*pair).alias("two"))
         .distinct()
     )
 

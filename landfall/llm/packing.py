@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, binaries, map_texts, offsets_of, ranges
-from landfall.llm.corpus import read_table, store
+from landfall.llm.corpus import read_table, store, valid_text
 from landfall.llm.tokens import Encoder, default_tokenizer_file
 
 SEQUENCE_TOKENS = 1024
@@ -54,7 +54,7 @@ def cut_pieces(
     """
     encoder = Encoder(tokenizer_file or default_tokenizer_file())
     return map_texts(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
+        docs.select(F.col("doc_id").cast("long"), valid_text()),
         partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
         _SLICE_BYTES,
@@ -125,7 +125,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.boosting import BoostedTrees, fit_boosted_trees
-from landfall.llm.corpus import bounded_sample, read_table, store, uniform
+from landfall.llm.corpus import bounded_sample, read_table, store, uniform, valid_text
 from landfall.llm.examples.personal_data import labelled_sentences
 from landfall.llm.logistic import Calibration, calibrate, probability, sigmoid
 from landfall.llm.pii_candidates import KINDS, candidates
@@ -36,13 +36,13 @@ class SpanModel:
 def train_span_model(
     labelled: DataFrame, precision: float = 0.98, max_candidates: int = MAX_CANDIDATES
 ) -> SpanModel:
-    """Learn from rows of a ``text`` and its true ``spans``, on at most ``max_candidates`` proposals.
+    """Learn from at most ``max_candidates`` proposals in rows of ``text`` and true ``spans``.
 
     A proposal is true if it lies within a true span of its kind. Some texts are held out to
     calibrate the scores and to find, for each kind, the lowest threshold of one half or more at
     which ``precision`` is reached.
     """
-    proposed = labelled.select("text", "spans", F.inline(candidates(F.col("text"))))
+    proposed = labelled.select("text", "spans", F.inline(candidates(valid_text())))
     is_true = F.expr("exists(spans, s -> s.kind = kind AND s.start <= start AND s.end >= `end`)")
     examples = proposed.where("NOT proven").select(
         "kind",
@@ -74,13 +74,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     A null text has no spans and stays null. Each row is scanned alone.
     """
     model = model or train_span_model(labelled_sentences(docs.sparkSession))
-    text = F.col("text").cast("string")
+    text = valid_text()
     thresholds = F.create_map(*(F.lit(part) for pair in model.thresholds.items() for part in pair))
 
     def scored(judged: Column) -> Column:
         span = judged.span.dropFields("features")
         return span.withField("score", probability(model.calibration.log_odds(judged.margin)))
 
+    def is_taken(span: Column) -> Column:
+        return span.proven | (span.score >= thresholds[span.kind])
+
     def outermost(spans: Column) -> Column:
         return with_reach(
             spans, lambda reach: F.filter(spans, lambda s, i: s.proven | (s.end > reach[i]))
@@ -88,7 +91,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     margin = f"if(span.proven, null, {model.trees.sql('span.features')})"
     judged = F.expr(f"transform(personal_data, span -> struct(span AS span, {margin} AS margin))")
-    taken = F.filter(F.transform(judged, scored), lambda s: s.proven | (s.score >= thresholds[s.kind]))
+    taken = F.filter(F.transform(judged, scored), is_taken)
     ordered = _sorted_by(taken, lambda s: [s.start, -s.end, -s.score])
     return (
         docs.withColumn("personal_data", candidates(text))

@@ -59,6 +59,7 @@ def _is_address(value: Column) -> Column:
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+_LABEL = "[a-z0-9-]{1,63}+"
 _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 
@@ -81,7 +82,7 @@ GENERATORS = (
     Generator(
         "email",
         r"(?i)\.[a-z]|dot",
-        rf"(?i)(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z][a-z0-9-]++){{1,4}}",
+        rf"(?i)(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}{_LABEL}(?:{_DOT}[a-z]{_LABEL}){{1,4}}",
     ),
     Generator("ip", ":", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     # Cards with dots or next to other numbers, and telephone numbers without a country code.

@@ -38,7 +38,7 @@ class ContentView:
 
     def features(self, docs: DataFrame) -> Column:
         """An array of numbers for each row's ``text``."""
-        return text_record(_describe_texts, "features array<float>", docs["text"])["features"]
+        return text_record(_describe_texts, "features array<float>")["features"]
 
     def matrix(self, features: pa.Array) -> np.ndarray:
         """Collected features as one row of numbers each."""

@@ -10,7 +10,6 @@ is joined back on its key, and a passage in a third of all documents costs one r
 """
 
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, covered, map_texts
-from landfall.llm.corpus import identified_texts, read_table, store, store_result
+from landfall.llm.corpus import identified_texts, read_table, store, store_result, valid_text
 from landfall.llm.recompression import find_anchors
 from landfall.llm.words import Words, combine, window_hashes
 
@@ -36,8 +35,8 @@ def remove_repeated_passages(
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` for each row; no other column.
 
     A word goes if it lies in a window of ``width`` words whose sequence also starts anywhere else
-    in the input, the same document included. No occurrence is spared, so there are no ties. The
-    kept words are joined by single spaces. ``anchor_words`` changes the cost, never the result.
+    in the input, the same document included. No occurrence is spared, so there are no ties. What
+    is left keeps its line breaks and spacing. ``anchor_words`` changes the cost, never the result.
 
     A null text has no words. Repeated rows are copies of each other, and rows with one id must have
     one text. A row without an id is compared with nothing and keeps its words.
@@ -57,7 +56,7 @@ def remove_repeated_passages(
         return singles.groupBy("doc_id").agg(F.flatten(F.collect_list("single")).alias("single"))
 
     singles = store_result(docs.sparkSession, find_single_windows)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), valid_text())
     return map_texts(
         rows.join(singles.hint("shuffle_hash"), "doc_id", "left"),
         partial(_cut_windows, width=width),
@@ -68,7 +67,8 @@ def remove_repeated_passages(
 def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
@@ -104,16 +104,11 @@ def _cut_windows(rows: pa.RecordBatch, width: int) -> Columns:
     starts = _uncleared_windows(rows, words, width)
     has_id = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)
     removed = covered(starts, starts + width, len(words)) & np.repeat(has_id, words.counts)
-    stays = (~removed).tobytes()
-    texts = rows["text"].cast(pa.large_binary()).to_pylist()
     return {
         "doc_id": rows["doc_id"],
         "n_words": words.counts,
         "n_removed": words.sum_by_text(removed),
-        "kept_text": [
-            b" ".join(compress(text.split(), stays[first:end]))
-            for text, first, end in zip(texts, words.first, words.first[1:])
-        ],
+        "kept_text": words.texts_without(removed),
     }
 
 
@@ -123,7 +118,8 @@ def _locate(
     """The document and stretch of the ``sizes`` windows from each of ``starts`` on."""
     owners = words.owners()[starts]
     first = starts - words.first[owners]
-    return {"doc_id": rows["doc_id"].take(owners), "stretch": first << _STRETCH_BITS | first + sizes}
+    stretches = first << _STRETCH_BITS | first + sizes
+    return {"doc_id": rows["doc_id"].take(owners), "stretch": stretches}
 
 
 def _uncleared_windows(rows: pa.RecordBatch, words: Words, width: int) -> np.ndarray:

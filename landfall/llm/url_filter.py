@@ -43,19 +43,21 @@ SITE_RULES = (
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
-    """The lower-cased host and the path of an address; both empty if it is null or has no ``://``."""
+    """An address's lower-cased host and its path; both empty if it is null or lacks ``://``."""
     text, parts = F.coalesce(F.col(url).cast("string"), F.lit("")), "://([^/?#]*)([^?#]*)"
     return lower_ascii(F.regexp_extract(text, parts, 1)), F.regexp_extract(text, parts, 2)
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PipelineModel:
-    """Fit on at most ``max_examples`` rows of ``url`` and ``blocked``; rows with a null don't count."""
+    """Fit on at most ``max_examples`` rows of ``url`` and ``blocked`` that have no null."""
     rows = bounded_sample(labelled.select("url", "blocked").dropna(), max_examples, "url")
     if rows.isEmpty():
         raise ValueError("The model needs labelled addresses to learn from")
     examples = rows.select(_grams(*host_and_path()), F.col("blocked").cast("double").alias("label"))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    regression = LogisticRegression(regParam=3e-4, standardization=False, family="binomial", tol=1e-3)
+    regression = LogisticRegression(
+        family="binomial", regParam=3e-4, standardization=False, tol=1e-3
+    )
     return Pipeline(stages=[hashing, regression]).fit(examples)
 
 

@@ -50,7 +50,8 @@ class Words:
         is_space = (self.data == ord(" ")) | ((self.data >= 0x09) & (self.data <= 0x0D))
         edges = np.flatnonzero(np.diff(is_space, prepend=True))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
-        self.first = np.searchsorted(self.starts, offsets + np.arange(len(offsets)))
+        self._text_starts = offsets + np.arange(len(offsets))
+        self.first = np.searchsorted(self.starts, self._text_starts)
         self.counts = np.diff(self.first)
 
     def __len__(self) -> int:
@@ -91,3 +92,12 @@ class Words:
         sizes = self.ends[words] - self.starts[words]
         letters = self.data[ranges(self.starts[words], sizes)]
         return binaries(letters, offsets_of(sizes)).cast(pa.string())
+
+    def texts_without(self, is_cut: np.ndarray) -> pa.Array:
+        """The texts without the flagged words and the white space that follows each of them."""
+        text_ends = self._text_starts[1:] - 1
+        next_starts = np.append(self.starts, len(self.data))[1:]
+        cut_sizes = (np.minimum(next_starts, text_ends[self.owners()]) - self.starts) * is_cut
+        left = np.delete(self.data, np.concatenate([text_ends, ranges(self.starts, cut_sizes)]))
+        sizes = text_ends - self._text_starts[:-1] - self.sum_by_text(cut_sizes)
+        return binaries(left, offsets_of(sizes)).cast(pa.string())

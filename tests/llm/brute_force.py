@@ -53,7 +53,8 @@ def without_repeats(texts: Texts, width: int) -> list[tuple[int, int, int, str]]
         found = words(text)
         starts = [at for at, window in enumerate(windows(found, width)) if counts[window] > 1]
         gone = {at + step for at in starts for step in range(width)}
-        kept = " ".join(word for at, word in enumerate(found) if at not in gone)
+        indent, *gaps = re.split(r"[^\x20\x09-\x0D]+", text or "")
+        kept = indent + "".join(found[at] + gap for at, gap in enumerate(gaps) if at not in gone)
         rows.append((doc_id, len(found), len(gone), kept))
     return rows
 

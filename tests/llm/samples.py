@@ -40,7 +40,8 @@ def prose(seed: int, n_words: int) -> str:
 def edited(text: str, share: float, seed: int) -> str:
     """A text with about a share of its words replaced."""
     random = Random(seed)
-    return " ".join(f"w{random.getrandbits(30)}" if random.random() < share else w for w in text.split())
+    words = (f"w{random.getrandbits(30)}" if random.random() < share else w for w in text.split())
+    return " ".join(words)
 
 
 def numbered(texts: list[str | None]) -> Texts:

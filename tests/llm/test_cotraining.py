@@ -29,7 +29,7 @@ def test_regression_and_calibration_recover_known_odds():
 def test_the_text_view_teaches_the_metadata_view_about_sites_without_labels(spark):
     random = Random(0)
     good = {doc_id: random.random() < 0.5 for doc_id in range(600)}
-    texts = {i: prose(i, 80) if is_good else prose(i, 80).replace(" ", "$$ ") for i, is_good in good.items()}
+    texts = {i: prose(i, 80).replace(" ", " " if good[i] else "$$ ") for i in good}
     sites = [(i, f"{'known' if i < 200 else 'new'}-{is_good}") for i, is_good in good.items()]
     labels = [(i, int(good[i])) for i in range(200)]
     inputs = documents(spark, texts), frame(spark, METADATA, sites), frame(spark, LABELS, labels)

@@ -68,8 +68,8 @@ def test_a_model_may_be_empty_but_not_too_large(spark):
 
 
 def test_held_out_documents_of_a_corpus_are_identified(spark, odd_dir):
-    truth = {i: lang for i, lang, text in table_rows(odd_dir, "documents", "doc_id", "lang", "text") if text}
-    right = []
+    docs = table_rows(odd_dir, "documents", "doc_id", "lang", "text")
+    truth, right = {doc_id: lang for doc_id, lang, text in docs if text}, []
     for doc_id, held_out, predicted, _ in rows_of(language_predictions(spark, odd_dir)):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         if held_out and truth.get(doc_id):

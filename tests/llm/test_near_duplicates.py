@@ -33,7 +33,8 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_are_pruned():
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**24 * (1 - grid) ** 8
-    assert Similarity().posteriors(32)[24] == pytest.approx(density[grid > 0.8].sum() / density.sum())
+    tail = density[grid > 0.8].sum() / density.sum()
+    assert Similarity().posteriors(32)[24] == pytest.approx(tail)
 
 
 def test_a_lower_miss_probability_takes_more_bands_and_prunes_later():
@@ -72,4 +73,5 @@ def test_a_large_family_costs_one_link_per_member(spark, monkeypatch):
 
 
 def test_a_corpus_matches_brute_force(spark, odd_dir):
-    assert_rows(near_duplicate_groups(spark, odd_dir), brute_force.near_groups(texts_in(odd_dir), 2))
+    expected = brute_force.near_groups(texts_in(odd_dir), 2)
+    assert_rows(near_duplicate_groups(spark, odd_dir), expected)

@@ -26,7 +26,8 @@ from tests.llm.samples import PROSE
 from tests.raw_data import frame
 
 SCHEMA = "doc_id bigint, text string, url string"
-ROWS = [*[(1, PROSE, "http://example.com/")] * 2, (2, None, None), (3, "", ""), (None, "lost", "x")]
+ROWS = [(1, PROSE, "http://example.com/")] * 2
+ROWS += [(2, None, None), (3, "", ""), (None, "lost", "x"), (4, "damaged", "://")]
 # Names that operators use on the way, and one that needs quoting.
 WORKING_NAMES = (
     *("words", "label", "features", "probability", "prediction", "grams", "page", "row", "rank"),
@@ -42,7 +43,9 @@ OPERATORS = {
         labels=frame(spark, "doc_id bigint, quality int", [(1, 1), (2, 0)]),
         training=CoTraining(rounds=1),
     ),
-    "secrets": lambda spark: partial(scan_secrets, formats=infer_formats(labelled_tokens(spark, 30))),
+    "secrets": lambda spark: partial(
+        scan_secrets, formats=infer_formats(labelled_tokens(spark, 30))
+    ),
     "decontamination": lambda spark: partial(
         find_contamination, benchmark=frame(spark, "item_id int, text string", [(1, PROSE[:99])])
     ),
@@ -64,16 +67,21 @@ OPERATORS = {
 
 
 def as_texts(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.select(*(F.col(name).cast("string") for name in columns if name != "ids"))
+    return rows.select(*(F.hex(F.col(name).cast("string")) for name in columns))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operator_on_odd_tables(spark, monkeypatch, name):
     plans, writer = [], files.parquet_writer
-    monkeypatch.setattr(
-        files, "parquet_writer", lambda rows, *more: plans.append(plan_of(rows)) or writer(rows, *more)
-    )
-    operator, docs = OPERATORS[name](spark), frame(spark, SCHEMA, ROWS)
+
+    def watched_writer(rows: DataFrame, *options: object):
+        plans.append(plan_of(rows))
+        return writer(rows, *options)
+
+    monkeypatch.setattr(files, "parquet_writer", watched_writer)
+    # The last text gets bytes that are not UTF-8, made up for the test.
+    damaged = F.expr("if(doc_id = 4, concat(text, string(x'ff20e282')), text)")
+    operator, docs = OPERATORS[name](spark), frame(spark, SCHEMA, ROWS).withColumn("text", damaged)
     result = operator(docs)
     assert_rows(result.select("doc_id"), [row[:1] for row in ROWS])
 

@@ -71,9 +71,9 @@ def test_another_kind_of_model_is_given_whole_texts():
 @given(st.lists(st.integers(1, 16), max_size=80))
 def test_the_plan_from_counts_fills_sequences_as_best_fit_decreasing_does(lengths):
     slots = [
-        (s.first_sequence + n // s.per_sequence, s.first_offset + n % s.per_sequence * s.length, s.length)
-        for s in plan_slots(Counter(lengths), 16)
-        for n in range(s.n_pieces)
+        (sequence + n // each, offset + n % each * length, length)
+        for length, _, n_pieces, sequence, each, offset in plan_slots(Counter(lengths), 16)
+        for n in range(n_pieces)
     ]
     assert fills(slots) == brute_force.best_fit_decreasing(lengths, 16)
 

@@ -70,14 +70,16 @@ def test_held_out_sentences_are_judged_well(spark, model):
     n_true = n_taken = n_right = 0
     for pair in sentences.select("spans", "personal_data").collect():
         true, taken = ({at for s in spans for at in range(s.start, s.end)} for spans in pair)
-        n_true, n_taken, n_right = n_true + len(true), n_taken + len(taken), n_right + len(true & taken)
+        n_true += len(true)
+        n_taken += len(taken)
+        n_right += len(true & taken)
     assert n_right / n_true > 0.93
     assert n_right / n_taken > 0.93
 
 
 def test_training_needs_examples(spark):
     with pytest.raises(ValueError, match="too few proposals"):
-        train_span_model(labelled_sentences(spark, 10).withColumn("text", F.lit(None).cast("string")))
+        train_span_model(labelled_sentences(spark, 10).withColumn("text", F.lit("no numbers")))
 
 
 def test_a_corpus_matches_brute_force_and_clean_documents_are_left_alone(spark, odd_dir):

@@ -56,11 +56,12 @@ def test_each_stage_takes_effect_and_keeps_columns_that_clash_with_its_own(spark
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_accepts_null_texts_and_no_rows(spark, corpus, name, stage):
     docs = read_table(spark, corpus, "documents")
-    assert len(stage(spark, docs.where("text IS NULL"), corpus).collect()) == (name != "quality_rules")
+    left = stage(spark, docs.where("text IS NULL"), corpus).collect()
+    assert len(left) == (0 if name == "quality_rules" else 1)
     assert not stage(spark, docs.where("doc_id < 0"), corpus).collect()
 
 
-def test_the_packed_tokens_spell_the_cleaned_texts_despite_lost_executors(spark, corpus, monkeypatch):
+def test_the_tokens_spell_the_cleaned_texts_despite_lost_executors(spark, corpus, monkeypatch):
     save, shared = DataFrameWriter.save, Path(spark.conf.get("spark.checkpoint.dir"))
 
     def save_after_a_loss(writer: DataFrameWriter, path: str) -> None:
@@ -78,3 +79,13 @@ def test_the_packed_tokens_spell_the_cleaned_texts_despite_lost_executors(spark,
     decode = Tokenizer.from_file(default_tokenizer_file()).decode
     assert {doc_id: decode(tokens[:-1]) for doc_id, tokens in ids.items()} == CLEANED
     assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_the_command_line_writes_sequences_and_leaves_no_steps(spark, corpus, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    corpus_pipeline.main([corpus, str(tmp_path / "sequences")])
+    sequences = pq.read_table(tmp_path / "sequences").to_pylist()
+    assert all(len(row["ids"]) == 4 * sum(row["lengths"]) <= 4096 for row in sequences)
+    assert {doc_id for row in sequences for doc_id in row["doc_ids"]} == CLEANED.keys()
+    assert set(shared.iterdir()) == before

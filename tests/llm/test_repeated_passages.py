@@ -72,5 +72,5 @@ def test_repeated_rows_are_copies_and_a_row_without_an_id_is_left_alone(spark):
 
 def test_a_corpus_matches_brute_force(spark, odd_dir):
     expected = brute_force.without_repeats(texts_in(odd_dir), 35)
-    digests = [(*counts, brute_force.sha256(kept)) for *counts, kept in expected]
+    digests = [(*n, brute_force.sha256(" ".join(brute_force.words(kept)))) for *n, kept in expected]
     assert_rows(repeated_passage_counts(spark, odd_dir), digests)

@@ -60,7 +60,8 @@ def test_a_new_format_is_learnt_from_its_examples(spark):
 
 def test_pattern_matches_are_those_of_brute_force(spark, formats):
     random = Random(0)
-    parts = [*"=: '\"\né\U0001f6eb", "Token", "API_KEY", "toKen", "ſecret", "abc", "abcdef", HEX, ACCESS]
+    parts = [*"=: '\"\né\U0001f6eb", "Token", "API_KEY", "toKen", "ſecret"]
+    parts += ["abc", "abcdef", HEX, ACCESS]
     mixed = ["".join(random.choices(parts, k=40)) for _ in range(300)]
     texts = numbered([*ODD_TEXTS, *mixed, HEX[1:], ACCESS[:-1], f"{HEX} " * 20_000])
     scanned = scan_secrets(documents(spark, texts), formats)

@@ -9,11 +9,11 @@ from landfall.llm.batches import slices
 from landfall.llm.words import Words, window_hashes
 from tests.llm import brute_force
 
-TEXTS = st.lists(st.text("aaaaaaaaab \n\t\x00é\u00a0\U0001f6eb", max_size=90), min_size=1, max_size=6)
+TEXT = st.text("aaaaaaaaab \n\t\x00é\u00a0\U0001f6eb", max_size=90)
 
 
 @settings(deadline=None)
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1, max_size=6))
 def test_words_are_found_and_equal_words_alone_share_a_hash(texts):
     words = Words(pa.array(["sliced off", *texts])[1:])
     expected = [brute_force.words(text) for text in texts]
