@@ -69,7 +69,7 @@ def test_the_tokens_spell_the_cleaned_texts_despite_lost_executors(spark, corpus
         save(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_after_a_loss)
-    before = set(shared.iterdir())
+    before = set(shared.rglob("step-*"))
     packed = corpus_pipeline.run(spark, corpus)
     lose_executor(spark)
 
@@ -78,14 +78,14 @@ def test_the_tokens_spell_the_cleaned_texts_despite_lost_executors(spark, corpus
         ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
     decode = Tokenizer.from_file(default_tokenizer_file()).decode
     assert {doc_id: decode(tokens[:-1]) for doc_id, tokens in ids.items()} == CLEANED
-    assert len(set(shared.iterdir()) - before) == 1
+    assert len(set(shared.rglob("step-*")) - before) == 1
 
 
 def test_the_command_line_writes_sequences_and_leaves_no_steps(spark, corpus, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
+    before = set(shared.rglob("step-*"))
     corpus_pipeline.main([corpus, str(tmp_path / "sequences")])
     sequences = pq.read_table(tmp_path / "sequences").to_pylist()
     assert all(len(row["ids"]) == 4 * sum(row["lengths"]) <= 4096 for row in sequences)
     assert {doc_id for row in sequences for doc_id in row["doc_ids"]} == CLEANED.keys()
-    assert set(shared.iterdir()) == before
+    assert set(shared.rglob("step-*")) == before
