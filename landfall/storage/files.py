@@ -83,6 +83,15 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder that Hadoop removes when the application's process ends."""
+    path = join(parent, uuid4().hex)
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

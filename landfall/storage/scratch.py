@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.storage import files
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+# This run's own folder for steps, inside each shared folder that it has used.
+_run_folders: dict[str, str] = {}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -37,8 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def new_step(spark: SparkSession) -> str:
-    """An unused path for an intermediate result, inside any open block of temporary steps."""
-    return files.join(_step_folder.get() or shared_folder(spark), f"step-{uuid4().hex}")
+    """An unused path for an intermediate result.
+
+    It lasts as long as the innermost open block of temporary steps, or else as the application.
+    """
+    folder = _step_folder.get()
+    if folder is None:
+        shared = shared_folder(spark)
+        if shared not in _run_folders:
+            _run_folders[shared] = files.folder_until_exit(spark, shared)
+        folder = _run_folders[shared]
+    return files.join(folder, f"step-{uuid4().hex}")
 
 
 def materialize(

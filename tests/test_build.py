@@ -109,6 +109,15 @@ def test_a_hot_partition_is_split_into_sorted_files_without_a_cache(spark, mediu
         assert days == sorted(days)
 
 
+def test_a_lake_lives_on_a_file_system_that_only_hadoop_can_open(spark, awkward_dir, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    for name, folder in (("raw", awkward_dir), ("out", tmp_path)):
+        hadoop.set(f"fs.viewfs.mounttable.store.link./{name}", Path(folder).as_uri())
+    raw, root = "viewfs://store/raw", "viewfs://store/out/lake"
+    for job in ("build_lake", "merge_arrival_updates"):
+        assert_matches_sql(JOBS[job](spark, raw, root), definition(job), awkward_dir)
+
+
 def test_an_existing_table_is_not_overwritten(spark, settings, lake):
     before = data_files(local(lake))
     with pytest.raises(FileExistsError):
