@@ -2,7 +2,7 @@
 
 Recompression gives each window of words an anchor, a high-level symbol that all equal windows
 share. Spark counts the anchors, which are some ten times fewer than the windows. An anchor that
-occurs once clears all its windows. The rest are verified by counting 128-bit fingerprints of
+occurs once clears all its windows. The rest are verified by counting 96-bit fingerprints of
 their whole word sequences.
 
 Both counts ask only what occurs *once*, and such a key carries its one place with it. So no count
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, covered, map_texts
-from landfall.llm.corpus import identified_texts, read_table, store, store_result, valid_text
+from landfall.llm.corpus import identified_texts, read_table, store, valid_text
 from landfall.llm.recompression import find_anchors
 from landfall.llm.words import Words, combine, window_hashes
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 6
 
-# A stretch of consecutive windows is one number: the first start, then the end of the starts.
+# A stretch of consecutive windows is one number: the first start, then how many there are.
 _STRETCH_BITS = 32
 
 
@@ -41,24 +41,19 @@ def remove_repeated_passages(
     A null text has no words. Repeated rows are copies of each other, and rows with one id must have
     one text. A row without an id is compared with nothing and keeps its words.
     """
-    texts = identified_texts(docs)
-
-    def find_single_windows() -> DataFrame:
-        anchor = partial(_anchor_windows, width=width, anchor_words=anchor_words)
-        anchors = map_texts(texts, anchor, "symbol long, doc_id long, stretch long")
-        cleared = store(_occurring_once(anchors, "symbol"))
-        suspects = map_texts(
-            texts.join(cleared.hint("shuffle_hash"), "doc_id", "left"),
-            partial(_fingerprint_windows, width=width),
-            "high long, low long, doc_id long, stretch long",
-        )
-        singles = cleared.unionByName(_occurring_once(suspects, "high", "low"))
-        return singles.groupBy("doc_id").agg(F.flatten(F.collect_list("single")).alias("single"))
-
-    singles = store_result(docs.sparkSession, find_single_windows)
+    anchor = partial(_anchor_windows, width=width, anchor_words=anchor_words)
+    anchors = map_texts(identified_texts(docs), anchor, "symbol long, doc_id long, stretch long")
+    cleared = store(_occurring_once(anchors, "symbol"))
+
+    # Both uses of these rows read one shuffle of the texts.
     rows = docs.select(F.col("doc_id").cast("long"), valid_text())
+    marked = rows.join(cleared.hint("shuffle_hash"), "doc_id", "left")
+    fingerprint = partial(_fingerprint_windows, width=width)
+    suspects = map_texts(marked, fingerprint, "high long, low int, doc_id long, stretch long")
+    verified = _occurring_once(suspects, "high", "low").withColumnRenamed("single", "verified")
+    single = F.flatten(F.array_compact(F.array("single", "verified"))).alias("single")
     return map_texts(
-        rows.join(singles.hint("shuffle_hash"), "doc_id", "left"),
+        marked.join(verified.hint("shuffle_hash"), "doc_id", "left").select(*rows.columns, single),
         partial(_cut_windows, width=width),
         "doc_id long, n_words long, n_removed long, kept_text string",
     )
@@ -96,14 +91,13 @@ def _fingerprint_windows(rows: pa.RecordBatch, width: int) -> Columns:
     words = Words(rows["text"])
     starts, hashes = _uncleared_windows(rows, words, width), words.hashes()
     high, low = (window_hashes(combine(hashes, seed), width)[starts] for seed in (1, 2))
-    return {"high": high.view(np.int64), "low": low.view(np.int64), **_locate(rows, words, starts)}
+    return {"high": high.view(np.int64), "low": low.astype("i4"), **_locate(rows, words, starts)}
 
 
 def _cut_windows(rows: pa.RecordBatch, width: int) -> Columns:
     words = Words(rows["text"])
     starts = _uncleared_windows(rows, words, width)
-    has_id = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-    removed = covered(starts, starts + width, len(words)) & np.repeat(has_id, words.counts)
+    removed = covered(starts, starts + width, len(words))
     return {
         "doc_id": rows["doc_id"],
         "n_words": words.counts,
@@ -118,14 +112,15 @@ def _locate(
     """The document and stretch of the ``sizes`` windows from each of ``starts`` on."""
     owners = words.owners()[starts]
     first = starts - words.first[owners]
-    stretches = first << _STRETCH_BITS | first + sizes
+    stretches = first << _STRETCH_BITS | sizes
     return {"doc_id": rows["doc_id"].take(owners), "stretch": stretches}
 
 
 def _uncleared_windows(rows: pa.RecordBatch, words: Words, width: int) -> np.ndarray:
-    """The starts of the windows outside the stretches that are known to occur once."""
-    first, end = np.divmod(rows["single"].flatten().to_numpy(), 1 << _STRETCH_BITS)
+    """The window starts of rows with an id, outside the stretches that are known to occur once."""
+    first, sizes = np.divmod(rows["single"].flatten().to_numpy(), 1 << _STRETCH_BITS)
     n_stretches = pc.list_value_length(rows["single"]).fill_null(0).to_numpy()
-    base = np.repeat(words.first[:-1], n_stretches)
+    first += np.repeat(words.first[:-1], n_stretches)
+    has_id = np.repeat(np.asarray(rows["doc_id"].is_valid()), words.counts)
     starts = words.window_starts(width)
-    return starts[~covered(base + first, base + end, len(words))[starts]]
+    return starts[(has_id & ~covered(first, first + sizes, len(words)))[starts]]
