@@ -24,6 +24,7 @@ END_ID = 2
 
 # The more text is encoded at once, the more of its words are repeats.
 _SLICE_BYTES = 6 << 20
+_BLOCKS_PER_PARTITION = 4
 
 
 class Slots(NamedTuple):
@@ -98,12 +99,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """
     spark = pieces.sparkSession
     pieces = store(pieces.drop("sequence_id", "offset"))
-    plan = plan_slots(dict(pieces.groupBy("length").count().collect()), capacity)
-    columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
+    histogram = dict(pieces.groupBy("length").count().collect())
+    columns = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields)).T
     slots = spark.createDataFrame(pa.table(list(columns), Slots._fields))
 
     place = F.col("rank") - F.col("first_rank")
-    placed = _rank_within_length(pieces).join(F.broadcast(slots), "length")
+    placed = _rank_within_length(pieces, histogram).join(F.broadcast(slots), "length")
     placed = placed.withColumn("place", place).where("place >= 0 AND place < n_pieces")
     return placed.selectExpr(
         "row.*",
@@ -147,10 +148,15 @@ def _cut(rows: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) ->
     }
 
 
-def _rank_within_length(pieces: DataFrame) -> DataFrame:
-    """Each piece as a struct ``row``, with its ``length`` and its ``rank`` from 0 in that length."""
-    n_blocks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_blocks)).alias("block")
+def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece as a struct ``row``, with its ``length`` and its ``rank`` from 0 in that length.
+
+    The lengths share a few blocks per shuffle partition in proportion to their pieces.
+    """
+    counts = np.array([histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)])
+    n_partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = 1 + counts * (_BLOCKS_PER_PARTITION * n_partitions) // max(counts.sum(), 1)
+    block = F.pmod(F.xxhash64("doc_id", "piece"), F.get(F.lit(n_blocks), "length")).alias("block")
     blocked = pieces.select(F.struct("*").alias("row"), "length", block)
     earlier = Window.partitionBy("length").orderBy("block")
     blocks = blocked.groupBy("length", "block").count()
