@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landfall.llm.batches import slices
+from landfall.llm.batches import offsets_of, slices
 from landfall.llm.words import Words, combine, mix, window_hashes
 
 _SHINGLES_AT_ONCE = 512
@@ -94,12 +94,25 @@ class Sketches:
             others, matches = others[matches >= fewest], matches[matches >= fewest]
         return others
 
-    def are_linked(self, text: int, other: int) -> bool:
-        """Whether the full sets of two texts reach the threshold."""
-        both = np.sort(np.concatenate([self.sets[text], self.sets[other]]), kind="stable")
-        n_common = int(np.count_nonzero(both[1:] == both[:-1]))
+    def linked(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Those of the survivors whose full sets reach the threshold with the one text's."""
+        others = self.survivors(text, others)
+        if not len(others) or not len(self.sets[text]):
+            return others[:0]
+        numbered, sizes, is_own = self._numbered_sets
+        is_own[numbered[text]] = True
+        hits = is_own[np.concatenate([numbered[other] for other in others.tolist()])]
+        is_own[numbered[text]] = False
+        n_common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1])
         needed, out_of = self._threshold.as_integer_ratio()
-        return n_common > 0 and n_common * out_of >= (len(both) - n_common) * needed
+        return others[n_common * out_of >= (sizes[text] + sizes[others] - n_common) * needed]
+
+    @cached_property
+    def _numbered_sets(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The sets with their shingles numbered from 0, their sizes, and a flag per shingle."""
+        shingles, numbers = np.unique(np.concatenate(self.sets), return_inverse=True)
+        sizes = np.array([len(members) for members in self.sets])
+        return np.split(numbers, np.cumsum(sizes)[:-1]), sizes, np.zeros(len(shingles), bool)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

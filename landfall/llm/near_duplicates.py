@@ -149,10 +149,7 @@ def _test_leaders(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
     coded = pa.concat_arrays([rows["text"], rows["leader_text"].fill_null("")]).dictionary_encode()
     sketches = Sketches(coded.dictionary, similarity)
     own, leading = coded.indices.to_numpy().reshape(2, -1)
-    linked = [
-        any(sketches.are_linked(text, other) for other in sketches.survivors(text, leader))
-        for text, leader in zip(own, leading[:, None])
-    ]
+    linked = [len(sketches.linked(*pair)) for pair in zip(own, leading[:, None])]
     return {
         "doc_id": rows["doc_id"],
         "leader": rows["leader"],
@@ -171,8 +168,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     links = []
     for text in few:
         others = many[text + 1 :] if blocks[0] == blocks[-1] else many
-        for other in sketches.survivors(text, others[labels[others] != labels[text]]):
-            if labels[other] != labels[text] and sketches.are_linked(text, other):
-                links.append((labels[text], labels[other]))
-                labels[labels == labels[text]] = labels[other]
+        linked = sketches.linked(text, others[labels[others] != labels[text]])
+        for label in np.unique(labels[linked]):
+            links.append((labels[text], label))
+            labels[labels == label] = labels[text]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
