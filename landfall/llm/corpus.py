@@ -43,6 +43,16 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.drop(*added).join(results, "doc_id", "left")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate by an integer ``key``, so that Spark can split a hot key.
+
+    Adaptive execution splits only a join between two plain shuffles. Comparing the complements of
+    the keys gives the aggregate a shuffle of its own.
+    """
+    flipped = summary.withColumn("_flipped", F.bitwise_not(key)).drop(key)
+    return rows.join(flipped, F.bitwise_not(key) == F.col("_flipped")).drop("_flipped")
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a step to the shared folder, free its shuffle files and read it back."""
     with temporary_defaults(rows.sparkSession, _RELEASE_SHUFFLES):

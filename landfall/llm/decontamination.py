@@ -51,10 +51,9 @@ def find_contamination(
     """
 
     def search() -> DataFrame:
-        windows = store(_item_windows(benchmark, window_words))
+        windows = store(_distinct_windows(benchmark, window_words))
         texts = identified_texts(docs).select("doc_id", compared_words().alias("words"))
-        hits = store(_find_windows(texts, windows, window_words, block_shingles))
-        return _summarize(hits, windows)
+        return _summarize(_find_windows(texts, windows, window_words, block_shingles))
 
     found = with_results(docs, store_result(docs.sparkSession, search))
     return found.withColumns(
@@ -90,32 +89,28 @@ def compared_words() -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each ``item_id`` with each of its windows, a ``phrase`` of words."""
+def _distinct_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each window as a ``phrase`` of words, with the ``item_ids`` that have it."""
     items = benchmark.select(F.col("item_id").cast("string"), compared_words().alias("words"))
     starts = items.where(F.size("words") > 0).withColumn("start", _each_start("words", width))
     phrase = F.slice("words", F.col("start") + 1, width)
-    return starts.select("item_id", phrase.alias("phrase")).distinct()
+    return starts.groupBy(phrase.alias("phrase")).agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _find_windows(texts: DataFrame, windows: DataFrame, width: int, block_size: int) -> DataFrame:
-    """Every occurrence of a window, as ``doc_id``, ``start`` and ``phrase``."""
-    phrases = windows.select("phrase").distinct()
-    shingles = store(
-        phrases.withColumn("offset", _each_start("phrase", SHINGLE_WORDS)).withColumn(
-            "shingle", _shingle("phrase", "offset", SHINGLE_WORDS)
-        )
-    )
+    """Every occurrence of a window, as ``doc_id``, ``hit_words`` and ``item_ids``."""
+    offsets = windows.withColumn("offset", _each_start("phrase", SHINGLE_WORDS))
+    shingles = offsets.withColumn("shingle", _shingle("phrase", "offset", SHINGLE_WORDS))
     size = F.least(F.size("phrase"), F.lit(SHINGLE_WORDS))
-    sizes = sorted(row[0] for row in shingles.select(size).distinct().collect()) or [1]
+    sizes = sorted(windows.agg(F.collect_set(size)).first()[0]) or [1]
 
-    counts = store(_occurrences(texts, shingles, sizes, block_size).groupBy("shingle").count())
+    counts = _occurrences(texts, shingles, sizes, block_size).groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle")
     prefixes = store(
         shingles.join(counts, "shingle", "left")
-        .groupBy("phrase")
+        .groupBy("phrase", "item_ids")
         .agg(F.min(rarity).alias("rarest"))
-        .select("phrase", "rarest.*")
+        .select("phrase", "item_ids", "rarest.*")
         .where("count > 0")
     )
 
@@ -132,7 +127,8 @@ def _find_windows(texts: DataFrame, windows: DataFrame, width: int, block_size:
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     stretch = F.when(fits, F.slice("nearby", start - F.col("around") + 1, length))
     matches = probes.join(prefixes, "shingle").where(stretch == F.col("phrase"))
-    return matches.select("doc_id", start.alias("start"), "phrase")
+    places = F.sequence(start, start + length - 1)
+    return matches.select("doc_id", places.alias("hit_words"), "item_ids")
 
 
 def _occurrences(
@@ -148,18 +144,11 @@ def _occurrences(
     return union_all(places.join(F.broadcast(block), "shingle", "left_semi") for block in blocks)
 
 
-def _summarize(hits: DataFrame, windows: DataFrame) -> DataFrame:
-    places = F.sequence("start", F.col("start") + F.size("phrase") - 1)
-    words = hits.select("doc_id", F.explode(places).alias("place"))
-    items = hits.select("doc_id", "phrase").distinct().join(windows, "phrase").drop("phrase")
-    return (
-        words.unionByName(items, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("place")).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
+def _summarize(hits: DataFrame) -> DataFrame:
+    def merged(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+
+    return hits.groupBy("doc_id").agg(merged("hit_words"), merged("item_ids"))
 
 
 def _each_start(words: str, width: int) -> Column:

@@ -6,7 +6,7 @@
    settles a family of copies in one comparison per member, however large it is.
 4. Bucket mates that are not yet known to belong together meet in *tiles*, pairs of blocks of
    bounded size. A tile returns only the links that join something new.
-5. The connected components of all links are the groups.
+5. The groups are the connected components of the links, in which a family is a single node.
 """
 
 from functools import partial
@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, list_rows, map_texts
-from landfall.llm.corpus import identified_texts, read_table, store, store_result, with_results
+from landfall.llm.corpus import (
+    identified_texts,
+    join_summary,
+    read_table,
+    store,
+    store_result,
+    with_results,
+)
 from landfall.llm.minhash import Similarity, Sketches
 from landfall.operators.graph import connected_components
 
@@ -49,7 +56,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group(texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Aggregates are stored before they are joined back, so that Spark can split hot join keys."""
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
     sketches = store(map_texts(texts, partial(_sketch, similarity=similarity), schema))
     originals = store(
@@ -59,16 +65,17 @@ def _group(texts: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     )
     seats = _shared_buckets(originals)
     followers = _follow_leaders(seats, texts, similarity)
-    to_leaders = followers.where("label != doc_id").selectExpr("label AS a", "doc_id AS b")
-    links = to_leaders.unionByName(_link_in_tiles(seats, followers, similarity, block_shingles))
-
-    components = connected_components(links)
-    least = store(components.groupBy("component").agg(F.min("node").alias("least")))
-    by_digest = (
-        originals.selectExpr("digest", "doc_id AS node")
-        .join(components.join(least, "component"), "node", "left")
-        .selectExpr("digest", "coalesce(least, node) AS least")
-    )
+    labels = followers.select(F.col("label").alias("doc_id"))
+    # A leader may follow another in turn, which ties their families together.
+    ties = followers.where("label != doc_id").join(labels, "doc_id", "left_semi")
+    links = _link_in_tiles(seats, followers, similarity, block_shingles)
+    components = connected_components(links.union(ties.select("label", "doc_id")))
+
+    members = followers.join(components.withColumnRenamed("node", "label"), "label", "left")
+    members = members.selectExpr("doc_id", "coalesce(component, label) AS component")
+    least = members.groupBy("component").agg(F.min("doc_id").alias("least"))
+    by_digest = originals.join(join_summary(members, least, "component"), "doc_id", "left")
+    by_digest = by_digest.selectExpr("digest", "coalesce(least, doc_id) AS least")
     return (
         sketches.join(by_digest, "digest", "left")
         .groupBy("doc_id")
@@ -82,15 +89,16 @@ def _group(texts: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """Who sits in each ``bucket`` of two or more, with the total size of that one's buckets."""
     seats = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = store(seats.groupBy("bucket").count().where("count > 1"))
+    shared = join_summary(seats, seats.groupBy("bucket").count().where("count > 1"), "bucket")
     n_mates = F.sum("count").over(Window.partitionBy("doc_id"))
-    return store(seats.join(shared, "bucket").select("bucket", "doc_id", n_mates.alias("n_mates")))
+    return store(shared.select("bucket", "doc_id", n_mates.alias("n_mates")))
 
 
 def _follow_leaders(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each seated document with its text, and a ``label``: its leader if linked, or else itself."""
-    best = store(seats.groupBy("bucket").agg(F.max(F.struct("n_mates", "doc_id")).alias("best")))
-    leaders = seats.join(best, "bucket").groupBy("doc_id").agg(F.max("best").doc_id.alias("leader"))
+    best = seats.groupBy("bucket").agg(F.max(F.struct("n_mates", "doc_id")).alias("best"))
+    choices = join_summary(seats, best, "bucket").groupBy("doc_id")
+    leaders = choices.agg(F.max("best").doc_id.alias("leader"))
     suspects = store(texts.join(leaders.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]))
     return store(
         map_texts(
@@ -111,18 +119,16 @@ def _link_in_tiles(
     """
     followers = followers.withColumn("camp", F.xxhash64("leader", F.expr("label = leader")))
     n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
-    camps = store(followers.groupBy("camp").agg(n_blocks))
+    camps = followers.groupBy("camp").agg(n_blocks)
     block = F.xxhash64("camp", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-    placed = followers.join(camps, "camp").select("doc_id", "label", block)
+    placed = join_summary(followers, camps, "camp").select("doc_id", "label", block)
     seated = store(seats.drop("n_mates").join(placed, "doc_id"))
-    present = store(
-        seated.groupBy("bucket", F.col("block").alias("other")).agg(
-            F.min("label").alias("lowest"), F.max("label").alias("highest")
-        )
+    present = seated.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.min("label").alias("lowest"), F.max("label").alias("highest")
     )
     pair = "block", "other"
     trips = (
-        seated.join(present, "bucket")
+        join_summary(seated, present, "bucket")
         .where("lowest != label OR highest != label")
         .select("doc_id", "block", F.least(*pair).alias("one"), F.greatest(*pair).alias("two"))
         .distinct()

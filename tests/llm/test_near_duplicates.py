@@ -57,7 +57,7 @@ def test_groups_match_brute_force(spark, width, block_shingles):
     assert_rows(grouped.select(*RESULT), brute_force.near_groups(texts, width))
 
 
-def test_a_large_family_costs_one_link_per_member(spark, monkeypatch):
+def test_a_large_family_is_settled_by_its_leader_alone(spark, monkeypatch):
     counted, components = [], near_duplicates.connected_components
 
     def counting(links):
@@ -69,7 +69,7 @@ def test_a_large_family_costs_one_link_per_member(spark, monkeypatch):
     texts = {number: f"{original} copy-{number}" for number in range(3000)}
     grouped = group_near_duplicates(documents(spark, texts))
     assert_rows(grouped.groupBy("component_id").count(), [(0, 3000)])
-    assert counted == [2999]
+    assert counted == [0]
 
 
 def test_a_corpus_matches_brute_force(spark, odd_dir):

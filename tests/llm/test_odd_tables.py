@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.compression_bands import judge_compression
-from landfall.llm.corpus import bounded_sample
+from landfall.llm.corpus import bounded_sample, join_summary
 from landfall.llm.cotraining import CoTraining, score_quality
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.examples.credentials import labelled_tokens
@@ -109,3 +109,15 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert len(sample) == 100
     assert_rows(bounded_sample(spark.range(0, 5000, 1, 2), 100, "id"), sample)
     assert bounded_sample(spark.range(60), 100, "id").count() == 60
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 30)
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "4k")
+    rows = session.range(0, 30_000, 1, 6).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert sorted(row["count"] for row in joined.collect()) == [1] * 15_000 + [15_000] * 15_000
+    assert "skew=true" in plan_of(joined)
