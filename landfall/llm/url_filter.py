@@ -4,6 +4,7 @@ The model is a logistic regression on hashed character n-grams of the host and t
 carries over from a small labelled table to sites that nobody has listed. Nothing is shuffled.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ GRAM_SIZES = (3, 4, 5)
 N_FEATURES = 1 << 17
 MAX_EXAMPLES = 200_000
 
+# Every step of the fit is a job over the sample, so a small sample should be a single task.
+_EXAMPLES_PER_TASK = 20_000
 _ADDED = ("host", "path", "rule", "verdict", "block_score")
 
 
@@ -51,8 +54,9 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
 def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PipelineModel:
     """Fit on at most ``max_examples`` rows of ``url`` and ``blocked`` that have no null."""
     rows = bounded_sample(labelled.select("url", "blocked").dropna(), max_examples, "url")
-    if rows.isEmpty():
+    if not (n_rows := rows.count()):
         raise ValueError("The model needs labelled addresses to learn from")
+    rows = rows.coalesce(math.ceil(n_rows / _EXAMPLES_PER_TASK))
     examples = rows.select(_grams(*host_and_path()), F.col("blocked").cast("double").alias("label"))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=N_FEATURES, binary=True)
     regression = LogisticRegression(
