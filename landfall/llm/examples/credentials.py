@@ -14,7 +14,7 @@ BASE62 = ascii_letters + digits
 BASE64 = BASE62 + "+/"
 BASE64_URL = BASE62 + "-_"
 
-# A reference, a time stamp, a version and a telephone number; "#" stands for any digit.
+# An order, a time stamp, a version and a telephone number; "#" stands for any digit.
 NUMBER_LAYOUTS = ("####-####-####-####", "####-##-##T##.##.##Z", "##.##.###-######", "+#-###-####")
 
 
