@@ -55,10 +55,11 @@ def find_contamination(
         texts = identified_texts(docs).select("doc_id", compared_words().alias("words"))
         return _summarize(_find_windows(texts, windows, window_words, block_shingles))
 
-    found = with_results(docs, store_result(docs.sparkSession, search))
+    # Counted before the join, so that texts are shuffled only for a caller who keeps them.
+    counted = docs.withColumn("n_words", F.size(compared_words()).cast("long"))
+    found = with_results(counted, store_result(docs.sparkSession, search))
     return found.withColumns(
         {
-            "n_words": F.size(compared_words()).cast("long"),
             "hit_words": F.coalesce("hit_words", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
             "contaminated": F.col("hit_words").isNotNull(),

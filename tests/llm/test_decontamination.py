@@ -1,11 +1,12 @@
 """The search for benchmark passages."""
 
+import re
 from random import Random
 
 import pytest
 
 from landfall.llm.decontamination import benchmark_overlap, find_contamination
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose, table_rows, texts_in
 from tests.raw_data import frame
@@ -52,6 +53,13 @@ def test_an_empty_benchmark_hits_nothing(spark):
     assert_rows(search(spark, {1: "two words"}, []), [(1, 2, [], [])])
 
 
+def test_texts_are_not_shuffled_when_the_hits_are_too_many_to_broadcast(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(benchmark_overlap(session, small_dir)))
+    assert shuffled and not [columns for columns in shuffled if "text#" in columns]
+
+
 def test_a_corpus_matches_brute_force(spark, odd_dir):
     items = table_rows(odd_dir, "benchmark", "item_id", "text")
     expected = [
