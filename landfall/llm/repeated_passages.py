@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, covered, map_texts
-from landfall.llm.corpus import identified_texts, read_table, store, valid_text
+from landfall.llm.corpus import read_table, store, valid_text
 from landfall.llm.recompression import find_anchors
 from landfall.llm.words import Words, combine, window_hashes
 
@@ -27,6 +27,9 @@ ANCHOR_WORDS = 6
 
 # A stretch of consecutive windows is one number: the first start, then how many there are.
 _STRETCH_BITS = 32
+# The checksum keeps a stretch from being applied to another text that has the same id.
+_OWNER = ["doc_id", "checksum"]
+_PLACE = "doc_id long, checksum int, stretch long"
 
 
 def remove_repeated_passages(
@@ -38,22 +41,23 @@ def remove_repeated_passages(
     in the input, the same document included. No occurrence is spared, so there are no ties. What
     is left keeps its line breaks and spacing. ``anchor_words`` changes the cost, never the result.
 
-    A null text has no words. Repeated rows are copies of each other, and rows with one id must have
-    one text. A row without an id is compared with nothing and keeps its words.
+    A null text has no words. Repeated rows are copies of each other, and different texts with one
+    id are different documents. A row without an id is compared with nothing and keeps its words.
     """
+    rows = docs.select(F.col("doc_id").cast("long"), valid_text())
+    rows = rows.withColumn("checksum", F.hash("text"))
     anchor = partial(_anchor_windows, width=width, anchor_words=anchor_words)
-    anchors = map_texts(identified_texts(docs), anchor, "symbol long, doc_id long, stretch long")
+    anchors = map_texts(rows.where("doc_id IS NOT NULL"), anchor, f"symbol long, {_PLACE}")
     cleared = store(_occurring_once(anchors, "symbol"))
 
     # Both uses of these rows read one shuffle of the texts.
-    rows = docs.select(F.col("doc_id").cast("long"), valid_text())
-    marked = rows.join(cleared.hint("shuffle_hash"), "doc_id", "left")
+    marked = rows.join(cleared.hint("shuffle_hash"), _OWNER, "left")
     fingerprint = partial(_fingerprint_windows, width=width)
-    suspects = map_texts(marked, fingerprint, "high long, low int, doc_id long, stretch long")
+    suspects = map_texts(marked, fingerprint, f"high long, low int, {_PLACE}")
     verified = _occurring_once(suspects, "high", "low").withColumnRenamed("single", "verified")
     single = F.flatten(F.array_compact(F.array("single", "verified"))).alias("single")
     return map_texts(
-        marked.join(verified.hint("shuffle_hash"), "doc_id", "left").select(*rows.columns, single),
+        marked.join(verified.hint("shuffle_hash"), _OWNER, "left").select(*rows.columns, single),
         partial(_cut_windows, width=width),
         "doc_id long, n_words long, n_removed long, kept_text string",
     )
@@ -69,12 +73,11 @@ def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _occurring_once(stretches: DataFrame, *key: str) -> DataFrame:
     """For each document, as ``single``, its stretches whose key no other stretch has."""
-    counted = stretches.groupBy(*key).agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("stretch").alias("stretch")
-    )
+    place = (F.min(name).alias(name) for name in (*_OWNER, "stretch"))
+    counted = stretches.groupBy(*key).agg(F.count("*").alias("n"), *place)
     # A document's stretches are scattered, so gathering them before the shuffle would gain nothing.
-    once = counted.where("n = 1").select("doc_id", "stretch").repartition("doc_id")
-    return once.groupBy("doc_id").agg(F.collect_list("stretch").alias("single"))
+    once = counted.where("n = 1").select(*_OWNER, "stretch").repartition(*_OWNER)
+    return once.groupBy(*_OWNER).agg(F.collect_list("stretch").alias("single"))
 
 
 def _anchor_windows(rows: pa.RecordBatch, width: int, anchor_words: int) -> Columns:
@@ -113,7 +116,7 @@ def _locate(
     owners = words.owners()[starts]
     first = starts - words.first[owners]
     stretches = first << _STRETCH_BITS | sizes
-    return {"doc_id": rows["doc_id"].take(owners), "stretch": stretches}
+    return {**{name: rows[name].take(owners) for name in _OWNER}, "stretch": stretches}
 
 
 def _uncleared_windows(rows: pa.RecordBatch, words: Words, width: int) -> np.ndarray:

@@ -74,3 +74,10 @@ def test_a_corpus_matches_brute_force(spark, odd_dir):
     expected = brute_force.without_repeats(texts_in(odd_dir), 35)
     digests = [(*n, brute_force.sha256(" ".join(brute_force.words(kept)))) for *n, kept in expected]
     assert_rows(repeated_passage_counts(spark, odd_dir), digests)
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    passage, own, long_text = prose(1, 40), prose(2, 60), prose(3, 5_000)
+    rows = [(1, long_text), (1, passage), (2, f"{passage} {own}")]
+    cleaned = remove_repeated_passages(frame(spark, "doc_id bigint, text string", rows))
+    assert_rows(cleaned, [(1, 5_000, 0, long_text), (1, 40, 40, ""), (2, 100, 40, own)])
