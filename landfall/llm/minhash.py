@@ -107,6 +107,12 @@ class Sketches:
         needed, out_of = self._threshold.as_integer_ratio()
         return others[n_common * out_of >= (sizes[text] + sizes[others] - n_common) * needed]
 
+    def distance(self, text: int, other: int) -> float:
+        """One minus the Jaccard similarity of two texts' full sets; 1 if both are empty."""
+        first, second = self.sets[text], self.sets[other]
+        n_common = len(np.intersect1d(first, second, assume_unique=True))
+        return 1 - n_common / max(len(first) + len(second) - n_common, 1)
+
     @cached_property
     def _numbered_sets(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The sets with their shingles numbered from 0, their sizes, and a flag per shingle."""

@@ -5,11 +5,13 @@
 3. Each is tested against its *leader*, the bucket mate that has most bucket mates itself. That
    settles a family of copies in one comparison per member, however large it is.
 4. Bucket mates that are not yet known to belong together meet in *tiles*, pairs of blocks of
-   bounded size. A tile returns only the links that join something new.
+   bounded size, unless their distances from the leader prove them too far apart. A tile returns
+   only the links that join something new.
 5. The groups are the connected components of the links, in which a family is a single node.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ from landfall.operators.graph import connected_components
 BLOCK_SHINGLES = 1_000_000
 # A document weighs at least this much in a block, which bounds the pairs in a tile.
 _LEAST_WEIGHT = 1_000
+# Distances are rounded, and a pair exactly at the threshold must stay within reach.
+_ROUNDING = 1e-9
+_TRAVELLER = ("doc_id", "label", "leader", "distance", "block")
 
 
 def group_near_duplicates(
@@ -68,7 +73,8 @@ def _group(texts: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     labels = followers.select(F.col("label").alias("doc_id"))
     # A leader may follow another in turn, which ties their families together.
     ties = followers.where("label != doc_id").join(labels, "doc_id", "left_semi")
-    links = _link_in_tiles(seats, followers, similarity, block_shingles)
+    trips = _plan_trips(_seat_in_blocks(seats, followers, block_shingles), similarity)
+    links = _link_in_tiles(trips, followers, similarity)
     components = connected_components(links.union(ties.select("label", "doc_id")))
 
     members = followers.join(components.withColumnRenamed("node", "label"), "label", "left")
@@ -95,7 +101,10 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _follow_leaders(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each seated document with its text, and a ``label``: its leader if linked, or else itself."""
+    """Each seated document with its text, its ``distance`` from its leader, and a ``label``.
+
+    The label is the leader if the two are linked, and otherwise the document itself.
+    """
     best = seats.groupBy("bucket").agg(F.max(F.struct("n_mates", "doc_id")).alias("best"))
     choices = join_summary(seats, best, "bucket").groupBy("doc_id")
     leaders = choices.agg(F.max("best").doc_id.alias("leader"))
@@ -104,36 +113,64 @@ def _follow_leaders(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         map_texts(
             suspects.join(suspects.selectExpr("doc_id AS leader", "text AS leader_text"), "leader"),
             partial(_test_leaders, similarity=similarity),
-            "doc_id long, leader long, label long, weight long, text string",
+            "doc_id long, leader long, label long, distance double, weight long, text string",
         )
     )
 
 
-def _link_in_tiles(
-    seats: DataFrame, followers: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Links ``a``–``b`` between labels, enough to connect all bucket mates that are near copies.
+def _seat_in_blocks(seats: DataFrame, followers: DataFrame, block_shingles: int) -> DataFrame:
+    """Each seat with its document's ``block``, and the ``bench`` of its camp in that bucket.
 
-    A document travels to a block only if that holds one of its bucket mates under another label.
-    Those linked to their leader fill blocks of their own, which therefore never meet each other.
+    A leader has two camps, those who are linked to it and those who are not. Each is cut into as
+    many blocks as its weight calls for.
     """
     followers = followers.withColumn("camp", F.xxhash64("leader", F.expr("label = leader")))
     n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
     camps = followers.groupBy("camp").agg(n_blocks)
-    block = F.xxhash64("camp", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-    placed = join_summary(followers, camps, "camp").select("doc_id", "label", block)
-    seated = store(seats.drop("n_mates").join(placed, "doc_id"))
-    present = seated.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("label").alias("lowest"), F.max("label").alias("highest")
+    block = F.xxhash64("camp", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    placed = join_summary(followers, camps, "camp").withColumn("block", block)
+    bench = F.xxhash64("bucket", "camp").alias("bench")
+    return store(seats.join(placed, "doc_id").select(*_TRAVELLER, "bucket", bench))
+
+
+def _plan_trips(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tiles ``one``–``two`` in which each document may find a new link.
+
+    The search narrows from buckets to benches and only then to blocks. A member of a family so
+    rules out all of that family in one row, and not in one row for each of its blocks.
+    """
+    reach = 1 - similarity.threshold + _ROUNDING
+    routes = seated.select(*_TRAVELLER, F.col("bucket").alias("target"))
+    for whole, part in pairwise(("bucket", "bench", "block")):
+        routes = _narrow(routes, seated.withColumnsRenamed({whole: "target", part: "part"}), reach)
+    pair = "block", "target"
+    tile = F.least(*pair).alias("one"), F.greatest(*pair).alias("two")
+    return routes.select("doc_id", "block", *tile).distinct()
+
+
+def _narrow(routes: DataFrame, mates: DataFrame, reach: float) -> DataFrame:
+    """Replace each route's ``target`` by those of its parts that hold another label within reach.
+
+    Jaccard distance is a metric, so two documents are at least as far apart as their distances
+    from a common leader differ.
+    """
+    parts = mates.groupBy("target", "part", F.col("leader").alias("centre")).agg(
+        F.min("label").alias("lowest"),
+        F.max("label").alias("highest"),
+        (F.min("distance") - reach).alias("nearest"),
+        (F.max("distance") + reach).alias("farthest"),
     )
-    pair = "block", "other"
-    trips = (
-        join_summary(seated, present, "bucket")
+    return (
+        join_summary(routes, parts, "target")
         .where("lowest != label OR highest != label")
-        .select("doc_id", "block", F.least(*pair).alias("one"), F.greatest(*pair).alias("two"))
-        .distinct()
+        .where("centre != leader OR distance BETWEEN nearest AND farthest")
+        .select(*_TRAVELLER, F.col("part").alias("target"))
     )
 
+
+def _link_in_tiles(trips: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a``–``b`` between labels, enough to connect all bucket mates that are near copies."""
+
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
 
@@ -160,6 +197,7 @@ def _test_leaders(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
         "doc_id": rows["doc_id"],
         "leader": rows["leader"],
         "label": np.where(linked, rows["leader"], rows["doc_id"]),
+        "distance": [sketches.distance(*pair) for pair in zip(own, leading)],
         "weight": [max(len(sketches.sets[text]), _LEAST_WEIGHT) for text in own],
         "text": rows["text"],
     }

@@ -72,6 +72,28 @@ def test_a_large_family_is_settled_by_its_leader_alone(spark, monkeypatch):
     assert counted == [0]
 
 
+def test_a_family_in_many_blocks_meets_neither_itself_nor_distant_bucket_mates(spark, monkeypatch):
+    n_joined, travellers = [], set()
+    join, link = near_duplicates.join_summary, near_duplicates._link_in_tiles
+
+    def counting_join(rows, summary, key):
+        n_joined.append((join(rows, summary, key).count(), rows.count()))
+        return join(rows, summary, key)
+
+    def noting_travellers(trips, *rest):
+        travellers.update(row.doc_id for row in trips.collect())
+        return link(trips, *rest)
+
+    monkeypatch.setattr(near_duplicates, "join_summary", counting_join)
+    monkeypatch.setattr(near_duplicates, "_link_in_tiles", noting_travellers)
+    family = {number: f"{run_of_words('a', 0, 200)} copy-{number}" for number in range(400)}
+    distant = {400: run_of_words("a", 0, 145), 401: run_of_words("a", 0, 150)}
+    grouped = group_near_duplicates(documents(spark, family | distant), block_shingles=5_000)
+    assert_rows(grouped.groupBy("component_id").count(), [(0, 400), (400, 2)])
+    assert travellers == distant.keys()
+    assert all(n_out <= 2 * n_in for n_out, n_in in n_joined)
+
+
 def test_a_corpus_matches_brute_force(spark, odd_dir):
     expected = brute_force.near_groups(texts_in(odd_dir), 2)
     assert_rows(near_duplicate_groups(spark, odd_dir), expected)
