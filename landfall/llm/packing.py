@@ -151,7 +151,8 @@ def _cut(rows: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) ->
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each piece as a struct ``row``, with its ``length`` and its ``rank`` from 0 in that length.
 
-    The lengths share a few blocks per shuffle partition in proportion to their pieces.
+    The lengths share a few blocks per shuffle partition in proportion to their pieces, and have one
+    more each. That bounds the broadcast table of blocks, whatever the number of pieces.
     """
     counts = np.array([histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)])
     n_partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -160,7 +161,7 @@ def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Data
     blocked = pieces.select(F.struct("*").alias("row"), "length", block)
     earlier = Window.partitionBy("length").orderBy("block")
     blocks = blocked.groupBy("length", "block").count()
-    blocks = store(blocks.withColumn("before", F.sum("count").over(earlier) - F.col("count")))
+    blocks = F.broadcast(blocks.withColumn("before", F.sum("count").over(earlier) - F.col("count")))
     within = Window.partitionBy("length", "block").orderBy("row.doc_id", "row.piece")
     rank = F.col("before") + F.row_number().over(within) - 1
     return blocked.join(blocks, ["length", "block"]).select("row", "length", rank.alias("rank"))
