@@ -36,7 +36,6 @@ BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1_000
 # Distances are rounded, and a pair exactly at the threshold must stay within reach.
 _ROUNDING = 1e-9
-_TRAVELLER = ("doc_id", "label", "leader", "distance", "block")
 
 
 def group_near_duplicates(
@@ -129,42 +128,37 @@ def _seat_in_blocks(seats: DataFrame, followers: DataFrame, block_shingles: int)
     camps = followers.groupBy("camp").agg(n_blocks)
     block = F.xxhash64("camp", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     placed = join_summary(followers, camps, "camp").withColumn("block", block)
-    bench = F.xxhash64("bucket", "camp").alias("bench")
-    return store(seats.join(placed, "doc_id").select(*_TRAVELLER, "bucket", bench))
+    seated = seats.join(placed, "doc_id").withColumn("bench", F.xxhash64("bucket", "camp"))
+    return store(seated.select("bucket", "bench", "block", "doc_id", "label", "leader", "distance"))
 
 
 def _plan_trips(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles ``one``–``two`` in which each document may find a new link.
 
-    The search narrows from buckets to benches and only then to blocks. A member of a family so
-    rules out all of that family in one row, and not in one row for each of its blocks.
+    A bench faces the blocks of its bucket that bring another label, so a family rules out each of
+    its own blocks once, and not once per member. Jaccard distance is a metric, so two documents
+    are at least as far apart as their distances from a common leader differ.
     """
     reach = 1 - similarity.threshold + _ROUNDING
-    routes = seated.select(*_TRAVELLER, F.col("bucket").alias("target"))
-    for whole, part in pairwise(("bucket", "bench", "block")):
-        routes = _narrow(routes, seated.withColumnsRenamed({whole: "target", part: "part"}), reach)
-    pair = "block", "target"
-    tile = F.least(*pair).alias("one"), F.greatest(*pair).alias("two")
-    return routes.select("doc_id", "block", *tile).distinct()
-
-
-def _narrow(routes: DataFrame, mates: DataFrame, reach: float) -> DataFrame:
-    """Replace each route's ``target`` by those of its parts that hold another label within reach.
-
-    Jaccard distance is a metric, so two documents are at least as far apart as their distances
-    from a common leader differ.
-    """
-    parts = mates.groupBy("target", "part", F.col("leader").alias("centre")).agg(
+    other, centre = F.col("block").alias("other"), F.col("leader").alias("centre")
+    blocks = seated.groupBy("bucket", other, centre).agg(
         F.min("label").alias("lowest"),
         F.max("label").alias("highest"),
         (F.min("distance") - reach).alias("nearest"),
         (F.max("distance") + reach).alias("farthest"),
     )
+    benches = seated.groupBy("bucket", "bench").agg(
+        F.min("label").alias("own_lowest"), F.max("label").alias("own_highest")
+    )
+    differ = "least(lowest, own_lowest) < greatest(highest, own_highest)"
+    faced = join_summary(blocks, benches, "bucket").where(differ).drop("bucket")
+    pair = "block", "other"
     return (
-        join_summary(routes, parts, "target")
+        join_summary(seated, faced, "bench")
         .where("lowest != label OR highest != label")
         .where("centre != leader OR distance BETWEEN nearest AND farthest")
-        .select(*_TRAVELLER, F.col("part").alias("target"))
+        .select("doc_id", "block", F.least(*pair).alias("one"), F.greatest(*pair).alias("two"))
+        .distinct()
     )
 
 
