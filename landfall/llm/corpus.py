@@ -10,8 +10,12 @@ from landfall.session import temporary_defaults
 from landfall.storage import files
 from landfall.storage.scratch import materialize, new_step, temporary_steps
 
-# Nothing reads the shuffle files of a step that has been stored.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Nothing reads the shuffle files of a step that has been stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +59,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a step to the shared folder, free its shuffle files and read it back."""
-    with temporary_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with temporary_defaults(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, path=path)
 
 

@@ -22,8 +22,9 @@ from landfall.llm.tokens import Encoder, default_tokenizer_file
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
-# The more text is encoded at once, the more of its words are repeats.
-_SLICE_BYTES = 6 << 20
+# The more text is encoded at once, the more of its words are repeats, but it takes some twenty
+# times its size in memory.
+_SLICE_BYTES = 2 << 20
 _BLOCKS_PER_PARTITION = 4
 
 
