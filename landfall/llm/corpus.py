@@ -6,11 +6,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.session import temporary_defaults
+from landfall.session import SQL_DEFAULTS, temporary_defaults
 from landfall.storage import files
 from landfall.storage.scratch import materialize, new_step, temporary_steps
 
+KEY_TYPE = "struct<nameless: boolean, doc_id: long, checksum: long>"
+
 _STEP_SETTINGS = {
+    **SQL_DEFAULTS,
     # Nothing reads the shuffle files of a step that has been stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts on its way to Python is held several times over, all outside the heap.
@@ -29,13 +32,22 @@ def valid_text() -> Column:
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id, and so can be compared with others."""
+    """``doc_id`` and ``text`` of the rows that have an id, and so can meet other tables."""
     return docs.select(F.col("doc_id").cast("long"), valid_text()).where("doc_id IS NOT NULL")
 
 
+def text_key() -> Column:
+    """A ``key`` that rows share only if both their id, which may be null, and their text are equal.
+
+    Keys sort by id, with nulls last.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64("text")).cast(KEY_TYPE).alias("key")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, evaluating it once for each row."""
-    holder = "_" * (1 + max(map(len, rows.columns)))
+    holder = _unused_name(rows)
     held = rows.withColumn(holder, record)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
@@ -47,6 +59,14 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.drop(*added).join(results, "doc_id", "left")
 
 
+def with_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the other columns of stored ``results``, which have at most one row for each ``key``."""
+    # With the key in a column, the texts are shuffled only for a caller who keeps them.
+    key = _unused_name(docs)
+    keyed = docs.drop(*results.drop("key").columns).withColumn(key, text_key())
+    return keyed.join(results.withColumnRenamed("key", key), key, "left").drop(key)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join rows with an aggregate by an integer ``key``, so that Spark can split a hot key.
 
@@ -86,3 +106,7 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     # Thinning first keeps the sort small however many partitions there are.
     thinned = rows.where(draw < 2 * max_rows / max(rows.count(), 1))
     return thinned.orderBy(draw, *keys).limit(max_rows)
+
+
+def _unused_name(rows: DataFrame) -> str:
+    return "_" * (1 + max(map(len, rows.columns)))

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.corpus import (
-    identified_texts,
     read_table,
     store,
     store_result,
+    text_key,
     valid_text,
-    with_results,
+    with_text_results,
 )
 from landfall.operators.joins import union_all
 
@@ -47,17 +47,17 @@ def find_contamination(
     item, or of a whole shorter item. ``item_ids`` are texts, sorted and without repeats.
 
     Null and wordless texts match nothing. An item without an id hits words but is not listed.
-    Documents with one id share their results, and those without an id are not searched.
+    Each row is judged by its own text, also if it is repeated or its id is null or shared.
     """
 
     def search() -> DataFrame:
         windows = store(_distinct_windows(benchmark, window_words))
-        texts = identified_texts(docs).select("doc_id", compared_words().alias("words"))
+        texts = docs.select(text_key(), compared_words().alias("words"))
         return _summarize(_find_windows(texts, windows, window_words, block_shingles))
 
     # Counted before the join, so that texts are shuffled only for a caller who keeps them.
     counted = docs.withColumn("n_words", F.size(compared_words()).cast("long"))
-    found = with_results(counted, store_result(docs.sparkSession, search))
+    found = with_text_results(counted, store_result(docs.sparkSession, search))
     return found.withColumns(
         {
             "hit_words": F.coalesce("hit_words", F.array()),
@@ -99,7 +99,7 @@ def _distinct_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _find_windows(texts: DataFrame, windows: DataFrame, width: int, block_size: int) -> DataFrame:
-    """Every occurrence of a window, as ``doc_id``, ``hit_words`` and ``item_ids``."""
+    """Every occurrence of a window, as ``key``, ``hit_words`` and ``item_ids``."""
     offsets = windows.withColumn("offset", _each_start("phrase", SHINGLE_WORDS))
     shingles = offsets.withColumn("shingle", _shingle("phrase", "offset", SHINGLE_WORDS))
     size = F.least(F.size("phrase"), F.lit(SHINGLE_WORDS))
@@ -117,7 +117,7 @@ def _find_windows(texts: DataFrame, windows: DataFrame, width: int, block_size:
 
     around = F.greatest(F.col("place") - (width - 1), F.lit(0))
     probes = _occurrences(texts, prefixes, sizes, block_size).select(
-        "doc_id",
+        "key",
         "shingle",
         "place",
         F.size("words").alias("n_words"),
@@ -129,7 +129,7 @@ def _find_windows(texts: DataFrame, windows: DataFrame, width: int, block_size:
     stretch = F.when(fits, F.slice("nearby", start - F.col("around") + 1, length))
     matches = probes.join(prefixes, "shingle").where(stretch == F.col("phrase"))
     places = F.sequence(start, start + length - 1)
-    return matches.select("doc_id", places.alias("hit_words"), "item_ids")
+    return matches.select("key", places.alias("hit_words"), "item_ids")
 
 
 def _occurrences(
@@ -149,7 +149,7 @@ def _summarize(hits: DataFrame) -> DataFrame:
     def merged(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    return hits.groupBy("doc_id").agg(merged("hit_words"), merged("item_ids"))
+    return hits.groupBy("key").agg(merged("hit_words"), merged("item_ids"))
 
 
 def _each_start(words: str, width: int) -> Column:

@@ -49,6 +49,14 @@ def test_texts_of_few_different_words_match_brute_force(spark, block_shingles):
     assert_rows(found, brute_force.contamination(texts, items, 6))
 
 
+def test_texts_with_null_or_shared_ids_are_each_judged(spark):
+    rows = [(1, "the quoted item"), (1, "clean"), (None, "quoted item"), (None, "clean")] * 2
+    benchmark = frame(spark, "item_id bigint, text string", [(7, "quoted item")])
+    found = find_contamination(frame(spark, "doc_id bigint, text string", rows), benchmark)
+    expected = [(1, 3, [1, 2], ["7"]), (1, 1, [], []), (None, 2, [0, 1], ["7"]), (None, 1, [], [])]
+    assert_rows(found.select(*RESULT), expected * 2)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_rows(search(spark, {1: "two words"}, []), [(1, 2, [], [])])
 
