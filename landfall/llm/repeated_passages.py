@@ -28,8 +28,8 @@ ANCHOR_WORDS = 6
 # A stretch of consecutive windows is one number: the first start, then how many there are.
 _STRETCH_BITS = 32
 # The checksum keeps a stretch from being applied to another text that has the same id.
-_OWNER = ["doc_id", "checksum"]
-_PLACE = "doc_id long, checksum int, stretch long"
+_OWNER = ["owner", "checksum"]
+_PLACE = "owner long, checksum int, stretch long"
 
 
 def remove_repeated_passages(
@@ -42,12 +42,13 @@ def remove_repeated_passages(
     is left keeps its line breaks and spacing. ``anchor_words`` changes the cost, never the result.
 
     A null text has no words. Repeated rows are copies of each other, and different texts with one
-    id are different documents. A row without an id is compared with nothing and keeps its words.
+    id, or with none, are different documents.
     """
     rows = docs.select(F.col("doc_id").cast("long"), valid_text())
-    rows = rows.withColumn("checksum", F.hash("text"))
+    owner = F.coalesce("doc_id", F.xxhash64("text"))
+    rows = rows.withColumns({"owner": owner, "checksum": F.hash("text")})
     anchor = partial(_anchor_windows, width=width, anchor_words=anchor_words)
-    anchors = map_texts(rows.where("doc_id IS NOT NULL"), anchor, f"symbol long, {_PLACE}")
+    anchors = map_texts(rows, anchor, f"symbol long, {_PLACE}")
     cleared = store(_occurring_once(anchors, "symbol"))
 
     # Both uses of these rows read one shuffle of the texts.
@@ -120,10 +121,9 @@ def _locate(
 
 
 def _uncleared_windows(rows: pa.RecordBatch, words: Words, width: int) -> np.ndarray:
-    """The window starts of rows with an id, outside the stretches that are known to occur once."""
+    """The window starts outside the stretches that are known to occur once."""
     first, sizes = np.divmod(rows["single"].flatten().to_numpy(), 1 << _STRETCH_BITS)
     n_stretches = pc.list_value_length(rows["single"]).fill_null(0).to_numpy()
     first += np.repeat(words.first[:-1], n_stretches)
-    has_id = np.repeat(np.asarray(rows["doc_id"].is_valid()), words.counts)
     starts = words.window_starts(width)
-    return starts[(has_id & ~covered(first, first + sizes, len(words)))[starts]]
+    return starts[~covered(first, first + sizes, len(words))[starts]]

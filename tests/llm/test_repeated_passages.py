@@ -64,10 +64,12 @@ def test_any_anchor_length_gives_the_exact_result_on_two_letters(spark, width, a
     assert_rows(cleaned, brute_force.without_repeats(texts, width))
 
 
-def test_repeated_rows_are_copies_and_a_row_without_an_id_is_left_alone(spark):
-    text = prose(1, 50)
-    docs = frame(spark, "doc_id bigint, text string", [(1, text), (1, text), (None, text)])
-    assert_rows(remove_repeated_passages(docs), [(1, 50, 50, "")] * 2 + [(None, 50, 0, text)])
+def test_repeated_rows_are_copies_and_rows_without_an_id_take_part(spark):
+    text, passage, own, alone = (prose(seed, 50) for seed in range(4))
+    rows = [(1, text), (1, text), (None, passage), (None, f"{passage} {own}"), (None, alone)]
+    cleaned = remove_repeated_passages(frame(spark, "doc_id bigint, text string", rows))
+    nameless = [(None, 50, 50, ""), (None, 100, 50, own), (None, 50, 0, alone)]
+    assert_rows(cleaned, [(1, 50, 50, "")] * 2 + nameless)
 
 
 def test_a_corpus_matches_brute_force(spark, odd_dir):
