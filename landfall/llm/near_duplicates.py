@@ -1,7 +1,7 @@
 """Group documents that are near copies of each other, without listing the pairs in a group.
 
-1. Documents with equal shingle sets are represented by one of them.
-2. MinHash bands put the representatives in buckets. Only those that share a bucket go on.
+1. Documents with equal shingle sets become one numbered *node*.
+2. MinHash bands put the nodes in buckets. Only those that share a bucket go on.
 3. Each is tested against its *leader*, the bucket mate that has most bucket mates itself. That
    settles a family of copies in one comparison per member, however large it is.
 4. Bucket mates that are not yet known to belong together meet in *tiles*, pairs of blocks of
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, list_rows, map_texts
 from landfall.llm.corpus import (
-    identified_texts,
+    KEY_TYPE,
     join_summary,
     read_table,
     store,
     store_result,
-    with_results,
+    text_key,
+    valid_text,
+    with_text_results,
 )
 from landfall.llm.minhash import Similarity, Sketches
 from landfall.operators.graph import connected_components
@@ -44,12 +46,23 @@ def group_near_duplicates(
     """Add ``n_shingles``, ``component_id``, the least id linked to the row, and ``kept``.
 
     Shingles are runs of words with A to Z in lower case, and a text with too few words is one
-    shingle. A null or wordless text is linked with nothing. Rows with one id are one document and
-    share its results. Rows without an id get nulls. ``block_shingles`` changes only the cost.
+    shingle. A null or wordless text is linked with nothing. Repeated rows share their results.
+    Different texts with one id, or with none, are different documents: a group keeps its least id,
+    a hash of the text breaks ties, and ``component_id`` is null if no member has an id.
+    ``block_shingles`` changes only the cost.
     """
-    texts = identified_texts(docs)
-    groups = store_result(docs.sparkSession, lambda: _group(texts, similarity, block_shingles))
-    return with_results(docs, groups.withColumn("kept", F.expr("doc_id = component_id")))
+    groups = store_result(docs.sparkSession, lambda: _group(docs, similarity, block_shingles))
+    return with_text_results(docs, groups)
+
+
+def keep_one_per_group(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The rows that :func:`group_near_duplicates` keeps, but only one for each id and text."""
+    groups = store_result(docs.sparkSession, lambda: _group(docs, similarity, block_shingles))
+    # Repeats merge on the map side, and the join then needs no second shuffle of the texts.
+    rows = docs.select(text_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(groups.where("kept"), "key").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,62 +72,63 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def _group(texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
+def _group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    texts = docs.select(text_key(), valid_text())
+    schema = f"key {KEY_TYPE}, n_shingles long, digest binary, bands array<long>"
     sketches = store(map_texts(texts, partial(_sketch, similarity=similarity), schema))
+    # Nodes are numbered as they are stored, so no retry can change a number that is in use.
     originals = store(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        .agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     seats = _shared_buckets(originals)
-    followers = _follow_leaders(seats, texts, similarity)
-    labels = followers.select(F.col("label").alias("doc_id"))
+    followers = _follow_leaders(seats, originals.select("node", "key"), texts, similarity)
+    labels = followers.select(F.col("label").alias("node"))
     # A leader may follow another in turn, which ties their families together.
-    ties = followers.where("label != doc_id").join(labels, "doc_id", "left_semi")
+    ties = followers.where("label != node").join(labels, "node", "left_semi")
     trips = _plan_trips(_seat_in_blocks(seats, followers, block_shingles), similarity)
     links = _link_in_tiles(trips, followers, similarity)
-    components = connected_components(links.union(ties.select("label", "doc_id")))
+    components = connected_components(links.union(ties.select("label", "node")))
 
     members = followers.join(components.withColumnRenamed("node", "label"), "label", "left")
-    members = members.selectExpr("doc_id", "coalesce(component, label) AS component")
-    least = members.groupBy("component").agg(F.min("doc_id").alias("least"))
-    by_digest = originals.join(join_summary(members, least, "component"), "doc_id", "left")
-    by_digest = by_digest.selectExpr("digest", "coalesce(least, doc_id) AS least")
+    members = members.selectExpr("node", "key", "coalesce(component, label) AS component")
+    least = members.groupBy("component").agg(F.min("key").alias("least"))
+    by_node = join_summary(members.drop("key"), least, "component")
+    least_key = F.coalesce("least", "key")
+    by_digest = originals.join(by_node, "node", "left").select("digest", least_key.alias("least"))
     return (
         sketches.join(by_digest, "digest", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.min(F.coalesce("least", "doc_id")).alias("component_id"),
-        )
+        .withColumns({"component_id": least_key["doc_id"], "kept": least_key == F.col("key")})
+        .select("key", "n_shingles", "component_id", "kept")
+        .distinct()
     )
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """Who sits in each ``bucket`` of two or more, with the total size of that one's buckets."""
-    seats = originals.select("doc_id", F.explode("bands").alias("bucket"))
+    seats = originals.select("node", F.explode("bands").alias("bucket"))
     shared = join_summary(seats, seats.groupBy("bucket").count().where("count > 1"), "bucket")
-    n_mates = F.sum("count").over(Window.partitionBy("doc_id"))
-    return store(shared.select("bucket", "doc_id", n_mates.alias("n_mates")))
+    n_mates = F.sum("count").over(Window.partitionBy("node"))
+    return store(shared.select("bucket", "node", n_mates.alias("n_mates")))
 
 
-def _follow_leaders(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each seated document with its text, its ``distance`` from its leader, and a ``label``.
+def _follow_leaders(
+    seats: DataFrame, keys: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each seated node with its key and text, its ``distance`` from its leader, and a ``label``.
 
-    The label is the leader if the two are linked, and otherwise the document itself.
+    The label is the leader if the two are linked, and otherwise the node itself.
     """
-    best = seats.groupBy("bucket").agg(F.max(F.struct("n_mates", "doc_id")).alias("best"))
-    choices = join_summary(seats, best, "bucket").groupBy("doc_id")
-    leaders = choices.agg(F.max("best").doc_id.alias("leader"))
-    suspects = store(texts.join(leaders.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]))
-    return store(
-        map_texts(
-            suspects.join(suspects.selectExpr("doc_id AS leader", "text AS leader_text"), "leader"),
-            partial(_test_leaders, similarity=similarity),
-            "doc_id long, leader long, label long, distance double, weight long, text string",
-        )
-    )
+    best = seats.groupBy("bucket").agg(F.max(F.struct("n_mates", "node")).alias("best"))
+    choices = join_summary(seats, best, "bucket").groupBy("node")
+    leaders = choices.agg(F.max("best").node.alias("leader")).join(keys, "node")
+    suspects = store(texts.join(leaders.hint("shuffle_hash"), "key").dropDuplicates(["key"]))
+    pairs = suspects.join(suspects.selectExpr("node AS leader", "text AS leader_text"), "leader")
+    schema = f"node long, key {KEY_TYPE}, leader long, label long, distance double, weight long"
+    test = partial(_test_leaders, similarity=similarity)
+    return store(map_texts(pairs, test, f"{schema}, text string"))
 
 
 def _seat_in_blocks(seats: DataFrame, followers: DataFrame, block_shingles: int) -> DataFrame:
@@ -126,10 +140,10 @@ def _seat_in_blocks(seats: DataFrame, followers: DataFrame, block_shingles: int)
     followers = followers.withColumn("camp", F.xxhash64("leader", F.expr("label = leader")))
     n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
     camps = followers.groupBy("camp").agg(n_blocks)
-    block = F.xxhash64("camp", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    block = F.xxhash64("camp", F.pmod(F.xxhash64("node"), "n_blocks"))
     placed = join_summary(followers, camps, "camp").withColumn("block", block)
-    seated = seats.join(placed, "doc_id").withColumn("bench", F.xxhash64("bucket", "camp"))
-    return store(seated.select("bucket", "bench", "block", "doc_id", "label", "leader", "distance"))
+    seated = seats.join(placed, "node").withColumn("bench", F.xxhash64("bucket", "camp"))
+    return store(seated.select("bucket", "bench", "block", "node", "label", "leader", "distance"))
 
 
 def _plan_trips(seated: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,7 +171,7 @@ def _plan_trips(seated: DataFrame, similarity: Similarity) -> DataFrame:
         join_summary(seated, faced, "bench")
         .where("lowest != label OR highest != label")
         .where("centre != leader OR distance BETWEEN nearest AND farthest")
-        .select("doc_id", "block", F.least(*pair).alias("one"), F.greatest(*pair).alias("two"))
+        .select("node", "block", F.least(*pair).alias("one"), F.greatest(*pair).alias("two"))
         .distinct()
     )
 
@@ -168,14 +182,14 @@ def _link_in_tiles(trips: DataFrame, followers: DataFrame, similarity: Similarit
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
 
-    tiles = trips.join(followers.select("doc_id", "label", "text"), "doc_id").groupBy("one", "two")
+    tiles = trips.join(followers.select("node", "label", "text"), "node").groupBy("one", "two")
     return tiles.applyInArrow(link, "a long, b long")
 
 
 def _sketch(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
     sketches = Sketches(rows["text"], similarity)
     return {
-        "doc_id": rows["doc_id"],
+        "key": rows["key"],
         "n_shingles": [len(shingles) for shingles in sketches.sets],
         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sketches.sets],
         "bands": list_rows(sketches.bands.view(np.int64)),
@@ -188,9 +202,10 @@ def _test_leaders(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
     own, leading = coded.indices.to_numpy().reshape(2, -1)
     linked = [len(sketches.linked(*pair)) for pair in zip(own, leading[:, None])]
     return {
-        "doc_id": rows["doc_id"],
+        "node": rows["node"],
+        "key": rows["key"],
         "leader": rows["leader"],
-        "label": np.where(linked, rows["leader"], rows["doc_id"]),
+        "label": np.where(linked, rows["leader"], rows["node"]),
         "distance": [sketches.distance(*pair) for pair in zip(own, leading)],
         "weight": [max(len(sketches.sets[text]), _LEAST_WEIGHT) for text in own],
         "text": rows["text"],
@@ -199,7 +214,7 @@ def _test_leaders(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """A spanning forest of the links between a tile's two blocks, or inside its only block."""
-    tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     sketches = Sketches(tile["text"].combine_chunks().fill_null(""), similarity)
     blocks, labels = tile["block"].to_numpy(), tile["label"].to_numpy().copy()
     few, many = sorted((np.flatnonzero(blocks == block) for block in blocks[[0, -1]]), key=len)

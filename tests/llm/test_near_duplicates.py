@@ -1,15 +1,23 @@
 """MinHash with Bayesian pruning, and the groups of near copies."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from landfall.llm import near_duplicates
+from landfall.llm.corpus import read_table
 from landfall.llm.minhash import Similarity, Sketches
-from landfall.llm.near_duplicates import group_near_duplicates, near_duplicate_groups
-from tests.comparison import assert_rows
+from landfall.llm.near_duplicates import (
+    group_near_duplicates,
+    keep_one_per_group,
+    near_duplicate_groups,
+)
+from tests.comparison import assert_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, edited, numbered, prose, texts_in
+from tests.raw_data import frame
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -80,9 +88,9 @@ def test_a_family_in_many_blocks_meets_neither_itself_nor_distant_bucket_mates(s
         n_joined.append((join(rows, summary, key).count(), rows.count()))
         return join(rows, summary, key)
 
-    def noting_travellers(trips, *rest):
-        travellers.update(row.doc_id for row in trips.collect())
-        return link(trips, *rest)
+    def noting_travellers(trips, followers, similarity):
+        travellers.update(row.key.doc_id for row in trips.join(followers, "node").collect())
+        return link(trips, followers, similarity)
 
     monkeypatch.setattr(near_duplicates, "join_summary", counting_join)
     monkeypatch.setattr(near_duplicates, "_link_in_tiles", noting_travellers)
@@ -94,6 +102,25 @@ def test_a_family_in_many_blocks_meets_neither_itself_nor_distant_bucket_mates(s
     assert all(n_out <= 2 * n_in for n_out, n_in in n_joined)
 
 
+def test_texts_with_null_or_shared_ids_are_grouped_by_what_they_say(spark):
+    a, b, c, d, e = (prose(seed, 100) for seed in range(5))
+    rows = [(5, a, "a"), (9, f"{a} more", "a"), (None, f"{a} again", "a")]
+    rows += [(5, b, "b"), (2, f"{b} more", "b")]
+    rows += [(None, c, "c"), (None, f"{c} more", "c"), (None, d, "d")]
+    rows += [(5, e, "e"), (5, f"{e} more", "e")]
+    grouped = group_near_duplicates(frame(spark, "doc_id bigint, text string, key string", rows))
+    least = {"a": 5, "b": 2, "c": None, "d": None, "e": 5}
+    assert_rows(grouped.select("key", "component_id"), [(key, least[key]) for *_, key in rows])
+    assert_rows(grouped.where("kept").select("key", "doc_id"), list(least.items()))
+
+
+def test_the_rows_that_stay_are_shuffled_once(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(keep_one_per_group(read_table(session, small_dir, "documents")))
+    assert len(re.findall(r"\) Exchange\n", plan)) == len(re.findall(r"\) Scan parquet", plan)) == 2
+
+
 def test_a_corpus_matches_brute_force(spark, odd_dir):
     expected = brute_force.near_groups(texts_in(odd_dir), 2)
     assert_rows(near_duplicate_groups(spark, odd_dir), expected)

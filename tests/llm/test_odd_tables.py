@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.batches import map_texts
 from landfall.llm.compression_bands import judge_compression
-from landfall.llm.corpus import bounded_sample, join_summary
+from landfall.llm.corpus import bounded_sample, join_summary, store
 from landfall.llm.cotraining import CoTraining, score_quality
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.examples.credentials import labelled_tokens
@@ -32,6 +33,7 @@ ROWS += [(2, None, None), (3, "", ""), (None, "lost", "x"), (4, "damaged", "://"
 WORKING_NAMES = (
     *("words", "label", "features", "probability", "prediction", "grams", "page", "row", "rank"),
     *("single", "span", "count", "content", "metadata", "block", "place", "value", "total", "a.b"),
+    *("key", "node", "owner", "checksum"),
 )
 NATIVE = ("decontamination", "pii")
 WITHOUT_SHUFFLE = ("compression", "secrets", "pii", "urls", "language")
@@ -111,6 +113,13 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert bounded_sample(spark.range(60), 100, "id").count() == 60
 
 
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    texts = spark.range(0, 40, 1, 1).selectExpr("rpad(string(id), 1000000, 'x') AS text")
+    batches = map_texts(texts, lambda rows: {"n": [len(rows)]}, "n long", slice_bytes=1 << 30)
+    sizes = [batch.n for batch in store(batches).collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 5
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
