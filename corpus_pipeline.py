@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landfall.llm.compression_bands import judge_compression
 from landfall.llm.corpus import read_table, store, store_result
 from landfall.llm.decontamination import find_contamination
-from landfall.llm.near_duplicates import group_near_duplicates
+from landfall.llm.near_duplicates import keep_one_per_group
 from landfall.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from landfall.llm.secret_scan import scan_secrets
 from landfall.session import create_session, local_settings
@@ -32,15 +32,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group, by five-word shingles and a similarity of 0.8.
 
-    Of repeated rows one stays. Wordless texts are all kept. A row without an id goes, because
-    nothing can be traced back to it.
+    Of rows with the same id and text one stays. Wordless texts are kept. A row whose id is null or
+    shared is judged by its text like any other, but a near copy with an id is preferred to none.
     """
-    kept = group_near_duplicates(_wrapped(docs)).where("kept")
-    return kept.dropDuplicates(["doc_id"]).select("document.*")
+    return keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the corpus folder's benchmark. Null texts stay."""
+    """Drop each row that quotes the corpus folder's benchmark, whatever its id. Null texts stay."""
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("document.*")
 
