@@ -29,7 +29,7 @@ ROWS = [
     (7, prose(4, 30_000)),
     (None, prose(5, 50)),
 ]
-CLEANED = {3: ARTICLE, 6: f"{PROSE} password: [SECRET]", 7: dict(ROWS)[7]}
+CLEANED = {3: ARTICLE, 6: f"{PROSE} password: [SECRET]", 7: dict(ROWS)[7], None: dict(ROWS)[None]}
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_each_stage_takes_effect_and_keeps_columns_that_clash_with_its_own(spark
         docs = store(stage(spark, docs, corpus))
         assert docs.dtypes == types
         left.append([doc_id for (doc_id,) in rows_of(docs.select("doc_id"))])
-    assert left == [[None, 3, 3, 4, 5, 6, 7], [3, 5, 6, 7], [3, 6, 7], [3, 6, 7]]
+    assert left == [[None, 3, 3, 4, 5, 6, 7], [None, 3, 5, 6, 7], *[[None, 3, 6, 7]] * 2]
     assert_rows(docs, [(i, text, len(text), *["mine"] * 4) for i, text in CLEANED.items()])
 
 
