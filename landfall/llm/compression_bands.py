@@ -3,10 +3,10 @@
 Prose compresses to a share of its size that falls slowly with its length. Text far below that
 share repeats itself, and text far above it is noise or encoded data. Fixed chunks are judged as
 well as the whole, because a repetitive half and a noisy half average out to a normal ratio.
-Each document is judged alone, so nothing is shuffled.
+What is normal is learnt from a histogram of the corpus's own ratios. No text is shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,14 +16,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import Columns, covered, text_record
-from landfall.llm.corpus import read_table, with_fields
+from landfall.llm.batches import Columns, covered, map_texts, text_record
+from landfall.llm.corpus import read_table, store, valid_text, with_fields
 from landfall.llm.words import Words, combine, window_hashes
+from landfall.storage.scratch import temporary_steps
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
 
 # Size in bytes, and the lowest and highest ratio at level 3 that prose of this size may have.
+# These wide limits serve for sizes at which a corpus has too few documents to learn from.
 PROSE_LIMITS = (
     (16, 0.70, 2.00),
     (64, 0.60, 1.30),
@@ -37,6 +39,16 @@ PROSE_LIMITS = (
     (131072, 0.17, 0.60),
 )
 
+_BINS_PER_DOUBLING = 2
+_RATIO_STEPS = 2048
+# Whole texts are binned by their size, and all chunks go by this bin.
+_CHUNK_BIN = -1
+# The standard deviation of a normal distribution, in median absolute deviations.
+_MAD_SCALE = 1.4826
+# Very short texts hardly vary in ratio, yet one word that recurs saves about this much.
+_MIN_SPREAD_BYTES = 4
+
+_CELLS = "family long, size_bin int, step int, weight double"
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     ratio double, min_ratio double, max_ratio double,
@@ -50,7 +62,7 @@ class Bands:
 
     Between the sizes of ``limits`` the bounds are interpolated in the logarithm of the size, and
     beyond them the nearest hold. A document may have ``max_odd_chunks`` of its chunks, as a share,
-    outside the band for ``chunk_bytes``.
+    outside ``chunk_limits``, or without those outside the band for ``chunk_bytes``.
     """
 
     limits: tuple[tuple[int, float, float], ...] = PROSE_LIMITS
@@ -59,6 +71,7 @@ class Bands:
     max_odd_chunks: float = 0.3
     min_words: int = 10
     max_repeat_percent: int = 20
+    chunk_limits: tuple[float, float] | None = None
 
     def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest allowed ratio for texts of these sizes."""
@@ -66,14 +79,61 @@ class Bands:
         at = np.log(np.maximum(n_bytes, 1))
         return np.interp(at, np.log(sizes), lows), np.interp(at, np.log(sizes), highs)
 
+    def chunk_band(self) -> tuple[float, float]:
+        """The lowest and highest allowed ratio for a chunk."""
+        return self.chunk_limits or tuple(map(float, self.band(self.chunk_bytes)))
+
+
+def fit_bands(
+    docs: DataFrame,
+    bands: Bands = Bands(),
+    spreads_below: float = 3.5,
+    spreads_above: float = 7.0,
+    min_documents: int = 30,
+) -> Bands:
+    """``bands`` with limits learnt from all documents that pass its word rules.
+
+    The band for a size, and that for chunks, reaches so many spreads below and above the median
+    ratio. A spread is the median absolute deviation, scaled to a standard deviation, so most texts
+    of a size must be prose. There is more room above, where names, numbers and accents move good
+    text. Where fewer than ``min_documents`` are found, the given limits stay.
 
-def judge_compression(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
+    A document's chunks share one vote. Documents with the same least hash of a five-word window,
+    size bin and ratio share one too, so that a flood of copies does not become the norm.
+    """
+    cells = map_texts(docs.select(valid_text()), partial(_ratio_cells, bands=bands), _CELLS)
+    votes = cells.groupBy("family", "size_bin", "step").agg(F.max("weight").alias("weight"))
+    # Decimals add up to the same sum in any order.
+    total = F.sum(F.col("weight").cast("decimal(13, 12)")).cast("double").alias("weight")
+    with temporary_steps(docs.sparkSession):
+        histogram = store(votes.groupBy("size_bin", "step").agg(total)).toArrow().sort_by("step")
+    size_bins, steps, weights = (column.to_numpy() for column in histogram.columns)
+
+    def learnt(size_bin: int, size: int, given: tuple) -> tuple[float, float]:
+        ratios, counts = steps[size_bins == size_bin] / _RATIO_STEPS, weights[size_bins == size_bin]
+        if round(counts.sum()) < max(min_documents, 1):
+            return tuple(map(float, given))
+        median = _median(ratios, counts)
+        spread = max(_MAD_SCALE * _median(abs(ratios - median), counts), _MIN_SPREAD_BYTES / size)
+        return median - spreads_below * spread, median + spreads_above * spread
+
+    # From texts of 8 bytes to the longest that Spark can hold.
+    all_bins = range(3 * _BINS_PER_DOUBLING, 31 * _BINS_PER_DOUBLING)
+    middles = {n: round(2 ** ((n + 0.5) / _BINS_PER_DOUBLING)) for n in all_bins}
+    limits = tuple((size, *learnt(n, size, bands.band(size))) for n, size in middles.items())
+    chunk_limits = learnt(_CHUNK_BIN, bands.chunk_bytes, bands.chunk_band())
+    return replace(bands, limits=limits, chunk_limits=chunk_limits)
+
+
+def judge_compression(docs: DataFrame, bands: Bands | None = None) -> DataFrame:
     """Add word counts, compression figures, ``kept`` and the ``reason`` for a rejection.
 
     ``base_failed`` marks texts with too few words, null and empty ones among them, or with too many
     words inside five-word windows that recur in the text. The others are judged by their bands,
     and a ratio on a limit passes. An empty text has the ratio 1. Repeated rows are each judged.
+    Without ``bands``, they are first fitted to ``docs``, which reads the texts once more.
     """
+    bands = bands or fit_bands(docs)
     measured = with_fields(docs, text_record(partial(_measure, bands=bands), _MEASURES))
     n_words, ratio = F.col("n_words"), F.col("ratio")
     too_short = n_words < bands.min_words
@@ -104,21 +164,16 @@ def _measure(texts: pa.Array, bands: Bands) -> Columns:
     n_bytes = pc.binary_length(texts).to_numpy()
     words = Words(texts)
     n_spaces = n_bytes - words.sum_by_text(words.ends - words.starts)
-    compress = zstandard.ZstdCompressor(level=bands.level).compress
-
-    def ratio(data: bytes) -> float:
-        return len(compress(data)) / len(data) if data else 1.0
-
-    chunk_ratios = [[ratio(c) for c in _chunks(text, bands.chunk_bytes)] for text in encoded]
-    chunk_low, chunk_high = map(float, bands.band(bands.chunk_bytes))
+    text_ratios, chunk_ratios = _ratios(encoded, bands)
+    chunk_low, chunk_high = bands.chunk_band()
     min_ratio, max_ratio = bands.band(n_bytes)
     return {
         "n_words": words.counts,
         "word_chars": pc.utf8_length(texts).to_numpy() - n_spaces,
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in encoded],
         "n_dup_lines": [_count_repeated_lines(text) for text in encoded],
-        "n_repeat_words": _count_repeated_words(words),
-        "ratio": [ratio(text) for text in encoded],
+        "n_repeat_words": _count_repeated_words(words, *_windows(words)),
+        "ratio": text_ratios,
         "min_ratio": min_ratio,
         "max_ratio": max_ratio,
         "n_chunks": [len(ratios) for ratios in chunk_ratios],
@@ -127,6 +182,45 @@ def _measure(texts: pa.Array, bands: Bands) -> Columns:
     }
 
 
+def _ratio_cells(rows: pa.RecordBatch, bands: Bands) -> Columns:
+    """The histogram cell of each text that passes the word rules, and of each of its chunks."""
+    words = Words(rows["text"])
+    starts, windows = _windows(words)
+    families = np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(families, words.owners()[starts], windows.view(np.int64))
+    n_repeats = _count_repeated_words(words, starts, windows)
+    passes = words.counts >= bands.min_words
+    passes &= 100 * n_repeats <= bands.max_repeat_percent * words.counts
+
+    texts, families = rows["text"].filter(passes), families[passes]
+    n_bytes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+    size_bins = (np.log2(n_bytes) * _BINS_PER_DOUBLING).astype(np.int64)
+    text_ratios, chunk_ratios = _ratios(texts.cast(pa.large_binary()).to_pylist(), bands)
+    n_chunks = np.array([len(ratios) for ratios in chunk_ratios], np.int64)
+    ratios = np.concatenate([text_ratios, *chunk_ratios])
+    return {
+        "family": np.concatenate([families, np.repeat(families, n_chunks)]),
+        "size_bin": np.concatenate([size_bins, np.full(n_chunks.sum(), _CHUNK_BIN)]),
+        "step": np.rint(ratios * _RATIO_STEPS).astype(np.int32),
+        "weight": np.concatenate([np.ones(len(texts)), 1 / np.repeat(n_chunks, n_chunks)]),
+    }
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
+
+
+def _ratios(texts: list[bytes], bands: Bands) -> tuple[list[float], list[list[float]]]:
+    """The ratio of each text, and those of its chunks."""
+    compress = zstandard.ZstdCompressor(level=bands.level).compress
+
+    def ratio(data: bytes) -> float:
+        return len(compress(data)) / len(data) if data else 1.0
+
+    chunk_ratios = [[ratio(c) for c in _chunks(text, bands.chunk_bytes)] for text in texts]
+    return [ratio(text) for text in texts], chunk_ratios
+
+
 def _chunks(text: bytes, size: int) -> list[bytes]:
     """Chunks of one size that cover a longer text. The last overlaps the one before it."""
     if len(text) <= size:
@@ -139,9 +233,13 @@ def _count_repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _count_repeated_words(words: Words) -> np.ndarray:
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each five-word window."""
     starts = words.window_starts(REPEAT_WORDS)
-    windows = window_hashes(words.hashes(), REPEAT_WORDS)[starts]
+    return starts, window_hashes(words.hashes(), REPEAT_WORDS)[starts]
+
+
+def _count_repeated_words(words: Words, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
     keys = combine(windows, words.owners()[starts].astype(np.uint64))
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)

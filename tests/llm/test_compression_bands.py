@@ -3,7 +3,9 @@
 import base64
 from random import Random
 
+from corpus_pipeline import drop_low_quality
 from landfall.llm.compression_bands import Bands, compression_verdicts, judge_compression
+from landfall.llm.corpus import read_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, PROSE, documents, numbered, prose, table_rows, texts_in
@@ -55,3 +57,24 @@ def test_a_corpus_is_counted_exactly_and_its_good_documents_pass_the_bands(spark
     assert_rows(verdicts.select("doc_id", *COUNTS), expected)
     out_of_band = rows_of(verdicts.where("NOT kept AND NOT base_failed").selectExpr("doc_id", "1"))
     assert not set(out_of_band) & set(table_rows(odd_dir, "labels", "doc_id", "quality"))
+
+
+def test_most_junk_that_passes_the_word_rules_goes_and_good_documents_stay(spark, medium_dir):
+    quality = dict(table_rows(medium_dir, "labels", "doc_id", "quality"))
+    verdicts = compression_verdicts(spark, medium_dir).where("NOT base_failed")
+    kept = dict(rows_of(verdicts.select("doc_id", "kept")))
+    junk, good = ([kept[i] for i in kept if quality.get(i) == label] for label in (0, 1))
+    assert len(junk) > 20 and sum(junk) < len(junk) / 2
+    assert len(good) > 300 and all(good)
+    left = drop_low_quality(spark, read_table(spark, medium_dir, "documents"), medium_dir)
+    assert_rows(left.select("doc_id"), [(i,) for i in kept if kept[i]])
+
+
+def test_the_limits_follow_the_corpus_but_not_a_flood_of_copies(spark):
+    good = [*(prose(seed, 400 + 3 * seed) for seed in range(100)), prose(100, 50_000)]
+    # Made up for the test: prose with a run of symbols after every word.
+    short_junk, long_junk = (prose(101, n).replace(" ", "#### ") for n in (300, 5_000))
+    flood = [f"{short_junk} {n % 100}" for n in range(500)]
+    judged = judge_compression(documents(spark, numbered([*good, long_junk, *flood])))
+    assert not judged.where("base_failed").count()
+    assert_rows(judged.where("kept").select("text"), [(text,) for text in good])
