@@ -3,22 +3,24 @@
 A word that the model knows scores its log frequency in each language. Any other word scores the
 mean of its longest n-grams that the model knows, down to single letters. This is the HeLI method
 (Jauhiainen, Lindén and Jauhiainen, 2016). A word is a run of letters, in lower case.
+
+The model knows every word and n-gram that it was trained on. If some are rare, only common
+words are looked up in memory and the others by joins, so no machine holds the whole vocabulary.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import Columns, map_texts, offsets_of, ranges, text_record
-from landfall.llm.corpus import read_table, store, valid_text, with_fields
+from landfall.llm.batches import Columns, list_rows, map_texts, offsets_of, ranges, text_record
+from landfall.llm.corpus import read_table, store, store_result, valid_text, with_fields
 from landfall.llm.words import Words, combine, mix, window_hashes
-from landfall.storage.scratch import temporary_steps
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -29,10 +31,11 @@ MAX_ENTRIES = 10_000_000
 _WORD = 0
 # The more text is counted at once, the more of its words are repeats.
 _SLICE_BYTES = 4 << 20
+_DIGEST = "_text_digest"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class CommonFeatures:
     """Sorted feature hashes, each with the entries ``offsets[i]`` up to ``offsets[i + 1]``.
 
     An entry names a language and its gain: by how much the feature's log frequency there exceeds
@@ -49,8 +52,9 @@ class LanguageModel:
         self, features: np.ndarray, owners: np.ndarray, n_owners: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each owner, the mean gain of its known features by language, and if it has any."""
-        found = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
-        known = self.features[found] == features
+        found = np.searchsorted(self.features, features)
+        known = found < len(self.features)
+        known[known] = self.features[found[known]] == features[known]
         found, owners, width = found[known], owners[known], len(self.languages)
         sizes = self.offsets[found + 1] - self.offsets[found]
         entries = ranges(self.offsets[found], sizes)
@@ -60,40 +64,72 @@ class LanguageModel:
         return sums / np.maximum(n_known, 1)[:, None], n_known > 0
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The common features as arrays and, if there are others, a table of all ``entries``.
+
+    The table has the columns ``size``, ``feature``, ``language`` (by number) and ``gain``.
+    """
+
+    common: CommonFeatures
+    entries: DataFrame | None
+
+    @property
+    def languages(self) -> list[str]:
+        """The languages that were learnt, sorted by name."""
+        return self.common.languages
+
+
 def train_language_model(
     docs: DataFrame, min_frequency: float = MIN_FREQUENCY, max_entries: int = MAX_ENTRIES
 ) -> LanguageModel:
     """Count the words and n-grams of all rows with a ``text`` and a non-null ``lang``.
 
-    A language keeps those with a relative frequency of ``min_frequency`` or more, so it has at most
-    ``1 / min_frequency`` of each length, whatever the corpus. A model is sent to every executor,
-    and one of more than ``max_entries`` is refused.
+    All are kept in a stored step, and the model lasts as long as that. Those with a relative
+    frequency of ``min_frequency`` or more in any language are also sent to every executor, and more
+    than ``max_entries`` entries of those are refused. Neither setting changes a prediction.
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text()).dropna()
     words = map_texts(labelled, _count_words, "lang string, text string, n long", _SLICE_BYTES)
     vocabulary = words.groupBy("lang", "text").agg(F.sum("n").alias("n"))
     features = map_texts(vocabulary, _count_features, "lang string, size int, feature long, n long")
-    with temporary_steps(docs.sparkSession):
-        counts = store(features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
-        totals = store(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
-        frequent = (
-            counts.join(totals, ["lang", "size"])
-            .selectExpr("lang", "feature", "n / total AS frequency")
-            .where(F.col("frequency") >= min_frequency)
-        )
-        if frequent.count() > max_entries:
-            raise ValueError(f"The model has over {max_entries} entries; raise min_frequency")
-        return _to_model(frequent.toArrow())
+    counts = store(features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
+    totals = store(
+        counts.groupBy("lang", "size").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    )
+
+    rarest = totals.selectExpr("lang", "least / total AS frequency").collect()
+    languages = sorted({row.lang for row in rarest})
+    floor = min((row.frequency for row in rarest), default=1) / 2
+    frequency = F.col("n") / F.col("total")
+    entries = counts.join(F.broadcast(totals), ["lang", "size"]).select(
+        *("size", "feature", frequency.alias("frequency")),
+        (F.array_position(_names(languages), F.col("lang")) - 1).cast("int").alias("language"),
+        F.log(frequency / floor).cast("float").alias("gain"),
+    )
+    frequent = entries.where(F.col("frequency") >= min_frequency).select("feature")
+    common = entries.join(frequent, "feature", "left_semi").select("feature", "language", "gain")
+    n_common = common.count()
+    if n_common > max_entries:
+        raise ValueError(f"The model has over {max_entries} common entries; raise min_frequency")
+    table = entries.drop("frequency") if n_common < counts.count() else None
+    return LanguageModel(_to_arrays(common.toArrow(), languages), table)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, and as its ``score`` the language's share of the likelihood.
 
     A null text or one without a letter is ``und`` with score 0, as is every text under a model that
-    has learnt nothing. Ties go to the first language by name. Only ``text`` is read, row by row.
+    has learnt nothing. Ties go to the first language by name. Only ``text`` is read: row by row
+    if the whole model is in memory, and otherwise in stored steps that are joined back to the rows.
     """
-    prediction = text_record(partial(_predict, model=model), "lang_pred string, score double")
-    return with_fields(docs, prediction)
+    if model.entries is None:
+        predict = partial(_predict, model=model.common)
+        return with_fields(docs, text_record(predict, "lang_pred string, score double"))
+    digest = F.unhex(F.md5(F.coalesce(valid_text(), F.lit(""))))
+    keyed = docs.drop("lang_pred", "score").withColumn(_DIGEST, digest)
+    predictions = store_result(docs.sparkSession, partial(_predict_by_joins, keyed, model))
+    return keyed.join(predictions, _DIGEST, "left").drop(_DIGEST)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +140,16 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _to_model(entries: pa.Table) -> LanguageModel:
-    languages = sorted(entries["lang"].unique().to_pylist())
-    numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
+
+
+def _to_arrays(entries: pa.Table, languages: list[str]) -> CommonFeatures:
     hashes = entries["feature"].to_numpy().view(np.uint64)
-    frequencies = entries["frequency"].to_numpy()
-    gains = np.log(frequencies / (frequencies.min(initial=1) / 2)).astype(np.float32)
-    order = np.lexsort([numbers, hashes])
+    order = np.argsort(hashes)
     features, sizes = np.unique(hashes, return_counts=True)
-    return LanguageModel(languages, features, offsets_of(sizes), numbers[order], gains[order])
+    numbers, gains = (entries[name].to_numpy()[order] for name in ("language", "gain"))
+    return CommonFeatures(languages, features, offsets_of(sizes), numbers, gains)
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +209,7 @@ def _count_features(rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _predict(texts: pa.Array, model: LanguageModel) -> Columns:
+def _predict(texts: pa.Array, model: CommonFeatures) -> Columns:
     if not model.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     words = _letter_words(texts)
@@ -182,7 +219,9 @@ def _predict(texts: pa.Array, model: LanguageModel) -> Columns:
     unknown = np.flatnonzero(~known)
     for size in range(LONGEST_GRAM, 0, -1):
         grams = _grams(words.strings(places[unknown]), size)
-        gains[unknown], known = model.mean_gains(*grams, len(unknown))
+        means, known = model.mean_gains(*grams, len(unknown))
+        # Gains of single precision add up to the same double here as in a join, in any order.
+        gains[unknown] = means.astype(np.float32)
         unknown = unknown[~known]
 
     owners = words.owners()
@@ -193,3 +232,108 @@ def _predict(texts: pa.Array, model: LanguageModel) -> Columns:
         "lang_pred": pa.array([*model.languages, UNDETERMINED]).take(best),
         "score": np.where(words.counts > 0, shares, 0.0),
     }
+
+
+def _predict_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``lang_pred`` and ``score`` for each digest of a text."""
+    record = text_record(
+        partial(_score_common_words, common=model.common),
+        "has_words boolean, totals array<double>, text string",
+    )
+    # From here on, a text holds only the words that are not common.
+    scored = with_fields(docs.select(_DIGEST, "text"), record)
+    texts = store(scored.withColumn("row", F.monotonically_increasing_id()))
+
+    known = model.entries.where(F.col("size") == _WORD).drop("size")
+    words = map_texts(texts.select("text"), _list_words, "feature long, text string", _SLICE_BYTES)
+    unknown = store(words.dropDuplicates(["feature"]).join(known, "feature", "left_anti"))
+    gains = known.unionByName(store(_back_off(unknown, model)))
+    uses = map_texts(texts.select("row", "text"), _count_uses, "row long, feature long, n long")
+    added = store(
+        uses.join(gains, "feature")
+        .groupBy("row", "language")
+        .agg(F.sum(F.col("n") * F.col("gain").cast("double")).alias("gain"))
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("added"))
+    )
+
+    totals = F.transform("totals", lambda total, n: total + F.nvl(F.col("added")[n], F.lit(0.0)))
+    summed = texts.join(added, "row", "left").withColumn("totals", totals)
+    top, has_words = F.col("top"), F.col("has_words")
+    best = F.get(_names(model.languages), F.array_position("totals", top).cast("int") - 1)
+    share = 1 / F.aggregate("totals", F.lit(0.0), lambda odds, total: odds + F.exp(total - top))
+    predictions = summed.withColumn("top", F.array_max("totals")).select(
+        _DIGEST,
+        F.when(has_words, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_words, share).otherwise(0.0).alias("score"),
+    )
+    return predictions.dropDuplicates([_DIGEST])
+
+
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Entries for unknown words: the mean gain of their longest n-grams that the model knows."""
+    known = store(
+        model.entries.where(F.col("size") != _WORD)
+        .groupBy("size", F.col("feature").alias("gram"))
+        .agg(F.collect_list(F.struct("language", "gain")).alias("entries"))
+    )
+    found = []
+    for size in range(LONGEST_GRAM, 0, -1):
+        if found:
+            words = words.join(found[-1], "feature", "left_anti")
+        count_grams = partial(_count_grams, size=size)
+        grams = map_texts(words, count_grams, "feature long, gram long, n long")
+        hits = grams.join(known.where(F.col("size") == size), "gram")
+        found.append(store(_mean_gains(hits)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _mean_gains(hits: DataFrame) -> DataFrame:
+    by_language = hits.select("feature", "n", F.posexplode("entries").alias("place", "entry"))
+    sums = by_language.groupBy("feature", F.col("entry.language").alias("language")).agg(
+        F.sum(F.col("n") * F.col("entry.gain").cast("double")).alias("gain"),
+        # An n-gram counts once, however many languages have it.
+        F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("n"),
+    )
+    mean = F.col("gain") / F.sum("n").over(Window.partitionBy("feature"))
+    return sums.select("feature", "language", mean.cast("float").alias("gain"))
+
+
+def _score_common_words(texts: pa.Array, common: CommonFeatures) -> Columns:
+    words = _letter_words(texts)
+    hashes, owners = words.hashes(), words.owners()
+    places, numbers = _distinct(hashes)
+    gains, known = common.mean_gains(hashes[places], np.arange(len(places)), len(places))
+    totals = np.stack([np.bincount(owners, column[numbers], len(texts)) for column in gains.T])
+    is_left = ~known[numbers]
+    offsets = offsets_of(words.sum_by_text(is_left))
+    left = pa.LargeListArray.from_arrays(offsets, words.strings(np.flatnonzero(is_left)))
+    return {
+        "has_words": words.counts > 0,
+        "totals": list_rows(totals.T.astype(np.float64)),
+        "text": pc.binary_join(left, " "),
+    }
+
+
+def _list_words(rows: pa.RecordBatch) -> Columns:
+    words = Words(rows["text"])
+    hashes = words.hashes()
+    places, _ = _distinct(hashes)
+    return {"feature": hashes[places].view(np.int64), "text": words.strings(places)}
+
+
+def _count_pairs(hashes: np.ndarray, owners: np.ndarray, keys: pa.Array) -> tuple:
+    """For each distinct pair of an owner and a hash: the owner's key, the hash and their count."""
+    places, numbers = _distinct(combine(hashes, owners.astype(np.uint64)))
+    return keys.take(owners[places]), hashes[places].view(np.int64), np.bincount(numbers)
+
+
+def _count_uses(rows: pa.RecordBatch) -> Columns:
+    words = Words(rows["text"])
+    pairs = _count_pairs(words.hashes(), words.owners(), rows["row"])
+    return dict(zip(("row", "feature", "n"), pairs))
+
+
+def _count_grams(rows: pa.RecordBatch, size: int) -> Columns:
+    pairs = _count_pairs(*_grams(rows["text"].cast(pa.string()), size), rows["feature"])
+    return dict(zip(("feature", "gram", "n"), pairs))

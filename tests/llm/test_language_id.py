@@ -49,6 +49,23 @@ def test_a_known_word_outweighs_its_own_n_grams(spark):
     assert_rows(predicted, [("abab", "aa"), ("abababab", "bb")])
 
 
+def test_a_word_or_letter_seen_once_in_a_large_corpus_is_still_known(spark):
+    lessons = [("zz", "abab ж " + "xyz " * 600_000), ("bb", "ababab " * 50)]
+    learnt = train_language_model(frame(spark, LABELLED, lessons))
+    predicted = predict(spark, learnt, ["abab", "жж", "abababab"]).select("text", "lang_pred")
+    assert_rows(predicted, [("abab", "zz"), ("жж", "zz"), ("abababab", "bb")])
+
+
+def test_scores_do_not_depend_on_which_words_are_held_in_memory(spark):
+    lessons = frame(spark, LABELLED, [*LESSONS, ("en", "die")])
+    texts = ["die", "die", "the Kinder Kinder talking", "Mannschaft στο qöq", "日本", *ODD_TEXTS]
+    in_memory, *others = (train_language_model(lessons, least) for least in (0, 0.1, 2))
+    expected = rows_of(predict(spark, in_memory, texts))
+    for learnt in others:
+        assert_rows(predict(spark, learnt, texts), expected)
+    assert not predict(spark, others[0], []).collect()
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     for row in predict(spark, model, [*ODD_TEXTS, "12 ½ + \U0001f6eb"]).collect():
         has_letter = any(map(str.isalpha, row.text or ""))
