@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.dates import sas_date
 from landfall.functions.numbers import whole_number
+from landfall.session import temporary_defaults
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW, schema_of
 from landfall.storage import files
@@ -22,6 +23,9 @@ _LANDED = StructType([*ARRIVALS_RAW.schema, *schema_of(file_year="int", file_mon
 # Spark's folder name for a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# With a file open for each month, a task need not first hold and sort all of its rows.
+_LANDING_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class Extract(NamedTuple):
     """One landed extract. Year or month is ``None`` for rows that name none."""
@@ -40,7 +44,8 @@ def extract_key() -> dict[str, Column]:
 def land_extracts(raw: DataFrame, landing: str, mode: str = "error") -> None:
     """File raw rows under one folder per extract, without a shuffle, in one of Spark's modes."""
     zone = StoredTable(raw.sparkSession, landing, _LANDED, EXTRACT_KEY)
-    zone.write_as_spread(raw.withColumns(extract_key()), mode)
+    with temporary_defaults(raw.sparkSession, _LANDING_DEFAULTS):
+        zone.write_as_spread(raw.withColumns(extract_key()), mode)
 
 
 def list_extracts(spark: SparkSession, landing: str) -> list[Extract]:
