@@ -27,6 +27,7 @@ from landfall.sources.extracts import EXTRACT_KEY, Extract, list_extracts, read_
 from landfall.sources.schemas import schema_of
 from landfall.storage import files
 from landfall.storage.scratch import materialize, temporary_steps
+from landfall.storage.splits import in_small_splits
 from landfall.storage.table import StoredTable
 
 EXTRACTS_PER_PASS = 12
@@ -65,7 +66,9 @@ class Backfill:
         """The rows of the loads in the ledger, from the given one on."""
         loads = range(first_load, len(self._records("ledger")))
         if folders := [self._part(load).path for load in loads]:
-            return self.spark.read.schema(ARRIVALS.schema).parquet(*folders)
+            return in_small_splits(
+                self.spark, lambda reader: reader.schema(ARRIVALS.schema).parquet(*folders)
+            )
         return StoredTable(self.spark, self.root, ARRIVALS.schema).empty()
 
     def ledger(self) -> DataFrame:

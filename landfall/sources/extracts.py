@@ -14,6 +14,7 @@ from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW, schema_of
 from landfall.storage import files
 from landfall.storage.scratch import new_folder
+from landfall.storage.splits import in_small_splits
 from landfall.storage.table import StoredTable
 
 EXTRACT_KEY = ("file_year", "file_month")
@@ -73,7 +74,7 @@ def list_extracts(spark: SparkSession, landing: str) -> list[Extract]:
 def read_extracts(spark: SparkSession, landing: str) -> DataFrame:
     """All landed extracts as one input, with each row's ``source_file`` and that file's extract."""
     pattern = files.join(landing, *(f"{column}=*" for column in EXTRACT_KEY))
-    rows = _reader(spark, landing).parquet(pattern if list_extracts(spark, landing) else landing)
+    rows = _scan(spark.read, landing, [pattern if list_extracts(spark, landing) else landing])
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 
@@ -84,8 +85,8 @@ def read_in_order(spark: SparkSession, landing: str, extracts: Sequence[Extract]
         F.when(year.eqNullSafe(extract.file_year) & month.eqNullSafe(extract.file_month), position)
         for position, extract in enumerate(extracts)
     )
-    paths = (files.join(extract.path, name) for extract in extracts for name in extract.file_names)
-    rows = _reader(spark, landing).parquet(*paths)
+    paths = [files.join(extract.path, name) for extract in extracts for name in extract.file_names]
+    rows = in_small_splits(spark, lambda reader: _scan(reader, landing, paths))
     return rows.withColumn("position", F.coalesce(*positions))
 
 
@@ -128,5 +129,5 @@ def read_monthly_extracts(
     return summarize_extracts(read_extracts(spark, landing))
 
 
-def _reader(spark: SparkSession, landing: str) -> DataFrameReader:
-    return spark.read.schema(_LANDED).option("basePath", landing)
+def _scan(reader: DataFrameReader, landing: str, paths: Sequence[str]) -> DataFrame:
+    return reader.schema(_LANDED).option("basePath", landing).parquet(*paths)

@@ -1,13 +1,25 @@
 """How much one task is given to hold, and how often rows are moved. All rows are made up."""
 
+import random
+from collections.abc import Iterable
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.model.lake import Lake
+from landfall.plans.backfill import Backfill
 from landfall.sources.extracts import land_extracts, read_extracts
+from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
+from landfall.storage import files
+from landfall.storage.splits import in_small_splits
 from tests.comparison import assert_rows
 from tests.metrics import stages_run
-from tests.raw_data import arrival, frame
+from tests.raw_data import arrival, arrow_table, frame, write_raw_folder
+
+MB = 1024**2
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -18,6 +30,41 @@ def session(spark) -> SparkSession:
     return fresh
 
 
+@pytest.fixture(scope="module")
+def bulky_dir(tmp_path_factory) -> str:
+    """A raw folder with twenty arrivals and four repeats, padded to 24 MB with random text."""
+    folder = write_raw_folder(tmp_path_factory.mktemp("bulky"))
+    rows = [arrival(n, occup=random.Random(n).randbytes(MB // 2).hex()) for n in range(20)]
+    table = arrow_table(ARRIVALS_RAW.schema, rows + rows[:4])
+    pq.write_table(table, ARRIVALS_RAW.path_in(folder), row_group_size=2, compression="none")
+    return folder
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The frames that have been written as Parquet so far."""
+    frames, writer = [], files.parquet_writer
+
+    def recording(rows: DataFrame, *layout: object):
+        frames.append(rows)
+        return writer(rows, *layout)
+
+    monkeypatch.setattr(files, "parquet_writer", recording)
+    return frames
+
+
+def largest_split(frames: Iterable[DataFrame]) -> int:
+    """The most bytes of files that any one task of these frames reads."""
+    sizes = []
+    for rows in frames:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                tasks = leaf.inputRDD().partitions()
+                sizes += [sum(piece.length() for piece in task.files()) for task in tasks]
+    return max(sizes)
+
+
 def raw(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, ARRIVALS_RAW.schema, rows)
 
@@ -30,3 +77,28 @@ def test_landing_holds_no_rows_to_sort_them(session, tmp_path):
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     landed = read_extracts(session, landing).select("cicid", "file_month")
     assert_rows(landed, [(n, n % 12 + 1) for n in range(36)])
+
+
+@pytest.mark.parametrize(("setting", "size"), [(None, 16 * MB), ("1GB", 16 * MB), ("4m", 4 * MB)])
+def test_small_splits_leave_the_session_as_it_is(session, bulky_dir, setting, size):
+    if setting:
+        session.conf.set(SPLIT_SETTING, setting)
+    rows = in_small_splits(session, lambda reader: reader.parquet(ARRIVALS_RAW.path_in(bulky_dir)))
+    assert (largest_split([rows]), rows.count()) == (size, 24)
+    assert rows.sparkSession is session and session.conf.get(SPLIT_SETTING, None) == setting
+    assert rows.select("_metadata.row_index").distinct().count() == 24
+
+
+def test_small_splits_follow_the_other_settings_of_the_session(session, bulky_dir):
+    session.conf.set("spark.sql.files.minPartitionNum", 30)
+    rows = in_small_splits(session, lambda reader: reader.parquet(ARRIVALS_RAW.path_in(bulky_dir)))
+    assert largest_split([rows]) < MB
+
+
+def test_a_backfill_groups_its_extracts_in_small_splits(session, bulky_dir, tmp_path, written):
+    landing, backfill = str(tmp_path / "landing"), Backfill(Lake(session, str(tmp_path / "lake")))
+    land_extracts(read_raw(session, bulky_dir, ARRIVALS_RAW), landing)
+    written.clear()
+    backfill.run(landing)
+    assert largest_split(written[:1]) <= 16 * MB
+    assert_rows(backfill.ledger(), [(2016, 4, 24, 20, 20)])
