@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landfall.sources.lines import is_record, split_fields, unquote
 from landfall.sources.sas7bdat import read_sas7bdat
 from landfall.sources.schemas import Source, schema_of
+from landfall.storage.splits import in_small_splits
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def read_source(
     extension = path.rstrip("/").rpartition(".")[2].lower()
     match extension if extension in ("parquet", "csv", "sas7bdat") else source.file_format:
         case "parquet":
-            return spark.read.schema(source.schema).parquet(path)
+            return in_small_splits(spark, lambda reader: reader.schema(source.schema).parquet(path))
         case "sas7bdat":
             return read_sas7bdat(spark, path, source.schema)
         case "csv":

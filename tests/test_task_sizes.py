@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.catalog import JOBS
 from landfall.model.lake import Lake
 from landfall.plans.backfill import Backfill
 from landfall.sources.extracts import land_extracts, read_extracts
@@ -102,3 +103,9 @@ def test_a_backfill_groups_its_extracts_in_small_splits(session, bulky_dir, tmp_
     backfill.run(landing)
     assert largest_split(written[:1]) <= 16 * MB
     assert_rows(backfill.ledger(), [(2016, 4, 24, 20, 20)])
+
+
+def test_profiles_find_repeats_across_small_splits(session, bulky_dir):
+    profiles = JOBS["explore_sources"](session, bulky_dir)
+    assert largest_split([profiles]) <= 16 * MB
+    assert_rows(profiles.where("column_name = 'cicid'"), [("arrivals_raw", "cicid", 24, 0, 4)])
