@@ -12,6 +12,10 @@ from landfall.storage.table import StoredTable
 
 ROWS_PER_FILE = 2_000_000
 
+# A task sorts all slices that hash to it. With this many tasks for a full file's worth of rows,
+# large slices seldom meet.
+_TASKS_PER_FULL_FILE = 8
+
 
 def file_counts(table: StoredTable) -> DataFrame:
     """``n_rows`` and ``n_files`` per partition, from the file footers alone."""
@@ -36,7 +40,8 @@ def compact(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
 
     def one_slice_per_file(rows: DataFrame) -> DataFrame:
         n_rows = fragmented.agg(total("n_rows")).first()[0]
-        tasks = max(table.spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_file))
+        wanted = math.ceil(_TASKS_PER_FULL_FILE * n_rows / rows_per_file)
+        tasks = max(table.spark.sparkContext.defaultParallelism, wanted)
         salt = F.pmod(F.xxhash64(*rows.columns), "n_needed")
         sized = join_null_safe(rows, fragmented.select(*keys, "n_needed"), keys)
         return sized.repartition(tasks, *keys, salt)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from landfall.parallel import for_each
 from landfall.session import temporary_defaults
 from landfall.storage import files
+from landfall.storage.splits import in_small_splits
 
 # Opening a file can cost more than filling it, so even few rows are worth sharing out over cores.
 WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -137,7 +138,8 @@ class StoredTable:
         return [s for s in stages if files.exists(self.spark, files.join(s, "partitions.json"))]
 
     def _open_stage(self, stage: str) -> tuple[DataFrame, list[str]]:
-        rows = self.spark.read.schema(self.schema).parquet(files.join(stage, "rows"))
+        path = files.join(stage, "rows")
+        rows = in_small_splits(self.spark, lambda reader: reader.schema(self.schema).parquet(path))
         return rows, files.read_record(self.spark, files.join(stage, "partitions.json"))
 
     def _overwrite(

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.catalog import JOBS
 from landfall.model.lake import Lake
 from landfall.plans.backfill import Backfill
+from landfall.plans.compaction import compact
 from landfall.sources.extracts import land_extracts, read_extracts
 from landfall.sources.readers import read_raw
-from landfall.sources.schemas import ARRIVALS_RAW
+from landfall.sources.schemas import ARRIVALS_RAW, schema_of
 from landfall.storage import files
 from landfall.storage.splits import in_small_splits
+from landfall.storage.table import StoredTable
 from tests.comparison import assert_rows
 from tests.metrics import stages_run
 from tests.raw_data import arrival, arrow_table, frame, write_raw_folder
@@ -109,3 +111,13 @@ def test_profiles_find_repeats_across_small_splits(session, bulky_dir):
     profiles = JOBS["explore_sources"](session, bulky_dir)
     assert largest_split([profiles]) <= 16 * MB
     assert_rows(profiles.where("column_name = 'cicid'"), [("arrivals_raw", "cicid", 24, 0, 4)])
+
+
+def test_compaction_does_not_pile_small_partitions_into_one_task(session, tmp_path):
+    schema = schema_of(id="bigint", part="bigint")
+    table = StoredTable(session, str(tmp_path / "table"), schema, ("part",))
+    table.write_as_spread(session.range(0, 800, numPartitions=2).selectExpr("id", "id % 80 part"))
+    report = compact(table, rows_per_file=100)
+    assert_rows(report, [(part, 10, 2, 1) for part in range(80)])
+    tasks = table.scan().selectExpr("split(_metadata.file_name, '-')[1] AS task")
+    assert max(n_rows for _, n_rows in tasks.groupBy("task").count().collect()) <= 60
