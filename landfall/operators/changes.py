@@ -32,19 +32,27 @@ def unseen_keys(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return delivered.join(known, key, "left_anti")
 
 
-def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
-    """The delivered rows, all distinct, that equal no stored row, nulls being equal.
+def possible_repeats(stored: DataFrame, delivered: DataFrame, key: str, day: str) -> DataFrame:
+    """The stored rows that agree with a delivered one in ``key`` and the date ``day``, or seem to.
 
-    Equal rows agree in ``key`` and in the date ``day``, so at first only these two columns are
-    compared, over the delivery's months. Whole rows are read just for the months with a match.
+    At first only these two columns are compared, over the delivery's months, nulls being equal.
+    Whole rows are read just for the months with a match.
     """
-    if stored.isEmpty():
-        return delivered
     probe = [key, day]
     same_months = stored.where(in_months_of(delivered, day)).select(*probe)
     wanted = delivered.select(*probe).distinct()
     suspects = materialize(likely_matches(same_months, wanted, probe).distinct())
-    candidates = likely_matches(stored.where(in_months_of(suspects, day)), suspects, probe)
+    return likely_matches(stored.where(in_months_of(suspects, day)), suspects, probe)
+
+
+def unseen_rows(delivered: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
+    """The delivered rows, all distinct, that equal no stored row, nulls being equal.
+
+    Equal rows agree in ``key`` and in the date ``day``, so only such rows are compared whole.
+    """
+    if stored.isEmpty():
+        return delivered
+    candidates = possible_repeats(stored, delivered, key, day)
     repeats = materialize(likely_matches(candidates, delivered, delivered.columns))
     return join_null_safe(delivered, repeats, delivered.columns, "left_anti")
 

@@ -20,7 +20,7 @@ from landfall.model.arrivals import convert
 from landfall.model.feed import WHOLE_ARRIVALS
 from landfall.model.lake import COMPLETE, STARTED, Lake
 from landfall.model.tables import ARRIVALS, PUBLISHED_ARRIVALS
-from landfall.operators.changes import in_months_of, unseen_rows
+from landfall.operators.changes import possible_repeats, unseen_rows
 from landfall.plans.build import load_table
 from landfall.quality.keys import KeyCheck, check_key
 from landfall.sources.extracts import EXTRACT_KEY, Extract, list_extracts, read_in_order
@@ -92,7 +92,7 @@ class Backfill:
         else:
             rows = self.arrivals().withColumn("first_delivery", F.lit(delivery))
             options = {"overwrite": status == STARTED, "strict": strict}
-            check = load_table(self.lake, PUBLISHED_ARRIVALS, rows, **options)
+            check = load_table(self.lake, PUBLISHED_ARRIVALS, rows, from_files=True, **options)
         if n_loads != last.get("n_loads"):
             self._add_record("published", delivery=delivery, n_loads=n_loads, **asdict(check))
         return check
@@ -123,15 +123,14 @@ class Backfill:
 
     def _load(self, landing: str, extracts: Sequence[Extract]) -> None:
         delivered = convert(read_in_order(self.spark, landing, extracts), "position")
-        new = materialize(self._first_sightings(delivered), partition_by=["position"])
+        earlier = self._loads()
+        loads = range(len(earlier), len(earlier) + len(extracts))
+        new = self._store(self._first_sightings(delivered), loads)
         n_read, n_added = (
             dict(rows.groupBy("position").count().collect()) for rows in (delivered, new)
         )
-        earlier = self._loads()
         n_total = sum(load["n_added"] for load in earlier)
         for position, extract in enumerate(extracts):
-            part = self._part(len(earlier) + position)
-            part.write(new.where(F.col("position") == position), "overwrite")
             n_total += n_added.get(position, 0)
             self._add_record(
                 "ledger",
@@ -141,9 +140,32 @@ class Backfill:
                 n_total=n_total,
             )
 
+    def _store(self, rows: DataFrame, loads: range) -> DataFrame:
+        """Write each row once, to the load at its ``position``; return the rows as read back.
+
+        Folders that a stopped run left are emptied first. A load without rows gets an empty one.
+        """
+        parts = [self._part(load) for load in loads]
+        for part in parts:
+            if part.exists():
+                part.write(part.empty(), "overwrite")
+        folder, schema = files.join(self.root, "arrivals"), schema_of(**ARRIVALS.types, load="int")
+        table = StoredTable(self.spark, folder, schema, ("load",), ARRIVALS.sort_by)
+        table.write(rows.withColumn("load", F.col("position") + loads.start), "append")
+        for part in parts:
+            if not part.exists():
+                part.write(part.empty())
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        stored = reader.parquet(*(part.path for part in parts))
+        return stored.withColumn("position", F.col("load") - loads.start)
+
     def _first_sightings(self, delivered: DataFrame) -> DataFrame:
         """Each distinct row that the table lacks, with the ``position`` of its first extract."""
-        stored = self.arrivals().where(in_months_of(delivered, "arrival_date"))
+        stored = self.arrivals()
+        if not stored.isEmpty():
+            # Spark underrates two columns of a wide file, and would broadcast millions of them.
+            keys = materialize(delivered.select(ARRIVALS.key, "arrival_date"))
+            stored = possible_repeats(stored, keys, ARRIVALS.key, "arrival_date")
         return (
             delivered.unionByName(stored.withColumn("position", F.lit(-1)))
             .groupBy(*ARRIVALS.schema.names)

@@ -1,6 +1,7 @@
 """Build the lake: read each input, check its table's key, and write the table."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, replace
 from typing import Literal
 
@@ -41,18 +42,25 @@ LIGHT_TABLES = (
 
 
 def load_table(
-    lake: Lake, table: Table, rows: DataFrame, *, overwrite: bool = False, strict: bool = False
+    lake: Lake,
+    table: Table,
+    rows: DataFrame,
+    *,
+    overwrite: bool = False,
+    strict: bool = False,
+    from_files: bool = False,
 ) -> KeyCheck:
     """Check the key of ``rows`` and store them as ``table``.
 
     The rows are computed once, into the shared folder, and the check reads only their key column.
+    ``from_files`` saves that copy for rows that come straight from files which will not change.
     A failed check is logged and kept in the journal; only ``strict`` lets it stop the write.
     Without ``overwrite``, an existing table is an error.
     """
     stored = lake.table(table)
     if not overwrite and stored.exists():
         raise FileExistsError(f"{stored.path} exists already")
-    with held(rows) as checked:
+    with nullcontext(rows) if from_files else held(rows) as checked:
         check = check_key(checked, table.name, table.key, strict=strict)
         lake.record(table, STARTED)
         stored.write(checked, "overwrite" if overwrite else "error")

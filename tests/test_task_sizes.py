@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.catalog import JOBS
 from landfall.model.lake import Lake
-from landfall.plans.backfill import Backfill
+from landfall.plans.backfill import Backfill, update_monthly
 from landfall.plans.compaction import compact
 from landfall.sources.extracts import land_extracts, read_extracts
 from landfall.sources.readers import read_raw
@@ -18,6 +18,7 @@ from landfall.storage import files
 from landfall.storage.splits import in_small_splits
 from landfall.storage.table import StoredTable
 from tests.comparison import assert_rows
+from tests.faults import stopped_at
 from tests.metrics import stages_run
 from tests.raw_data import arrival, arrow_table, frame, write_raw_folder
 
@@ -121,3 +122,35 @@ def test_compaction_does_not_pile_small_partitions_into_one_task(session, tmp_pa
     assert_rows(report, [(part, 10, 2, 1) for part in range(80)])
     tasks = table.scan().selectExpr("split(_metadata.file_name, '-')[1] AS task")
     assert max(n_rows for _, n_rows in tasks.groupBy("task").count().collect()) <= 60
+
+
+def test_a_first_update_writes_each_row_only_to_its_load_and_to_the_table(session, tmp_path):
+    landing, lake = str(tmp_path / "landing"), Lake(session, str(tmp_path / "lake"))
+    land_extracts(raw(session, [arrival(n, i94mon=n % 3 + 1) for n in range(30)]), landing)
+    with stages_run(session) as stages:
+        published = update_monthly(lake, landing)
+    assert (published.count(), sum(stage.outputRecords() for stage in stages)) == (30, 60)
+
+
+def test_a_late_file_does_not_shuffle_the_month_it_adds_to(session, tmp_path):
+    landing, backfill = str(tmp_path / "landing"), Backfill(Lake(session, str(tmp_path / "lake")))
+    unknown = arrival(None, arrdate=None)
+    land_extracts(raw(session, [*map(arrival, range(999)), unknown]), landing)
+    backfill.run(landing)
+    late = [arrival(1), arrival(2, gender="F"), arrival(1000), unknown]
+    land_extracts(raw(session, late), landing, "append")
+    with stages_run(session) as stages:
+        backfill.run(landing)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert_rows(backfill.ledger(), [(2016, 4, 1004, 1002, 1002)])
+
+
+def test_rows_left_by_a_stopped_load_go_even_if_it_now_adds_none(session, tmp_path):
+    landing, backfill = str(tmp_path / "landing"), Backfill(Lake(session, str(tmp_path / "lake")))
+    land_extracts(raw(session, [arrival(1, i94mon=2), arrival(2, i94mon=3)]), landing)
+    with stopped_at(files, "write_record"):
+        backfill.run(landing)
+    land_extracts(raw(session, [arrival(1, i94mon=1)]), landing, "append")
+    backfill.run(landing)
+    assert_rows(backfill.ledger(), [(2016, 1, 1, 1, 1), (2016, 2, 1, 0, 1), (2016, 3, 1, 1, 2)])
+    assert_rows(backfill.arrivals().select("immi_id"), [(1,), (2,)])
