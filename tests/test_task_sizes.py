@@ -154,3 +154,9 @@ def test_rows_left_by_a_stopped_load_go_even_if_it_now_adds_none(session, tmp_pa
     backfill.run(landing)
     assert_rows(backfill.ledger(), [(2016, 1, 1, 1, 1), (2016, 2, 1, 0, 1), (2016, 3, 1, 1, 2)])
     assert_rows(backfill.arrivals().select("immi_id"), [(1,), (2,)])
+
+
+def test_rows_are_reconciled_across_small_splits(session, bulky_dir):
+    months = JOBS["reconcile_arrival_counts"](session, bulky_dir)
+    assert largest_split([months]) <= 16 * MB
+    assert_rows(months.drop("month_start"), [(24, 4, 0, 20, 20)])
