@@ -160,3 +160,9 @@ def test_rows_are_reconciled_across_small_splits(session, bulky_dir):
     months = JOBS["reconcile_arrival_counts"](session, bulky_dir)
     assert largest_split([months]) <= 16 * MB
     assert_rows(months.drop("month_start"), [(24, 4, 0, 20, 20)])
+
+
+def test_daily_traffic_drops_repeats_across_small_splits(session, bulky_dir):
+    days = JOBS["calendar_traffic"](session, bulky_dir)
+    assert largest_split([days]) <= 16 * MB
+    assert_rows(days.where("n_arrivals > 0").select("n_arrivals"), [(20,)])
