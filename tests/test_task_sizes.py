@@ -166,3 +166,10 @@ def test_daily_traffic_drops_repeats_across_small_splits(session, bulky_dir):
     days = JOBS["calendar_traffic"](session, bulky_dir)
     assert largest_split([days]) <= 16 * MB
     assert_rows(days.where("n_arrivals > 0").select("n_arrivals"), [(20,)])
+
+
+def test_the_data_dictionary_counts_rows_across_small_splits(session, bulky_dir):
+    columns = JOBS["describe_lake_columns"](session, bulky_dir)
+    assert largest_split([columns]) <= 16 * MB
+    ids = columns.where("column_name = 'immi_id'").select("n_rows", "least_value", "greatest_value")
+    assert_rows(ids, [(20, "0", "19")])
