@@ -173,3 +173,9 @@ def test_the_data_dictionary_counts_rows_across_small_splits(session, bulky_dir)
     assert largest_split([columns]) <= 16 * MB
     ids = columns.where("column_name = 'immi_id'").select("n_rows", "least_value", "greatest_value")
     assert_rows(ids, [(20, "0", "19")])
+
+
+def test_monthly_growth_drops_repeats_across_small_splits(session, bulky_dir):
+    months = JOBS["origin_monthly_growth"](session, bulky_dir)
+    assert largest_split([months]) <= 16 * MB
+    assert_rows(months.select("residency", "n_arrivals"), [(101, 20)])
