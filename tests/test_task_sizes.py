@@ -179,3 +179,9 @@ def test_monthly_growth_drops_repeats_across_small_splits(session, bulky_dir):
     months = JOBS["origin_monthly_growth"](session, bulky_dir)
     assert largest_split([months]) <= 16 * MB
     assert_rows(months.select("residency", "n_arrivals"), [(101, 20)])
+
+
+def test_the_preview_drops_repeats_across_small_splits(session, bulky_dir):
+    preview = JOBS["preview_arrivals"](session, bulky_dir)
+    assert largest_split([preview]) <= 16 * MB
+    assert [row.immi_id for row in preview.collect()] == [0, 1, 2, 3, 4]
