@@ -185,3 +185,9 @@ def test_the_preview_drops_repeats_across_small_splits(session, bulky_dir):
     preview = JOBS["preview_arrivals"](session, bulky_dir)
     assert largest_split([preview]) <= 16 * MB
     assert [row.immi_id for row in preview.collect()] == [0, 1, 2, 3, 4]
+
+
+def test_exported_arrivals_are_derived_in_small_splits(session, bulky_dir, written):
+    manifests = JOBS["stage_warehouse_files"](session, bulky_dir)
+    assert largest_split(written) <= 16 * MB
+    assert_rows(manifests.where("table_name = 'arrivals'").select("n_rows"), [(20,)])
