@@ -17,10 +17,10 @@ NO_DEPARTURE = SAS_EPOCH
 MAX_AGE = 119
 
 
-def convert(raw: DataFrame, *extra: Column | str) -> DataFrame:
-    """Give raw extract or feed rows the table's names and types, keeping repeats and ``extra``."""
+def conversions() -> dict[str, Column]:
+    """The table's columns, each as an expression over a raw extract or feed row."""
     undeparted = is_missing(ARRIVALS_RAW.schema["depdate"])
-    columns = {
+    return {
         "immi_id": whole_number("cicid", "bigint"),
         "residency": whole_number("i94res"),
         "entry_port": empty_to_null("i94port"),
@@ -36,6 +36,11 @@ def convert(raw: DataFrame, *extra: Column | str) -> DataFrame:
         "flight_number": empty_to_null("fltno"),
         "visa_type": empty_to_null("visatype"),
     }
+
+
+def convert(raw: DataFrame, *extra: Column | str) -> DataFrame:
+    """Give raw extract or feed rows the table's names and types, keeping repeats and ``extra``."""
+    columns = conversions()
     return raw.withColumns(columns).select(*columns, *extra)
 
 

@@ -34,6 +34,14 @@ def in_small_splits(spark: SparkSession, read: Callable[[DataFrameReader], DataF
     return DataFrame(scan, spark)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of a frame's inputs, without those whose size Spark does not know."""
+    unknown = _in_bytes(rows.sparkSession.conf.get("spark.sql.defaultSizeInBytes"))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    return sum(size for size in sizes if size != unknown)
+
+
 def _relation(scan: DataFrame) -> Any:
     return scan._jdf.queryExecution().analyzed().relation()
 

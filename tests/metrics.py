@@ -21,3 +21,13 @@ def stages_run(spark: SparkSession) -> Iterator[list[Any]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages.extend(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+
+
+def most_rows_dealt(spark: SparkSession, stages: list[Any]) -> int:
+    """The most rows that any one task of these stages read from a shuffle."""
+    store, counts = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), max(stage.numTasks(), 1))
+        for task in map(tasks.apply, range(tasks.size())):
+            counts.append(task.taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return max(counts)
