@@ -8,6 +8,7 @@ from landfall.functions.numbers import whole_number
 from landfall.functions.rows import is_missing
 from landfall.functions.text import empty_to_null
 from landfall.model.calendar import in_calendar
+from landfall.operators.repeats import distinct_rows
 from landfall.sources.schemas import ARRIVALS_RAW
 
 # The departure date stored for a visit whose departure is not on record.
@@ -47,10 +48,10 @@ def convert(raw: DataFrame, *extra: Column | str) -> DataFrame:
 def arrival_rows(raw: DataFrame) -> DataFrame:
     """The table's rows: every distinct converted row, whether or not its id is null or repeated.
 
-    Copies merge on the map side and the shuffle key is the whole row, so neither a busy port nor
-    a flood of copies skews it.
+    The shuffle key is the whole row and floods of copies merge on the map side, so neither they
+    nor a busy port skew it.
     """
-    return convert(raw).distinct()
+    return distinct_rows(convert(raw))
 
 
 def filed_date() -> Column:

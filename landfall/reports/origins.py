@@ -13,6 +13,7 @@ from landfall.model.calendar import in_calendar
 from landfall.model.codes import entries, with_label, with_pooled_state
 from landfall.model.star import Star
 from landfall.operators.groups import share_within, top_per_group
+from landfall.operators.repeats import distinct_rows
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 
@@ -119,7 +120,7 @@ def foreign_residents(raw: DataFrame, labels: DataFrame) -> DataFrame:
     differs = F.col("citizenship") != F.col("residency")
     most_then_least = F.when(differs, F.struct(-F.col("n_arrivals"), "citizenship"))
     return (
-        count_arrivals(visits.distinct(), *pair)
+        count_arrivals(distinct_rows(visits), *pair)
         .groupBy("residency")
         .agg(
             total("n_arrivals").alias("n_arrivals"),

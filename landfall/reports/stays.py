@@ -11,6 +11,7 @@ from landfall.model.calendar import REPORT_YEAR
 from landfall.model.star import Star
 from landfall.operators.groups import summarize_histogram
 from landfall.operators.ordered import fill_days
+from landfall.operators.repeats import distinct_rows
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 
@@ -57,7 +58,7 @@ def overstays(raw: DataFrame, report_date: date) -> DataFrame:
     return (
         convert(raw, admitted_until())
         .where(F.col("admitted_until") < report_date)
-        .distinct()
+        .transform(distinct_rows)
         .groupBy("residency", "visa_type")
         .agg(
             F.count("*").alias("n_due"),

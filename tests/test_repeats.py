@@ -91,3 +91,17 @@ def test_reconciling_shuffles_rows_once_and_ids_once_into_small_tasks(spark, pad
         assert_rows(months, [(date(2016, 4, 1), N_ROWS + 100, 100, 0, N_ROWS, N_ROWS)])
     assert most_rows_dealt(spark, stages) <= SMALL_SHARE
     assert sum(stage.shuffleWriteRecords() >= N_ROWS for stage in stages) == 2
+
+
+def test_daily_traffic_drops_repeats_in_small_tasks(spark, padded_dir):
+    days = run_in_small_tasks(spark, "calendar_traffic", padded_dir)
+    assert [day.n_arrivals for day in days if day.n_arrivals] == [N_ROWS]
+
+
+@pytest.mark.parametrize(
+    ("job", "count"), [("overstay_rates", "n_due"), ("citizenship_by_residence", "n_arrivals")]
+)
+def test_reports_on_raw_columns_drop_repeats_in_small_tasks(spark, tmp_path, job, count):
+    rows = [arrival(n, i94cit=102, dtaddto="07012016", occup=padding(n)) for n in range(N_ROWS)]
+    folder = write_with_repeats(write_raw_folder(tmp_path), schemas.ARRIVALS_RAW, rows)
+    assert [row[count] for row in run_in_small_tasks(spark, job, folder)] == [N_ROWS]
