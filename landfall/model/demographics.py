@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.numbers import or_zero, ratio, total
 from landfall.functions.text import or_filler
+from landfall.operators.repeats import distinct_rows
 from landfall.sources.delimited import typed
 from landfall.sources.schemas import CITY_FIELDS
 
@@ -40,7 +41,7 @@ def from_city_records(records: DataFrame) -> DataFrame:
         "race": or_filler("race"),
         "race_population": or_zero("count"),
     }
-    rows = records.withColumns(columns).select(*columns).distinct()
+    rows = distinct_rows(records.withColumns(columns).select(*columns))
     return rows.select(F.xxhash64(*columns).alias("id"), *columns)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.numbers import parse_double
 from landfall.functions.text import empty_to_null, or_filler, piece
+from landfall.operators.repeats import distinct_rows
 
 HOST_COUNTRY = "US"
 HUB_TYPE = "major_hub"
@@ -61,4 +62,4 @@ def state_names(region: DataFrame, country: DataFrame, key: str) -> DataFrame:
 
 
 def _distinct(raw: DataFrame, **columns: Column) -> DataFrame:
-    return raw.withColumns(columns).select(*columns).distinct()
+    return distinct_rows(raw.withColumns(columns).select(*columns))

@@ -105,3 +105,16 @@ def test_reports_on_raw_columns_drop_repeats_in_small_tasks(spark, tmp_path, job
     rows = [arrival(n, i94cit=102, dtaddto="07012016", occup=padding(n)) for n in range(N_ROWS)]
     folder = write_with_repeats(write_raw_folder(tmp_path), schemas.ARRIVALS_RAW, rows)
     assert [row[count] for row in run_in_small_tasks(spark, job, folder)] == [N_ROWS]
+
+
+def test_the_data_dictionary_drops_repeats_of_every_large_table_in_small_tasks(spark, tmp_path):
+    folder, texts = write_raw_folder(tmp_path), [*map(padding, range(N_ROWS))]
+    arrivals = [arrival(n, occup=text) for n, text in enumerate(texts)]
+    airports = [{"ident": text[:12], "iso_country": "US", "gps_code": text} for text in texts]
+    cities = [{"city": text[:12], "state": text, "median_age": "30.5"} for text in texts]
+    write_with_repeats(folder, schemas.ARRIVALS_RAW, arrivals)
+    write_with_repeats(folder, schemas.AIRPORTS_RAW, airports)
+    write_with_repeats(folder, schemas.DEMOGRAPHICS_RAW, cities)
+    columns = run_in_small_tasks(spark, "describe_lake_columns", folder)
+    sizes = {column.table_name: column.n_rows for column in columns}
+    assert [sizes[name] for name in ("arrivals", "airport", "demographics")] == [N_ROWS] * 3
