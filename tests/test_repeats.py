@@ -118,3 +118,8 @@ def test_the_data_dictionary_drops_repeats_of_every_large_table_in_small_tasks(s
     columns = run_in_small_tasks(spark, "describe_lake_columns", folder)
     sizes = {column.table_name: column.n_rows for column in columns}
     assert [sizes[name] for name in ("arrivals", "airport", "demographics")] == [N_ROWS] * 3
+
+
+def test_monthly_growth_drops_repeats_in_small_tasks(spark, padded_dir):
+    months = run_in_small_tasks(spark, "origin_monthly_growth", padded_dir)
+    assert [(month.residency, month.n_arrivals) for month in months] == [(101, N_ROWS)]
