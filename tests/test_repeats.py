@@ -123,3 +123,8 @@ def test_the_data_dictionary_drops_repeats_of_every_large_table_in_small_tasks(s
 def test_monthly_growth_drops_repeats_in_small_tasks(spark, padded_dir):
     months = run_in_small_tasks(spark, "origin_monthly_growth", padded_dir)
     assert [(month.residency, month.n_arrivals) for month in months] == [(101, N_ROWS)]
+
+
+def test_the_preview_drops_repeats_in_small_tasks(spark, padded_dir):
+    preview = run_in_small_tasks(spark, "preview_arrivals", padded_dir)
+    assert [row.immi_id for row in preview] == [0, 1, 2, 3, 4]
