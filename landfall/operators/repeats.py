@@ -1,7 +1,8 @@
 """Merge repeated rows in tasks that stay small, however large the input is.
 
 Where few rows repeat, a grouping keeps nearly all of them in memory. Spark gives it a fixed number
-of tasks, so each would hold a fixed share of the input, or spill it.
+of tasks, so each would hold a fixed share of the input, or spill it. More shuffle partitions don't
+help: adaptive execution merges them again by compressed size, a fraction of their size in memory.
 """
 
 import math
@@ -16,6 +17,8 @@ TASK = "_task"
 
 # The Parquet size of some 200,000 arrival records.
 INPUT_BYTES_PER_TASK = 4 * 1024**2
+# An input for this many tasks is no more than one split of a scan, so one task may hold it all.
+_MAX_MERGED_TASKS = 4
 
 # A key with this many rows would hold up its task. A thin sample is enough to tell.
 _HOT_ROWS = 100_000
@@ -36,13 +39,18 @@ def group_in_small_tasks(
     ``group`` may merge only rows that agree in ``key``, by default the whole row. It gets them with
     a further column ``TASK``; as long as it groups by that too, its steps share one shuffle.
 
-    If the session has enough shuffle partitions, the plan is left to Spark. Otherwise the rows are
-    dealt out by key, and a sample is taken at once to find hot keys. Their rows are still left to
-    Spark, which merges copies before it shuffles them. The sample never affects the result.
+    The plan for a small input is left to Spark. Other rows are dealt out by key, to tasks that
+    adaptive execution leaves apart, and a sample is taken at once to find hot keys. Their rows are
+    still left to Spark, which merges copies before it shuffles them. The sample never affects the
+    result.
     """
-    n_tasks = math.ceil(input_bytes(rows) / INPUT_BYTES_PER_TASK)
-    if n_tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_needed = math.ceil(input_bytes(rows) / INPUT_BYTES_PER_TASK)
+    if n_needed <= min(n_partitions, _MAX_MERGED_TASKS):
         return group(rows.withColumn(TASK, F.lit(0))).drop(TASK)
+    # Keep as many cores busy as Spark's own plan would.
+    n_tasks = max(n_needed, min(n_partitions, spark.sparkContext.defaultParallelism))
     key_hash = F.xxhash64(*(key or ["*"]))
     hot_hashes = _hot_values(rows.select(key_hash.alias("value")))
     is_hot = key_hash.isin(hot_hashes)

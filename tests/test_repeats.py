@@ -40,6 +40,15 @@ def padded_dir(tmp_path_factory) -> str:
     return write_with_repeats(folder, schemas.ARRIVALS_RAW, rows)
 
 
+@pytest.fixture
+def merging_session(spark) -> SparkSession:
+    """A session with many shuffle partitions, merged by size as when all cores are busy."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    return session
+
+
 def run_in_small_tasks(spark: SparkSession, job: str, data_dir: str) -> list[Row]:
     """A job's rows, provided that none of its tasks was dealt more than a small share."""
     with stages_run(spark) as stages:
@@ -125,6 +134,11 @@ def test_monthly_growth_drops_repeats_in_small_tasks(spark, padded_dir):
     assert [(month.residency, month.n_arrivals) for month in months] == [(101, N_ROWS)]
 
 
+def test_monthly_growth_keeps_small_tasks_where_partitions_are_merged(merging_session, padded_dir):
+    months = run_in_small_tasks(merging_session, "origin_monthly_growth", padded_dir)
+    assert [(month.residency, month.n_arrivals) for month in months] == [(101, N_ROWS)]
+
+
 def test_the_preview_drops_repeats_in_small_tasks(spark, padded_dir):
     preview = run_in_small_tasks(spark, "preview_arrivals", padded_dir)
     assert [row.immi_id for row in preview] == [0, 1, 2, 3, 4]
