@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Tests read the figures of stages, and a full history forgets even recent skipped ones.
+            "spark.ui.retainedStages": "100000",
             # Far from UTC, so that any result that depends on the time zone shows it.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         }

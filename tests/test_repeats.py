@@ -144,6 +144,11 @@ def test_the_preview_drops_repeats_in_small_tasks(spark, padded_dir):
     assert [row.immi_id for row in preview] == [0, 1, 2, 3, 4]
 
 
+def test_the_preview_keeps_small_tasks_where_partitions_are_merged(merging_session, padded_dir):
+    preview = run_in_small_tasks(merging_session, "preview_arrivals", padded_dir)
+    assert [row.immi_id for row in preview] == [0, 1, 2, 3, 4]
+
+
 def test_the_export_drops_repeats_in_small_tasks(spark, padded_dir):
     manifests = run_in_small_tasks(spark, "stage_warehouse_files", padded_dir)
     assert [row.n_rows for row in manifests if row.table_name == "arrivals"] == [N_ROWS]
