@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.numbers import ratio, total
 
+# Spare buckets keep the least values from hiding each other. They never affect a result.
+_BUCKETS_PER_LEADER = 4
+
 
 def share_within(value: str, *group: str) -> Column:
     """A row's part of its group's total. This is a window, so use it on aggregated rows."""
@@ -25,6 +28,20 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def may_lead(rows: DataFrame, column: str, limit: int) -> Column:
+    """A condition met by each of the first ``limit`` distinct rows by ``column``, nulls last.
+
+    One scan, made at once, hashes the values into a few buckets and keeps the least of each. These
+    all differ, so ``limit`` of them rule out every greater value and null, however many copies
+    ``rows`` has. If there are fewer, any row may lead.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(_BUCKETS_PER_LEADER * max(limit, 1)))
+    least = rows.groupBy(bucket).agg(F.min(column).alias("value"))
+    leaders = least.orderBy(F.asc_nulls_last("value")).limit(limit)
+    n_values, bound = leaders.agg(F.count("value"), F.max("value")).first()
+    return F.col(column) <= F.lit(bound) if n_values == limit else F.lit(True)
+
+
 def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order`` and then by the other columns, null being lowest.
 

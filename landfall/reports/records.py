@@ -11,14 +11,20 @@ from landfall.model.demographics import state_totals
 from landfall.model.lake import Lake
 from landfall.model.places import state_names
 from landfall.model.star import Star
+from landfall.operators.groups import may_lead
 from landfall.sources.readers import read_raw
 from landfall.sources.schemas import ARRIVALS_RAW
 from landfall.storage.scratch import materialize
 
 
 def preview_arrivals(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """A repeatable preview of the arrivals table: its first rows by all columns, nulls last."""
-    arrivals = Star(spark, data_dir).arrivals
+    """A repeatable preview of the arrivals table: its first rows by all columns, nulls last.
+
+    Every id is compared, but a scanning task holds and shuffles only rows that may come first.
+    """
+    star = Star(spark, data_dir)
+    is_contender = may_lead(star.arrivals_with_copies, "immi_id", limit)
+    arrivals = star.arrivals.where(is_contender)
     return arrivals.orderBy(*map(F.asc_nulls_last, arrivals.columns)).limit(limit)
 
 

@@ -149,6 +149,31 @@ def test_the_preview_keeps_small_tasks_where_partitions_are_merged(merging_sessi
     assert [row.immi_id for row in preview] == [0, 1, 2, 3, 4]
 
 
+def test_the_preview_shuffles_only_rows_that_may_come_first(spark, padded_dir):
+    with stages_run(spark) as stages:
+        preview = JOBS["preview_arrivals"](spark, padded_dir).collect()
+    assert [row.immi_id for row in preview] == [0, 1, 2, 3, 4]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= SMALL_SHARE
+
+
+@pytest.mark.parametrize("immi_id", [7, None])
+def test_the_preview_keeps_small_tasks_where_all_ids_tie(merging_session, tmp_path, immi_id):
+    rows = [arrival(immi_id, i94res=n, occup=padding(n)) for n in range(N_ROWS)]
+    folder = write_with_repeats(write_raw_folder(tmp_path), schemas.ARRIVALS_RAW, rows)
+    preview = run_in_small_tasks(merging_session, "preview_arrivals", folder)
+    assert [(row.immi_id, row.residency) for row in preview] == [(immi_id, n) for n in range(5)]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 2, 5, 43, 44, 100])
+def test_the_preview_gives_versions_a_place_each_and_copies_none(spark, tmp_path, limit):
+    table = [(-3, 101), (0, 101), (0, 102), (0, None), *((n, 101) for n in range(1, 40))]
+    table += [(None, 101), (None, None)]
+    copies = [(-3, 101)] * 50 + [(0.5, 101), (NAN, 101)]
+    rows = [arrival(number, i94res=country) for number, country in reversed(copies + table)]
+    preview = JOBS["preview_arrivals"](spark, write_raw_folder(tmp_path, arrivals_raw=rows), limit)
+    assert [(row.immi_id, row.residency) for row in preview.collect()] == table[:limit]
+
+
 def test_the_export_drops_repeats_in_small_tasks(spark, padded_dir):
     manifests = run_in_small_tasks(spark, "stage_warehouse_files", padded_dir)
     assert [row.n_rows for row in manifests if row.table_name == "arrivals"] == [N_ROWS]
